@@ -14,9 +14,10 @@ DEMOGRAPHIC_COLUMNS = (
 )
 
 # Every character with the Unicode White_Space property.
-_WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+_WHITE_SPACE_CODE_POINTS = (
+    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
 )
+_WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODE_POINTS))
 _RACE_SLOTS = range(1, 6)
 
 

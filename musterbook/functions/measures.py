@@ -15,6 +15,11 @@ def total(column: Column | str, data_type: str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0)).cast(data_type)
 
 
+def total_if(condition: Column, column: str, data_type: str = "bigint") -> Column:
+    """The exact sum over the rows that meet a condition; 0 if none does."""
+    return total(F.when(condition, F.col(column)), data_type)
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient as a double; null where the denominator is 0 or null."""
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))

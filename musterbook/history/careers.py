@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook import codes
+from musterbook.functions.logic import all_of
+from musterbook.functions.measures import total_if
 from musterbook.operators.reshape import unpivot_groups
 from musterbook.plans.census import Census
 from musterbook.publishing.publication import open_census
@@ -31,42 +33,48 @@ def workforce_flow(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("cyear", "from_category", "to_category")
         .agg(F.count("*").alias("people"))
     )
-    flows_of_year = Window.partitionBy("cyear")
-    between_censuses = F.least(F.count("from_category").over(flows_of_year), F.count("to_category").over(flows_of_year)) > 0
-    return flows.withColumn("observed", between_censuses).where("observed").drop("observed").fillna(ABSENT)
+    both_censuses_held = all_of(
+        F.count(side).over(Window.partitionBy("cyear")) > 0 for side in ("from_category", "to_category")
+    )
+    return flows.withColumn("observed", both_censuses_held).where("observed").drop("observed").fillna(ABSENT)
 
 
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     """Each entry cohort through the later censuses: who is present, and who has never been away."""
+    entry = F.min(F.struct("cyear", "emp_cat_cd_1"))
     careers = (
         Census(spark, source)
         .population()
         .dropna(subset="pers_id")
         .groupBy("pers_id")
-        .agg(F.min(F.struct("cyear", "emp_cat_cd_1")).alias("entry"), F.sort_array(F.collect_set("cyear")).alias("years"))
-        .groupBy(F.col("entry.cyear").alias("cohort_year"), F.col("entry.emp_cat_cd_1").alias("entry_class"), "years")
-        .agg(F.count("*").alias("members"))
+        .agg(
+            entry["cyear"].alias("cohort_year"),
+            entry["emp_cat_cd_1"].alias("entry_class"),
+            F.sort_array(F.collect_set("cyear")).alias("years"),
+        )
     )
-    patterns = materialize(careers, "careers")
+    patterns = materialize(careers.groupBy("cohort_year", "entry_class", "years").count(), "careers")
     last_year = patterns.agg(F.max(F.array_max("years"))).first()[0]
 
     censuses_attended = F.array_position("years", F.col("cyear"))
     censuses_held = F.col("cyear") - F.col("cohort_year") + 1
-    members = F.col("members")
     return (
         patterns.withColumn("cyear", F.explode(F.sequence("cohort_year", F.lit(last_year).cast("int"))))
         .groupBy("cohort_year", "entry_class", "cyear")
         .agg(
-            F.sum(members).alias("cohort_size"),
-            F.sum(F.when(censuses_attended > 0, members).otherwise(0)).alias("present"),
-            F.sum(F.when(censuses_attended == censuses_held, members).otherwise(0)).alias("unbroken"),
+            F.sum("count").alias("cohort_size"),
+            total_if(censuses_attended > 0, "count").alias("present"),
+            total_if(censuses_attended == censuses_held, "count").alias("unbroken"),
         )
         .withColumn("retention", F.col("present") / F.col("cohort_size"))
     )
 
 
 def time_to_promotion(spark: SparkSession, source: str) -> DataFrame:
-    """The years that tenure-system faculty spend as assistant and associate professor, up to promotion or last sight."""
+    """The years that tenure-system faculty spend as assistant and as associate professor.
+
+    Without a promotion, the years are counted up to the last census in which the person had a rank.
+    """
     ranks = (
         open_census(spark, source)
         .person_position_job(*PERSON, "employee_category", "derived_rank_rev")
@@ -76,10 +84,11 @@ def time_to_promotion(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.max("derived_rank_rev").alias("rank"))
     )
     year, rank, from_rank = F.col("cyear"), F.col("rank"), F.col("from_rank")
+    first_year = F.min(F.when(rank == from_rank, year)).over(Window.partitionBy("pers_id", "from_rank"))
     promoted_year = F.min(F.when((year > F.col("first_year")) & (rank > from_rank), year))
     return (
         ranks.withColumn("from_rank", F.explode(F.lit([codes.ASSISTANT_PROFESSOR, codes.ASSOCIATE_PROFESSOR])))
-        .withColumn("first_year", F.min(F.when(rank == from_rank, year)).over(Window.partitionBy("pers_id", "from_rank")))
+        .withColumn("first_year", first_year)
         .dropna(subset="first_year")
         .groupBy("pers_id", "from_rank", "first_year")
         .agg(

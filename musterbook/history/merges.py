@@ -89,15 +89,12 @@ def org_history_merge(spark: SparkSession, source: str, target: str | None = Non
 def continued_org_versions(history: DataFrame, hierarchy: DataFrame, latest_year: int) -> DataFrame:
     """The versions that later years of the hierarchy extend, close or open."""
     yearly = top_per_group(hierarchy, ["org_code", "cyear"], [F.asc_nulls_last(name) for name in _ORG_CONTENT], 1)
-    spans = union_all(
-        [
-            history.where("is_current"),
-            yearly.select("org_code", F.col("cyear").alias("from_cyear"), F.col("cyear").alias("to_cyear"), *_ORG_CONTENT),
-        ]
-    )
+    single_years = yearly.withColumns({"from_cyear": F.col("cyear"), "to_cyear": F.col("cyear")})
+    spans = union_all([history.where("is_current"), single_years])
     in_order = Window.partitionBy("org_code").orderBy("from_cyear")
     content = F.struct(*_ORG_CONTENT)
-    continues = (F.lag("to_cyear").over(in_order) + 1 == F.col("from_cyear")) & (F.lag(content).over(in_order) == content)
+    adjoins = F.lag("to_cyear").over(in_order) + 1 == F.col("from_cyear")
+    continues = adjoins & (F.lag(content).over(in_order) == content)
     return (
         spans.withColumn("opened", F.when(~holds(continues), F.col("from_cyear")))
         .withColumn("from_cyear", F.max("opened").over(in_order))

@@ -31,7 +31,7 @@ def assignment_pay_timeline(spark: SparkSession, source: str) -> DataFrame:
 
 
 def leave_spells(spark: SparkSession, source: str) -> DataFrame:
-    """Unbroken spells of leave, their length, and whether long-term disability was a reason. Open spells have no end."""
+    """Unbroken spells of leave, their length unless still open, and whether long-term disability was a reason."""
     leaves = (
         Extracts(spark, source)
         .table("personnel_action")

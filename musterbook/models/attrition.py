@@ -12,6 +12,7 @@ from musterbook import codes
 from musterbook.functions.appointments import employee_class, is_continuing, is_salaried
 from musterbook.functions.dates import census_date, covers
 from musterbook.functions.logic import first_match, holds, none_of, one_zero
+from musterbook.functions.measures import total_if
 from musterbook.models import classifier
 from musterbook.operators.joins import lookup_join
 from musterbook.plans.records import tidy_assignments
@@ -31,20 +32,19 @@ def attrition_model(spark: SparkSession, source: str, target: str | None = None)
     """
     extracts, folder = Extracts(spark, source), output_folder(spark, target)
     model = f"{folder}/attrition_model"
-    shown = [*APPOINTMENT, "split_name", "departed"]
     outcomes = _active_appointments(extracts.table("personnel_action"), extracts.years_in("personnel_action"))
-    examples = materialize(_with_job_and_pay(outcomes, extracts).select(*shown, _traits().alias("traits")), "attrition")
+    profiled = _with_job_and_pay(outcomes, extracts).withColumn("profile", _profile())
+    examples = materialize(profiled.select(*APPOINTMENT, "split_name", "departed", "profile"), "examples")
+    counted = materialize(examples.groupBy("profile", "split_name", F.col("departed").alias("label")).count(), "counts")
+    labelled, split, traits = counted.dropna(subset="label"), F.col("split_name"), F.split("profile", ";")
 
-    def labelled(split: str) -> DataFrame:
-        return examples.where(F.col("split_name") == split).withColumn("label", F.col("departed")).dropna(subset="label")
+    classifier.train(labelled.where(split == "train").withColumn("traits", traits), 2, model, penalty=0.0005)
+    predicted = classifier.predict(counted.select("profile").distinct().withColumn("traits", traits), model)
+    risks = materialize(predicted.select("profile", vector_to_array("probability")[1].alias("risk")), "risks")
 
-    def scored(rows: DataFrame) -> DataFrame:
-        return classifier.predict(rows, model).withColumn("risk", vector_to_array("probability")[1])
-
-    classifier.train(labelled("train"), 2, model, penalty=0.0005)
-    test = write_report(_area_under_roc(scored(labelled("test"))), f"{folder}/attrition_model_test")
-    log.info("Attrition model on the test year: %s", test.first())
-    return scored(examples).select(*shown, "risk")
+    test = _area_under_roc(lookup_join(labelled.where(split == "test"), risks, ["profile"]))
+    log.info("Attrition model on the test year: %s", write_report(test, f"{folder}/attrition_model_test").first())
+    return lookup_join(examples, risks, ["profile"]).drop("profile")
 
 
 def _active_appointments(actions: DataFrame, years: Sequence[int]) -> DataFrame:
@@ -82,12 +82,11 @@ def _with_job_and_pay(appointments: DataFrame, extracts: Extracts) -> DataFrame:
     return appointments.join(jobs, list(APPOINTMENT), "left").join(pay, list(APPOINTMENT), "left")
 
 
-def _traits() -> Column:
-    """Coarse facts such as 'service=3'. An unknown value is a trait of its own."""
+def _profile() -> Column:
+    """Coarse traits, such as 'class=F;service=3', that many appointments share. Unknown is a value too."""
     years_left = F.floor(F.months_between("prim_asgn_end_date", census_date()) / 12)
-    term = first_match(
-        [(is_continuing(), "continuing"), (years_left < 0, "lapsed"), (years_left > 1, "long")], years_left.cast("string")
-    )
+    named_terms = [(is_continuing(), "continuing"), (years_left < 0, "lapsed"), (years_left > 1, "long")]
+    term = first_match(named_terms, years_left.cast("string"))
     facts = {
         "class": ["class"],
         "subgroup": ["emp_sgrp_cd"],
@@ -98,15 +97,13 @@ def _traits() -> Column:
         "salaried": [is_salaried()],
         "notice_given": ["notice"],
     }
-    return F.array(*(F.concat_ws("=", F.lit(name), *values) for name, values in facts.items()))
+    return F.concat_ws(";", *(F.concat_ws("=", F.lit(name), *values) for name, values in facts.items()))
 
 
 def _area_under_roc(scored: DataFrame) -> DataFrame:
     """One row with the numbers that stayed and departed, and the area; null unless there are some of each."""
-    counted = materialize(scored.groupBy("risk", "label").count(), "risks")
-    sizes = dict(counted.groupBy("label").sum("count").collect())
+    departed = F.col("label") == 1
+    sizes = scored.agg(total_if(~departed, "count").alias("stayed"), total_if(departed, "count").alias("departed"))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", weightCol="count")
-    area = evaluator.evaluate(counted) if len(sizes) == 2 else None
-    return scored.sparkSession.createDataFrame(
-        [(sizes.get(0, 0), sizes.get(1, 0), area)], "stayed bigint, departed bigint, area_under_roc double"
-    )
+    area = evaluator.evaluate(scored) if all(sizes.first()) else None
+    return sizes.withColumn("area_under_roc", F.lit(area).cast("double"))

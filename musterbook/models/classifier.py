@@ -14,13 +14,13 @@ _PRIOR_WEIGHT = 0.01
 def train(examples: DataFrame, classes: int, path: str, penalty: float) -> None:
     """Learn ``label``, from 0 to ``classes`` - 1, from the array of text ``traits``, and store the model.
 
-    Equal examples are counted first, so the optimiser iterates over distinct ones only. A faint
+    Each example stands for ``count`` equal ones, so the optimiser iterates over distinct ones only. A faint
     traitless example of each class keeps the fit defined when a class, or every class, is unseen.
     """
     prior = examples.sparkSession.range(classes, numPartitions=1).select(
         F.array().cast("array<string>").alias("traits"), F.col("id").alias("label"), F.lit(_PRIOR_WEIGHT).alias("count")
     )
-    weighted = materialize(examples.groupBy("traits", "label").count().unionByName(prior), "examples")
+    weighted = materialize(examples.select(*prior.columns).unionByName(prior), "examples")
     learner = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=25, tol=1e-4)
     learner.fit(_with_features(weighted)).write().overwrite().save(path)
 

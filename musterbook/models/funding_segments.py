@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.functions.measures import MONEY, ratio, total
+from musterbook.functions.measures import MONEY, ratio, total_if
 from musterbook.plans.census import Census
 from musterbook.sources.scratch import materialize, output_folder
 from musterbook.sources.yearly_table import write_report
@@ -30,12 +30,12 @@ def unit_funding_segments(spark: SparkSession, source: str, target: str | None =
     seed and keeps each segment's meaning from run to run. Sizes and mean mixes go to
     ``funding_segments`` in ``target``.
     """
-    amount = F.col("pymt_wage_typ_amt")
+    amount = "pymt_wage_typ_amt"
     shares = (
-        ratio(total(F.when(F.col("fund_typ") == fund_type, amount), MONEY), F.sum(amount)).alias(name)
+        ratio(total_if(F.col("fund_typ") == fund_type, amount, MONEY), F.sum(amount)).alias(name)
         for name, (fund_type, _) in _SHARES.items()
     )
-    paid = Census(spark, source).fund_shares().where(amount > 0)
+    paid = Census(spark, source).fund_shares().where(F.col(amount) > 0)
     mixes = materialize(paid.groupBy("cyear", "org_cd_pay").agg(*shares), "mixes")
 
     segment = _segment_of_least([(-F.col(name), start) for name, (_, start) in _SHARES.items()])
@@ -67,4 +67,5 @@ def _distance_to(centre: Mapping[str, float]) -> Column:
 
 def _segment_of_least(scores: Sequence[tuple[Column, int]]) -> Column:
     """The segment with the lowest score; ties go to the lowest segment."""
-    return F.array_min(F.array(*(F.struct(score.alias("score"), F.lit(n).alias("segment")) for score, n in scores)))["segment"]
+    candidates = (F.struct(score.alias("score"), F.lit(segment).alias("segment")) for score, segment in scores)
+    return F.array_min(F.array(*candidates))["segment"]

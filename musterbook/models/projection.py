@@ -28,9 +28,9 @@ def project_headcount(flows: DataFrame, years_ahead: int = 10) -> DataFrame:
         rates = pooled[:-1, :-1] / np.maximum(pooled[:-1].sum(axis=1, keepdims=True), 1)
         entrants = pooled[-1, :-1] / len(years)
         headcount = people[-1, :, :-1].sum(axis=0)
-        for step in range(1, years_ahead + 1):
+        for year in range(years[-1] + 1, years[-1] + years_ahead + 1):
             headcount = entrants + headcount @ rates
-            projected += [(name, years[-1] + step, float(size)) for name, size in zip(categories, headcount, strict=True)]
+            projected += [(name, year, float(size)) for name, size in zip(categories, headcount, strict=True)]
     return flows.sparkSession.createDataFrame(projected, _SCHEMA)
 
 

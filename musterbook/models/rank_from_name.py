@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook import codes
+from musterbook.functions.measures import ratio, total, total_if
 from musterbook.functions.ranks import rank_from_code
 from musterbook.models import classifier
-from musterbook.operators.joins import with_year_summary
+from musterbook.operators.joins import lookup_join, with_year_summary
 from musterbook.plans.additional import slots
 from musterbook.sources.extracts import Extracts
 from musterbook.sources.schemas import APPOINTMENT
-from musterbook.sources.scratch import output_folder
+from musterbook.sources.scratch import materialize, output_folder
 from musterbook.sources.yearly_table import write_report
 
 log = logging.getLogger(__name__)
@@ -34,22 +35,25 @@ def rank_from_name_model(spark: SparkSession, source: str, target: str | None =
         .withColumn("held_out", F.col("pers_nbr") % _HOLD_OUT_ONE_IN == 0)
     )
     rank = rank_from_code("fas_rnk_cd")
-    labelled = (
-        with_year_summary(named, coded=F.count("fas_rnk_cd"))
-        .where(F.col("coded") > 0)
-        .withColumn("label", F.when(rank.between(codes.INSTRUCTOR, codes.PROFESSOR), rank).otherwise(0))
-        .withColumn("traits", _name_traits())
+    label = F.when(rank.between(codes.INSTRUCTOR, codes.PROFESSOR), rank).otherwise(0).alias("label")
+    counted = named.groupBy("cyear", "fas_asgn_nm", "held_out", label).agg(
+        F.count("*").alias("count"), F.count("fas_rnk_cd").alias("with_code")
     )
-    classifier.train(labelled.where(~F.col("held_out")), codes.PROFESSOR + 1, model, penalty=0.001)
-
-    accuracy = classifier.predict(labelled.where("held_out"), model).agg(
-        F.count("*").alias("examples"), F.avg((F.col("prediction") == F.col("label")).cast("int")).alias("accuracy")
+    examples = materialize(counted, "names")
+    labelled = with_year_summary(examples, coded=F.sum("with_code")).where(F.col("coded") > 0)
+
+    training = labelled.where(~F.col("held_out")).groupBy("fas_asgn_nm", "label").agg(F.sum("count").alias("count"))
+    classifier.train(training.withColumn("traits", _name_traits()), codes.PROFESSOR + 1, model, penalty=0.001)
+    names = examples.select("fas_asgn_nm").distinct().withColumn("traits", _name_traits())
+    predicted_rank = F.col("prediction").cast("int").alias("predicted_rank")
+    ranks = materialize(classifier.predict(names, model).select("fas_asgn_nm", predicted_rank), "ranks")
+
+    hits = total_if(F.col("predicted_rank") == F.col("label"), "count")
+    accuracy = lookup_join(labelled.where("held_out"), ranks, ["fas_asgn_nm"]).agg(
+        total("count", "bigint").alias("examples"), ratio(hits, F.sum("count")).alias("accuracy")
     )
     log.info("Rank model on held-out names: %s", write_report(accuracy, f"{folder}/rank_model_accuracy").first())
-
-    shown = [*APPOINTMENT, "fas_asgn_nm", "held_out"]
-    predicted = classifier.predict(named.select(*shown).distinct().withColumn("traits", _name_traits()), model)
-    return predicted.select(*shown, F.col("prediction").cast("int").alias("predicted_rank"))
+    return lookup_join(named.select(*APPOINTMENT, "fas_asgn_nm", "held_out").distinct(), ranks, ["fas_asgn_nm"])
 
 
 def _name_traits() -> Column:

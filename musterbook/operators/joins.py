@@ -5,8 +5,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.functions.logic import all_of
 from musterbook.sources import files
+from musterbook.sources.layout import quoted
 
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
@@ -26,12 +26,11 @@ def splittable_join(
     that (small) input once more. Successive joins on one key still share a partitioning.
     """
     renamed = {name: f"_right_{name}" for name in on}
-    matches = [
-        F.col(name).eqNullSafe(F.col(other)) if name in null_matches else F.col(name) == F.col(other)
-        for name, other in renamed.items()
-    ]
-    condition = all_of([*matches, F.hash(*renamed) == F.hash(*renamed.values())])
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    ours, theirs = list(map(quoted, renamed)), list(map(quoted, renamed.values()))
+    operators = ("<=>" if name in null_matches else "=" for name in on)
+    matches = [" ".join(match) for match in zip(ours, operators, theirs, strict=True)]
+    matches.append(f"hash({', '.join(ours)}) = hash({', '.join(theirs)})")
+    return left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how).drop(*renamed.values())
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -39,9 +38,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
     ``lookup`` must be a filter, projection or aggregate of stored tables, so that their size bounds it.
     """
-    if files.fit_within(lookup.sparkSession, lookup.inputFiles(), BROADCAST_LIMIT_BYTES):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return splittable_join(rows, lookup, on, how)
+    stored = lookup.inputFiles()
+    is_small = stored and files.fit_within(lookup.sparkSession, stored, BROADCAST_LIMIT_BYTES)
+    return splittable_join(rows, F.broadcast(lookup) if is_small else lookup, on, how)
 
 
 def with_year_summary(rows: DataFrame, **aggregates: Column) -> DataFrame:

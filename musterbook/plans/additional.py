@@ -37,10 +37,10 @@ def ranked_slots(assignments: DataFrame) -> DataFrame:
     """
     described = ["fas_rnk_cd", "fas_asgn_nm", "asgn_typ_cd"]
     filled = slots(assignments).select(*_VERSION, "seq", *described).dropna(how="all", subset=described)
-    stated = F.when(F.col("coded") > 0, rank_from_code("fas_rnk_cd")).otherwise(rank_from_assignment_name("fas_asgn_nm"))
+    by_code, by_name = rank_from_code("fas_rnk_cd"), rank_from_assignment_name("fas_asgn_nm")
     return (
         with_year_summary(filled, coded=F.count("fas_rnk_cd"))
-        .withColumn("derived_rnk", stated)
+        .withColumn("derived_rnk", F.when(F.col("coded") > 0, by_code).otherwise(by_name))
         .withColumn("derived_rnk_bc", conferred_rank())
         .drop("coded")
     )

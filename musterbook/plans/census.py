@@ -53,6 +53,10 @@ class Census:
         layout = LAYOUTS[name]
         return conform(getattr(self, name)(), layout)
 
+    def years(self) -> list[int]:
+        """The years this census speaks for: those chosen, or else all that have a job catalog."""
+        return self.extracts.years_in("job_catalog") if self.extracts.years is None else self.extracts.years
+
     @cached_property
     def hierarchy(self) -> DataFrame:
         """The org hierarchy, stored so that its size is known before it is broadcast."""

@@ -110,10 +110,14 @@ def with_working_time(positions: DataFrame, totals: DataFrame) -> DataFrame:
     return splittable_join(positions, totals, _PERSON_CLASS, "left")
 
 
-def primary_choices(positions: DataFrame, tenure_orgs: DataFrame, rules: Rules) -> DataFrame:
-    """Per person, the faculty or staff appointment they are reported under; see ``cascade_select``."""
+def selection_candidates(positions: DataFrame, tenure_orgs: DataFrame) -> DataFrame:
+    """The faculty and staff positions of known people, marked where their org ``grants_tenure``."""
     candidates = positions.where(_is_faculty_or_staff()).dropna(subset="pers_id")
-    candidates = lookup_join(candidates, tenure_orgs.withColumn("grants_tenure", F.lit(True)), ["org_cd"])
+    return lookup_join(candidates, tenure_orgs.withColumn("grants_tenure", F.lit(True)), ["org_cd"])
+
+
+def selection_criteria(rules: Rules) -> list[Criterion]:
+    """What makes one candidate the better position to report, under the names published in ``deterfac``."""
     criteria = [
         Criterion("LTDTempexlusion", holds(is_reportable() if rules.leave_loses_selection else is_regular())),
         Criterion("Acad", F.col("emp_cat_cd_1") == codes.ACADEMIC_CLASS),
@@ -126,7 +130,12 @@ def primary_choices(positions: DataFrame, tenure_orgs: DataFrame, rules: Rules)
         Criterion("pers_nbr", F.col("pers_nbr"), lowest_wins=True),
     ]
     by_name = {criterion.name: criterion for criterion in criteria}
-    return cascade_select(candidates, PERSON, [by_name[name] for name in rules.selection_order], "pers_nbr")
+    return [by_name[name] for name in rules.selection_order]
+
+
+def primary_choices(positions: DataFrame, tenure_orgs: DataFrame, rules: Rules) -> DataFrame:
+    """Per person, the faculty or staff appointment they are reported under; see ``cascade_select``."""
+    return cascade_select(selection_candidates(positions, tenure_orgs), PERSON, selection_criteria(rules), "pers_nbr")
 
 
 def with_reporting_flags(positions: DataFrame, totals: DataFrame, choices: DataFrame) -> DataFrame:

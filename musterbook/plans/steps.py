@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from musterbook import codes
 from musterbook.functions.demographics import DEMOGRAPHIC_COLUMNS, demographics
+from musterbook.operators.joins import splittable_join
 from musterbook.plans import additional, positions
 from musterbook.plans.census import Census
 from musterbook.plans.hierarchy import level_placements, merged_hierarchy, with_placement
@@ -62,8 +63,8 @@ def additional_ranks(spark: SparkSession, source: str) -> DataFrame:
 def faculty_rank(spark: SparkSession, source: str) -> DataFrame:
     """Each census appointment's rank: that of its job, else of its first ranked additional assignment."""
     census = Census(spark, source)
-    records = with_person(positions.with_additional_rank(census.population(), census.extracts, CURRENT), census.extracts)
-    stored = materialize(records.select(*_TRACED_COLUMNS, "derived_rnk_bc"), "population")
+    records = positions.with_additional_rank(census.population(), census.extracts, CURRENT)
+    stored = materialize(with_person(records, census.extracts).select(*_TRACED_COLUMNS, "derived_rnk_bc"), "population")
     ranked = positions.with_rank_and_category(stored, CURRENT)
     return ranked.select(*_TRACED_COLUMNS, "fac_rnk", "derived_rnk_bc", "derived_rank_rev", "rank_name")
 
@@ -88,6 +89,18 @@ def primary_position(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def primary_position_candidates(spark: SparkSession, source: str) -> DataFrame:
+    """The competing positions of people who hold several, with their value for each criterion and the outcome."""
+    census = Census(spark, source)
+    held, tenure_orgs = census.person_position_job(*positions.CRITERIA_INPUTS), census.tenure_orgs()
+    scores = (criterion.value.alias(criterion.name.lower()) for criterion in positions.selection_criteria(CURRENT))
+    candidates = positions.selection_candidates(held, tenure_orgs).select(*PERSON, *scores)
+    contests = positions.primary_choices(held, tenure_orgs, CURRENT).where("contested")
+    return splittable_join(candidates, contests, PERSON).select(
+        *candidates.columns, F.equal_null("pers_nbr", "winner").alias("chosen"), "decided_by"
+    )
+
+
 def fund_shares(spark: SparkSession, source: str) -> DataFrame:
     """Each paid appointment's census-date funding per fund, and that fund's share of its pay."""
     return Census(spark, source).fund_shares()

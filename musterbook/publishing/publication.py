@@ -1,16 +1,15 @@
 """A folder of published tables."""
 
 import logging
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.operators.selection import union_all
 from musterbook.plans.census import Census
 from musterbook.plans.layouts import LAYOUTS
+from musterbook.session import side_by_side
 from musterbook.sources import files
 from musterbook.sources.schemas import SOURCE_LAYOUTS
 from musterbook.sources.scratch import materialize, output_folder
@@ -36,12 +35,13 @@ class Publication:
 
     def store(self, census: Census, name: str, keep_other_years: bool = True) -> DataFrame:
         """Store one table of a census, and return the stored rows of the census's years."""
-        table, years = self.table(name), census.extracts.years
-        if keep_other_years:
+        table, rows, years = self.table(name), census.table(name), census.extracts.years
+        census.extracts.require()
+        if keep_other_years and table.stored_years():
             table.check_stored_layout()
-            stored = table.replace_years(census.table(name), years)
+            stored = table.replace_years(rows, census.years())
         else:
-            stored = table.replace_all(census.table(name))
+            stored = table.replace_all(rows)
         log.info("Stored %s", table.path)
         census.stored[name] = stored if years is None else stored.where(F.col("cyear").isin(years))
         return census.stored[name]
@@ -53,8 +53,7 @@ class Publication:
         """
         census.extracts.require(SOURCE_LAYOUTS)
         if keep_other_years:
-            for name in CENSUS_TABLES:
-                self.table(name).check_stored_layout()
+            side_by_side(self.spark, YearlyTable.check_stored_layout, map(self.table, CENSUS_TABLES))
 
         def produce(name: str) -> None:
             if name == "fund_shares":
@@ -63,7 +62,7 @@ class Publication:
                 self.store(census, name, keep_other_years)
 
         for names in (("person_position_job", "fund_shares"), _FROM_POSITIONS, _FROM_FUNDING):
-            self._side_by_side(produce, names)
+            side_by_side(self.spark, produce, names)
 
     def summary(self, names: Iterable[str] = CENSUS_TABLES) -> DataFrame:
         """Stored rows and distinct people per table and year."""
@@ -79,11 +78,6 @@ class Publication:
             .agg(F.count("*").alias("row_count"), F.count_distinct("pers_id").alias("people"))
         )
 
-    def _side_by_side(self, job: Callable[[str], None], names: Iterable[str]) -> None:
-        with ThreadPoolExecutor() as pool:
-            for outcome in [pool.submit(inheritable_thread_target(self.spark)(job), name) for name in names]:
-                outcome.result()
-
 
 def open_census(spark: SparkSession, source: str) -> Census:
     """The census to report on. ``source`` is a folder of extracts or, much cheaper, a publication."""

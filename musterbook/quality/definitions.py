@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from musterbook import codes
 from musterbook.functions.appointments import counts_in_census, in_tenure_system, is_ranked_fixed_term
 from musterbook.functions.logic import one_zero
+from musterbook.functions.measures import FTE, total
+from musterbook.operators.compare import compare_totals
 from musterbook.operators.joins import splittable_join
-from musterbook.operators.selection import keep_lowest
+from musterbook.operators.selection import keep_lowest, union_all
 from musterbook.plans.additional import ranked_slots
 from musterbook.plans.census import Census
+from musterbook.plans.funding import FUNDING_INPUTS, funded_positions
 from musterbook.plans.positions import CRITERIA_INPUTS, primary_choices, with_job_rank
 from musterbook.plans.records import with_job_and_status
 from musterbook.publishing.publication import open_census
 from musterbook.reports.academic import academic_positions
-from musterbook.rules import CURRENT, LEGACY
+from musterbook.rules import CURRENT, LEGACY, Rules
+from musterbook.session import side_by_side
 from musterbook.sources.extracts import Extracts
 from musterbook.sources.schemas import APPOINTMENT, PERSON
 from musterbook.sources.scratch import materialize
@@ -28,15 +32,16 @@ def rank_seq_vs_max(spark: SparkSession, source: str) -> DataFrame:
     The study covers employed appointments within their agreed term, whether or not they have pay or a holder.
     """
     extracts, rules = Extracts(spark, source), replace(CURRENT, no_position_never_ends=False)
-    studied = with_job_and_status(extracts.snapshot("primary_assignment"), extracts, rules).where(counts_in_census(rules))
-    jobs = materialize(studied.select(*APPOINTMENT, "fac_rnk_cd", "job_ttl"), "jobs")
+    assignments = with_job_and_status(extracts.snapshot("primary_assignment"), extracts, rules)
+    jobs = materialize(assignments.where(counts_in_census(rules)).select(*APPOINTMENT, "fac_rnk_cd", "job_ttl"), "jobs")
     primary = with_job_rank(jobs).select(*APPOINTMENT, F.col("fac_rnk").alias("primary_rank"))
 
     slots = ranked_slots(extracts.snapshot("fas_assignment")).dropna(subset=["derived_rnk", "derived_rnk_bc"])
-    first = keep_lowest(slots, APPOINTMENT, "seq").select(*APPOINTMENT, F.col("derived_rnk").alias("first_additional_rank"))
+    first = keep_lowest(slots, APPOINTMENT, "seq").select(*APPOINTMENT, "derived_rnk")
     highest = slots.groupBy(*APPOINTMENT).agg(F.max("derived_rnk").alias("highest_additional_rank"))
     return (
         splittable_join(splittable_join(primary, first, APPOINTMENT), highest, APPOINTMENT)
+        .withColumnRenamed("derived_rnk", "first_additional_rank")
         .withColumn("rank_by_sequence", F.coalesce("primary_rank", "first_additional_rank"))
         .withColumn("rank_by_max", F.greatest("primary_rank", "highest_additional_rank"))
         .where(F.col("rank_by_sequence") != F.col("rank_by_max"))
@@ -87,3 +92,32 @@ def new_hire_definition_diff(spark: SparkSession, source: str) -> DataFrame:
             F.count_if(~by_service & ~by_action).alias("by_neither"),
         )
     )
+
+
+def legacy_rules_impact(spark: SparkSession, source: str) -> DataFrame:
+    """How far the change of rules moved the headline figures of each year and employee category.
+
+    Use it to explain a step in a time series that spans publications under both sets of rules.
+    """
+    group, measures = ["cyear", "employee_category"], ["positions", "reported_people", "funded_fte", "general_fund_fte"]
+    shares = materialize(Census(spark, source).fund_shares(), "fund_shares")
+
+    def figures(rules: Rules) -> DataFrame:
+        census = Census(spark, source, rules=rules)
+        held = census.person_position_job(*FUNDING_INPUTS, "ipeds_flag")
+        reported = F.count_distinct(F.when(F.col("ipeds_flag") == "Y", F.col("pers_id")))
+        heads = held.groupBy(*group).agg(F.count("*").alias("positions"), reported.alias("reported_people"))
+        funded = funded_positions(shares, held, census.hierarchy, rules).groupBy(*group).agg(
+            total("fte_funding_derived", FTE).alias("funded_fte"), total("gffte", FTE).alias("general_fund_fte")
+        )
+        return union_all([heads, funded]).unpivot(group, measures, "measure", "value")
+
+    compared = compare_totals(*side_by_side(spark, figures, [CURRENT, LEGACY]), [*group, "measure"], ["value"])
+    current, legacy = (F.coalesce(side, F.lit(0)).cast(FTE) for side in ("value_new", "value_old"))
+    return compared.select(
+        *group,
+        "measure",
+        current.alias("current_value"),
+        legacy.alias("legacy_value"),
+        (current - legacy).cast(FTE).alias("difference"),
+    )

@@ -1,6 +1,6 @@
 """Checks on the position table before it is handed on."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.logic import any_of
@@ -12,6 +12,10 @@ from musterbook.sources.scratch import materialize, output_folder
 from musterbook.sources.yearly_table import write_report
 
 _INT_RANGE = (-(2**31), 2**31 - 1)
+_CODED_COLUMNS = (
+    "employee_category", "rank_name", "emp_status_cd", "ltd", "temp_on_call", "deterfac", "ipeds_flag",
+    "gender", "ethnic", "citizen", "degree",
+)
 
 
 def check_widths(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -45,6 +49,17 @@ def publish_width_check(spark: SparkSession, source: str, target: str | None = N
     return summary
 
 
+def position_value_counts(spark: SparkSession, source: str) -> DataFrame:
+    """How often each derived code occurs per year, null included. A jump in a share betrays a changed source."""
+    positions = open_census(spark, source).person_position_job("cyear", *_CODED_COLUMNS)
+    return (
+        positions.unpivot("cyear", list(_CODED_COLUMNS), "column_name", "code")
+        .groupBy("cyear", "column_name", "code")
+        .agg(F.count("*").alias("positions"))
+        .withColumn("share", F.col("positions") / F.sum("positions").over(Window.partitionBy("cyear", "column_name")))
+    )
+
+
 def audit_sample(spark: SparkSession, source: str, size: int = 25) -> DataFrame:
     """A sample of appointments from each year and employee category, with the weight that each stands for.
 

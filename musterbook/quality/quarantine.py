@@ -44,10 +44,11 @@ def quarantine_cost_rows(
     accepted = YearlyTable(spark, f"{folder}/accepted_costs", layout)
     quarantined = YearlyTable(spark, f"{folder}/quarantined_costs", {**layout, "outcome": "string"})
 
+    covered = extracts.years_in("cost_distribution") if years is None else years
     judged = with_cost_outcome(*map(extracts.table, ["cost_distribution", "fund_master", "crosswalk"])).persist()
     try:
-        accepted.replace_years(judged.where(F.col("outcome") == ACCEPTED), years)
-        quarantined.replace_years(judged.where(F.col("outcome") != ACCEPTED), years)
+        accepted.replace_years(judged.where(F.col("outcome") == ACCEPTED), covered)
+        quarantined.replace_years(judged.where(F.col("outcome") != ACCEPTED), covered)
     finally:
         judged.unpersist()
 

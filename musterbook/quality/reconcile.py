@@ -30,7 +30,8 @@ def academic_differences(new: DataFrame, old: DataFrame, folder: str) -> DataFra
     Rank fields count only for ranked faculty, and salaries only beyond ``SALARY_TOLERANCE``. Pairs that
     disagree on who is fixed-term faculty are also exported as CSV to ``fixed_term_differences`` in ``folder``.
     """
-    changed = {name: compare.differs(name, SALARY_TOLERANCE if name == "sal_fte" else None) for name in _ACADEMIC_FIELDS}
+    changed = {name: compare.differs(name) for name in _ACADEMIC_FIELDS}
+    changed["sal_fte"] = compare.differs("sal_fte", SALARY_TOLERANCE)
     for name in _RANKED_FACULTY_FIELDS:
         changed[name] &= F.col("ranked_faculty") == 1
     fixed_term = ["fixed_term_faculty", "fixed_term_staff", "fixed_term_faculty_old", "fixed_term_staff_old"]
@@ -42,7 +43,7 @@ def academic_differences(new: DataFrame, old: DataFrame, folder: str) -> DataFra
     )
     stored = write_report(findings, f"{folder}/academic_differences")
     reclassified = stored.where(~F.col("missing") & changed["fixed_term_faculty"])
-    write_csv(reclassified.select(*PERSON, *fixed_term), f"{folder}/fixed_term_differences")
+    write_csv(reclassified.select(*PERSON, *fixed_term), f"{folder}/fixed_term_differences", "overwrite")
     return stored.drop(*fixed_term)
 
 

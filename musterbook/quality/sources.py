@@ -1,21 +1,21 @@
 """Faults in the extracts that lose, repeat or distort rows of the published tables."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.appointments import is_salaried
 from musterbook.functions.dates import census_date, days_spanned
 from musterbook.functions.logic import first_match, holds, recode
-from musterbook.functions.measures import PERCENT, total
+from musterbook.functions.measures import PERCENT, total, total_if
 from musterbook.operators import compare
 from musterbook.operators.intervals import is_forward, with_reach
 from musterbook.operators.joins import lookup_join, splittable_join
-from musterbook.operators.reshape import unpivot_groups
 from musterbook.operators.selection import union_all
 from musterbook.plans.hierarchy import level_placements, master_units
 from musterbook.plans.steps import reporting_line_entries
 from musterbook.sources.extracts import Extracts, base_salaries, booked_costs
-from musterbook.sources.layout import conform, text
 from musterbook.sources.schemas import APPOINTMENT, PERSON, SOURCE_LAYOUTS
 
 
@@ -115,26 +115,31 @@ def unmatched_assignment_orgs(spark: SparkSession, source: str) -> DataFrame:
 
 
 def extract_column_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Rows, nulls and distinct values of every column per extract, flagging columns that empty or fill up."""
-    extracts = Extracts(spark, source)
+    """Rows, nulls and distinct values of every column per extract, flagging columns that empty or fill up.
 
-    def cells(table: str) -> DataFrame:
+    Columns of one type are stacked and counted together, so each is read once and no value is converted.
+    """
+    extracts = Extracts(spark, source)
+    cells = defaultdict(list)
+    for table in SOURCE_LAYOUTS:
         rows = extracts.table(table)
-        columns = [name for name in rows.columns if name != "cyear"]
-        as_text = conform(rows, {"cyear": "int", **text(*columns)})
-        return as_text.unpivot("cyear", None, "column_name", "value").withColumn("table_name", F.lit(table))
+        labelled, types = rows.withColumn("table_name", F.lit(table)), dict(rows.drop("cyear").dtypes)
+        for data_type in dict.fromkeys(types.values()):
+            columns = [name for name in types if types[name] == data_type]
+            cells[data_type].append(labelled.unpivot(["table_name", "cyear"], columns, "column_name", "value"))
 
     column = ["table_name", "cyear", "column_name"]
+    frequencies = union_all(
+        union_all(stack).groupBy(*column, "value").count().select(*column, F.isnull("value").alias("is_null"), "count")
+        for stack in cells.values()
+    )
     year_before = Window.partitionBy("table_name", "column_name").orderBy("cyear").rangeBetween(-1, -1)
     return (
-        union_all(map(cells, SOURCE_LAYOUTS))
-        .groupBy(*column, "value")
-        .count()
-        .groupBy(*column)
+        frequencies.groupBy(*column)
         .agg(
             F.sum("count").alias("row_count"),
-            total(F.when(F.isnull("value"), F.col("count")), "bigint").alias("null_count"),
-            F.count("value").alias("distinct_count"),
+            total_if(F.col("is_null"), "count").alias("null_count"),
+            F.count_if(~F.col("is_null")).alias("distinct_count"),
         )
         .withColumn("all_null", F.col("distinct_count") == 0)
         .withColumn("drifted", holds(F.first("all_null").over(year_before) != F.col("all_null")))
@@ -145,16 +150,12 @@ def version_gaps_overlaps(spark: SparkSession, source: str) -> DataFrame:
     """Assignment versions that end before they start, overlap earlier ones or follow a gap, and by how many days."""
     idle_days = F.datediff("start_date", "reach") - 1
     shared_days = days_spanned("start_date", F.least("end_date", "reach"))
+    finding = first_match([(~is_forward(), "inverted"), (idle_days < 0, "overlap"), (idle_days > 0, "gap")])
     return (
         with_reach(Extracts(spark, source).table("primary_assignment"), APPOINTMENT)
-        .select(
-            *APPOINTMENT,
-            "start_date",
-            "end_date",
-            first_match([(~is_forward(), "inverted"), (idle_days < 0, "overlap"), (idle_days > 0, "gap")]).alias("finding"),
-            first_match([(idle_days < 0, shared_days), (idle_days > 0, idle_days)]).alias("day_count"),
-        )
+        .withColumns({"finding": finding, "day_count": F.when(idle_days < 0, shared_days).otherwise(idle_days)})
         .dropna(subset="finding")
+        .drop("reach")
     )
 
 

@@ -72,8 +72,8 @@ def faculty_pay_by_gender(spark: SparkSession, source: str) -> DataFrame:
     """Exact quartiles of full-time salary by rank and gender, and each median against that of the whole rank."""
     rank = ["cyear", "rpname"]
     salaries = ranked_faculty_salaries(spark, source, "gender").withColumnRenamed("rank_name", "rpname")
-    with_and_without_gender = [[*rank, "sal_fte", "gender"], [*rank, "sal_fte"]]
-    counted = materialize(salaries.groupingSets(with_and_without_gender, *rank, "sal_fte", "gender").count(), "salaries")
+    overall, by_gender = [*rank, "sal_fte"], [*rank, "sal_fte", "gender"]
+    counted = materialize(salaries.groupingSets([overall, by_gender], *by_gender).count(), "salaries")
     quartiles = exact_quantiles(counted, [*rank, "gender"], "sal_fte", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
     rank_median = F.max(F.when(F.isnull("gender"), F.col("p50"))).over(Window.partitionBy(*rank))
     return (

@@ -35,7 +35,7 @@ def approx_positions_per_fund(
     )
     table = YearlyTable(spark, f"{output_folder(spark, target)}/fund_sketches", _SKETCH_LAYOUT)
     return (
-        table.replace_years(sketches, years)
+        table.replace_years(sketches, years or ())
         .groupingSets([["fund", "cyear"], ["fund"]], "fund", "cyear")
         .agg(
             F.sum("row_count").alias("row_count"),
@@ -46,12 +46,7 @@ def approx_positions_per_fund(
 
 def approx_salary_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimated 10th, 50th, 90th and 99th percentile of base salaries per year and pay group."""
-    group = ["cyear", "pay_scale_grp_cd"]
-    fractions = [percentile / 100 for percentile in _PERCENTILES]
-    return (
-        base_salaries(Extracts(spark, source).snapshot("base_pay"))
-        .where(is_salaried())
-        .groupBy(*group)
-        .agg(F.count("*").alias("row_count"), F.percentile_approx("anl_sal", fractions, _PERCENTILE_ACCURACY).alias("at"))
-        .select(*group, "row_count", *(F.get("at", n).alias(f"p{percentile}") for n, percentile in enumerate(_PERCENTILES)))
-    )
+    estimates = F.percentile_approx("anl_sal", [percentile / 100 for percentile in _PERCENTILES], _PERCENTILE_ACCURACY)
+    columns = (estimates[index].alias(f"p{percentile}") for index, percentile in enumerate(_PERCENTILES))
+    salaries = base_salaries(Extracts(spark, source).snapshot("base_pay")).where(is_salaried())
+    return salaries.groupBy("cyear", "pay_scale_grp_cd").agg(F.count("*").alias("row_count"), *columns)

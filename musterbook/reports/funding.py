@@ -10,7 +10,8 @@ from musterbook.functions.measures import FTE, MONEY, ratio, total
 from musterbook.operators.reshape import unpivot_groups
 from musterbook.operators.selection import top_per_group
 from musterbook.plans.census import Census
-from musterbook.plans.funding import is_support_staff
+from musterbook.plans.funding import fte_by_fund_unit, is_support_staff
+from musterbook.plans.layouts import ACADEMIC_FTE_MEASURES, STAFF_FTE_MEASURES
 from musterbook.publishing.publication import open_census
 from musterbook.sources.extracts import Extracts, booked_costs
 
@@ -21,6 +22,13 @@ def staff_fte_by_fund_source(spark: SparkSession, source: str) -> DataFrame:
     return staff.groupBy("cyear").agg(*(total(fte, FTE).alias(name) for name, fte in fte_by_source().items()))
 
 
+def yearly_fte_totals(spark: SparkSession, source: str) -> DataFrame:
+    """Each year's totals of the fifteen FTE measures that the two tables by fund and unit publish."""
+    by_fund_unit = fte_by_fund_unit(open_census(spark, source).cost_fund_distribution())
+    measures = (*ACADEMIC_FTE_MEASURES, *STAFF_FTE_MEASURES)
+    return by_fund_unit.groupBy("cyear").agg(*(total(measure, FTE).alias(measure) for measure in measures))
+
+
 def unit_fte_rollup(spark: SparkSession, source: str) -> DataFrame:
     """People, funded FTE and pay per paying department, per major unit and for the whole institution."""
     units = ["cyear", "mau_code_pay", "dept_code_pay"]

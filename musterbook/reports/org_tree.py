@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook import codes
+from musterbook.functions.measures import total_if
 from musterbook.operators.graph import shortest_paths
 from musterbook.operators.joins import lookup_join, splittable_join
 from musterbook.sources.extracts import Extracts
@@ -48,7 +49,7 @@ def org_subtree_headcount(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.bool_or(is_itself).alias("direct"))
         .groupBy("cyear", "ancestor_code")
         .agg(
-            F.sum(F.when(F.col("direct"), F.col("positions"))).alias("direct_positions"),
+            total_if(F.col("direct"), "positions").alias("direct_positions"),
             F.sum("positions").alias("subtree_positions"),
         )
     )

@@ -1,9 +1,15 @@
-"""Spark settings that the jobs count on."""
+"""The Spark session: settings that the jobs count on, and running jobs side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 # Split a hot join partition even where the next step then has to shuffle again.
 _SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
@@ -12,8 +18,18 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     _SPLIT_HOT_KEYS: "true",
+    # Join by hashing instead of sorting wherever every partition of one side proves small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The plans have hundreds of expressions: keep their compiled code, and do not trace or print each one.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # Stream state grows with the number of keys, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -27,3 +43,10 @@ def allow_hot_key_splits(spark: SparkSession) -> None:
     """Let Spark split hot join keys in a session built elsewhere, unless its owner chose otherwise."""
     if spark.conf.get(_SPLIT_HOT_KEYS, None) is None:
         spark.conf.set(_SPLIT_HOT_KEYS, "true")
+
+
+def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run an independent job per item at the same time, so that one's stragglers do not idle the cluster."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [outcome.result() for outcome in running]

@@ -1,21 +1,20 @@
 """CSV files that keep every value as it was, and yearly deliveries whose layout drifts."""
 
 import re
-from collections import defaultdict
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.operators.selection import union_all
+from musterbook.session import side_by_side
 from musterbook.sources import files
-from musterbook.sources.layout import Layout, ddl, text
+from musterbook.sources.layout import Layout, ddl, no_rows, text
 
-# Null is an empty field and empty text a pair of quotes. Quoted values may span lines.
+# Null is an empty field and empty text a pair of quotes. Quoted values may span lines;
+# the line ending is detected per file.
 DIALECT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -23,12 +22,12 @@ DIALECT = {
 # The ways in which deliveries have written dates: 2013-10-01 and 01-OCT-2011.
 DATE_FORMATS = ("yyyy-MM-dd", "dd-MMM-yyyy")
 
-_YEAR_FOLDER = re.compile(r"[^\d._][^\d]*(\d{4})|(\d{4})")
+_YEAR_FOLDER = re.compile(r"(?![._])\D*(\d{4})")
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Export rows as a folder of CSV files with headers, replacing an earlier export."""
-    rows.write.options(**DIALECT).csv(path, mode="overwrite")
+def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
+    """Export rows as a folder of CSV files with headers; ``mode`` is Spark's save mode."""
+    rows.write.options(**DIALECT).csv(path, mode=mode)
 
 
 def read_yearly_csv(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
@@ -37,13 +36,10 @@ def read_yearly_csv(spark: SparkSession, folder: str, layout: Layout) -> DataFra
     Columns are matched by header, in any order and case. Absent ones are null and unlisted ones are
     ignored; ``cyear`` comes from the folder. A value that does not fit its type fails the job.
     """
-    by_year = defaultdict(list)
-    for name in files.child_names(spark, folder):
-        if match := _YEAR_FOLDER.fullmatch(name):
-            by_year[int(match[1] or match[2])].append(f"{folder}/{name}")
-    nothing = spark.read.schema(ddl(layout)).parquet()
-    deliveries = (_read_delivery(spark, path, year, layout) for year, paths in by_year.items() for path in paths)
-    return union_all([nothing, *deliveries])
+    matches = filter(None, map(_YEAR_FOLDER.fullmatch, files.child_names(spark, folder)))
+    years = {f"{folder}/{match[0]}": int(match[1]) for match in matches}
+    deliveries = side_by_side(spark, lambda path: _read_delivery(spark, path, years[path], layout), years)
+    return union_all([no_rows(spark, layout), *deliveries])
 
 
 def _read_delivery(spark: SparkSession, path: str, year: int, layout: Layout) -> DataFrame:
@@ -51,13 +47,12 @@ def _read_delivery(spark: SparkSession, path: str, year: int, layout: Layout) ->
     options = {**DIALECT, "multiLine": True, "nullValue": uuid4().hex, "mode": "FAILFAST"}
     header = [name.lower() for name in spark.read.options(**options).csv(path).columns]
     fields = spark.read.options(**options, enforceSchema=False).schema(ddl(text(*header))).csv(path)
-    values = {name: _parse(name, data_type) for name, data_type in layout.items() if name in header}
-    values["cyear"] = F.lit(year)
-    return fields.select(*(values.get(name, F.lit(None)).cast(data_type).alias(name) for name, data_type in layout.items()))
+    values = {name: _parsed(name, layout[name]) for name in header if name in layout} | {"cyear": year}
+    return fields.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
 
 
-def _parse(name: str, data_type: str) -> Column:
+def _parsed(name: str, data_type: str) -> str:
     if data_type != "date":
-        return F.col(name)
-    *lenient, last = DATE_FORMATS
-    return F.coalesce(*(F.try_to_date(name, pattern) for pattern in lenient), F.to_date(name, last))
+        return f"CAST({name} AS {data_type})"
+    *lenient, last = (f"to_date({name}, '{pattern}')" for pattern in DATE_FORMATS)
+    return f"coalesce({', '.join(f'try_{attempt}' for attempt in lenient)}, {last})"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.operators.selection import union_all
-from musterbook.sources.layout import Layout, conform, quoted
+from musterbook.sources.layout import Layout, conform, ddl, no_rows
 
 TEXT_WIDTH = 255
 
@@ -24,7 +24,7 @@ def read_extracts(
     Each copy is read over ``connections`` parallel ranges of its appointment number or start date.
     Columns that a year lacks are null.
     """
-    nothing = spark.range(0).select(*(F.lit(None).alias(name) for name in layout))
+    nothing = no_rows(spark, dict.fromkeys(layout, "void"))
     copies = (
         union_all([_read_in_ranges(spark, connection, table, connections), nothing]).withColumn("cyear", F.lit(year))
         for year, table in tables.items()
@@ -48,7 +48,7 @@ def export_table(
 
 def text_column_types(rows: DataFrame) -> str:
     """Declarations that keep a database from creating text columns as large objects."""
-    return ", ".join(f"{quoted(name)} VARCHAR({TEXT_WIDTH})" for name, data_type in rows.dtypes if data_type == "string")
+    return ddl({name: f"VARCHAR({TEXT_WIDTH})" for name, data_type in rows.dtypes if data_type == "string"})
 
 
 def _read_in_ranges(spark: SparkSession, connection: Mapping[str, str], table: str, connections: int) -> DataFrame:

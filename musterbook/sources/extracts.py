@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from musterbook import codes
 from musterbook.functions.dates import census_date, covers
-from musterbook.session import allow_hot_key_splits
+from musterbook.session import allow_hot_key_splits, side_by_side
 from musterbook.sources import files
 from musterbook.sources.layout import Layout, LayoutError, ddl, text
-from musterbook.sources.schemas import SOURCE_LAYOUTS, VALIDITY_COLUMNS, WIDENING_TABLES
+from musterbook.sources.schemas import OPTIONAL_COLUMNS, SOURCE_LAYOUTS, VALIDITY_COLUMNS, WIDENING_TABLES
 
 _NUMBERED_COLUMN = re.compile(r"\w+_\d+")
 
@@ -29,6 +29,7 @@ class Extracts:
         self.folder = str(folder).rstrip("/")
         self.years = None if years is None else sorted(years)
         self._scans: dict[str, DataFrame] = {}
+        self._checked: set[str] = set()
 
     def all_years(self, table: str) -> DataFrame:
         """A table in its declared layout, ignoring ``years``."""
@@ -50,17 +51,22 @@ class Extracts:
         """The extract years that a table has rows for, ascending."""
         return sorted(row.cyear for row in self.table(table).select("cyear").distinct().collect())
 
-    def require(self, tables: Iterable[str]) -> None:
-        """Raise ``LayoutError`` naming every one of these tables, or of their columns, that is missing."""
-        missing = []
-        for table in tables:
-            if files.exists(self.spark, self._path(table)):
-                stored = self._stored_columns(table)
-                missing += [f"{table}.{column}" for column in SOURCE_LAYOUTS[table] if column not in stored]
-            else:
-                missing.append(table)
+    def require(self, tables: Iterable[str] | None = None) -> None:
+        """Raise ``LayoutError`` naming every missing table and needed column; by default of the tables read so far.
+
+        A declared layout reads a missing column as null, so call this before overwriting anything.
+        """
+        unchecked = [table for table in list(tables or self._scans) if table not in self._checked]
+        missing = [name for names in side_by_side(self.spark, self._missing_from, unchecked) for name in names]
         if missing:
             raise LayoutError(f"Missing in {self.folder}: {', '.join(missing)}")
+        self._checked.update(unchecked)
+
+    def _missing_from(self, table: str) -> list[str]:
+        if not files.exists(self.spark, self._path(table)):
+            return [table]
+        present = {*self._stored_columns(table), *OPTIONAL_COLUMNS}
+        return [f"{table}.{column}" for column in SOURCE_LAYOUTS[table] if column not in present]
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.logic import all_of
 from musterbook.sources import files
-from musterbook.sources.layout import Layout, conform, ddl
+from musterbook.sources.layout import Layout, conform, ddl, no_rows
 
 
 @dataclass(frozen=True)
@@ -89,9 +89,10 @@ class KeyedTable:
         return f"{self.path}/{kind}/version={version}"
 
     def _scan(self, kind: str, versions: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(ddl({**self.layout, "version": "bigint"}))
-        if versions:
-            reader = reader.option("basePath", f"{self.path}/{kind}")
+        layout = {**self.layout, "version": "bigint"}
+        if not versions:
+            return no_rows(self.spark, layout)
+        reader = self.spark.read.schema(ddl(layout)).option("basePath", f"{self.path}/{kind}")
         return reader.parquet(*(self._folder(kind, version) for version in versions))
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:

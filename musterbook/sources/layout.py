@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 Layout = Mapping[str, str]
 
@@ -42,6 +42,12 @@ def conform(rows: DataFrame, layout: Layout) -> DataFrame:
     return rows.selectExpr(*casts)
 
 
+def no_rows(spark: SparkSession, layout: Layout) -> DataFrame:
+    """An empty table in a layout."""
+    nulls = (f"CAST(NULL AS {data_type}) AS {quoted(name)}" for name, data_type in layout.items())
+    return spark.range(1).selectExpr(*nulls).where("false")
+
+
 def mismatches(found: Layout, expected: Layout) -> list[str]:
     """Describe each expected column that is absent or has another type."""
     found = {name.lower(): data_type for name, data_type in found.items()}

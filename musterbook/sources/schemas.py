@@ -108,5 +108,10 @@ VALIDITY_COLUMNS: dict[str, tuple[str, ...]] = {
     if bounds.keys() <= layout.keys()
 }
 
+# Columns that no published table depends on, so that an extract may lack them.
+OPTIONAL_COLUMNS = (
+    *AUDIT_COLUMNS, "emp_status_nm", "entered_at", "remark", "cert_date", "acct_pub_nm", "parent_org_code",
+)
+
 # Tables to which the warehouse adds numbered columns from time to time.
 WIDENING_TABLES = ("fas_assignment",)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.sources import files
-from musterbook.sources.layout import Layout, LayoutError, conform, ddl, mismatches, quoted
+from musterbook.sources.layout import Layout, LayoutError, conform, ddl, mismatches, no_rows
 from musterbook.sources.scratch import work_path
 
 
@@ -21,25 +21,30 @@ class YearlyTable:
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first write."""
-        paths = [self.path] if files.exists(self.spark, self.path) else []
-        return self.spark.read.schema(ddl(self.layout)).parquet(*paths).selectExpr(*map(quoted, self.layout))
+        if not self.stored_years():
+            return no_rows(self.spark, self.layout)
+        return conform(self.spark.read.schema(ddl(self.layout)).parquet(self.path), self.layout)
+
+    def stored_years(self) -> list[int]:
+        """The years that have been written."""
+        names = files.child_names(self.spark, self.path)
+        return [int(name.removeprefix("cyear=")) for name in names if name.startswith("cyear=")]
 
     def replace_all(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return it."""
-        return self._write_partitions(rows, "static")
+        self._write_partitions(rows, "static")
+        return self.read()
 
-    def replace_years(self, rows: DataFrame, years: Collection[int] | None = None) -> DataFrame:
-        """Replace some years, leave the others as they are, and return the table.
+    def replace_years(self, rows: DataFrame, years: Collection[int] = ()) -> DataFrame:
+        """Replace the years that occur in ``rows``, leave the others as they are, and return the table.
 
-        Without ``years``, the years that occur in ``rows`` are replaced. Naming them also
-        empties a year that no longer has any rows.
+        ``years`` are the years that were rebuilt. Those of them that no longer have any rows are emptied.
         """
-        if years is None:
-            return self._write_partitions(rows, "dynamic")
-        if len(years) > 1:
-            rows = self.stage(rows)
-        for year in years:
-            self.replace_year(rows, year)
+        files_before = {year: self._files_of(year) for year in years}
+        self._write_partitions(rows, "dynamic")
+        for year, names in files_before.items():
+            if names and names == self._files_of(year):
+                self.replace_year(no_rows(self.spark, self.layout), year)
         return self.read()
 
     def replace_year(self, rows: DataFrame, year: int) -> None:
@@ -53,7 +58,7 @@ class YearlyTable:
 
     def check_stored_layout(self) -> None:
         """Raise ``LayoutError`` if stored years have other columns or types than new rows would."""
-        if not any(name.startswith("cyear=") for name in files.child_names(self.spark, self.path)):
+        if not self.stored_years():
             return
         stored = dict(self.spark.read.parquet(self.path).dtypes)
         problems = mismatches(stored, self.layout)
@@ -61,10 +66,12 @@ class YearlyTable:
         if problems:
             raise LayoutError(f"In {self.path}: {'; '.join(problems)}")
 
-    def _write_partitions(self, rows: DataFrame, overwrite_mode: str) -> DataFrame:
+    def _files_of(self, year: int) -> list[str]:
+        return files.child_names(self.spark, f"{self.path}/cyear={year}")
+
+    def _write_partitions(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = conform(rows, self.layout).write.option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self.path, mode="overwrite", partitionBy="cyear")
-        return self.read()
 
 
 def write_report(rows: DataFrame, path: str) -> DataFrame:

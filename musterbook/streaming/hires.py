@@ -18,7 +18,13 @@ DAYS_TO_SET_UP_PAY = 31
 _SALTS = 8
 
 _HIRE = [*APPOINTMENT, "hire_date"]
-_LAYOUT = {"cyear": "int", "pers_nbr": "bigint", "hire_date": "date", "first_pay_date": "date", "anl_sal": "decimal(12,2)"}
+_LAYOUT = {
+    "cyear": "int",
+    "pers_nbr": "bigint",
+    "hire_date": "date",
+    "first_pay_date": "date",
+    "anl_sal": "decimal(12,2)",
+}
 
 
 def hire_pay_candidates(actions: DataFrame, pay: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ def arrow_table(rows: Iterable[Mapping], layout: Layout) -> pa.Table:
     rows = list(rows)
     assert not {name for row in rows for name in row} - layout.keys()
     as_text = {name: [None if row.get(name) is None else str(row[name]) for row in rows] for name in layout}
-    return pa.table({name: pa.array(values, pa.string()).cast(_ARROW_TYPES[layout[name]]) for name, values in as_text.items()})
+    typed = pa.schema({name: _ARROW_TYPES[data_type] for name, data_type in layout.items()})
+    return pa.table(as_text, pa.schema(dict.fromkeys(layout, pa.string()))).cast(typed)
 
 
 class Warehouse:
