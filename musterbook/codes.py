@@ -3,6 +3,9 @@
 from datetime import date
 from decimal import Decimal
 
+# The month and day on which the workforce is counted each year.
+CENSUS_DAY = (10, 1)
+
 # Stand-in values that the warehouse stores instead of null.
 OPEN_END = date(9999, 12, 31)
 CONTINUING_APPOINTMENT = date(1900, 1, 1)

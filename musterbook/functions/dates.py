@@ -6,6 +6,7 @@ Each row carries its own year, so one plan serves all extracts at once.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from musterbook import codes
 from musterbook.functions.logic import as_column
 
 
@@ -16,8 +17,8 @@ def year_day(month: int, day: int, years_later: int = 0) -> Column:
 
 
 def census_date(years_later: int = 0) -> Column:
-    """1 October, the day on which the workforce is counted."""
-    return year_day(10, 1, years_later)
+    """The day on which the workforce is counted."""
+    return year_day(*codes.CENSUS_DAY, years_later)
 
 
 def in_census_year(day: Column | str) -> Column:

@@ -9,12 +9,13 @@ WITH RECURSIVE categories AS (
 ), rates AS (
     SELECT from_category, to_category, sum(people) / sum(sum(people)) OVER (PARTITION BY from_category) AS rate
     FROM workforce_flow GROUP BY from_category, to_category
+    UNION ALL
+    SELECT category, category, 0 FROM categories
 ), steps AS (
     SELECT category, 0 AS step, headcount FROM categories
     UNION ALL
-    SELECT c.category, s.step + 1, c.entrants + sum(s.headcount * coalesce(r.rate, 0))
-    FROM steps s CROSS JOIN categories c
-    LEFT JOIN rates r ON r.from_category = s.category AND r.to_category = c.category
+    SELECT c.category, s.step + 1, c.entrants + sum(s.headcount * r.rate)
+    FROM steps s JOIN rates r ON r.from_category = s.category JOIN categories c ON c.category = r.to_category
     WHERE s.step < 10 GROUP BY c.category, s.step, c.entrants
 )
 SELECT category AS employee_category, (SELECT max(cyear) FROM workforce_flow) + step AS projected_year, headcount

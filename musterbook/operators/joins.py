@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from musterbook.sources import files
 from musterbook.sources.layout import quoted
+from musterbook.sources.scratch import materialize
 
-BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
+SMALL_TABLE_BYTES = 8 * 1024 * 1024
+HOT_KEY_ROWS = 50_000
 
 
 def splittable_join(
@@ -38,9 +40,22 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
     ``lookup`` must be a filter, projection or aggregate of stored tables, so that their size bounds it.
     """
-    stored = lookup.inputFiles()
-    is_small = stored and files.fit_within(lookup.sparkSession, stored, BROADCAST_LIMIT_BYTES)
-    return splittable_join(rows, F.broadcast(lookup) if is_small else lookup, on, how)
+    return splittable_join(rows, F.broadcast(lookup) if _is_small(lookup) else lookup, on, how)
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left join that also stays parallel when the hot key is on the right.
+
+    Spark splits only the left side of a left join. A key that is hot on the right is sure to
+    have matches, so its rows can take an inner join instead, of which both sides are split.
+    """
+    if not _is_small(right):
+        hot = materialize(right.groupBy(*on).count().where(F.col("count") > HOT_KEY_ROWS).dropna(), "hot_keys")
+        if not hot.isEmpty():
+            usual = (lookup_join(side, hot, on, "left_anti") for side in (left, right))
+            heavy = (lookup_join(side, hot, on, "left_semi") for side in (left, right))
+            return splittable_join(*usual, on, "left").unionByName(splittable_join(*heavy, on))
+    return splittable_join(left, right, on, "left")
 
 
 def with_year_summary(rows: DataFrame, **aggregates: Column) -> DataFrame:
@@ -50,3 +65,8 @@ def with_year_summary(rows: DataFrame, **aggregates: Column) -> DataFrame:
     """
     summary = rows.groupBy("cyear").agg(*(value.alias(name) for name, value in aggregates.items()))
     return rows.join(F.broadcast(summary), "cyear", "left")
+
+
+def _is_small(rows: DataFrame) -> bool:
+    stored = rows.inputFiles()
+    return bool(stored) and files.fit_within(rows.sparkSession, stored, SMALL_TABLE_BYTES)

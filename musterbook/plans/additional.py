@@ -14,6 +14,9 @@ from musterbook.sources.schemas import APPOINTMENT
 _ORG_COLUMN = re.compile(r"prim_asgn_also_rpt_to_\d+|\w*_org_cd_\d+")
 _VERSION = (*APPOINTMENT, "start_date", "end_date")
 
+# Some extracts name the rank code columns after the job catalog's.
+_RANK_CODE_ALIAS = "fac_rnk_cd"
+
 
 def slots(assignments: DataFrame) -> DataFrame:
     """One row per filled slot, with a column for each numbered family other than the orgs."""
@@ -36,7 +39,10 @@ def ranked_slots(assignments: DataFrame) -> DataFrame:
     Names are read only in extracts without a single rank code. Elsewhere no code means no rank.
     """
     described = ["fas_rnk_cd", "fas_asgn_nm", "asgn_typ_cd"]
-    filled = slots(assignments).select(*_VERSION, "seq", *described).dropna(how="all", subset=described)
+    rows = slots(assignments)
+    if _RANK_CODE_ALIAS in rows.columns:
+        rows = rows.withColumn("fas_rnk_cd", F.coalesce("fas_rnk_cd", _RANK_CODE_ALIAS))
+    filled = rows.select(*_VERSION, "seq", *described).dropna(how="all", subset=described)
     by_code, by_name = rank_from_code("fas_rnk_cd"), rank_from_assignment_name("fas_asgn_nm")
     return (
         with_year_summary(filled, coded=F.count("fas_rnk_cd"))

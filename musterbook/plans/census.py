@@ -113,12 +113,14 @@ class Census:
     def employee_org_relation(self) -> DataFrame:
         """The orgs that own, grant tenure to, supervise or pay each census appointment."""
         held = self.person_position_job(*RELATION_INPUTS, *funding.FUNDING_INPUTS)
-        if not self.rules.relate_all_on_file:
-            funded = self.stored.get("cost_fund_distribution") or self._funded(held, self.rules)
-            return org_relations(held, self._reporting_lines(held), funded, self.hierarchy)
-        lines = self._reporting_lines(self.extracts.table("crosswalk"))
-        relations = org_relations(held, lines, self.fund_shares(), self.hierarchy)
-        return relations.dropna(subset="pers_id").fillna({"wt_pct": 0})
+        if self.rules.relate_all_on_file:
+            lines = self._reporting_lines(self.extracts.table("crosswalk"))
+            relations = org_relations(held, lines, self.fund_shares(), self.hierarchy)
+            return relations.dropna(subset="pers_id").fillna({"wt_pct": 0})
+        funded = self.stored.get("cost_fund_distribution")
+        if funded is None:
+            funded = self._funded(held, self.rules)
+        return org_relations(held, self._reporting_lines(held), funded, self.hierarchy)
 
     def all_employee_org_relation(self) -> DataFrame:
         """The same relations for everyone on file, with the fund group of each paying fund."""

@@ -71,9 +71,8 @@ def appointment_fund_shares(extracts: Extracts) -> DataFrame:
             *((F.col(name) * repeats).cast(data_type).alias(name) for name, data_type in measures.items()),
         )
         .withColumn("sum_pymt_wage_typ_amt", appointment_pay.cast(MONEY))
-        .withColumns(
-            {"weight_percent": ratio("pymt_wage_typ_amt", "sum_pymt_wage_typ_amt") * 100, "fund_typ": fund_type()}
-        )
+        .withColumn("weight_percent", ratio(100 * F.col("pymt_wage_typ_amt"), "sum_pymt_wage_typ_amt"))
+        .withColumn("fund_typ", fund_type())
     )
 
 

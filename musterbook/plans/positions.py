@@ -20,7 +20,7 @@ from musterbook.functions.appointments import (
 from musterbook.functions.logic import holds, one_zero, recode, yes_no
 from musterbook.functions.measures import PERCENT
 from musterbook.functions.ranks import appointment_rank, rank_from_code, rank_from_job_title, reported_rank
-from musterbook.operators.joins import lookup_join, splittable_join, with_year_summary
+from musterbook.operators.joins import fan_out_join, lookup_join, splittable_join, with_year_summary
 from musterbook.operators.selection import Criterion, cascade_select, keep_lowest
 from musterbook.plans.additional import faculty_slots
 from musterbook.plans.hierarchy import with_placement
@@ -55,7 +55,7 @@ def with_additional_rank(records: DataFrame, extracts: Extracts, rules: Rules) -
         ranks = slots.groupBy(*APPOINTMENT).agg(F.max("derived_rnk_bc").alias("derived_rnk_bc"), F.lit(1).alias("ties"))
     else:
         ranks = keep_lowest(slots, APPOINTMENT, "seq").drop("seq")
-    return splittable_join(records, ranks, APPOINTMENT, "left")
+    return fan_out_join(records, ranks, APPOINTMENT)
 
 
 def joined_positions(records: DataFrame, extracts: Extracts, hierarchy: DataFrame, rules: Rules) -> DataFrame:

@@ -11,7 +11,7 @@ from musterbook import codes
 from musterbook.functions.appointments import employee_class
 from musterbook.functions.dates import census_date, covers, null_from_year, year_day
 from musterbook.functions.logic import first_match, holds, one_zero, recode, yes_no
-from musterbook.operators.joins import lookup_join, splittable_join
+from musterbook.operators.joins import fan_out_join, lookup_join, splittable_join
 from musterbook.plans import layouts
 from musterbook.rules import Rules
 from musterbook.sources.extracts import Extracts, base_salaries
@@ -96,5 +96,5 @@ def appointment_records(extracts: Extracts, rules: Rules) -> DataFrame:
 def with_person(records: DataFrame, extracts: Extracts) -> DataFrame:
     """Add the holder's personal details and highest degree, where they are on file."""
     people = extracts.snapshot("person").select(*PERSON, *layouts.PERSON_ATTRIBUTES)
-    with_details = splittable_join(records, people, PERSON, "left")
+    with_details = fan_out_join(records, people, PERSON)
     return splittable_join(with_details, highest_certificates(extracts.table("education")), PERSON, "left")

@@ -35,13 +35,16 @@ class Backfill:
 
     def run(self) -> None:
         """Store every year that no earlier run completed."""
+        self.table.check_stored_layout()
         completed = dict(self.progress.read().collect())
         run_number = max(completed.values(), default=0) + 1
         years = Extracts(self.spark, self.source).years_in("primary_assignment")
         pending = [year for year in years if year not in completed]
         for first in range(0, len(pending), self.years_per_pass):
             batch = pending[first : first + self.years_per_pass]
-            rows = Census(self.spark, self.source, batch).person_position_job()
+            census = Census(self.spark, self.source, batch)
+            rows = census.person_position_job()
+            census.extracts.require()
             if len(batch) > 1:
                 rows = self.table.stage(rows)
             for year in batch:

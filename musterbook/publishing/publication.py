@@ -37,9 +37,9 @@ class Publication:
         """Store one table of a census, and return the stored rows of the census's years."""
         table, rows, years = self.table(name), census.table(name), census.extracts.years
         census.extracts.require()
-        if keep_other_years and table.stored_years():
+        if keep_other_years:
             table.check_stored_layout()
-            stored = table.replace_years(rows, census.years())
+            stored = table.replace_years(rows, census.years() if table.stored_years() else ())
         else:
             stored = table.replace_all(rows)
         log.info("Stored %s", table.path)

@@ -1,10 +1,11 @@
 """Compare rebuilt tables with an earlier publication of the same tables."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.functions.funds import SOURCE_COLUMNS
 from musterbook.functions.measures import FTE
 from musterbook.operators import compare
 from musterbook.operators.reshape import unpivot_groups
@@ -22,6 +23,9 @@ _ACADEMIC_FIELDS = (
     "citizen", "ethnic", "fixed_term_faculty", "fixed_term_staff", "rankpc", "rpname", "sal_fte", "statc",
 )
 _RANKED_FACULTY_FIELDS = ("rankpc", "rpname")
+_STAFF_ACCOUNT = (*PERSON, "cuc", "account")
+_STAFF_FIELDS = ("fund", "ethnic_code")
+_FUND_UNIT_MEASURES = (*ACADEMIC_FTE_MEASURES, *STAFF_FTE_MEASURES)
 
 
 def academic_differences(new: DataFrame, old: DataFrame, folder: str) -> DataFrame:
@@ -53,10 +57,10 @@ def staff_fte_differences(new: DataFrame, old: DataFrame, folder: str) -> DataFr
     The units with keys on one side only go to ``one_sided_units`` in ``folder``; they usually point to
     an org that the two hierarchies place differently.
     """
-    key, measures = [*PERSON, "cuc", "account"], ["fte_total", "fte_gf"]
+    measures = ["fte_total", "fte_gf"]
     sums = [f"{measure}_{side}" for measure in measures for side in ("new", "old")]
-    compared = compare.compare_totals(new, old, key, measures).select(
-        *key, "outcome", *(F.col(name).cast(FTE) for name in sums)
+    compared = compare.compare_totals(new, old, _STAFF_ACCOUNT, measures).select(
+        *_STAFF_ACCOUNT, "outcome", *(F.col(name).cast(FTE) for name in sums)
     )
     stored = write_report(compared, f"{folder}/staff_fte_differences")
     one_sided = stored.where(F.col("outcome").isin(compare.ONLY_NEW, compare.ONLY_OLD))
@@ -64,9 +68,21 @@ def staff_fte_differences(new: DataFrame, old: DataFrame, folder: str) -> DataFr
     return stored
 
 
-def yearly_fte_differences(new: Iterable[DataFrame], old: Iterable[DataFrame]) -> DataFrame:
-    """Each FTE measure's yearly total in both versions of the tables by fund and unit, and the difference."""
-    measures = [*ACADEMIC_FTE_MEASURES, *STAFF_FTE_MEASURES]
+def staff_code_differences(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Staff accounts that both tables hold, but with another fund type or ethnic code."""
+    distinct = (rows.select(*_STAFF_ACCOUNT, *_STAFF_FIELDS).distinct() for rows in (new, old))
+    return (
+        compare.pair_rows(*distinct, _STAFF_ACCOUNT, _STAFF_FIELDS)
+        .withColumn("differing", compare.names_that_hold({name: compare.differs(name) for name in _STAFF_FIELDS}))
+        .where(~F.col("missing") & F.isnotnull("differing"))
+        .drop("missing")
+    )
+
+
+def yearly_fte_differences(
+    new: Iterable[DataFrame], old: Iterable[DataFrame], measures: Sequence[str] = _FUND_UNIT_MEASURES
+) -> DataFrame:
+    """Each FTE measure's yearly total over the new and over the old tables, and the difference."""
     totals = compare.compare_totals(union_all(new), union_all(old), ["cyear"], measures)
     by_measure = {measure: {"new": f"{measure}_new", "old": f"{measure}_old"} for measure in measures}
     new_total, old_total = (F.coalesce(side, F.lit(0)).cast(FTE) for side in ("new", "old"))
@@ -82,7 +98,8 @@ def yearly_fte_differences(new: Iterable[DataFrame], old: Iterable[DataFrame]) -
 def reconcile_publications(spark: SparkSession, source: str, earlier: str, target: str | None = None) -> DataFrame:
     """Compare the publication in ``source`` with the one in ``earlier``.
 
-    Stores the row-level differences in ``target`` and returns the yearly FTE totals of both.
+    Stores the differences of the two detail tables in ``target``, and returns the yearly totals of the
+    tables by fund and unit.
     """
     folder = output_folder(spark, target)
     publications = Publication(spark, source), Publication(spark, earlier)
@@ -91,6 +108,10 @@ def reconcile_publications(spark: SparkSession, source: str, earlier: str, targe
         return [publication.table(name).read() for publication in publications]
 
     academic_differences(*both("academic_detail"), folder)
-    staff_fte_differences(*both("nonacademic_fte_detail"), folder)
+    new_staff, old_staff = both("nonacademic_fte_detail")
+    staff_fte_differences(new_staff, old_staff, folder)
+    write_report(staff_code_differences(new_staff, old_staff), f"{folder}/staff_code_differences")
+    by_source = yearly_fte_differences([new_staff], [old_staff], ["fte_total", *SOURCE_COLUMNS])
+    write_report(by_source, f"{folder}/staff_source_totals")
     new, old = zip(both("academic_fte_by_fund_unit"), both("nonacademic_fte_by_fund_unit"), strict=True)
     return yearly_fte_differences(new, old)

@@ -62,7 +62,7 @@ LEGACY = Rules(
     return_ends_disability=False,
     highest_rank_counts=True,
     fixed_term_faculty_codes=None,
-    age_day=(10, 1),
+    age_day=codes.CENSUS_DAY,
     days_per_year=365.0,
     unknown_ethnicity="5",
     name_needs_first_name=True,

@@ -1,7 +1,8 @@
 """The Spark session: settings that the jobs count on, and running jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,7 @@ Result = TypeVar("Result")
 
 # Split a hot join partition even where the next step then has to shuffle again.
 _SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -45,6 +47,27 @@ def allow_hot_key_splits(spark: SparkSession) -> None:
         spark.conf.set(_SPLIT_HOT_KEYS, "true")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def state_partitions_to_fit(spark: SparkSession) -> Iterator[None]:
+    """Start streams with one state partition per core, in a local session that has not chosen a number.
+
+    State partitions are never coalesced, so Spark's default of 200 would make every small batch slow.
+    """
+    if not is_local(spark) or spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_PARTITIONS)
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run an independent job per item at the same time, so that one's stragglers do not idle the cluster."""
     with ThreadPoolExecutor() as pool:

@@ -10,6 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from musterbook.session import is_local
 from musterbook.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if configured:
             return configured.rstrip("/")
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="musterbook-"))
         return context.getCheckpointDir()

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from musterbook.session import state_partitions_to_fit
 from musterbook.sources.keyed_table import KeyedTable
 from musterbook.sources.layout import ddl
 from musterbook.sources.schemas import SOURCE_LAYOUTS
@@ -36,13 +37,9 @@ def catch_up(
         else:
             table.upsert(resolve(batch), number)
 
-    stream = (
-        changes.writeStream.outputMode(output_mode)
-        .foreachBatch(store)
-        .option("checkpointLocation", f"{table.path}_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = changes.writeStream.outputMode(output_mode).foreachBatch(store).trigger(availableNow=True)
+    with state_partitions_to_fit(table.spark):
+        stream = writer.start(checkpointLocation=f"{table.path}_checkpoint")
     try:
         stream.awaitTermination()
     finally:

@@ -86,3 +86,6 @@ def test_reconciling_the_two_publications(spark, publications, tmp_path):
     assert {("type four", True, None), ("two ranks", False, "ethnic,rankpc,rpname")} <= set(academic)
     staff = values(spark.read.parquet(f"{tmp_path}/staff_fte_differences"), "pers_id", "outcome")
     assert ("on call", "only_old") in staff
+    recoded = values(spark.read.parquet(f"{tmp_path}/staff_code_differences"), "pers_id", "differing")
+    assert set(recoded) == {("off campus", "ethnic_code"), ("two jobs", "ethnic_code")}
+    assert ("fte_gf", -1) in values(spark.read.parquet(f"{tmp_path}/staff_source_totals"), "measure", "difference")

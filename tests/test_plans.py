@@ -11,6 +11,7 @@ from musterbook.plans import steps
 from musterbook.plans.census import Census
 from musterbook.quality.sources import funding_percent_audit
 from musterbook.sources.scratch import materialize
+from tests.support import values
 
 
 @pytest.fixture
@@ -52,6 +53,15 @@ def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(hot_rows, plan_of
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, hot_rows, plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
+    left = spark.createDataFrame([(0,), (0,), (1,), (3,), (None,)], "key bigint")
+    right = hot_rows.unionByName(spark.range(2000), allowMissingColumns=True)
+    joined = joins.fan_out_join(left, right, ["key"])
+    assert values(joined) == values(left.join(right, "key", "left"))
+    assert "skew=true" in plan_of(joined)
+
+
 def test_cascade_trims_groups_before_its_only_shuffle(hot_rows, plan_of):
     plan = plan_of(cascade_select(hot_rows, ["key"], [Criterion("payload", F.col("payload"))], "id"))
     _, below_shuffle = plan.split("Exchange")
@@ -63,7 +73,7 @@ def test_lookups_are_broadcast_only_if_their_size_is_known_and_small(spark, hot_
     stored = materialize(unknown, "keys")
     assert "Broadcast" in plan_of(joins.lookup_join(hot_rows, stored, ["key"]))
     assert "Broadcast" not in plan_of(joins.lookup_join(hot_rows, unknown, ["key"]))
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 100)
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 100)
     assert "Broadcast" not in plan_of(joins.lookup_join(hot_rows, stored, ["key"]))
 
 

@@ -105,13 +105,14 @@ def test_disability_ends_with_a_later_active_status(spark, tmp_path):
 def test_new_numbered_columns_are_picked_up(spark, tmp_path):
     table = f"{tmp_path}/fas_assignment.parquet"
     version = "SELECT 1L AS pers_nbr, DATE '2018-01-01' AS start_date, DATE '2019-12-31' AS end_date"
-    spark.sql(f"{version}, 'FR01' AS fas_rnk_cd_2").write.parquet(f"{table}/cyear=2018")
+    spark.sql(f"{version}, 'FR01' AS fas_rnk_cd_2, 'FR02' AS fac_rnk_cd_3").write.parquet(f"{table}/cyear=2018")
     widened = f"{version}, 'FR04' AS FAS_RNK_CD_6, 'O1' AS asgn_org_cd_6, 'O2' AS prim_asgn_also_rpt_to_12"
     spark.sql(widened).write.parquet(f"{table}/cyear=2019")
     spark.sql("SELECT 'O1' AS org_code, 2019 AS cyear").write.parquet(f"{tmp_path}/org_level.parquet")
 
     slots = steps.assignment_slots_long(spark, str(tmp_path))
-    assert set(values(slots, "cyear", "seq", "fas_rnk_cd")) == {(2018, 2, "FR01"), (2019, 6, "FR04")}
+    assert set(values(slots, "cyear", "seq", "fas_rnk_cd")) == {(2018, 2, "FR01"), (2018, 3, None), (2019, 6, "FR04")}
+    assert set(values(steps.additional_ranks(spark, str(tmp_path)), "seq", "derived_rnk")) == {(2, 1), (3, 2), (6, 4)}
     orgs = steps.assignment_orgs_long(spark, str(tmp_path), f"{tmp_path}/out")
     assert set(values(orgs, "asgngrp", "seq", "org_cd")) == {("asgn_org_cd", 6, "O1"), (None, None, "O2")}
     usage = spark.read.parquet(f"{tmp_path}/out/org_column_usage")
