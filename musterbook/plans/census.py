@@ -5,21 +5,21 @@ from dataclasses import replace
 from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from musterbook import codes
 from musterbook.functions.appointments import counts_in_census
 from musterbook.functions.demographics import DEMOGRAPHIC_COLUMNS, demographics
 from musterbook.plans import funding, positions
 from musterbook.plans.academic import ACADEMIC_INPUTS, academic_table
-from musterbook.plans.additional import org_entries
 from musterbook.plans.categories import decoded_categories
 from musterbook.plans.hierarchy import merged_hierarchy, tenure_granting_orgs
 from musterbook.plans.layouts import LAYOUTS
 from musterbook.plans.records import appointment_records
-from musterbook.plans.relations import RELATION_INPUTS, for_each_holder, org_relations
+from musterbook.plans.relations import RELATION_INPUTS, org_relations, org_relations_of_all_on_file
 from musterbook.rules import CURRENT, Rules
 from musterbook.sources.extracts import Extracts
 from musterbook.sources.layout import conform
-from musterbook.sources.schemas import APPOINTMENT
 from musterbook.sources.scratch import materialize
 
 
@@ -28,9 +28,8 @@ def _reusable(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     @wraps(build)
     def stored_or_built(census: "Census", *columns: str) -> DataFrame:
-        columns = tuple(dict.fromkeys(columns))
         stored = census.stored.get(build.__name__)
-        return build(census, *columns) if stored is None else stored.select(*columns or ["*"])
+        return build(census, *columns) if stored is None else stored.select(*dict.fromkeys(columns or ["*"]))
 
     return stored_or_built
 
@@ -76,6 +75,16 @@ class Census:
         """Census appointments with person, job, pay, rank and unit. Naming columns skips work for the rest."""
         return self._positions(self.population(), columns or LAYOUTS["person_position_job"])
 
+    def class_positions(self, employee_class: str, *columns: str) -> DataFrame:
+        """The named columns of one employee class's positions, leaving the other classes out as early as possible.
+
+        Other classes matter to the choice of a person's reported position, and where they have a rank code.
+        """
+        in_class, columns = F.col("emp_cat_cd_1") == employee_class, ("emp_cat_cd_1", *columns)
+        if "person_position_job" in self.stored or set(columns) & set(positions.SELECTION_COLUMNS):
+            return self.person_position_job(*columns).where(in_class)
+        return self._positions(self.population().where(in_class | F.isnotnull("fac_rnk_cd")), columns).where(in_class)
+
     @_reusable
     def all_employee_positions(self, *columns: str) -> DataFrame:
         """Positions of everyone on file, with the census filters as flags instead."""
@@ -94,11 +103,11 @@ class Census:
 
     def academic_detail(self) -> DataFrame:
         """Paid academic positions."""
-        return academic_table(self.person_position_job(*ACADEMIC_INPUTS), self.rules)
+        return academic_table(self.class_positions(codes.ACADEMIC_CLASS, *ACADEMIC_INPUTS), self.rules)
 
     def nonacademic_fte_detail(self, *position_columns: str) -> DataFrame:
         """Support staff FTE by account and source of funds, with any further columns of the position."""
-        staff = self.person_position_job(*funding.STAFF_DETAIL_INPUTS, *position_columns)
+        staff = self.class_positions(codes.STAFF_CLASS, *funding.STAFF_DETAIL_INPUTS, *position_columns)
         return funding.staff_detail(self._funded(staff, self.rules), self.rules)
 
     def academic_fte_by_fund_unit(self) -> DataFrame:
@@ -114,19 +123,17 @@ class Census:
         """The orgs that own, grant tenure to, supervise or pay each census appointment."""
         held = self.person_position_job(*RELATION_INPUTS, *funding.FUNDING_INPUTS)
         if self.rules.relate_all_on_file:
-            lines = self._reporting_lines(self.extracts.table("crosswalk"))
-            relations = org_relations(held, lines, self.fund_shares(), self.hierarchy)
-            return relations.dropna(subset="pers_id").fillna({"wt_pct": 0})
+            return org_relations_of_all_on_file(held, self.fund_shares(), self.extracts, self.hierarchy)
         funded = self.stored.get("cost_fund_distribution")
         if funded is None:
             funded = self._funded(held, self.rules)
-        return org_relations(held, self._reporting_lines(held), funded, self.hierarchy)
+        return org_relations(held, funded, self.extracts, self.hierarchy)
 
     def all_employee_org_relation(self) -> DataFrame:
         """The same relations for everyone on file, with the fund group of each paying fund."""
         held = self.all_employee_positions(*RELATION_INPUTS, *funding.FUNDING_INPUTS)
         funded = self._funded(held, replace(self.rules, fund_regular_only=False))
-        return org_relations(held, self._reporting_lines(held), funded, self.hierarchy, ["fund", "fund_grp_cd"])
+        return org_relations(held, funded, self.extracts, self.hierarchy, ["fund", "fund_grp_cd"])
 
     def employee_category_decode(self) -> DataFrame:
         """The lookup table of employee category codes."""
@@ -152,11 +159,7 @@ class Census:
             rows = positions.with_reporting_flags(rows, positions.class_totals(stored), choices)
         elif wanted(positions.WORKING_TIME_COLUMNS):
             rows = positions.with_working_time(rows, positions.class_totals(stored))
-        return rows.select(*columns)
+        return rows.select(*dict.fromkeys(columns))
 
     def _funded(self, held: DataFrame, rules: Rules) -> DataFrame:
         return funding.funded_positions(self.fund_shares(), held, self.hierarchy, rules)
-
-    def _reporting_lines(self, holders: DataFrame) -> DataFrame:
-        orgs = org_entries(self.extracts.snapshot("fas_assignment")).select(*APPOINTMENT, "org_cd").distinct()
-        return for_each_holder(orgs, holders)

@@ -9,47 +9,72 @@ from musterbook import codes
 from musterbook.functions.logic import all_of, yes_no
 from musterbook.operators.joins import splittable_join
 from musterbook.operators.reshape import role_flags
+from musterbook.plans.additional import org_entries
 from musterbook.plans.hierarchy import with_placement
 from musterbook.plans.layouts import PLACEMENT, ROLES
+from musterbook.sources.extracts import Extracts
 from musterbook.sources.schemas import APPOINTMENT
 
 _HOLDER = (*APPOINTMENT, "pers_id")
 _TIE = (*_HOLDER, "org_cd")
 
-# The position columns that ``org_relations`` reads.
+# The position columns that the relations read.
 RELATION_INPUTS = (*_TIE, "tenure_cont_grant_dept")
 
 
 def org_relations(
     positions: DataFrame,
-    reporting_lines: DataFrame,
     funding: DataFrame,
+    extracts: Extracts,
     hierarchy: DataFrame,
     fund_columns: Sequence[str] = ("fund",),
 ) -> DataFrame:
     """One row per appointment, holder and org, flagged by role; a paying org has one row per fund.
 
-    ``reporting_lines`` holds the orgs that holders also report to, and ``funding`` the lines that
-    pay their appointments. Orgs that the hierarchy does not know drop out.
+    ``funding`` holds the lines that pay the positions. Orgs that the hierarchy does not know drop out.
     """
-    attached = role_flags(
-        {
-            "owner_org": positions,
-            "tenure_org": positions.withColumn("org_cd", F.col("tenure_cont_grant_dept")),
-            "also_reports_to_org": reporting_lines,
-        },
-        _TIE,
-    ).dropna(subset="org_cd")
-    payments = funding.groupBy(*APPOINTMENT, F.col("org_cd_pay").alias("org_cd"), *fund_columns).agg(
-        F.sum("wt_pct").alias("wt_pct")
-    )
-    paid = for_each_holder(payments, positions).withColumnsRenamed({name: f"paid_{name}" for name in _TIE})
+    lines = _for_each_holder(_reporting_lines(extracts), positions)
+    return _flag_roles(positions, lines, _for_each_holder(_payments(funding, fund_columns), positions), hierarchy)
 
-    same_tie = all_of(
-        F.col(name).eqNullSafe(F.col("paid_pers_id")) if name == "pers_id" else F.col(name) == F.col(f"paid_{name}")
-        for name in _TIE
-    )
-    ties = attached.join(paid, same_tie, "full").withColumns(
+
+def org_relations_of_all_on_file(
+    positions: DataFrame, fund_shares: DataFrame, extracts: Extracts, hierarchy: DataFrame
+) -> DataFrame:
+    """The earlier form of ``org_relations``.
+
+    It lists payers whether or not there is a salary, and the reporting lines of appointments outside
+    the census too. Holders must be known, and an org that pays nothing has a percent of 0.
+    """
+    lines = _for_each_holder(_reporting_lines(extracts), extracts.table("crosswalk"))
+    payments = _payments(fund_shares, ["fund"])
+    paid = _for_each_holder(payments, positions).unionByName(splittable_join(lines, payments, [*APPOINTMENT, "org_cd"]))
+    return _flag_roles(positions, lines, paid.distinct(), hierarchy).dropna(subset="pers_id").fillna({"wt_pct": 0})
+
+
+def _reporting_lines(extracts: Extracts) -> DataFrame:
+    return org_entries(extracts.snapshot("fas_assignment")).select(*APPOINTMENT, "org_cd").distinct()
+
+
+def _payments(funding: DataFrame, fund_columns: Sequence[str]) -> DataFrame:
+    per_fund = funding.groupBy(*APPOINTMENT, F.col("org_cd_pay").alias("org_cd"), *fund_columns)
+    return per_fund.agg(F.sum("wt_pct").alias("wt_pct"))
+
+
+def _for_each_holder(rows: DataFrame, holders: DataFrame) -> DataFrame:
+    """Repeat rows about appointments for each distinct ``pers_id`` that holds them; unheld ones drop out."""
+    return splittable_join(holders.select(*_HOLDER).distinct(), rows, APPOINTMENT)
+
+
+def _flag_roles(positions: DataFrame, lines: DataFrame, paid: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    members = {
+        "owner_org": positions,
+        "tenure_org": positions.withColumn("org_cd", F.col("tenure_cont_grant_dept")),
+        "also_reports_to_org": lines,
+    }
+    attached = role_flags(members, _TIE).dropna(subset="org_cd")
+    same_tie = all_of(F.equal_null(name, f"paid_{name}") for name in _TIE)
+    ties = attached.join(paid.withColumnsRenamed({name: f"paid_{name}" for name in _TIE}), same_tie, "full")
+    flagged = ties.withColumns(
         {
             **{name: F.coalesce(name, f"paid_{name}") for name in _TIE},
             "payorg": F.col("paid_org_cd"),
@@ -57,9 +82,4 @@ def org_relations(
             "structure_type": F.lit(codes.PERSONNEL_STRUCTURE),
         }
     )
-    return with_placement(ties.fillna("N", list(ROLES)), hierarchy, "org_cd", [*PLACEMENT, "org_type"], "inner")
-
-
-def for_each_holder(rows: DataFrame, holders: DataFrame) -> DataFrame:
-    """Repeat rows about appointments for each distinct ``pers_id`` that holds them; unheld ones drop out."""
-    return splittable_join(holders.select(*_HOLDER).distinct(), rows, APPOINTMENT)
+    return with_placement(flagged.fillna("N", list(ROLES)), hierarchy, "org_cd", [*PLACEMENT, "org_type"], "inner")

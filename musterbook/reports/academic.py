@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from musterbook import codes
 from musterbook.functions import academic
 from musterbook.functions.measures import MONEY, ratio, total
 from musterbook.operators.quantiles import exact_quantiles
@@ -16,7 +17,8 @@ CLASS_INPUTS = ("status_cd", "emp_cat_cd", "derived_rank_rev")
 
 def academic_positions(spark: SparkSession, source: str, *columns: str) -> DataFrame:
     """The positions that make up the academic table, with ``cyear`` and the named columns."""
-    positions = open_census(spark, source).person_position_job("cyear", *ACADEMIC_FILTER_INPUTS, *columns)
+    census = open_census(spark, source)
+    positions = census.class_positions(codes.ACADEMIC_CLASS, "cyear", *ACADEMIC_FILTER_INPUTS, *columns)
     return positions.where(academic.is_paid_academic(CURRENT))
 
 

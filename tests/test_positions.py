@@ -86,9 +86,11 @@ def test_titles_give_ranks_only_in_years_whose_census_has_no_code(spark, tmp_pat
     warehouse = Warehouse()
     for year, status_of_coded_job in ((2017, "3"), (2018, "0")):
         warehouse.appoint(1, "a", cyear=year, job_ttl="Professor")
-        warehouse.appoint(2, "b", cyear=year, fac_rnk_cd="FR01", emp_status_cd=status_of_coded_job)
+        warehouse.appoint(2, "b", cyear=year, emp_cat_cd="SP", fac_rnk_cd="FR01", emp_status_cd=status_of_coded_job)
     ranks = steps.faculty_rank(spark, warehouse.write(tmp_path))
     assert set(values(ranks, "cyear", "pers_nbr", "fac_rnk")) == {(2017, 1, None), (2017, 2, 1), (2018, 1, 4)}
+    academics = Census(spark, str(tmp_path)).class_positions("F", "cyear", "fac_rnk")
+    assert set(values(academics)) == {("F", 2017, None), ("F", 2018, 4)}
 
 
 def test_disability_ends_with_a_later_active_status(spark, tmp_path):
