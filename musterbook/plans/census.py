@@ -50,7 +50,7 @@ class Census:
     def table(self, name: str) -> DataFrame:
         """A published table by name, in its declared layout."""
         layout = LAYOUTS[name]
-        return conform(getattr(self, name)(), layout)
+        return conform(self.stored[name] if name in self.stored else getattr(self, name)(), layout)
 
     def years(self) -> list[int]:
         """The years this census speaks for: those chosen, or else all that have a job catalog."""

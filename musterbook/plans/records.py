@@ -70,20 +70,24 @@ def tidy_assignments(assignments: DataFrame) -> DataFrame:
     return assignments.drop(*AUDIT_COLUMNS).withColumn("prim_asgn_end_date", agreed_end)
 
 
-def with_job_and_status(assignments: DataFrame, extracts: Extracts, rules: Rules) -> DataFrame:
-    """Add the status and the job; assignments to an unknown job drop out."""
-    statuses = appointment_statuses(extracts.table("personnel_action"), rules)
-    with_status = splittable_join(assignments, statuses, APPOINTMENT, "left").fillna({"ltd": "N", "new_hires_act": 0})
+def assigned_jobs(extracts: Extracts) -> DataFrame:
+    """Assignments in force with their job; those to an unknown job drop out, before any shuffle."""
     jobs = extracts.snapshot("job_catalog").select("cyear", "job_cd", *layouts.JOB_ATTRIBUTES)
-    return lookup_join(with_status, jobs, ["cyear", "job_cd"], "inner")
+    return lookup_join(tidy_assignments(extracts.snapshot("primary_assignment")), jobs, ["cyear", "job_cd"], "inner")
+
+
+def with_status(records: DataFrame, extracts: Extracts, rules: Rules) -> DataFrame:
+    """Add ``appointment_statuses``. An appointment without actions is neither disabled nor a new hire."""
+    statuses = appointment_statuses(extracts.table("personnel_action"), rules)
+    return splittable_join(records, statuses, APPOINTMENT, "left").fillna({"ltd": "N", "new_hires_act": 0})
 
 
 def appointment_records(extracts: Extracts, rules: Rules) -> DataFrame:
     """Assignments in force that have a holder, a base salary and a job, with everything known by appointment."""
     pay = base_salaries(extracts.snapshot("base_pay")).select(*APPOINTMENT, *layouts.PAY_ATTRIBUTES)
     paid_holders = extracts.snapshot("crosswalk").join(pay, list(APPOINTMENT))
-    assignments = splittable_join(tidy_assignments(extracts.snapshot("primary_assignment")), paid_holders, APPOINTMENT)
-    return with_job_and_status(assignments, extracts, rules).withColumns(
+    records = splittable_join(assigned_jobs(extracts), paid_holders, APPOINTMENT)
+    return with_status(records, extracts, rules).withColumns(
         {
             "emp_cat_cd_1": employee_class(),
             "temp_on_call": yes_no(F.col("emp_sgrp_cd").isin(*codes.TEMPORARY_SUBGROUPS)),

@@ -16,7 +16,7 @@ from musterbook.plans.additional import ranked_slots
 from musterbook.plans.census import Census
 from musterbook.plans.funding import FUNDING_INPUTS, funded_positions
 from musterbook.plans.positions import CRITERIA_INPUTS, primary_choices, with_job_rank
-from musterbook.plans.records import with_job_and_status
+from musterbook.plans.records import assigned_jobs, with_status
 from musterbook.publishing.publication import open_census
 from musterbook.reports.academic import academic_positions
 from musterbook.rules import CURRENT, LEGACY, Rules
@@ -32,7 +32,7 @@ def rank_seq_vs_max(spark: SparkSession, source: str) -> DataFrame:
     The study covers employed appointments within their agreed term, whether or not they have pay or a holder.
     """
     extracts, rules = Extracts(spark, source), replace(CURRENT, no_position_never_ends=False)
-    assignments = with_job_and_status(extracts.snapshot("primary_assignment"), extracts, rules)
+    assignments = with_status(assigned_jobs(extracts), extracts, rules)
     jobs = materialize(assignments.where(counts_in_census(rules)).select(*APPOINTMENT, "fac_rnk_cd", "job_ttl"), "jobs")
     primary = with_job_rank(jobs).select(*APPOINTMENT, F.col("fac_rnk").alias("primary_rank"))
 
