@@ -150,7 +150,7 @@ class Census:
             joined = joined.withColumns(demographics(self.rules))
         inputs = {column for outputs, read in positions.STEP_INPUTS.items() if wanted(outputs) for column in read}
         kept = [column for column in joined.columns if column in inputs or column in columns]
-        rows = stored = materialize(joined.select(*kept), "positions")
+        rows = stored = materialize(joined.selectExpr(*kept), "positions")
 
         if wanted(positions.RANK_COLUMNS):
             rows = positions.with_rank_and_category(rows, self.rules)
@@ -159,7 +159,7 @@ class Census:
             rows = positions.with_reporting_flags(rows, positions.class_totals(stored), choices)
         elif wanted(positions.WORKING_TIME_COLUMNS):
             rows = positions.with_working_time(rows, positions.class_totals(stored))
-        return rows.select(*dict.fromkeys(columns))
+        return rows.selectExpr(*dict.fromkeys(columns))
 
     def _funded(self, held: DataFrame, rules: Rules) -> DataFrame:
         return funding.funded_positions(self.fund_shares(), held, self.hierarchy, rules)
