@@ -10,6 +10,7 @@ from musterbook.sources.layout import quoted
 from musterbook.sources.scratch import materialize
 
 SMALL_TABLE_BYTES = 8 * 1024 * 1024
+SMALL_TABLE_ROWS = 250_000
 HOT_KEY_ROWS = 50_000
 
 
@@ -36,7 +37,7 @@ def splittable_join(
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a catalog by broadcast if its files are small, and by a splittable shuffle if not.
+    """Join a catalog by broadcast if its files hold few bytes and few rows, and by a splittable shuffle if not.
 
     ``lookup`` must be a filter, projection or aggregate of stored tables, so that their size bounds it.
     """
@@ -69,4 +70,4 @@ def with_year_summary(rows: DataFrame, **aggregates: Column) -> DataFrame:
 
 def _is_small(rows: DataFrame) -> bool:
     stored = rows.inputFiles()
-    return bool(stored) and files.fit_within(rows.sparkSession, stored, SMALL_TABLE_BYTES)
+    return bool(stored) and files.fit_within(rows.sparkSession, stored, SMALL_TABLE_BYTES, SMALL_TABLE_ROWS)

@@ -35,16 +35,11 @@ class Publication:
 
     def store(self, census: Census, name: str, keep_other_years: bool = True) -> DataFrame:
         """Store one table of a census, and return the stored rows of the census's years."""
-        table, rows, years = self.table(name), census.table(name), census.extracts.years
+        rows = census.table(name)
         census.extracts.require()
         if keep_other_years:
-            table.check_stored_layout()
-            stored = table.replace_years(rows, census.years() if table.stored_years() else ())
-        else:
-            stored = table.replace_all(rows)
-        log.info("Stored %s", table.path)
-        census.stored[name] = stored if years is None else stored.where(F.col("cyear").isin(years))
-        return census.stored[name]
+            self.table(name).check_stored_layout()
+        return self._write(census, name, rows, keep_other_years)
 
     def store_census(self, census: Census, keep_other_years: bool) -> None:
         """Store the seven ``CENSUS_TABLES``. Nothing is written unless sources and stored layouts are in order.
@@ -59,25 +54,31 @@ class Publication:
             if name == "fund_shares":
                 census.stored[name] = materialize(census.fund_shares(), name)
             else:
-                self.store(census, name, keep_other_years)
+                self._write(census, name, census.table(name), keep_other_years)
 
         for names in (("person_position_job", "fund_shares"), _FROM_POSITIONS, _FROM_FUNDING):
             side_by_side(self.spark, produce, names)
 
     def summary(self, names: Iterable[str] = CENSUS_TABLES) -> DataFrame:
         """Stored rows and distinct people per table and year."""
-        people = (
-            self.table(name).read().withColumnRenamed("person_id", "pers_id").select(
-                F.lit(name).alias("output_name"), "cyear", "pers_id"
-            )
-            for name in names
-        )
+        stored = (self.table(name).read().withColumn("output_name", F.lit(name)) for name in names)
+        people = (rows.withColumnRenamed("person_id", "pers_id") for rows in stored)
         return (
-            union_all(people)
+            union_all(rows.select("output_name", "cyear", "pers_id") for rows in people)
             .groupBy("output_name", "cyear")
             .agg(F.count("*").alias("row_count"), F.count_distinct("pers_id").alias("people"))
         )
 
+    def _write(self, census: Census, name: str, rows: DataFrame, keep_other_years: bool) -> DataFrame:
+        table, years = self.table(name), census.extracts.years
+        if keep_other_years:
+            stored = table.replace_years(rows, census.years() if table.stored_years() else ())
+        else:
+            stored = table.replace_all(rows)
+        log.info("Stored %s", table.path)
+        census.stored[name] = stored if years is None else stored.where(F.col("cyear").isin(years))
+        return census.stored[name]
+
 
 def open_census(spark: SparkSession, source: str) -> Census:
     """The census to report on. ``source`` is a folder of extracts or, much cheaper, a publication."""

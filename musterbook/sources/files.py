@@ -1,6 +1,7 @@
 """The few file system calls that Spark's readers and writers lack, for any Hadoop-compatible store."""
 
 from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -19,12 +20,20 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in store.listStatus(location))
 
 
-def fit_within(spark: SparkSession, file_uris: Iterable[str], limit: int) -> bool:
-    """Whether the files together hold at most ``limit`` bytes. Stops looking once they do not."""
+def fit_within(spark: SparkSession, file_uris: Iterable[str], max_bytes: int, max_rows: int) -> bool:
+    """Whether these are Parquet files that together stay within both limits. Stops looking once they do not.
+
+    Rows are counted from the footers, because repeated rows compress to almost no bytes.
+    """
     for uri in file_uris:
         store, location = _locate(spark, spark._jvm.java.net.URI(uri))
-        limit -= store.getFileStatus(location).getLen()
-        if limit < 0:
+        max_bytes -= store.getFileStatus(location).getLen()
+        if max_bytes < 0 or not uri.endswith(".parquet"):
+            return False
+        reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader.open(store.getConf(), location)) as footer:
+            max_rows -= footer.getRecordCount()
+        if max_rows < 0:
             return False
     return True
 

@@ -73,6 +73,8 @@ def test_lookups_are_broadcast_only_if_their_size_is_known_and_small(spark, hot_
     stored = materialize(unknown, "keys")
     assert "Broadcast" in plan_of(joins.lookup_join(hot_rows, stored, ["key"]))
     assert "Broadcast" not in plan_of(joins.lookup_join(hot_rows, unknown, ["key"]))
+    copies = materialize(spark.range(1_000_000).select(F.lit(1).cast("bigint").alias("key")), "copies")
+    assert "Broadcast" not in plan_of(joins.lookup_join(hot_rows, copies, ["key"]))
     monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 100)
     assert "Broadcast" not in plan_of(joins.lookup_join(hot_rows, stored, ["key"]))
 
