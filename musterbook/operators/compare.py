@@ -16,9 +16,13 @@ ONLY_NEW, ONLY_OLD, DIFFERS, EQUAL = "only_new", "only_old", "differs", "equal"
 
 
 def pair_rows(new: DataFrame, old: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Each new row beside every old row of its key, as ``<column>_old``; ``missing`` marks the unpaired."""
-    earlier = old.select(*key, F.lit(False).alias("missing"), *(F.col(name).alias(f"{name}_old") for name in columns))
-    return splittable_join(new, earlier, key, "left").fillna({"missing": True})
+    """Each new row beside every distinct old row of its key, as ``<column>_old``; ``missing`` marks the unpaired.
+
+    Equal old rows are compared only once; ``old_rows`` says how many a pair stands for.
+    """
+    earlier = old.groupBy(*key, *(F.col(name).alias(f"{name}_old") for name in columns))
+    paired = splittable_join(new, earlier.agg(F.count("*").alias("old_rows")), key, "left")
+    return paired.withColumn("missing", F.isnull("old_rows"))
 
 
 def differs(column: str, tolerance: float | None = None) -> Column:

@@ -43,6 +43,7 @@ def academic_differences(new: DataFrame, old: DataFrame, folder: str) -> DataFra
         compare.pair_rows(new, old, PERSON, _ACADEMIC_FIELDS)
         .withColumn("differing", F.when(~F.col("missing"), compare.names_that_hold(changed)))
         .where(F.col("missing") | F.isnotnull("differing"))
+        .withColumn("old_row", F.explode_outer(F.sequence(F.lit(1), "old_rows")))
         .select(*PERSON, "missing", "differing", "sal_fte", "sal_fte_old", *fixed_term)
     )
     stored = write_report(findings, f"{folder}/academic_differences")
@@ -75,7 +76,7 @@ def staff_code_differences(new: DataFrame, old: DataFrame) -> DataFrame:
         compare.pair_rows(*distinct, _STAFF_ACCOUNT, _STAFF_FIELDS)
         .withColumn("differing", compare.names_that_hold({name: compare.differs(name) for name in _STAFF_FIELDS}))
         .where(~F.col("missing") & F.isnotnull("differing"))
-        .drop("missing")
+        .drop("missing", "old_rows")
     )
 
 

@@ -25,7 +25,8 @@ def test_academic_differences(spark, tmp_path):
         None: {},
     }
     rebuilt = {name: {} for name in earlier} | {"ranked": {"ranked_faculty": 1}, "newcomer": {}}
-    differences = academic_differences(table(rebuilt), table(earlier), str(tmp_path))
+    differences = academic_differences(table(rebuilt), table(earlier).union(table(earlier)), str(tmp_path))
+    assert values(differences, "missing") == {False: 8, True: 2}
     assert set(values(differences, "pers_id", "missing", "differing")) == {
         ("beyond tolerance", False, "sal_fte"),
         ("nulls", False, "citizen,sal_fte"),
