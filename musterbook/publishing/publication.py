@@ -11,6 +11,7 @@ from musterbook.plans.census import Census
 from musterbook.plans.layouts import LAYOUTS
 from musterbook.session import side_by_side
 from musterbook.sources import files
+from musterbook.sources.layout import LayoutError
 from musterbook.sources.schemas import SOURCE_LAYOUTS
 from musterbook.sources.scratch import materialize, output_folder
 from musterbook.sources.yearly_table import YearlyTable
@@ -33,6 +34,13 @@ class Publication:
         """A published table by name."""
         return YearlyTable(self.spark, f"{self.folder}/{name}", LAYOUTS[name])
 
+    def read(self, name: str) -> DataFrame:
+        """The rows of a table that must have been published."""
+        table = self.table(name)
+        if not files.exists(self.spark, table.path):
+            raise LayoutError(f"Missing in {self.folder}: {name}")
+        return table.read()
+
     def store(self, census: Census, name: str, keep_other_years: bool = True) -> DataFrame:
         """Store one table of a census, and return the stored rows of the census's years."""
         rows = census.table(name)
@@ -72,7 +80,7 @@ class Publication:
     def _write(self, census: Census, name: str, rows: DataFrame, keep_other_years: bool) -> DataFrame:
         table, years = self.table(name), census.extracts.years
         if keep_other_years:
-            stored = table.replace_years(rows, census.years() if table.stored_years() else ())
+            stored = table.replace_years(rows, census.years() if table.is_stored() else ())
         else:
             stored = table.replace_all(rows)
         log.info("Stored %s", table.path)
@@ -86,5 +94,5 @@ def open_census(spark: SparkSession, source: str) -> Census:
     names = files.child_names(spark, census.extracts.folder)
     if not any(f"{table}.parquet" in names for table in SOURCE_LAYOUTS):
         publication = Publication(spark, source)
-        census.stored.update({name: publication.table(name).read() for name in names if name in LAYOUTS})
+        census.stored.update({name: publication.read(name) for name in names if name in LAYOUTS})
     return census

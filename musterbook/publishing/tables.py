@@ -102,8 +102,8 @@ def position_org_view(spark: SparkSession, source: str, target: str | None = Non
 def register_position_org_view(publication: Publication, view: str = "position_org_view") -> DataFrame:
     """Name a flat list for unit administrators: each org's appointments with role, funding, job and pay."""
     key = ["cyear", "pers_id", "pers_nbr"]
-    ties = publication.table("employee_org_relation").read()
-    positions = publication.table("person_position_job").read().withColumnRenamed("org_cd", "home_org_cd")
+    ties = publication.read("employee_org_relation")
+    positions = publication.read("person_position_job").withColumnRenamed("org_cd", "home_org_cd")
     details = ["name", "job_ttl", "employee_category", "rank_name", "capc_util_lvl", "anl_sal", "ipeds_flag"]
     ties.select(*key, "org_cd", "mau_code", "dept_code", *ROLES, "fund", "wt_pct").join(
         positions.select(*key, "home_org_cd", *details), key

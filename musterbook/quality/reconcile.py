@@ -106,7 +106,7 @@ def reconcile_publications(spark: SparkSession, source: str, earlier: str, targe
     publications = Publication(spark, source), Publication(spark, earlier)
 
     def both(name: str) -> list[DataFrame]:
-        return [publication.table(name).read() for publication in publications]
+        return [publication.read(name) for publication in publications]
 
     academic_differences(*both("academic_detail"), folder)
     new_staff, old_staff = both("nonacademic_fte_detail")

@@ -36,6 +36,8 @@ def read_yearly_csv(spark: SparkSession, folder: str, layout: Layout) -> DataFra
     Columns are matched by header, in any order and case. Absent ones are null and unlisted ones are
     ignored; ``cyear`` comes from the folder. A value that does not fit its type fails the job.
     """
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(folder)
     matches = filter(None, map(_YEAR_FOLDER.fullmatch, files.child_names(spark, folder)))
     years = {f"{folder}/{match[0]}": int(match[1]) for match in matches}
     deliveries = side_by_side(spark, lambda path: _read_delivery(spark, path, years[path], layout), years)

@@ -20,6 +20,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in store.listStatus(location))
 
 
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of one file in a folder that Spark would read, without going through all the others."""
+    store, location = _locate(spark, folder)
+    if store.exists(location):
+        entries = store.listStatusIterator(location)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return f"{folder}/{name}"
+    return None
+
+
 def fit_within(spark: SparkSession, file_uris: Iterable[str], max_bytes: int, max_rows: int) -> bool:
     """Whether these are Parquet files that together stay within both limits. Stops looking once they do not.
 

@@ -21,14 +21,14 @@ class YearlyTable:
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first write."""
-        if not self.stored_years():
+        if not self.is_stored():
             return no_rows(self.spark, self.layout)
         return conform(self.spark.read.schema(ddl(self.layout)).parquet(self.path), self.layout)
 
-    def stored_years(self) -> list[int]:
-        """The years that have been written."""
-        names = files.child_names(self.spark, self.path)
-        return [int(name.removeprefix("cyear=")) for name in names if name.startswith("cyear=")]
+    def is_stored(self) -> bool:
+        """Whether any year has a data file. A failed write leaves a folder without one."""
+        partitions = (name for name in files.child_names(self.spark, self.path) if name.startswith("cyear="))
+        return any(files.any_data_file(self.spark, f"{self.path}/{name}") for name in partitions)
 
     def replace_all(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return it."""
@@ -40,17 +40,17 @@ class YearlyTable:
 
         ``years`` are the years that were rebuilt. Those of them that no longer have any rows are emptied.
         """
-        files_before = {year: self._files_of(year) for year in years}
+        old_files = {year: files.any_data_file(self.spark, self._folder(year)) for year in years}
         self._write_partitions(rows, "dynamic")
-        for year, names in files_before.items():
-            if names and names == self._files_of(year):
+        for year, old_file in old_files.items():
+            if old_file and files.exists(self.spark, old_file):
                 self.replace_year(no_rows(self.spark, self.layout), year)
         return self.read()
 
     def replace_year(self, rows: DataFrame, year: int) -> None:
         """Replace one year's partition with that year's ``rows``."""
         of_year = conform(rows, self.layout).where(F.col("cyear") == year).drop("cyear")
-        of_year.write.parquet(f"{self.path}/cyear={year}", mode="overwrite")
+        of_year.write.parquet(self._folder(year), mode="overwrite")
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into a work table from which single years are cheap to read."""
@@ -58,7 +58,7 @@ class YearlyTable:
 
     def check_stored_layout(self) -> None:
         """Raise ``LayoutError`` if stored years have other columns or types than new rows would."""
-        if not self.stored_years():
+        if not self.is_stored():
             return
         stored = dict(self.spark.read.parquet(self.path).dtypes)
         problems = mismatches(stored, self.layout)
@@ -66,8 +66,8 @@ class YearlyTable:
         if problems:
             raise LayoutError(f"In {self.path}: {'; '.join(problems)}")
 
-    def _files_of(self, year: int) -> list[str]:
-        return files.child_names(self.spark, f"{self.path}/cyear={year}")
+    def _folder(self, year: int) -> str:
+        return f"{self.path}/cyear={year}"
 
     def _write_partitions(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = conform(rows, self.layout).write.option("partitionOverwriteMode", overwrite_mode)

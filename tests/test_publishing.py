@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from musterbook.publishing import tables
@@ -101,6 +102,18 @@ def test_backfill_resumes_after_a_half_written_year(spark, tmp_path):
     assert files_of(target, 2016) == completed
 
 
+def test_backfill_resumes_after_its_very_first_write_failed(spark, tmp_path):
+    class FailsWhileWriting(YearlyTable):
+        def replace_year(self, rows, year):
+            super().replace_year(rows.withColumn("name", F.raise_error("disk full")), year)
+
+    source, target = funded_warehouse(2018).write(tmp_path / "source"), str(tmp_path / "target")
+    table = Publication(spark, target).table("person_position_job")
+    with pytest.raises(PySparkException, match="disk full"):
+        Backfill(source, FailsWhileWriting(spark, table.path, table.layout)).run()
+    assert values(resume_backfill(spark, source, target), "cyear", "row_count") == {(2018, 2): 1}
+
+
 def test_view_is_available_by_name(spark, published):
     tables.register_position_org_view(Publication(spark, published))
     assert not spark.sql("SELECT home_org_cd FROM position_org_view WHERE payer_org = 'Y'").isEmpty()

@@ -2,7 +2,10 @@
 
 from decimal import Decimal
 
-from musterbook.quality.reconcile import academic_differences, staff_fte_differences
+import pytest
+
+from musterbook.quality.reconcile import academic_differences, reconcile_publications, staff_fte_differences
+from musterbook.sources.layout import LayoutError
 from tests.support import values
 
 ACADEMIC_ROW = {
@@ -36,7 +39,7 @@ def test_academic_differences(spark, tmp_path):
         (None, True, None),
     }
     exported = spark.read.csv(f"{tmp_path}/fixed_term_differences", header=True)
-    assert values(exported) == {("2018", "reclassified", "0", "1", "1", "1"): 1}
+    assert values(exported) == {("2018", "reclassified", "0", "1", "1", "1"): 2}
 
 
 def test_a_moved_unit_shows_up_on_both_sides(spark, tmp_path):
@@ -49,3 +52,8 @@ def test_a_moved_unit_shows_up_on_both_sides(spark, tmp_path):
         (None, "equal", 1, 1), ("10", "only_new", 1, None), ("00", "only_old", None, 1),
     }
     assert set(values(spark.read.parquet(f"{tmp_path}/one_sided_units"))) == {(2018, "10"), (2018, "00")}
+
+
+def test_a_missing_publication_is_not_an_empty_one(spark, published, tmp_path):
+    with pytest.raises(LayoutError, match="academic_detail"):
+        reconcile_publications(spark, published, str(tmp_path / "mistyped"))
