@@ -40,7 +40,10 @@ def workforce_flow(spark: SparkSession, source: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
-    """Each entry cohort through the later censuses: who is present, and who has never been away."""
+    """Each entry cohort through the later censuses: who is present, and who has never been away.
+
+    People with the same entry class and years of presence are counted together before the years are laid out.
+    """
     entry = F.min(F.struct("cyear", "emp_cat_cd_1"))
     careers = (
         Census(spark, source)

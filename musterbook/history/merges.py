@@ -44,7 +44,10 @@ def merge_assignment_history(
 
 
 def revised_versions(history: DataFrame, assignments: DataFrame) -> DataFrame:
-    """The history rows of the versions that any number of further extracts hold, after applying them in order."""
+    """The history rows of the versions that any number of further extracts hold, after applying them in order.
+
+    A version's stored row is lined up with its sightings in the new extracts, as if it were the first of them.
+    """
     content = F.struct(*_VERSION_CONTENT)
     sightings = (
         assignments.groupBy(*_VERSION, F.col("cyear").alias("last_cyear"))

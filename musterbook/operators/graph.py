@@ -47,7 +47,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` other than the least of its component, with that least node as ``component``.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). The number of links never grows and long chains halve with each pass.
+    MapReduce and Beyond" (2014). The number of links never grows, and even long chains need few passes.
     """
     downward = links.select(F.greatest("node", "neighbour").alias("high"), F.least("node", "neighbour").alias("low"))
     edges = materialize(downward.where(F.col("high") != F.col("low")).distinct(), "edges")

@@ -30,6 +30,9 @@ _STAFF_DETAIL_SOURCES = {
     "ctzn_flag": "citizen",
 }
 
+# Columns that the established layout keeps but that never vary.
+_STAFF_DETAIL_CONSTANTS = {"occupation_code": "0", "function": 4}
+
 # The position columns that ``funded_positions`` and ``staff_detail`` read.
 FUNDING_INPUTS = (
     *APPOINTMENT, "pers_id", "employee_category", "org_cd", "mau_code", "dept_code", "capc_util_lvl", "anl_sal",
@@ -107,16 +110,15 @@ def staff_detail(funding: DataFrame, rules: Rules) -> DataFrame:
             **fte_by_source(),
             **unit_codes("mau_code_pay", "dept_code_pay"),
             **{name: F.col(source) for name, source in _STAFF_DETAIL_SOURCES.items()},
+            **{name: F.lit(value) for name, value in _STAFF_DETAIL_CONSTANTS.items()},
             **dict.fromkeys(["sem", "ayear", "category", "type", "type_source"], unused),
             "fyear": fiscal_year_label(),
             "employee_group": group,
-            "occupation_code": F.lit("0"),
             "fullpart": full_or_part,
             "time_code": F.concat(full_or_part, F.lit("2")),
             "person_fte": from_percent("cul"),
             "account": F.col("fund"),
             "fund": F.col("fund_typ"),
-            "function": F.lit(4),
         }
     )
 
