@@ -48,8 +48,8 @@ def allow_hot_key_splits(spark: SparkSession) -> None:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run inside the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

@@ -8,13 +8,13 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     return store.exists(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
-    store, location = _locate(spark, folder)
+    store, location = locate(spark, folder)
     if not store.exists(location):
         return []
     return sorted(status.getPath().getName() for status in store.listStatus(location))
@@ -22,7 +22,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """The path of one file in a folder that Spark would read, without going through all the others."""
-    store, location = _locate(spark, folder)
+    store, location = locate(spark, folder)
     if store.exists(location):
         entries = store.listStatusIterator(location)
         while entries.hasNext():
@@ -38,7 +38,7 @@ def fit_within(spark: SparkSession, file_uris: Iterable[str], max_bytes: int, ma
     Rows are counted from the footers, because repeated rows compress to almost no bytes.
     """
     for uri in file_uris:
-        store, location = _locate(spark, spark._jvm.java.net.URI(uri))
+        store, location = locate(spark, spark._jvm.java.net.URI(uri))
         max_bytes -= store.getFileStatus(location).getLen()
         if max_bytes < 0 or not uri.endswith(".parquet"):
             return False
@@ -52,13 +52,14 @@ def fit_within(spark: SparkSession, file_uris: Iterable[str], max_bytes: int, ma
 
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a new folder that disappears when the application exits."""
-    store, location = _locate(spark, folder)
+    store, location = locate(spark, folder)
     if store.exists(location):
         raise FileExistsError(folder)
     store.mkdirs(location)
     store.deleteOnExit(location)
 
 
-def _locate(spark: SparkSession, path):
+def locate(spark: SparkSession, path):
+    """The Hadoop file system that holds a path, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -4,7 +4,6 @@ Intermediate tables are written there rather than cached, so losing an executor
 its running tasks, and later steps read just the columns they need.
 """
 
-import tempfile
 import threading
 from uuid import uuid4
 
@@ -15,21 +14,26 @@ from musterbook.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_lock = threading.RLock()
+_lock = threading.Lock()
 _work_folders: dict[str, str] = {}
+_local_default: str | None = None
+
+
+def set_local_default(folder: str) -> None:
+    """Name the folder for local sessions that are started elsewhere and without ``spark.checkpoint.dir``."""
+    global _local_default
+    _local_default = folder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may go without; it gets a temporary one."""
-    context = spark.sparkContext
-    with _lock:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-        if configured:
-            return configured.rstrip("/")
-        if not is_local(spark):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="musterbook-"))
-        return context.getCheckpointDir()
+    """The session's checkpoint folder.
+
+    Only a local session may go without. It uses the folder given to ``set_local_default``, or else its warehouse.
+    """
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not is_local(spark):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
+    return (folder or _local_default or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def output_folder(spark: SparkSession, target: str | None = None) -> str:
