@@ -56,8 +56,8 @@ class PlaneFormat:
         return shifted if self.plane_bits == 8 else [np.packbits(plane & 1) for plane in shifted]
 
     def join(self, planes: list[np.ndarray]) -> np.ndarray:
-        """The block of these planes; bit planes pad it with zeros to a multiple of eight ids."""
-        planes = planes if self.plane_bits == 8 else map(np.unpackbits, planes)
+        """The block of these planes. From bit planes, a file's short last block has up to seven zeros too many."""
+        planes = planes if self.plane_bits == 8 else (np.unpackbits(plane)[: self.block_ids] for plane in planes)
         return sum(plane.astype(np.uint32) << (place * self.plane_bits) for place, plane in enumerate(planes))
 
 
