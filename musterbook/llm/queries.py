@@ -4,24 +4,110 @@ A corpus folder holds Parquet tables: ``documents`` (doc_id, text, source), ``la
 (page_id, url) and ``embeddings`` (vec_id, embedding, label). The reports carry digests in place of bulky output.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.llm.documents import read_table
+from musterbook.llm.embedding_dedup import embedding_duplicates
+from musterbook.llm.exact_dedup import exact_duplicates
+from musterbook.llm.mixing import mix_sources, rotating_schedules
 from musterbook.llm.packing import file_section, pack_documents
+from musterbook.llm.quality import classify_quality
+from musterbook.llm.secret_scan import BASE_RULES, scan_secrets
+from musterbook.llm.simhash import near_duplicates
 from musterbook.llm.token_counts import longest_prefix_within, prefix_token_counts, total_tokens
 from musterbook.llm.token_files import read_token_files, write_token_files
+from musterbook.llm.url_filter import judge_urls, rule_table
 from musterbook.sources.scratch import work_path
 
 TOKEN_LIMIT = 512
+COSINE_THRESHOLD = 0.93
+
+# All sources start level and drift apart, so that over the whole training they weigh 1, 2 and 3.
+CURRICULUM = ((1, 1), (1, 3), (1, 5))
+
+URL_RULES = (
+    ("allow", "org/"),
+    ("block", "example.org/es/"),
+    ("block", "example.org/en/1"),
+    ("allow", "com/fr/"),
+    ("block", "com/de/"),
+)
+
+
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the third whose labels are kept back for measuring accuracy."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that a classifier may learn from."""
+    return read_table(spark, folder, "labels").where(~is_held_out())
+
+
+def piece_report(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with the CRC-32 of their ids."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
+def secret_spans(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's secrets as kind:start:end, with counts and a digest of those of the three base kinds."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    base = [rule.kind for rule in BASE_RULES]
+    return scan_secrets(read_table(spark, source, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kind(*base)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was held out from training."""
+    scored = classify_quality(read_table(spark, source, "documents"), training_labels(spark, source))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def source_mix(spark: SparkSession, source: str) -> DataFrame:
+    """How many words the curriculum takes of each document, and the training position of its first copy."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text", "source")
+    mixed = mix_sources(docs, rotating_schedules(docs, CURRICULUM))
+    first = F.get("positions", 0).alias("first_position")
+    return mixed.select("document.doc_id", "size", "source_size", "target", "taken", first)
+
+
+def exact_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """For each document, the one of the identical texts that stays, and how many there are."""
+    return exact_duplicates(read_table(spark, source, "documents")).drop("row_key")
+
+
+def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule; one that no rule fits is allowed."""
+    return judge_urls(read_table(spark, source, "pages"), rule_table(spark, URL_RULES))
+
+
+def simhash_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the least id that it reaches over links of at most three bits."""
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
+    return near_duplicates(read_table(spark, source, "documents")).select("doc_id", digits, "component_id")
+
+
+def embedding_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Each vector's links to those of its label with a cosine of at least 0.93, and the one of its group that stays."""
+    return embedding_duplicates(read_table(spark, source, "embeddings"), COSINE_THRESHOLD, within="label")
 
 
 def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with the CRC-32 of its ids."""
     docs = read_table(spark, source, "documents")
-    return pack_documents(docs, section=file_section(docs)).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    )
+    return piece_report(pack_documents(docs, section=file_section(docs))).drop("ids")
 
 
 def token_counts(spark: SparkSession, source: str) -> DataFrame:
