@@ -34,6 +34,7 @@ def attrition_model(spark: SparkSession, source: str, target: str | None = None)
     model = f"{folder}/attrition_model"
     outcomes = _active_appointments(extracts.table("personnel_action"), extracts.years_in("personnel_action"))
     profiled = _with_job_and_pay(outcomes, extracts).withColumn("profile", _profile())
+    extracts.require()
     examples = materialize(profiled.select(*APPOINTMENT, "split_name", "departed", "profile"), "examples")
     counted = materialize(examples.groupBy("profile", "split_name", F.col("departed").alias("label")).count(), "counts")
     labelled, split, traits = counted.dropna(subset="label"), F.col("split_name"), F.split("profile", ";")
@@ -42,7 +43,7 @@ def attrition_model(spark: SparkSession, source: str, target: str | None = None)
     predicted = classifier.predict(counted.select("profile").distinct().withColumn("traits", traits), model)
     risks = materialize(predicted.select("profile", vector_to_array("probability")[1].alias("risk")), "risks")
 
-    test = _area_under_roc(lookup_join(labelled.where(split == "test"), risks, ["profile"]))
+    test = area_under_roc(lookup_join(labelled.where(split == "test"), risks, ["profile"]))
     log.info("Attrition model on the test year: %s", write_report(test, f"{folder}/attrition_model_test").first())
     return lookup_join(examples, risks, ["profile"]).drop("profile")
 
@@ -100,10 +101,10 @@ def _profile() -> Column:
     return F.concat_ws(";", *(F.concat_ws("=", F.lit(name), *values) for name, values in facts.items()))
 
 
-def _area_under_roc(scored: DataFrame) -> DataFrame:
-    """One row with the numbers that stayed and departed, and the area; null unless there are some of each."""
+def area_under_roc(scored: DataFrame) -> DataFrame:
+    """One row with the numbers that stayed and departed, and the exact area; null unless there are some of each."""
     departed = F.col("label") == 1
     sizes = scored.agg(total_if(~departed, "count").alias("stayed"), total_if(departed, "count").alias("departed"))
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", weightCol="count")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", weightCol="count", numBins=0)
     area = evaluator.evaluate(scored) if all(sizes.first()) else None
     return sizes.withColumn("area_under_roc", F.lit(area).cast("double"))

@@ -9,20 +9,30 @@ from musterbook.sources.scratch import materialize
 
 _FEATURES = 2**12
 _PRIOR_WEIGHT = 0.01
+_TOLERANCE = 1e-4
+
+# A fit that has not reached the tolerance by then is an error, never a result.
+HOPELESS_ITERATIONS = 10_000
 
 
 def train(examples: DataFrame, classes: int, path: str, penalty: float) -> None:
     """Learn ``label``, from 0 to ``classes`` - 1, from the array of text ``traits``, and store the model.
 
     Each example stands for ``count`` equal ones, so the optimiser iterates over distinct ones only. A faint
-    traitless example of each class keeps the fit defined when a class, or every class, is unseen.
+    traitless example of each class keeps the fit defined when a class, or every class, is unseen. The fit runs
+    until it converges; if it does not, ``RuntimeError`` is raised and nothing is stored.
     """
     prior = examples.sparkSession.range(classes, numPartitions=1).select(
         F.array().cast("array<string>").alias("traits"), F.col("id").alias("label"), F.lit(_PRIOR_WEIGHT).alias("count")
     )
     weighted = materialize(examples.select(*prior.columns).unionByName(prior), "examples")
-    learner = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=25, tol=1e-4)
-    learner.fit(_with_features(weighted)).write().overwrite().save(path)
+    learner = LogisticRegression(
+        weightCol="count", regParam=penalty, standardization=False, maxIter=HOPELESS_ITERATIONS, tol=_TOLERANCE
+    )
+    model = learner.fit(_with_features(weighted))
+    if model.summary.totalIterations >= HOPELESS_ITERATIONS:
+        raise RuntimeError(f"The model for {path} did not converge in {HOPELESS_ITERATIONS} iterations.")
+    model.write().overwrite().save(path)
 
 
 def predict(rows: DataFrame, path: str) -> DataFrame:

@@ -19,7 +19,6 @@ _SHARES = {
     "share_other": ("5", 4),
     "share_agency": ("9", 4),
 }
-_MAX_ITERATIONS = 20
 _MIN_IMPROVEMENT = 0.002
 
 
@@ -27,20 +26,22 @@ def unit_funding_segments(spark: SparkSession, source: str, target: str | None =
     """Each paying org's yearly funding mix, and which of at most five segments it falls in.
 
     Segments come from k-means, started from the grouping by largest share. That start needs no random
-    seed and keeps each segment's meaning from run to run. Sizes and mean mixes go to
-    ``funding_segments`` in ``target``.
+    seed and keeps each segment's meaning from run to run. It ends when a step no longer reduces the scatter.
+    Sizes and mean mixes go to ``funding_segments`` in ``target``.
     """
     amount = "pymt_wage_typ_amt"
     shares = (
         ratio(total_if(F.col("fund_typ") == fund_type, amount, MONEY), F.sum(amount)).alias(name)
         for name, (fund_type, _) in _SHARES.items()
     )
-    paid = Census(spark, source).fund_shares().where(F.col(amount) > 0)
+    census = Census(spark, source)
+    paid = census.fund_shares().where(F.col(amount) > 0)
+    census.extracts.require()
     mixes = materialize(paid.groupBy("cyear", "org_cd_pay").agg(*shares), "mixes")
 
     segment = _segment_of_least([(-F.col(name), start) for name, (_, start) in _SHARES.items()])
     scatter = float("inf")
-    for _ in range(_MAX_ITERATIONS):
+    while True:
         profiles = _profiles(mixes.withColumn("segment", segment)).collect()
         previous, scatter = scatter, sum(profile.scatter for profile in profiles)
         if not profiles or scatter >= previous * (1 - _MIN_IMPROVEMENT):

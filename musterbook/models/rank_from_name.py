@@ -27,10 +27,11 @@ def rank_from_name_model(spark: SparkSession, source: str, target: str | None =
     The model learns from years with rank codes, leaving out the labels of every fifth appointment.
     It is stored as ``rank_model`` in ``target``, and its accuracy on those labels as ``rank_model_accuracy``.
     """
-    folder = output_folder(spark, target)
+    extracts, folder = Extracts(spark, source), output_folder(spark, target)
+    extracts.require(["fas_assignment"])
     model = f"{folder}/rank_model"
     named = (
-        slots(Extracts(spark, source).table("fas_assignment"))
+        slots(extracts.table("fas_assignment"))
         .dropna(subset="fas_asgn_nm")
         .withColumn("held_out", F.col("pers_nbr") % _HOLD_OUT_ONE_IN == 0)
     )

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from musterbook.models.attrition import attrition_model
+from musterbook.models import classifier
+from musterbook.models.attrition import area_under_roc, attrition_model
 from musterbook.models.funding_segments import unit_funding_segments
 from musterbook.models.pay_equity import least_squares, salary_equity_model
 from musterbook.models.rank_from_name import rank_from_name_model
@@ -55,6 +56,23 @@ def test_attrition_model_ranks_leavers_first_in_the_test_year(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/attrition_model_test").first().area_under_roc == pytest.approx(area)
 
 
+def test_area_under_roc_is_exact_for_many_distinct_risks(spark):
+    chance = np.random.default_rng(0)
+    risks = chance.random(6000)
+    departed = chance.random(6000) < risks
+    rows = list(zip(risks.tolist(), departed.astype(int).tolist(), [1] * 6000, strict=True))
+    area = area_under_roc(spark.createDataFrame(rows, "risk double, label int, count bigint")).first().area_under_roc
+    assert area == pytest.approx((risks[departed, None] > risks[~departed]).mean(), abs=1e-12)
+
+
+def test_a_fit_that_has_not_converged_is_not_stored(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(classifier, "HOPELESS_ITERATIONS", 2)
+    examples = spark.sql("VALUES (array('a'), 0, 9), (array('a', 'b'), 1, 5) AS examples (traits, label, count)")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        classifier.train(examples, 2, f"{tmp_path}/model", penalty=0.001)
+    assert not (tmp_path / "model").exists()
+
+
 def test_attrition_labels_need_the_very_next_extract(spark, tmp_path):
     warehouse = Warehouse()
     statuses = {1: {2015: "3", 2017: "3", 2018: "1"}, 2: {2017: "3", 2018: "0"}, 3: {2017: "3"}, 4: {2018: "3"}}
