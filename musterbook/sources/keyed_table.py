@@ -43,6 +43,15 @@ class KeyedTable:
         same_key = all_of(settled[name].eqNullSafe(changed[name]) for name in self.key)
         return settled.join(changed, same_key, "left_anti").unionByName(changed)
 
+    def in_range_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows whose first key column is null or within the range that it has in ``rows``.
+
+        Files are sorted by key, so the scan skips the rest.
+        """
+        first = F.col(self.key[0])
+        least, greatest = rows.agg(F.min(first), F.max(first)).first()
+        return self.read().where(first.between(F.lit(least), F.lit(greatest)) | first.isNull())
+
     def version(self) -> int | None:
         """The number of the last complete upsert; None before the first."""
         snapshot, changes = self._live_versions()
@@ -96,5 +105,6 @@ class KeyedTable:
         return reader.parquet(*(self._folder(kind, version) for version in versions))
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        writer = conform(rows, self.layout).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        ordered = conform(rows, self.layout).sortWithinPartitions(*self.key)
+        writer = ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(kind, version), mode="overwrite")

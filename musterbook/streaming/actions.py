@@ -1,18 +1,23 @@
 """Tables fed by arriving personnel actions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.functions.logic import one_zero
+from musterbook.operators.joins import splittable_join
 from musterbook.sources.keyed_table import KeyedTable
 from musterbook.sources.layout import subset, typed
 from musterbook.sources.schemas import SOURCE_LAYOUTS
-from musterbook.sources.scratch import output_folder
-from musterbook.streaming.runner import FILES_PER_BATCH, arriving, catch_up
+from musterbook.sources.scratch import materialize, output_folder
+from musterbook.streaming.runner import FILES_PER_BATCH, arriving, catch_up, fold_in
 
 DAYS_TO_ENTER = 30
 
 _LATEST_ACTION = ["cyear", "start_date", "actn_typ_cd", "emp_status_cd"]
 _STATUS_LAYOUT = {**subset(SOURCE_LAYOUTS["personnel_action"], ["pers_nbr", *_LATEST_ACTION]), "rows_seen": "bigint"}
+_ACTION = ["start_date", "pers_nbr", "actn_typ_cd"]
+_ENTRY_LAYOUT = subset(SOURCE_LAYOUTS["personnel_action"], [*_ACTION, "entered_at"])
+_MONTH = ["month_start", "actn_typ_cd"]
 _MONTHLY_LAYOUT = {"month_start": "date", "actn_typ_cd": "string", **typed("bigint", "actions", "late_actions")}
 
 
@@ -24,27 +29,22 @@ def latest_actions(actions: DataFrame) -> DataFrame:
     )
 
 
-def monthly_action_counts(actions: DataFrame) -> DataFrame:
-    """Distinct actions per month and type, and those first entered over ``DAYS_TO_ENTER`` days after they began.
+def earlier_entries(first_entries: DataFrame, known: DataFrame) -> DataFrame:
+    """The actions that are new, or were entered earlier than ``known`` says; ``known_entry`` is what it says."""
+    before = known.select(*_ACTION, F.col("entered_at").alias("known_entry"), F.lit(True).alias("known"))
+    is_earlier = ~F.least("entered_at", "known_entry").eqNullSafe(F.col("known_entry"))
+    return splittable_join(first_entries, before, _ACTION, "left", _ACTION).where(F.isnull("known") | is_earlier)
 
-    A later delivery can reveal an earlier entry, and so take an action off the late list. The stream
-    therefore counts facts that stay true once seen: the action exists, it was entered, it was entered in time.
-    """
-    action = ["pers_nbr", "start_date", "actn_typ_cd"]
-    facts = {
-        "exists": F.lit(True),
-        "entered": F.isnotnull("entered_at"),
-        "in_time": F.datediff(F.to_date("entered_at"), "start_date") <= DAYS_TO_ENTER,
-    }
-    counts = {fact: F.count_if(F.col("fact") == fact) for fact in facts}
-    return (
-        actions.withColumns(facts)
-        .unpivot(action, list(facts), "fact", "holds")
-        .where("holds")
-        .select(*action, "fact")
-        .dropDuplicates()
-        .groupBy(F.trunc("start_date", "month").alias("month_start"), "actn_typ_cd")
-        .agg(counts["exists"].alias("actions"), (counts["entered"] - counts["in_time"]).alias("late_actions"))
+
+def monthly_changes(news: DataFrame) -> DataFrame:
+    """What ``earlier_entries`` add to each month's counts. An earlier entry can take an action off the late list."""
+
+    def late(entry: str) -> Column:
+        return one_zero(F.datediff(F.to_date(entry), "start_date") > DAYS_TO_ENTER)
+
+    return news.groupBy(F.trunc("start_date", "month").alias("month_start"), "actn_typ_cd").agg(
+        F.count_if(F.isnull("known")).alias("actions"),
+        F.sum(late("entered_at") - late("known_entry")).alias("late_actions"),
     )
 
 
@@ -59,7 +59,19 @@ def stream_current_status(
 def stream_monthly_actions(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep ``monthly_actions`` in ``target`` up to date with ``monthly_action_counts``."""
-    path = f"{output_folder(spark, target)}/monthly_actions"
-    table = KeyedTable(spark, path, _MONTHLY_LAYOUT, ["month_start", "actn_typ_cd"])
-    return catch_up(monthly_action_counts(arriving(spark, source, "personnel_action", files_per_batch)), table)
+    """Keep ``monthly_actions`` in ``target`` up to date: distinct actions per month and type, and the late ones.
+
+    An action is late if it was first entered over ``DAYS_TO_ENTER`` days after it began. Each batch is reduced to
+    one row per action before anything else, and ``first_entries`` remembers those rows.
+    """
+    folder = output_folder(spark, target)
+    counts = KeyedTable(spark, f"{folder}/monthly_actions", _MONTHLY_LAYOUT, _MONTH)
+    entries = KeyedTable(spark, f"{folder}/first_entries", _ENTRY_LAYOUT, _ACTION)
+
+    def apply(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        arrived = materialize(batch.groupBy(*_ACTION).agg(F.min("entered_at").alias("entered_at")), "actions")
+        news = materialize(earlier_entries(arrived, entries.in_range_of(arrived)), "news")
+        totals = (F.sum(name).alias(name) for name in ("actions", "late_actions"))
+        return counts.read().unionByName(monthly_changes(news)).groupBy(*_MONTH).agg(*totals), news
+
+    return fold_in(arriving(spark, source, "personnel_action", files_per_batch), counts, entries, apply)

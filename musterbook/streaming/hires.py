@@ -1,70 +1,72 @@
 """New hires matched with their first pay record, whichever arrives first."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook import codes
 from musterbook.functions.dates import census_date, in_census_year
+from musterbook.operators.joins import splittable_join
 from musterbook.operators.selection import union_all
 from musterbook.sources.extracts import base_salaries
 from musterbook.sources.keyed_table import KeyedTable
 from musterbook.sources.schemas import APPOINTMENT
 from musterbook.sources.scratch import materialize, output_folder
-from musterbook.streaming.runner import FILES_PER_BATCH, arriving, catch_up
+from musterbook.streaming.runner import FILES_PER_BATCH, arriving, fold_in
 
 DAYS_TO_SET_UP_PAY = 31
 
-# Streaming joins are not re-planned, so an appointment's pay rows are spread over this many keys.
-_SALTS = 8
-
+_APPOINTMENT_LAYOUT = {"cyear": "int", "pers_nbr": "bigint"}
+_DAY = [*APPOINTMENT, "day"]
+_DAY_LAYOUT = {**_APPOINTMENT_LAYOUT, "day": "date", "hired": "boolean", "paid": "boolean", "anl_sal": "decimal(12,2)"}
 _HIRE = [*APPOINTMENT, "hire_date"]
-_LAYOUT = {
-    "cyear": "int",
-    "pers_nbr": "bigint",
-    "hire_date": "date",
-    "first_pay_date": "date",
-    "anl_sal": "decimal(12,2)",
-}
+_HIRE_LAYOUT = {**_APPOINTMENT_LAYOUT, "hire_date": "date", "first_pay_date": "date", "anl_sal": "decimal(12,2)"}
 
 
-def hire_pay_candidates(actions: DataFrame, pay: DataFrame) -> DataFrame:
-    """Each hire of the census year on its own, and with each base salary that starts in time for it."""
+def hire_and_pay_events(actions: DataFrame, pay: DataFrame) -> DataFrame:
+    """The hires of the census year, and the starts of base salaries that could be in time for one."""
     hires = actions.where((F.col("actn_typ_cd") == codes.HIRE_ACTION) & in_census_year("start_date")).select(
-        *APPOINTMENT, F.col("start_date").alias("hire_date")
+        *APPOINTMENT, F.col("start_date").alias("day"), F.lit(True).alias("hired")
     )
     salaries = (
         base_salaries(pay)
         .where(F.col("base_pay_start_date").between(census_date(-1), F.date_add(census_date(), DAYS_TO_SET_UP_PAY)))
-        .select(*APPOINTMENT, F.col("base_pay_start_date").alias("first_pay_date"), "anl_sal")
-        .dropDuplicates()
-        .withColumn("salt", F.pmod(F.hash("first_pay_date", "anl_sal"), _SALTS))
-    )
-    matches = (
-        hires.dropDuplicates()
-        .withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-        .join(salaries, [*APPOINTMENT, "salt"])
-        .where(F.datediff("first_pay_date", "hire_date").between(0, DAYS_TO_SET_UP_PAY))
+        .select(*APPOINTMENT, F.col("base_pay_start_date").alias("day"), F.lit(True).alias("paid"), "anl_sal")
     )
-    return union_all([matches.drop("salt"), hires])
+    return union_all([hires, salaries])
 
 
-def first_pay(candidates: DataFrame) -> DataFrame:
-    """Per hire, the earliest pay date among its candidates and the greatest salary of that day."""
-    earliest_then_highest = F.struct(-F.unix_date("first_pay_date"), "anl_sal")
-    return candidates.groupBy(*_HIRE).agg(
-        F.min("first_pay_date").alias("first_pay_date"), F.max(earliest_then_highest)["anl_sal"].alias("anl_sal")
-    )
+def per_day(events: DataFrame) -> DataFrame:
+    """Per appointment and day: whether it was ``hired``, whether pay started, and the greatest salary that did."""
+    return events.groupBy(*_DAY).agg(*(F.max(name).alias(name) for name in ("hired", "paid", "anl_sal")))
+
+
+def first_pay(days: DataFrame) -> DataFrame:
+    """Each hire among ``per_day`` rows with the first pay that is in time. A window holds at most a year's days."""
+    from_the_day_on = Window.partitionBy(*APPOINTMENT).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0)
+    next_pay = F.last(F.when(F.col("paid"), F.struct("day", "anl_sal")), ignorenulls=True).over(from_the_day_on)
+    timely = F.when(F.datediff("next_pay.day", "day") <= DAYS_TO_SET_UP_PAY, F.col("next_pay"))
+    matched = {"hire_date": F.col("day"), "first_pay_date": timely["day"], "anl_sal": timely["anl_sal"]}
+    return days.withColumn("next_pay", next_pay).where("hired").withColumns(matched).select(*_HIRE_LAYOUT)
 
 
 def stream_hire_pay_match(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep ``hire_pay_match`` in ``target`` up to date: each hire with its first pay, null if none was set up."""
-    table = KeyedTable(spark, f"{output_folder(spark, target)}/hire_pay_match", _LAYOUT, _HIRE)
+    """Keep ``hire_pay_match`` in ``target`` up to date: each hire with its first pay, null if none was set up.
+
+    Each batch is reduced to one row per appointment and day before anything else, and ``hire_pay_days``
+    remembers those rows. Only the appointments that a batch touches are matched again.
+    """
+    folder = output_folder(spark, target)
+    matches = KeyedTable(spark, f"{folder}/hire_pay_match", _HIRE_LAYOUT, _HIRE)
+    days = KeyedTable(spark, f"{folder}/hire_pay_days", _DAY_LAYOUT, _DAY)
 
-    def improve_on_stored(batch: DataFrame) -> DataFrame:
-        found = materialize(first_pay(batch), "hires")
-        return first_pay(found.unionByName(table.read().join(found, _HIRE, "left_semi")))
+    def apply(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        arrived = materialize(per_day(batch), "days")
+        touched = arrived.select(*APPOINTMENT).distinct()
+        known = splittable_join(days.in_range_of(arrived), touched, APPOINTMENT, "left_semi")
+        merged = materialize(per_day(arrived.unionByName(known)), "days")
+        return first_pay(merged), merged
 
     actions, pay = (arriving(spark, source, name, files_per_batch) for name in ("personnel_action", "base_pay"))
-    return catch_up(hire_pay_candidates(actions, pay), table, "append", improve_on_stored)
+    return fold_in(hire_and_pay_events(actions, pay), matches, days, apply)

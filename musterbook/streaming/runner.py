@@ -18,16 +18,11 @@ def arriving(spark: SparkSession, source: str, table: str, files_per_batch: int)
     return reader.parquet(f"{source}/{table}.parquet")
 
 
-def catch_up(
-    changes: DataFrame,
-    table: KeyedTable,
-    output_mode: str = "update",
-    resolve: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-) -> DataFrame:
-    """Upsert all that has arrived into ``table``, batch by batch, and return the table.
+def catch_up(totals: DataFrame, table: KeyedTable) -> DataFrame:
+    """Upsert a streaming aggregate of all that has arrived into ``table``, batch by batch, and return the table.
 
-    ``resolve`` turns a batch into one row per key. The stream's progress and state are kept next to
-    the table, and batch numbers are table versions, so a restart neither loses nor doubles rows.
+    The stream's progress and state are kept next to the table, and batch numbers are table versions,
+    so a restart neither loses nor doubles rows.
     """
 
     def store(batch: DataFrame, number: int) -> None:
@@ -35,13 +30,35 @@ def catch_up(
             # A replayed batch is already stored, but must still be computed for its state to be saved.
             batch.write.format("noop").mode("append").save()
         else:
-            table.upsert(resolve(batch), number)
+            table.upsert(batch, number)
+
+    return _run(totals, store, table)
+
+
+def fold_in(
+    arrivals: DataFrame, table: KeyedTable, facts: KeyedTable, apply: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+) -> DataFrame:
+    """As ``catch_up``, for a table that is no single aggregate but follows from ``facts`` kept beside it.
+
+    ``apply`` turns a batch of arrivals into the changed rows of ``table`` and of ``facts``. The facts are
+    stored last, so a batch that is replayed after a crash meets the same facts as the first time.
+    """
+
+    def store(batch: DataFrame, number: int) -> None:
+        if facts.version() != number:
+            changed_rows, changed_facts = apply(batch)
+            table.upsert(changed_rows, number)
+            facts.upsert(changed_facts, number)
+
+    return _run(arrivals, store, table)
+
 
-    writer = changes.writeStream.outputMode(output_mode).foreachBatch(store).trigger(availableNow=True)
+def _run(stream: DataFrame, store: Callable[[DataFrame, int], None], table: KeyedTable) -> DataFrame:
+    writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(availableNow=True)
     with state_partitions_to_fit(table.spark):
-        stream = writer.start(checkpointLocation=f"{table.path}_checkpoint")
+        query = writer.start(checkpointLocation=f"{table.path}_checkpoint")
     try:
-        stream.awaitTermination()
+        query.awaitTermination()
     finally:
-        stream.stop()
+        query.stop()
     return table.read()
