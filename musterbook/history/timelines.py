@@ -8,7 +8,8 @@ from musterbook.functions.appointments import is_salaried
 from musterbook.functions.dates import days_spanned, in_census_year
 from musterbook.functions.logic import holds
 from musterbook.functions.measures import ratio
-from musterbook.operators.intervals import merge_ranges
+from musterbook.operators.intervals import merge_ranges, overlap_join
+from musterbook.operators.joins import splittable_join
 from musterbook.operators.selection import union_all
 from musterbook.sources.extracts import Extracts, base_salaries
 from musterbook.sources.schemas import APPOINTMENT, VALIDITY_COLUMNS
@@ -17,15 +18,12 @@ from musterbook.sources.schemas import APPOINTMENT, VALIDITY_COLUMNS
 def assignment_pay_timeline(spark: SparkSession, source: str) -> DataFrame:
     """The periods in which an assignment and a base salary were both in force, for lookups on any date."""
     extracts = Extracts(spark, source)
-    job, salary = ["job_cd", "org_cd"], ["capc_util_lvl", "anl_sal"]
-    assignments = extracts.table("primary_assignment").select(*APPOINTMENT, "start_date", "end_date", *job)
+    dates, job, salary = ["start_date", "end_date"], ["job_cd", "org_cd"], ["capc_util_lvl", "anl_sal"]
+    assignments = extracts.table("primary_assignment").select(*APPOINTMENT, *dates, *job)
     pay = base_salaries(extracts.table("base_pay")).select(*APPOINTMENT, *VALIDITY_COLUMNS["base_pay"], *salary)
-    valid_from, valid_to = F.greatest("start_date", "base_pay_start_date"), F.least("end_date", "base_pay_end_date")
     return (
-        assignments.distinct()
-        .join(pay.distinct(), list(APPOINTMENT))
-        .where(valid_from <= valid_to)
-        .select(*APPOINTMENT, valid_from.alias("valid_from"), valid_to.alias("valid_to"), *job, *salary)
+        overlap_join(assignments.distinct(), pay.toDF(*APPOINTMENT, *dates, *salary).distinct(), APPOINTMENT)
+        .withColumnsRenamed({"start_date": "valid_from", "end_date": "valid_to"})
         .distinct()
     )
 
@@ -60,10 +58,9 @@ def promotion_pay_change(spark: SparkSession, source: str) -> DataFrame:
         .where((F.col("actn_typ_cd") == codes.PROMOTION_ACTION) & in_census_year("start_date"))
         .select(*APPOINTMENT, F.col("start_date").alias("action_date"), F.lit(True).alias("promoted"))
     )
-    salaries = (
-        base_salaries(extracts.table("base_pay"))
-        .join(promotions, list(APPOINTMENT), "left_semi")
-        .select(*APPOINTMENT, F.col("base_pay_start_date").alias("action_date"), "anl_sal")
+    promoted = promotions.select(*APPOINTMENT).distinct()
+    salaries = splittable_join(base_salaries(extracts.table("base_pay")), promoted, APPOINTMENT, "left_semi").select(
+        *APPOINTMENT, F.col("base_pay_start_date").alias("action_date"), "anl_sal"
     )
     appointment = Window.partitionBy(*APPOINTMENT)
     earlier_days = appointment.orderBy("action_date").rowsBetween(Window.unboundedPreceding, -1)

@@ -18,11 +18,13 @@ ONLY_NEW, ONLY_OLD, DIFFERS, EQUAL = "only_new", "only_old", "differs", "equal"
 def pair_rows(new: DataFrame, old: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Each new row beside every distinct old row of its key, as ``<column>_old``; ``missing`` marks the unpaired.
 
-    Equal old rows are compared only once; ``old_rows`` says how many a pair stands for.
+    Equal old rows are compared only once; ``old_rows`` says how many a pair stands for. The pairs come from
+    an inner join, which unlike a left join can split a key that is hot on either side.
     """
-    earlier = old.groupBy(*key, *(F.col(name).alias(f"{name}_old") for name in columns))
-    paired = splittable_join(new, earlier.agg(F.count("*").alias("old_rows")), key, "left")
-    return paired.withColumn("missing", F.isnull("old_rows"))
+    variants = old.groupBy(*key, *(F.col(name).alias(f"{name}_old") for name in columns))
+    paired = splittable_join(new, variants.agg(F.count("*").alias("old_rows")), key)
+    unpaired = splittable_join(new, old.select(*key).distinct(), key, "left_anti")
+    return paired.unionByName(unpaired, allowMissingColumns=True).withColumn("missing", F.isnull("old_rows"))
 
 
 def differs(column: str, tolerance: float | None = None) -> Column:

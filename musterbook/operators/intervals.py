@@ -1,4 +1,4 @@
-"""Sweeps over the date ranges of each key; ``start_date`` and ``end_date`` are inclusive.
+"""Sweeps and joins over the date ranges of each key; ``start_date`` and ``end_date`` are inclusive.
 
 Ranges are first aggregated to one row per key and day, so a window holds at most
 as many rows as the calendar has days, however many rows a key has.
@@ -9,6 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from musterbook.functions.logic import first_match
+from musterbook.operators.joins import lookup_join, splittable_join
+from musterbook.sources.scratch import materialize
+
+# A key with at most this many ranges on the left is paired directly; that is linear in its right side.
+FEW_RANGES = 64
+
+# Time is cut into buckets of 1, 8, 64, ... days; those of the top level are longer than the calendar.
+_BITS_PER_LEVEL = 3
+_TOP_LEVEL = 8
+
 
 def merge_ranges(ranges: DataFrame, key: Sequence[str], flags: Sequence[str] = ()) -> DataFrame:
     """Merge overlapping, nested and adjacent ranges into the longest unbroken runs of days.
@@ -45,6 +56,23 @@ def with_reach(ranges: DataFrame, key: Sequence[str]) -> DataFrame:
     return distinct.join(before_start, [*key, "start_date"]).withColumn("reach", reach)
 
 
+def overlap_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each pair of ranges of one key that share a day, with the shared days as ``start_date`` and ``end_date``.
+
+    A key with many ranges is joined on buckets of time as well, so a range meets only those around it, in
+    many tasks. A pair meets at the level of its longer range, and counts in the bucket where the overlap begins.
+    """
+    left, right = left.where(is_forward()), right.where(is_forward())
+    crowded = materialize(left.groupBy(*key).count().where(F.col("count") > FEW_RANGES), "crowded_keys")
+    if crowded.isEmpty():
+        return _overlaps(left, right, key)
+    usual = (lookup_join(side, crowded, key, "left_anti") for side in (left, right))
+    many_left, many_right = (lookup_join(side, crowded, key, "left_semi") for side in (left, right))
+    slot = ["longer_side", "level", "bucket"]
+    met = _overlaps(_in_buckets(many_left, "left", "right"), _in_buckets(many_right, "right", "left"), [*key, *slot])
+    return _overlaps(*usual, key).unionByName(met.where(F.col("bucket") == _bucket_of("start_date")).drop(*slot))
+
+
 def is_forward() -> Column:
     """Whether a range covers at least one day."""
     return F.col("start_date") <= F.col("end_date")
@@ -56,3 +84,31 @@ def _by_start(key: Sequence[str]) -> WindowSpec:
 
 def _reach_of_earlier_starts(key: Sequence[str]) -> Column:
     return F.max("end_date").over(_by_start(key).rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _overlaps(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    theirs = {"start_date": "_other_start", "end_date": "_other_end"}
+    shared = {"start_date": F.greatest("start_date", "_other_start"), "end_date": F.least("end_date", "_other_end")}
+    pairs = splittable_join(left, right.withColumnsRenamed(theirs), on)
+    return pairs.withColumns(shared).drop(*theirs.values()).where(is_forward())
+
+
+def _in_buckets(ranges: DataFrame, side: str, other_side: str) -> DataFrame:
+    """A row for each bucket, at most two per level, in which a range is the longer or the shorter of a pair.
+
+    Of two ranges at one level, the left counts as the longer.
+    """
+    span = F.datediff("end_date", "start_date")
+    own = first_match(((span < 1 << _BITS_PER_LEVEL * level, level) for level in range(_TOP_LEVEL)), _TOP_LEVEL)
+
+    def meeting(longer_side: str, level: Column) -> Column:
+        return F.struct(F.lit(longer_side).alias("longer_side"), level.alias("level"))
+
+    coarser = F.filter(F.sequence(own, F.lit(_TOP_LEVEL)), lambda level: (level > own) | F.lit(side == "right"))
+    meetings = F.array_prepend(F.transform(coarser, lambda level: meeting(other_side, level)), meeting(side, own))
+    buckets = F.sequence(_bucket_of("start_date"), _bucket_of("end_date"))
+    return ranges.select("*", F.inline(meetings)).withColumn("bucket", F.explode(buckets))
+
+
+def _bucket_of(day: str) -> Column:
+    return F.expr(f"shiftright(unix_date({day}), {_BITS_PER_LEVEL} * level)")

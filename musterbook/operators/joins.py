@@ -20,19 +20,22 @@ def splittable_join(
     on: Sequence[str],
     how: str = "inner",
     null_matches: Collection[str] = (),
+    reshuffle: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join on shared column names whose hot keys Spark can split.
 
     Adaptive execution splits an oversized partition only if both inputs come straight from a
     shuffle. An input that was just aggregated by the join key does not, which would leave a hot
     key in one task. Joining on the key's hash as well changes no match, but makes Spark shuffle
-    that (small) input once more. Successive joins on one key still share a partitioning.
+    that (small) input once more. Successive joins on one key still share a partitioning, unless
+    one asks to ``reshuffle``.
     """
     renamed = {name: f"_right_{name}" for name in on}
     ours, theirs = list(map(quoted, renamed)), list(map(quoted, renamed.values()))
     operators = ("<=>" if name in null_matches else "=" for name in on)
     matches = [" ".join(match) for match in zip(ours, operators, theirs, strict=True)]
-    matches.append(f"hash({', '.join(ours)}) = hash({', '.join(theirs)})")
+    digest = "xxhash64" if reshuffle else "hash"
+    matches.append(f"{digest}({', '.join(ours)}) = {digest}({', '.join(theirs)})")
     return left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how).drop(*renamed.values())
 
 
@@ -44,19 +47,20 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return splittable_join(rows, F.broadcast(lookup) if _is_small(lookup) else lookup, on, how)
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A left join that also stays parallel when the hot key is on the right.
+def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """A left or inner join that also stays parallel when the hot key is on the right.
 
-    Spark splits only the left side of a left join. A key that is hot on the right is sure to
-    have matches, so its rows can take an inner join instead, of which both sides are split.
+    Spark splits only the left side of a left join, and neither side of a join that reuses an earlier
+    one's partitioning. A key that is hot on the right is sure to have matches, so its rows take an
+    inner join of their own, of which both sides are split.
     """
     if not _is_small(right):
         hot = materialize(right.groupBy(*on).count().where(F.col("count") > HOT_KEY_ROWS).dropna(), "hot_keys")
         if not hot.isEmpty():
             usual = (lookup_join(side, hot, on, "left_anti") for side in (left, right))
             heavy = (lookup_join(side, hot, on, "left_semi") for side in (left, right))
-            return splittable_join(*usual, on, "left").unionByName(splittable_join(*heavy, on))
-    return splittable_join(left, right, on, "left")
+            return splittable_join(*usual, on, how).unionByName(splittable_join(*heavy, on, reshuffle=True))
+    return splittable_join(left, right, on, how)
 
 
 def with_year_summary(rows: DataFrame, **aggregates: Column) -> DataFrame:

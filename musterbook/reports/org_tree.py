@@ -33,9 +33,10 @@ def org_subtree_headcount(spark: SparkSession, source: str) -> DataFrame:
     extracts = Extracts(spark, source)
     ancestors = org_ancestors(spark, source).drop("in_loop")
     active = extracts.snapshot("personnel_action").where(F.col("emp_status_cd") == codes.ACTIVE)
-    working = extracts.snapshot("primary_assignment").join(active, list(APPOINTMENT), "left_semi")
+    assigned = extracts.snapshot("primary_assignment").withColumnRenamed("org_cd", "org_code")
+    working = splittable_join(assigned, active.select(*APPOINTMENT).distinct(), APPOINTMENT, "left_semi")
     org_sets = (
-        lookup_join(working.withColumnRenamed("org_cd", "org_code"), extracts.table("org_master"), _ORG, "left_semi")
+        lookup_join(working, extracts.table("org_master").select(*_ORG).distinct(), _ORG, "left_semi")
         .groupBy(*APPOINTMENT)
         .agg(F.sort_array(F.collect_set("org_code")).alias("orgs"))
         .groupBy("cyear", "orgs")
