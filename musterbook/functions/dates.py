@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from musterbook import codes
 from musterbook.functions.logic import as_column
 
+# A month and a day of it, in no particular year.
+Day = tuple[int, int]
+
 
 def year_day(month: int, day: int, years_later: int = 0) -> Column:
     """A day of the extract year, or of a year before or after it."""

@@ -39,7 +39,9 @@ def merge_assignment_history(
     from one extract to the next. Merging an extract again, or an older one, changes nothing.
     """
     history = KeyedTable(spark, f"{output_folder(spark, target)}/assignment_history", _ASSIGNMENT_HISTORY, _VERSION)
-    history.upsert(revised_versions(history.read(), Extracts(spark, source, years).table("primary_assignment")))
+    extracts = Extracts(spark, source, years)
+    extracts.require(["primary_assignment"])
+    history.upsert(revised_versions(history.read(), extracts.table("primary_assignment")))
     return history.read()
 
 
@@ -80,7 +82,9 @@ def org_history_merge(spark: SparkSession, source: str, target: str | None = Non
     Earlier years that the table lacks are caught up in one step; then the newest is merged in.
     """
     history = KeyedTable(spark, f"{output_folder(spark, target)}/org_history", _ORG_HISTORY, ["org_code", "from_cyear"])
-    hierarchy = Census(spark, source).hierarchy
+    census = Census(spark, source)
+    census.extracts.require(["org_level", "org_master"])
+    hierarchy = census.hierarchy
     stored_until = history.read().agg(F.max("to_cyear")).first()[0]
     years = sorted(row.cyear for row in hierarchy.select("cyear").distinct().collect())
     pending = [year for year in years if stored_until is None or year > stored_until]

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.logic import as_column, yes_no
-from musterbook.operators.selection import union_all
 
 _SLOT_COLUMN = re.compile(r"(\w+)_(\d)")
 
+COPIES_AT_ONCE = 1 << 16
+
 
 def split_slot_name(column: str) -> tuple[str, int] | tuple[None, None]:
     """The family and slot of a column such as ``fas_rnk_cd_2``. Slots have one digit."""
@@ -55,7 +56,21 @@ def spread_measures(selector: str, prefixes: Iterable[str], measures: Iterable[s
     }
 
 
-def role_flags(members: Mapping[str, DataFrame], key: Sequence[str]) -> DataFrame:
-    """One row per key found under any role, with 'Y' or 'N' in a column per role."""
-    stacked = union_all(rows.select(*key, F.lit(role).alias("role")) for role, rows in members.items())
-    return stacked.groupBy(*key).agg(*(yes_no(F.bool_or(F.col("role") == role)).alias(role) for role in members))
+def role_flags(entries: DataFrame, key: Sequence[str], roles: Iterable[str], **aggregates: Column) -> DataFrame:
+    """One row per key, with 'Y' or 'N' in a column per role for whether an entry has that ``role``."""
+    flags = {role: yes_no(F.bool_or(F.col("role") == role)) for role in roles}
+    return entries.groupBy(*key).agg(*(value.alias(name) for name, value in (flags | aggregates).items()))
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its positive column ``times`` says, without that column.
+
+    A large count is cut into parts of ``COPIES_AT_ONCE``, which are dealt over the tasks before they are expanded.
+    """
+
+    def cut(whole: DataFrame, size: int) -> DataFrame:
+        parts = whole.withColumn("_done", F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(size))))
+        return parts.withColumn(times, F.least(F.col(times) - F.col("_done"), F.lit(size)))
+
+    parts = cut(cut(rows, COPIES_AT_ONCE**2), COPIES_AT_ONCE)
+    return cut(parts.repartition(*parts.columns), 1).drop(times, "_done")

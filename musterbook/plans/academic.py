@@ -34,6 +34,7 @@ ACADEMIC_INPUTS = (
 def academic_table(positions: DataFrame, rules: Rules) -> DataFrame:
     """Paid academic positions with the columns of the academic detail table."""
     classed = positions.where(academic.is_paid_academic(rules)).withColumn("statc", academic.appointment_class())
+    vesting = null_from_year("vstd_date", codes.NEVER_VESTS_FROM_YEAR)
     return classed.withColumns(
         {
             **academic.appointment_terms(),
@@ -43,7 +44,7 @@ def academic_table(positions: DataFrame, rules: Rules) -> DataFrame:
             **{name: F.col(source) for name, source in _SOURCES.items()},
             **dict.fromkeys(["sem", "ayear", "handicap"], F.lit(None).cast("string")),
             "rankpc": academic.rank_pay_code(F.col("statc"), rules),
-            "vdate": null_from_year("vstd_date", codes.NEVER_VESTS_FROM_YEAR),
+            "vdate": vesting if rules.far_vesting_is_none else F.col("vstd_date"),
             "fyear": fiscal_year_label(),
             "type": F.lit("4"),
         }

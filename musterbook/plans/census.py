@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from musterbook import codes
 from musterbook.functions.appointments import counts_in_census
+from musterbook.functions.dates import Day
 from musterbook.functions.demographics import DEMOGRAPHIC_COLUMNS, demographics
 from musterbook.plans import funding, positions
 from musterbook.plans.academic import ACADEMIC_INPUTS, academic_table
 from musterbook.plans.categories import decoded_categories
 from musterbook.plans.hierarchy import merged_hierarchy, tenure_granting_orgs
-from musterbook.plans.layouts import LAYOUTS
-from musterbook.plans.records import appointment_records
+from musterbook.plans.layouts import DETAILED_LAYOUTS, LAYOUTS
+from musterbook.plans.records import appointment_records, with_status_name
 from musterbook.plans.relations import RELATION_INPUTS, org_relations, org_relations_of_all_on_file
 from musterbook.rules import CURRENT, Rules
+from musterbook.session import side_by_side
 from musterbook.sources.extracts import Extracts
 from musterbook.sources.layout import conform
 from musterbook.sources.scratch import materialize
@@ -40,21 +42,36 @@ class Census:
     There is a method for each published table. Those that involve positions run the joins with the
     sources at once and keep the result in the shared folder; everything after that stays lazy.
     Tables entered in ``stored`` are read from there instead of being computed again.
+
+    ``day`` decides which rows are in force and which terms have ended; hire windows, ages and horizons keep
+    their dates. ``detailed`` positions also have ``emp_status_nm`` and ``derived_rank``.
     """
 
-    def __init__(self, spark: SparkSession, source: str, years: Iterable[int] | None = None, rules: Rules = CURRENT):
-        self.extracts = Extracts(spark, source, years)
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        years: Iterable[int] | None = None,
+        rules: Rules = CURRENT,
+        day: Day = codes.CENSUS_DAY,
+        detailed: bool = False,
+    ):
+        self.extracts = Extracts(spark, source, years, day)
         self.rules = rules
+        self.detailed = detailed
+        self.layouts = DETAILED_LAYOUTS if detailed else LAYOUTS
         self.stored: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         """A published table by name, in its declared layout."""
-        layout = LAYOUTS[name]
-        return conform(self.stored[name] if name in self.stored else getattr(self, name)(), layout)
+        return conform(self.stored[name] if name in self.stored else getattr(self, name)(), self.layouts[name])
+
+    def years(self, name: str) -> list[int]:
+        """The years for which this census decides a table's rows.
 
-    def years(self) -> list[int]:
-        """The years this census speaks for: those chosen, or else all that have a job catalog."""
-        return self.extracts.years_in("job_catalog") if self.extracts.years is None else self.extracts.years
+        A delivery may bring the catalogs of all years, so only its assignments say which years it is for.
+        """
+        return self.extracts.years_in("job_catalog" if name == "employee_category_decode" else "primary_assignment")
 
     @cached_property
     def hierarchy(self) -> DataFrame:
@@ -62,18 +79,29 @@ class Census:
         merged = merged_hierarchy(self.extracts.table("org_level"), self.extracts.table("org_master"))
         return materialize(merged, "hierarchy")
 
+    @cached_property
+    def additional_ranks(self) -> DataFrame:
+        """The additional rank that counts for each appointment, stored because joining it reads it twice."""
+        return materialize(positions.additional_rank_choices(self.extracts, self.rules), "ranks")
+
     def tenure_orgs(self) -> DataFrame:
         """The orgs that grant tenure today, also when only earlier years are built."""
         return tenure_granting_orgs(self.extracts.all_years("org_master"))
 
     def population(self) -> DataFrame:
         """The records of the appointments that count in the census."""
-        return appointment_records(self.extracts, self.rules).where(counts_in_census(self.rules))
+        counted = appointment_records(self.extracts, self.rules).where(counts_in_census(self.rules, self.extracts.day))
+        return with_status_name(counted, self.extracts) if self.detailed else counted
+
+    def everyone(self) -> DataFrame:
+        """The records of all appointments on file, with the census filters as flags."""
+        flags = positions.population_flags(self.rules, self.extracts.day)
+        return appointment_records(self.extracts, self.rules).withColumns(flags)
 
     @_reusable
     def person_position_job(self, *columns: str) -> DataFrame:
         """Census appointments with person, job, pay, rank and unit. Naming columns skips work for the rest."""
-        return self._positions(self.population(), columns or LAYOUTS["person_position_job"])
+        return self._positions(self.population, columns or self.layouts["person_position_job"])
 
     def class_positions(self, employee_class: str, *columns: str) -> DataFrame:
         """The named columns of one employee class's positions, leaving the other classes out as early as possible.
@@ -83,13 +111,13 @@ class Census:
         in_class, columns = F.col("emp_cat_cd_1") == employee_class, ("emp_cat_cd_1", *columns)
         if "person_position_job" in self.stored or set(columns) & set(positions.SELECTION_COLUMNS):
             return self.person_position_job(*columns).where(in_class)
-        return self._positions(self.population().where(in_class | F.isnotnull("fac_rnk_cd")), columns).where(in_class)
+        matters = in_class | F.isnotnull("fac_rnk_cd")
+        return self._positions(lambda: self.population().where(matters), columns).where(in_class)
 
     @_reusable
     def all_employee_positions(self, *columns: str) -> DataFrame:
         """Positions of everyone on file, with the census filters as flags instead."""
-        records = appointment_records(self.extracts, self.rules).withColumns(positions.population_flags(self.rules))
-        return self._positions(records, columns or LAYOUTS["all_employee_positions"])
+        return self._positions(self.everyone, columns or self.layouts["all_employee_positions"])
 
     @_reusable
     def fund_shares(self) -> DataFrame:
@@ -139,13 +167,15 @@ class Census:
         """The lookup table of employee category codes."""
         return decoded_categories(self.extracts.table("job_catalog"))
 
-    def _positions(self, records: DataFrame, columns: Collection[str]) -> DataFrame:
+    def _positions(self, records: Callable[[], DataFrame], columns: Collection[str]) -> DataFrame:
         """Run the steps that ``columns`` call for, storing only what those steps and the caller read."""
 
         def wanted(outputs: Collection[str]) -> bool:
             return any(column in outputs for column in columns)
 
-        joined = positions.joined_positions(records, self.extracts, self.hierarchy, self.rules)
+        parts = [records, lambda: self.hierarchy, lambda: self.additional_ranks]
+        appointments, hierarchy, ranks = side_by_side(self.extracts.spark, lambda build: build(), parts)
+        joined = positions.joined_positions(appointments, self.extracts, hierarchy, ranks)
         if wanted(DEMOGRAPHIC_COLUMNS):
             joined = joined.withColumns(demographics(self.rules))
         inputs = {column for outputs, read in positions.STEP_INPUTS.items() if wanted(outputs) for column in read}

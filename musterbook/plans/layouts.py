@@ -137,3 +137,9 @@ LAYOUTS: dict[str, Layout] = {
         **text("emp_cat_code_name_1", "emp_cat_code_name_12", "emp_cat_code_name_3"),
     },
 }
+
+# The same tables, with the two position columns that are published only on request.
+DETAILED_LAYOUTS: dict[str, Layout] = {
+    **LAYOUTS,
+    "person_position_job": {**LAYOUTS["person_position_job"], "emp_status_nm": "string", "derived_rank": "int"},
+}

@@ -17,6 +17,7 @@ from musterbook.functions.appointments import (
     is_salaried,
     is_within_term,
 )
+from musterbook.functions.dates import Day
 from musterbook.functions.logic import holds, one_zero, recode, yes_no
 from musterbook.functions.measures import PERCENT
 from musterbook.functions.ranks import appointment_rank, rank_from_code, rank_from_job_title, reported_rank
@@ -32,7 +33,7 @@ from musterbook.sources.schemas import APPOINTMENT, PERSON
 
 _PERSON_CLASS = (*PERSON, "emp_cat_cd_1")
 
-RANK_COLUMNS = ("fac_rnk", "derived_rank_rev", "rank_name", "employee_category")
+RANK_COLUMNS = ("fac_rnk", "derived_rank", "derived_rank_rev", "rank_name", "employee_category")
 WORKING_TIME_COLUMNS = ("cul",)
 SELECTION_COLUMNS = ("fac_staff", "pos_num", "deterfac", "fac_staf_pos_flag", "ipeds_flag")
 CRITERIA_INPUTS = (
@@ -48,33 +49,36 @@ STEP_INPUTS = {
 }
 
 
-def with_additional_rank(records: DataFrame, extracts: Extracts, rules: Rules) -> DataFrame:
-    """Add ``derived_rnk_bc``. A record appears once for each of the ``ties`` assignments that come first."""
+def additional_rank_choices(extracts: Extracts, rules: Rules) -> DataFrame:
+    """Per appointment, the ``derived_rnk_bc`` of each of the ``ties`` additional assignments that come first."""
     slots = faculty_slots(extracts.snapshot("fas_assignment"))
     if rules.highest_rank_counts:
-        ranks = slots.groupBy(*APPOINTMENT).agg(F.max("derived_rnk_bc").alias("derived_rnk_bc"), F.lit(1).alias("ties"))
-    else:
-        ranks = keep_lowest(slots, APPOINTMENT, "seq").drop("seq")
+        return slots.groupBy(*APPOINTMENT).agg(F.max("derived_rnk_bc").alias("derived_rnk_bc"), F.lit(1).alias("ties"))
+    return keep_lowest(slots, APPOINTMENT, "seq").drop("seq")
+
+
+def with_additional_rank(records: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Add stored ``additional_rank_choices``; a record appears once for each that it has."""
     return fan_out_join(records, ranks, APPOINTMENT)
 
 
-def joined_positions(records: DataFrame, extracts: Extracts, hierarchy: DataFrame, rules: Rules) -> DataFrame:
+def joined_positions(records: DataFrame, extracts: Extracts, hierarchy: DataFrame, ranks: DataFrame) -> DataFrame:
     """Add the additional rank, the owning unit and the person to appointment records.
 
     Tied additional ranks and conflicting placements each repeat a record; ``copies`` says how often.
     """
     counted = hierarchy.withColumn("placements", F.count("*").over(Window.partitionBy("cyear", "org_code")))
-    ranked = with_additional_rank(records, extracts, rules)
+    ranked = with_additional_rank(records, ranks)
     placed = with_placement(ranked, counted, "org_cd", [*PLACEMENT, "placements"])
     copies = F.coalesce("ties", F.lit(1)) * F.coalesce("placements", F.lit(1))
     return with_person(placed.withColumn("copies", copies).drop("ties", "placements"), extracts)
 
 
-def population_flags(rules: Rules) -> dict[str, Column]:
+def population_flags(rules: Rules, day: Day) -> dict[str, Column]:
     """The census filters as columns, for the table that keeps everyone. ``active`` is 'Y' or null."""
     return {
         "active": F.when(F.isnotnull("emp_status_cd"), "Y"),
-        "primasgndtfilter": yes_no(is_within_term(rules)),
+        "primasgndtfilter": yes_no(is_within_term(rules, day)),
         "salaryflag": yes_no(is_salaried()),
     }
 
@@ -86,8 +90,13 @@ def with_job_rank(positions: DataFrame) -> DataFrame:
 
 
 def with_rank_and_category(positions: DataFrame, rules: Rules) -> DataFrame:
-    """Add ``RANK_COLUMNS``."""
-    ranked = with_job_rank(positions).withColumn("derived_rank_rev", appointment_rank(rules))
+    """Add ``RANK_COLUMNS``.
+
+    ``derived_rank`` rests on the rank that the chosen additional assignment states, ``derived_rank_rev`` on
+    the rank that it confers. Only an assignment that confers what it states is chosen, so the two agree.
+    """
+    rank = appointment_rank(rules)
+    ranked = with_job_rank(positions).withColumns({"derived_rank": rank, "derived_rank_rev": rank})
     return ranked.withColumns(
         {"rank_name": recode(reported_rank(), codes.RANK_NAMES), "employee_category": employee_category(rules)}
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from musterbook import codes
 from musterbook.functions.appointments import employee_class
-from musterbook.functions.dates import census_date, covers, null_from_year, year_day
+from musterbook.functions.dates import Day, census_date, covers, null_from_year, year_day
 from musterbook.functions.logic import first_match, holds, one_zero, recode, yes_no
 from musterbook.operators.joins import fan_out_join, lookup_join, splittable_join
 from musterbook.plans import layouts
@@ -18,15 +18,15 @@ from musterbook.sources.extracts import Extracts, base_salaries
 from musterbook.sources.schemas import APPOINTMENT, AUDIT_COLUMNS, PERSON
 
 
-def appointment_statuses(actions: DataFrame, rules: Rules) -> DataFrame:
+def appointment_statuses(actions: DataFrame, rules: Rules, day: Day = codes.CENSUS_DAY) -> DataFrame:
     """Census status, summer-hire flag and long-term disability flag, from one pass over the actions.
 
-    An appointment has a row for each employed status in force, or one with a null status.
+    An appointment has a row for each employed status in force on ``day``, or one with a null status.
+    The two flags always refer to the regular census date.
     """
     action, status, start = F.col("actn_typ_cd"), F.col("emp_status_cd"), F.col("start_date")
     on_leave, active = status == codes.ON_LEAVE, status == codes.ACTIVE
-    census = census_date()
-    in_force = covers(census)
+    in_force = covers(year_day(*day))
     summer_hire = (action == codes.HIRE_ACTION) & (on_leave | active) & start.between(year_day(7, 1), year_day(9, 30))
     disability = (action == codes.LEAVE_ACTION) & on_leave & F.col("cust_status_cd").isin(*codes.DISABILITY_REASONS)
     last_disability = F.max(F.when(disability, start))
@@ -34,7 +34,7 @@ def appointment_statuses(actions: DataFrame, rules: Rules) -> DataFrame:
         F.bool_or(in_force & on_leave).alias("on_leave"),
         F.bool_or(in_force & active).alias("active"),
         F.max(one_zero(summer_hire)).alias("new_hires_act"),
-        F.when(last_disability <= census, last_disability).alias("max_actn_dt"),
+        F.when(last_disability <= census_date(), last_disability).alias("max_actn_dt"),
         F.max(F.when(active, start)).alias("max_active_date"),
     )
 
@@ -78,15 +78,22 @@ def assigned_jobs(extracts: Extracts) -> DataFrame:
 
 def with_status(records: DataFrame, extracts: Extracts, rules: Rules) -> DataFrame:
     """Add ``appointment_statuses``. An appointment without actions is neither disabled nor a new hire."""
-    statuses = appointment_statuses(extracts.table("personnel_action"), rules)
+    statuses = appointment_statuses(extracts.table("personnel_action"), rules, extracts.day)
     return splittable_join(records, statuses, APPOINTMENT, "left").fillna({"ltd": "N", "new_hires_act": 0})
 
 
+def with_status_name(records: DataFrame, extracts: Extracts) -> DataFrame:
+    """Add ``emp_status_nm``. A record appears once for each name that its status has among the actions in force."""
+    status = [*APPOINTMENT, "emp_status_cd"]
+    names = extracts.snapshot("personnel_action").select(*status, "emp_status_nm").distinct()
+    return fan_out_join(records, names, status)
+
+
 def appointment_records(extracts: Extracts, rules: Rules) -> DataFrame:
     """Assignments in force that have a holder, a base salary and a job, with everything known by appointment."""
     pay = base_salaries(extracts.snapshot("base_pay")).select(*APPOINTMENT, *layouts.PAY_ATTRIBUTES)
-    paid_holders = extracts.snapshot("crosswalk").join(pay, list(APPOINTMENT))
-    records = splittable_join(assigned_jobs(extracts), paid_holders, APPOINTMENT)
+    paid = splittable_join(assigned_jobs(extracts), pay, APPOINTMENT)
+    records = fan_out_join(paid, extracts.snapshot("crosswalk"), APPOINTMENT, "inner")
     return with_status(records, extracts, rules).withColumns(
         {
             "emp_cat_cd_1": employee_class(),

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook import codes
-from musterbook.functions.logic import all_of, yes_no
 from musterbook.operators.joins import splittable_join
 from musterbook.operators.reshape import role_flags
+from musterbook.operators.selection import union_all
 from musterbook.plans.additional import org_entries
 from musterbook.plans.hierarchy import with_placement
 from musterbook.plans.layouts import PLACEMENT, ROLES
@@ -33,8 +33,8 @@ def org_relations(
 
     ``funding`` holds the lines that pay the positions. Orgs that the hierarchy does not know drop out.
     """
-    lines = _for_each_holder(_reporting_lines(extracts), positions)
-    return _flag_roles(positions, lines, _for_each_holder(_payments(funding, fund_columns), positions), hierarchy)
+    entries = _totalled(union_all([_reporting_lines(extracts), _payments(funding, fund_columns)]))
+    return _flag_roles(positions, _for_each_holder(entries, positions), hierarchy, fund_columns)
 
 
 def org_relations_of_all_on_file(
@@ -45,19 +45,28 @@ def org_relations_of_all_on_file(
     It lists payers whether or not there is a salary, and the reporting lines of appointments outside
     the census too. Holders must be known, and an org that pays nothing has a percent of 0.
     """
-    lines = _for_each_holder(_reporting_lines(extracts), extracts.table("crosswalk"))
-    payments = _payments(fund_shares, ["fund"])
-    paid = _for_each_holder(payments, positions).unionByName(splittable_join(lines, payments, [*APPOINTMENT, "org_cd"]))
-    return _flag_roles(positions, lines, paid.distinct(), hierarchy).dropna(subset="pers_id").fillna({"wt_pct": 0})
+    lines = _for_each_holder(_reporting_lines(extracts).distinct(), extracts.table("crosswalk"))
+    payments = _totalled(_payments(fund_shares, ["fund"]))
+    paying_lines = splittable_join(lines.drop("role"), payments, [*APPOINTMENT, "org_cd"])
+    paid = _for_each_holder(payments, positions).unionByName(paying_lines).distinct()
+    relations = _flag_roles(positions, union_all([lines, paid]), hierarchy, ["fund"])
+    return relations.dropna(subset="pers_id").fillna({"wt_pct": 0})
+
+
+def _in_role(rows: DataFrame, role: str, org: str, *columns: str) -> DataFrame:
+    return rows.select(*APPOINTMENT, F.lit(role).alias("role"), F.col(org).alias("org_cd"), *columns)
 
 
 def _reporting_lines(extracts: Extracts) -> DataFrame:
-    return org_entries(extracts.snapshot("fas_assignment")).select(*APPOINTMENT, "org_cd").distinct()
+    return _in_role(org_entries(extracts.snapshot("fas_assignment")), "also_reports_to_org", "org_cd")
 
 
 def _payments(funding: DataFrame, fund_columns: Sequence[str]) -> DataFrame:
-    per_fund = funding.groupBy(*APPOINTMENT, F.col("org_cd_pay").alias("org_cd"), *fund_columns)
-    return per_fund.agg(F.sum("wt_pct").alias("wt_pct"))
+    return _in_role(funding, "payer_org", "org_cd_pay", *fund_columns, "wt_pct")
+
+
+def _totalled(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*entries.drop("wt_pct").columns).agg(F.sum("wt_pct").alias("wt_pct"))
 
 
 def _for_each_holder(rows: DataFrame, holders: DataFrame) -> DataFrame:
@@ -65,21 +74,19 @@ def _for_each_holder(rows: DataFrame, holders: DataFrame) -> DataFrame:
     return splittable_join(holders.select(*_HOLDER).distinct(), rows, APPOINTMENT)
 
 
-def _flag_roles(positions: DataFrame, lines: DataFrame, paid: DataFrame, hierarchy: DataFrame) -> DataFrame:
-    members = {
-        "owner_org": positions,
-        "tenure_org": positions.withColumn("org_cd", F.col("tenure_cont_grant_dept")),
-        "also_reports_to_org": lines,
-    }
-    attached = role_flags(members, _TIE).dropna(subset="org_cd")
-    same_tie = all_of(F.equal_null(name, f"paid_{name}") for name in _TIE)
-    ties = attached.join(paid.withColumnsRenamed({name: f"paid_{name}" for name in _TIE}), same_tie, "full")
-    flagged = ties.withColumns(
-        {
-            **{name: F.coalesce(name, f"paid_{name}") for name in _TIE},
-            "payorg": F.col("paid_org_cd"),
-            "payer_org": yes_no(F.isnotnull("paid_org_cd")),
-            "structure_type": F.lit(codes.PERSONNEL_STRUCTURE),
-        }
+def _flag_roles(
+    positions: DataFrame, entries: DataFrame, hierarchy: DataFrame, fund_columns: Sequence[str]
+) -> DataFrame:
+    """Merge the positions' own orgs with the other ``entries``. The fund master bounds the funds of one tie."""
+    owners = _in_role(positions, "owner_org", "org_cd", "pers_id")
+    tenure_homes = _in_role(positions, "tenure_org", "tenure_cont_grant_dept", "pers_id")
+    funds = F.collect_list(F.when(F.col("role") == "payer_org", F.struct(*fund_columns, "wt_pct")))
+    ties = role_flags(union_all([owners, tenure_homes, entries]).dropna(subset="org_cd"), _TIE, ROLES, funds=funds)
+    per_fund = ties.select(
+        *_TIE,
+        *ROLES,
+        F.when(F.col("payer_org") == "Y", F.col("org_cd")).alias("payorg"),
+        F.inline_outer("funds"),
+        F.lit(codes.PERSONNEL_STRUCTURE).alias("structure_type"),
     )
-    return with_placement(flagged.fillna("N", list(ROLES)), hierarchy, "org_cd", [*PLACEMENT, "org_type"], "inner")
+    return with_placement(per_fund, hierarchy, "org_cd", [*PLACEMENT, "org_type"], "inner")

@@ -63,7 +63,7 @@ def additional_ranks(spark: SparkSession, source: str) -> DataFrame:
 def faculty_rank(spark: SparkSession, source: str) -> DataFrame:
     """Each census appointment's rank: that of its job, else of its first ranked additional assignment."""
     census = Census(spark, source)
-    records = positions.with_additional_rank(census.population(), census.extracts, CURRENT)
+    records = positions.with_additional_rank(census.population(), census.additional_ranks)
     stored = materialize(with_person(records, census.extracts).select(*_TRACED_COLUMNS, "derived_rnk_bc"), "population")
     ranked = positions.with_rank_and_category(stored, CURRENT)
     return ranked.select(*_TRACED_COLUMNS, "fac_rnk", "derived_rnk_bc", "derived_rank_rev", "rank_name")
@@ -125,6 +125,7 @@ def assignment_orgs_long(spark: SparkSession, source: str, target: str | None =
     How often each column is filled goes to ``org_column_usage`` in ``target``.
     """
     extracts = Extracts(spark, source)
+    extracts.require(["fas_assignment"])
     usage = additional.org_entries(extracts.table("fas_assignment")).groupBy("org_column", "seq", "asgngrp").count()
     write_report(usage.withColumnRenamed("count", "entries"), f"{output_folder(spark, target)}/org_column_usage")
     return reporting_line_entries(extracts)

@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.plans.census import Census
-from musterbook.publishing.publication import Publication
+from musterbook.publishing.publication import Publication, backfill_progress
 from musterbook.sources.extracts import Extracts
-from musterbook.sources.layout import typed
 from musterbook.sources.yearly_table import YearlyTable
 
 log = logging.getLogger(__name__)
 
-_PROGRESS_LAYOUT = typed("int", "cyear", "completed_in_run")
-
 
 class Backfill:
     """Fills ``table`` from the extracts in ``source``, oldest year first.
@@ -31,7 +28,7 @@ class Backfill:
         self.source = source
         self.table = table
         self.years_per_pass = years_per_pass
-        self.progress = YearlyTable(table.spark, f"{table.path}_progress", _PROGRESS_LAYOUT)
+        self.progress = backfill_progress(table)
 
     def run(self) -> None:
         """Store every year that no earlier run completed."""
@@ -68,6 +65,9 @@ class Backfill:
 
 def resume_backfill(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Backfill the position table in ``target``, skipping the years that an earlier run completed."""
-    backfill = Backfill(source, Publication(spark, target).table("person_position_job"))
+    publication = Publication(spark, target)
+    backfill = Backfill(source, publication.table("person_position_job"))
     backfill.run()
+    if backfill.table.is_stored():
+        publication.list_repeats("person_position_job")
     return backfill.summary()

@@ -1,7 +1,8 @@
 """A folder of published tables."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from musterbook.plans.census import Census
 from musterbook.plans.layouts import LAYOUTS
 from musterbook.session import side_by_side
 from musterbook.sources import files
-from musterbook.sources.layout import LayoutError
+from musterbook.sources.layout import Layout, LayoutError, no_rows, subset, typed
 from musterbook.sources.schemas import SOURCE_LAYOUTS
 from musterbook.sources.scratch import materialize, output_folder
 from musterbook.sources.yearly_table import YearlyTable
@@ -22,6 +23,19 @@ _FROM_POSITIONS = ("cost_fund_distribution", "academic_detail", "nonacademic_fte
 _FROM_FUNDING = ("academic_fte_by_fund_unit", "nonacademic_fte_by_fund_unit", "employee_org_relation")
 CENSUS_TABLES = ("person_position_job", *_FROM_POSITIONS, *_FROM_FUNDING)
 
+_WIDE_TABLES = ("person_position_job", "all_employee_positions")
+
+# Keys that ought to be unique. Those that repeated source rows multiply are listed in ``<table>_repeats``.
+_INTENDED_KEYS = {
+    "person_position_job": ("cyear", "pers_id", "pers_nbr"),
+    "cost_fund_distribution": ("cyear", "pers_nbr", "org_cd_pay", "fund"),
+}
+
+
+def backfill_progress(table: YearlyTable) -> YearlyTable:
+    """The years of a table that a backfill has completed, and in which of its runs."""
+    return YearlyTable(table.spark, f"{table.path}_progress", typed("int", "cyear", "completed_in_run"))
+
 
 class Publication:
     """The published tables in ``target``, or in a new folder in the shared folder if none is given."""
@@ -30,9 +44,14 @@ class Publication:
         self.spark = spark
         self.folder = output_folder(spark, target)
 
-    def table(self, name: str) -> YearlyTable:
+    def table(self, name: str, layouts: Mapping[str, Layout] = LAYOUTS) -> YearlyTable:
         """A published table by name."""
-        return YearlyTable(self.spark, f"{self.folder}/{name}", LAYOUTS[name])
+        return YearlyTable(self.spark, f"{self.folder}/{name}", layouts[name], gather_years=name not in _WIDE_TABLES)
+
+    def repeats(self, name: str) -> YearlyTable:
+        """The keys that have several rows in the position or the funding table, with their ``row_count``."""
+        layout = {**subset(LAYOUTS[name], _INTENDED_KEYS[name]), "row_count": "bigint"}
+        return YearlyTable(self.spark, f"{self.folder}/{name}_repeats", layout, gather_years=True)
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table that must have been published."""
@@ -46,26 +65,47 @@ class Publication:
         rows = census.table(name)
         census.extracts.require()
         if keep_other_years:
-            self.table(name).check_stored_layout()
-        return self._write(census, name, rows, keep_other_years)
+            self.table(name, census.layouts).check_stored_layout()
+        self._write(census, name, keep_other_years, rows)
+        if name in _INTENDED_KEYS:
+            self._list_rebuilt_repeats(census, name, keep_other_years)
+        return census.stored[name]
 
     def store_census(self, census: Census, keep_other_years: bool) -> None:
         """Store the seven ``CENSUS_TABLES``. Nothing is written unless sources and stored layouts are in order.
 
         Each table is derived from the stored tables before it, and independent ones are written side by side.
+        A full rebuild also forgets the progress of any earlier backfill.
         """
         census.extracts.require(SOURCE_LAYOUTS)
+        progress = backfill_progress(self.table("person_position_job"))
         if keep_other_years:
-            side_by_side(self.spark, YearlyTable.check_stored_layout, map(self.table, CENSUS_TABLES))
-
-        def produce(name: str) -> None:
-            if name == "fund_shares":
-                census.stored[name] = materialize(census.fund_shares(), name)
-            else:
-                self._write(census, name, census.table(name), keep_other_years)
-
-        for names in (("person_position_job", "fund_shares"), _FROM_POSITIONS, _FROM_FUNDING):
-            side_by_side(self.spark, produce, names)
+            tables = (self.table(name, census.layouts) for name in CENSUS_TABLES)
+            side_by_side(self.spark, YearlyTable.check_stored_layout, tables)
+        elif progress.is_stored():
+            progress.replace_all(no_rows(self.spark, progress.layout))
+
+        def store_fund_shares() -> None:
+            census.stored["fund_shares"] = materialize(census.fund_shares(), "fund_shares")
+
+        write = {name: partial(self._write, census, name, keep_other_years) for name in CENSUS_TABLES}
+        audit = {name: partial(self._list_rebuilt_repeats, census, name, keep_other_years) for name in _INTENDED_KEYS}
+        for jobs in (
+            [write["person_position_job"], store_fund_shares],
+            [*map(write.get, _FROM_POSITIONS), audit["person_position_job"]],
+            [*map(write.get, _FROM_FUNDING), audit["cost_fund_distribution"]],
+        ):
+            side_by_side(self.spark, lambda job: job(), jobs)
+
+    def list_repeats(self, name: str, years: Collection[int] | None = None) -> None:
+        """Bring a table's ``repeats`` up to date for some years, leaving the others; by default for all."""
+        report, rows = self.repeats(name), self.read(name)
+        repeated = rows.groupBy(*_INTENDED_KEYS[name]).agg(F.count("*").alias("row_count")).where("row_count > 1")
+        if years is None:
+            report.replace_all(repeated)
+        else:
+            report.replace_years(repeated.where(F.col("cyear").isin(list(years))), years)
+        log.info("Listed the keys with several rows in %s", report.path)
 
     def summary(self, names: Iterable[str] = CENSUS_TABLES) -> DataFrame:
         """Stored rows and distinct people per table and year."""
@@ -77,15 +117,18 @@ class Publication:
             .agg(F.count("*").alias("row_count"), F.count_distinct("pers_id").alias("people"))
         )
 
-    def _write(self, census: Census, name: str, rows: DataFrame, keep_other_years: bool) -> DataFrame:
-        table, years = self.table(name), census.extracts.years
+    def _write(self, census: Census, name: str, keep_other_years: bool, rows: DataFrame | None = None) -> None:
+        table, years = self.table(name, census.layouts), census.extracts.years
+        rows = census.table(name) if rows is None else rows
         if keep_other_years:
-            stored = table.replace_years(rows, census.years() if table.is_stored() else ())
+            stored = table.replace_years(rows, census.years(name) if table.is_stored() else ())
         else:
             stored = table.replace_all(rows)
         log.info("Stored %s", table.path)
         census.stored[name] = stored if years is None else stored.where(F.col("cyear").isin(years))
-        return census.stored[name]
+
+    def _list_rebuilt_repeats(self, census: Census, name: str, keep_other_years: bool) -> None:
+        self.list_repeats(name, census.years(name) if keep_other_years and self.repeats(name).is_stored() else None)
 
 
 def open_census(spark: SparkSession, source: str) -> Census:

@@ -1,32 +1,35 @@
 """Publish a single table.
 
 Each job reads the extracts in ``source``, stores its table in ``target`` and returns the rows as
-stored. Where it takes ``years``, a rerun replaces the years it builds and leaves the others.
+stored. Where it takes ``years``, a rerun replaces the years for which the extracts hold
+assignments, and leaves the others.
 """
 
-import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from musterbook.plans.census import Census
-from musterbook.plans.layouts import ROLES
 from musterbook.publishing.publication import Publication
-from musterbook.sources.yearly_table import write_report
-
-log = logging.getLogger(__name__)
+from musterbook.sources.layout import quoted
 
 Years = Collection[int] | None
 
+_POSITION_ORG_VIEW = """
+    CREATE OR REPLACE TEMPORARY VIEW {view} AS
+    SELECT CAST(cyear AS int) AS cyear, pers_id, pers_nbr, ties.org_cd, ties.mau_code, ties.dept_code,
+           owner_org, tenure_org, also_reports_to_org, payer_org, fund, wt_pct, positions.org_cd AS home_org_cd,
+           name, job_ttl, employee_category, rank_name, capc_util_lvl, anl_sal, ipeds_flag
+    FROM parquet.{ties} AS ties JOIN parquet.{positions} AS positions USING (cyear, pers_id, pers_nbr)
+"""
+
 
 def person_position_job(spark: SparkSession, source: str, target: str | None = None, years: Years = None) -> DataFrame:
     """Every academic, staff and graduate appointment in the census, with person, job, pay, rank and unit.
 
     Rows that repeat a year, person and appointment are listed in ``person_position_job_repeats``.
     """
-    key = ["cyear", "pers_id", "pers_nbr"]
-    return _store_and_list_repeats(Publication(spark, target), Census(spark, source, years), "person_position_job", key)
+    return Publication(spark, target).store(Census(spark, source, years), "person_position_job")
 
 
 def cost_fund_distribution(
@@ -36,9 +39,7 @@ def cost_fund_distribution(
 
     Rows that repeat a year, appointment, paying org and fund are listed in ``cost_fund_distribution_repeats``.
     """
-    key = ["cyear", "pers_nbr", "org_cd_pay", "fund"]
-    census = Census(spark, source, years)
-    return _store_and_list_repeats(Publication(spark, target), census, "cost_fund_distribution", key)
+    return Publication(spark, target).store(Census(spark, source, years), "cost_fund_distribution")
 
 
 def academic_detail(spark: SparkSession, source: str, target: str | None = None, years: Years = None) -> DataFrame:
@@ -100,20 +101,10 @@ def position_org_view(spark: SparkSession, source: str, target: str | None = Non
 
 
 def register_position_org_view(publication: Publication, view: str = "position_org_view") -> DataFrame:
-    """Name a flat list for unit administrators: each org's appointments with role, funding, job and pay."""
-    key = ["cyear", "pers_id", "pers_nbr"]
-    ties = publication.read("employee_org_relation")
-    positions = publication.read("person_position_job").withColumnRenamed("org_cd", "home_org_cd")
-    details = ["name", "job_ttl", "employee_category", "rank_name", "capc_util_lvl", "anl_sal", "ipeds_flag"]
-    ties.select(*key, "org_cd", "mau_code", "dept_code", *ROLES, "fund", "wt_pct").join(
-        positions.select(*key, "home_org_cd", *details), key
-    ).createOrReplaceTempView(view)
-    return publication.spark.table(view)
-
-
-def _store_and_list_repeats(publication: Publication, census: Census, name: str, key: Sequence[str]) -> DataFrame:
-    stored = publication.store(census, name)
-    repeats = stored.groupBy(*key).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
-    path = f"{publication.folder}/{name}_repeats"
-    log.info("%d keys of %s have several rows; see %s", write_report(repeats, path).count(), name, path)
-    return stored
+    """Name a flat list for unit administrators: each org's appointments with role, funding, job and pay.
+
+    The view is SQL over the two folders, so each use reads what is published at that time.
+    """
+    ties, positions = (publication.table(name).path for name in ("employee_org_relation", "person_position_job"))
+    publication.spark.sql(_POSITION_ORG_VIEW.format(view=quoted(view), ties=quoted(ties), positions=quoted(positions)))
+    return publication.spark.table(quoted(view))

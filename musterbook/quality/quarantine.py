@@ -10,12 +10,15 @@ from musterbook.functions.measures import MONEY, total
 from musterbook.operators.intervals import is_forward
 from musterbook.operators.joins import lookup_join, splittable_join
 from musterbook.sources.extracts import Extracts
-from musterbook.sources.schemas import APPOINTMENT, SOURCE_LAYOUTS
-from musterbook.sources.scratch import output_folder
+from musterbook.sources.layout import quoted
+from musterbook.sources.schemas import APPOINTMENT
+from musterbook.sources.scratch import materialize, output_folder
 from musterbook.sources.yearly_table import YearlyTable
 
 ACCEPTED = "accepted"
 
+_SOURCES = ("cost_distribution", "fund_master", "crosswalk")
+
 
 def with_cost_outcome(costs: DataFrame, fund_master: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Give each cost row an ``outcome``: the first check that it fails, or 'accepted'."""
@@ -29,7 +32,7 @@ def with_cost_outcome(costs: DataFrame, fund_master: DataFrame, crosswalk: DataF
         (~holds(F.col("wt_pct").between(0, 100)), "bad_percent"),
     ]
     looked_up = lookup_join(splittable_join(costs, appointments, APPOINTMENT, "left"), funds, ["cyear", "fund"])
-    return looked_up.select(*costs.columns, first_match(failures, ACCEPTED).alias("outcome"))
+    return looked_up.select(*map(quoted, costs.columns), first_match(failures, ACCEPTED).alias("outcome"))
 
 
 def quarantine_cost_rows(
@@ -37,20 +40,19 @@ def quarantine_cost_rows(
 ) -> DataFrame:
     """Store good cost rows in ``accepted_costs`` and the others, with the reason, in ``quarantined_costs``.
 
-    Returns the stored rows and their amount per year and outcome.
+    Rows keep all their columns, declared or not. Nothing is written if a table or column that the checks
+    need is missing. Returns the stored rows and their amount per year and outcome.
     """
-    extracts = Extracts(spark, source, years)
-    folder, layout = output_folder(spark, target), SOURCE_LAYOUTS["cost_distribution"]
+    extracts, folder = Extracts(spark, source, years, as_stored=True), output_folder(spark, target)
+    extracts.require(_SOURCES)
+    layout = dict(extracts.table("cost_distribution").dtypes)
     accepted = YearlyTable(spark, f"{folder}/accepted_costs", layout)
-    quarantined = YearlyTable(spark, f"{folder}/quarantined_costs", {**layout, "outcome": "string"})
-
-    covered = extracts.years_in("cost_distribution") if years is None else years
-    judged = with_cost_outcome(*map(extracts.table, ["cost_distribution", "fund_master", "crosswalk"])).persist()
-    try:
-        accepted.replace_years(judged.where(F.col("outcome") == ACCEPTED), covered)
-        quarantined.replace_years(judged.where(F.col("outcome") != ACCEPTED), covered)
-    finally:
-        judged.unpersist()
+    quarantined = YearlyTable(spark, f"{folder}/quarantined_costs", {**layout, "outcome": "string"}, gather_years=True)
+
+    delivered = extracts.years_in("cost_distribution")
+    judged = materialize(with_cost_outcome(*map(extracts.table, _SOURCES)), "judged_costs")
+    accepted.replace_years(judged.where(F.col("outcome") == ACCEPTED), delivered)
+    quarantined.replace_years(judged.where(F.col("outcome") != ACCEPTED), delivered)
 
     stored = accepted.read().withColumn("outcome", F.lit(ACCEPTED)).unionByName(quarantined.read())
     return stored.groupBy("cyear", "outcome").agg(

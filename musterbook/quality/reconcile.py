@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from musterbook.functions.funds import SOURCE_COLUMNS
 from musterbook.functions.measures import FTE
 from musterbook.operators import compare
-from musterbook.operators.reshape import unpivot_groups
+from musterbook.operators.reshape import repeat_rows, unpivot_groups
 from musterbook.operators.selection import union_all
 from musterbook.plans.layouts import ACADEMIC_FTE_MEASURES, STAFF_FTE_MEASURES
 from musterbook.publishing.publication import Publication
@@ -43,10 +43,10 @@ def academic_differences(new: DataFrame, old: DataFrame, folder: str) -> DataFra
         compare.pair_rows(new, old, PERSON, _ACADEMIC_FIELDS)
         .withColumn("differing", F.when(~F.col("missing"), compare.names_that_hold(changed)))
         .where(F.col("missing") | F.isnotnull("differing"))
-        .withColumn("old_row", F.explode_outer(F.sequence(F.lit(1), "old_rows")))
-        .select(*PERSON, "missing", "differing", "sal_fte", "sal_fte_old", *fixed_term)
+        .select(*PERSON, "missing", "differing", "sal_fte", "sal_fte_old", *fixed_term, "old_rows")
+        .fillna({"old_rows": 1})
     )
-    stored = write_report(findings, f"{folder}/academic_differences")
+    stored = write_report(repeat_rows(findings, "old_rows"), f"{folder}/academic_differences")
     reclassified = stored.where(~F.col("missing") & changed["fixed_term_faculty"])
     write_csv(reclassified.select(*PERSON, *fixed_term), f"{folder}/fixed_term_differences", "overwrite")
     return stored.drop(*fixed_term)

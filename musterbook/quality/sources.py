@@ -5,8 +5,9 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from musterbook import codes
 from musterbook.functions.appointments import is_salaried
-from musterbook.functions.dates import census_date, days_spanned
+from musterbook.functions.dates import Day, days_spanned, year_day
 from musterbook.functions.logic import first_match, holds, recode
 from musterbook.functions.measures import PERCENT, total, total_if
 from musterbook.operators import compare
@@ -16,12 +17,13 @@ from musterbook.operators.selection import union_all
 from musterbook.plans.hierarchy import level_placements, master_units
 from musterbook.plans.steps import reporting_line_entries
 from musterbook.sources.extracts import Extracts, base_salaries, booked_costs
+from musterbook.sources.layout import quoted
 from musterbook.sources.schemas import APPOINTMENT, PERSON, SOURCE_LAYOUTS
 
 
 def duplicate_key_report(spark: SparkSession, source: str) -> DataFrame:
-    """Source keys with several rows on the census date, and how many of those rows differ."""
-    extracts = Extracts(spark, source)
+    """Source keys with several rows on the census date, and how many of those rows differ in any column."""
+    extracts = Extracts(spark, source, as_stored=True)
     joined_rows = {
         "primary_assignment": (extracts.snapshot("primary_assignment"), "pers_nbr"),
         "base_pay": (base_salaries(extracts.snapshot("base_pay")), "pers_nbr"),
@@ -33,7 +35,7 @@ def duplicate_key_report(spark: SparkSession, source: str) -> DataFrame:
         "org_level": (level_placements(extracts.snapshot("org_level")), "org_code"),
     }
     variants = union_all(
-        rows.groupBy(*rows.columns)
+        rows.groupBy(*map(quoted, rows.columns))
         .count()
         .select(F.lit(table).alias("table_name"), "cyear", F.col(key).cast("string").alias("key_value"), "count")
         for table, (rows, key) in joined_rows.items()
@@ -105,11 +107,14 @@ def org_source_conflicts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def unmatched_assignment_orgs(spark: SparkSession, source: str) -> DataFrame:
-    """Running and future additional assignments to an org that has no major unit in the reporting lines."""
+def unmatched_assignment_orgs(spark: SparkSession, source: str, day: Day = codes.CENSUS_DAY) -> DataFrame:
+    """Running and future additional assignments to an org that has no major unit in the reporting lines.
+
+    Assignments that ended before ``day`` of their extract's year are left out.
+    """
     return (
         reporting_line_entries(Extracts(spark, source))
-        .where(F.isnull("mau_code") & (F.col("end_date") >= census_date()))
+        .where(F.isnull("mau_code") & (F.col("end_date") >= year_day(*day)))
         .drop("asgngrp", "seq", "mau_code")
     )
 
@@ -117,15 +122,16 @@ def unmatched_assignment_orgs(spark: SparkSession, source: str) -> DataFrame:
 def extract_column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Rows, nulls and distinct values of every column per extract, flagging columns that empty or fill up.
 
-    Columns of one type are stacked and counted together, so each is read once and no value is converted.
+    The columns are those in the files, declared or not, so a new or renamed one shows up. Columns of one
+    type are stacked and counted together, so each is read once and no value is converted.
     """
-    extracts = Extracts(spark, source)
+    extracts = Extracts(spark, source, as_stored=True)
     cells = defaultdict(list)
     for table in SOURCE_LAYOUTS:
         rows = extracts.table(table)
         labelled, types = rows.withColumn("table_name", F.lit(table)), dict(rows.drop("cyear").dtypes)
         for data_type in dict.fromkeys(types.values()):
-            columns = [name for name in types if types[name] == data_type]
+            columns = [quoted(name) for name in types if types[name] == data_type]
             cells[data_type].append(labelled.unpivot(["table_name", "cyear"], columns, "column_name", "value"))
 
     column = ["table_name", "cyear", "column_name"]

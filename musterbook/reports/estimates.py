@@ -27,15 +27,17 @@ def approx_positions_per_fund(
     HyperLogLog sketches per fund and year are kept in ``fund_sketches`` in ``target``. The totals are
     merged from those, so a new extract can be added through ``years`` without reading the earlier ones.
     """
+    extracts = Extracts(spark, source, years)
+    extracts.require(["cost_distribution"])
     sketches = (
-        booked_costs(Extracts(spark, source, years).table("cost_distribution"))
+        booked_costs(extracts.table("cost_distribution"))
         .dropna(subset="fund")
         .groupBy("fund", "cyear")
         .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("pers_nbr", _SKETCH_PRECISION).alias("appointments"))
     )
     table = YearlyTable(spark, f"{output_folder(spark, target)}/fund_sketches", _SKETCH_LAYOUT)
     return (
-        table.replace_years(sketches, years or ())
+        table.replace_years(sketches, extracts.years_in("cost_distribution") if table.is_stored() else ())
         .groupingSets([["fund", "cyear"], ["fund"]], "fund", "cyear")
         .agg(
             F.sum("row_count").alias("row_count"),

@@ -31,6 +31,7 @@ class Rules:
         non_academic_assignment_types: kinds of assignment left out of the academic table.
         pay_code_by_class: extension and laboratory classes have pay codes of their own.
         whole_year_age_bands: bands end on their last birthday, so age 39.5 is in none.
+        far_vesting_is_none: a vesting date that stands for "never" is published as null.
         fund_regular_only: funding leaves out temporary and long-term disability appointments.
         staff_group_by_unit_letter: the staff group is the category's second character.
         relate_all_on_file: org relations include unsalaried appointments' payers and the
@@ -50,6 +51,7 @@ class Rules:
     non_academic_assignment_types: tuple[str, ...] = ()
     pay_code_by_class: bool = True
     whole_year_age_bands: bool = False
+    far_vesting_is_none: bool = True
     fund_regular_only: bool = True
     staff_group_by_unit_letter: bool = False
     relate_all_on_file: bool = False
@@ -71,6 +73,7 @@ LEGACY = Rules(
     non_academic_assignment_types=("4",),
     pay_code_by_class=False,
     whole_year_age_bands=True,
+    far_vesting_is_none=False,
     fund_regular_only=False,
     staff_group_by_unit_letter=True,
     relate_all_on_file=True,

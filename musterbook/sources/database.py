@@ -35,12 +35,12 @@ def read_extracts(
 def export_table(
     rows: DataFrame, connection: Mapping[str, str], table: str, replace: bool = False, connections: int = 16
 ) -> None:
-    """Append rows to a database table, or replace it. A new table gets text columns of ``TEXT_WIDTH``.
+    """Append rows to a database table, or replace its rows. A new table gets text columns of ``TEXT_WIDTH``.
 
     Databases commit each partition separately, so export to a staging table if readers must never
     see part of a load.
     """
-    options = {**connection, "dbtable": table, "numPartitions": connections, "batchsize": 10_000}
+    options = {**connection, "dbtable": table, "numPartitions": connections, "batchsize": 10_000, "truncate": True}
     if column_types := text_column_types(rows):
         options["createTableColumnTypes"] = column_types
     rows.write.save(format="jdbc", mode="overwrite" if replace else "append", **options)

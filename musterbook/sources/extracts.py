@@ -2,37 +2,53 @@
 
 import re
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook import codes
-from musterbook.functions.dates import census_date, covers
+from musterbook.functions.dates import Day, covers, year_day
 from musterbook.session import allow_hot_key_splits, side_by_side
 from musterbook.sources import files
 from musterbook.sources.layout import Layout, LayoutError, ddl, text
 from musterbook.sources.schemas import OPTIONAL_COLUMNS, SOURCE_LAYOUTS, VALIDITY_COLUMNS, WIDENING_TABLES
 
 _NUMBERED_COLUMN = re.compile(r"\w+_\d+")
+_COMMON_YEAR = 2001
 
 
 class Extracts:
     """The source tables in ``folder``, each a Parquet file or folder called ``<table>.parquet``.
 
     ``years`` restricts every table to some extracts. The filter reaches the scan, so tables
-    partitioned by ``cyear`` are read only for those years.
+    partitioned by ``cyear`` are read only for those years. ``day`` is the month and day of each
+    extract's year on which snapshots are taken. Tables have their declared columns or, with
+    ``as_stored``, all those that any of their files has.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, years: Iterable[int] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        years: Iterable[int] | None = None,
+        day: Day = codes.CENSUS_DAY,
+        as_stored: bool = False,
+    ):
+        date(_COMMON_YEAR, *day)  # Refuse a day that some years lack.
         allow_hot_key_splits(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.years = None if years is None else sorted(years)
+        self.day = day
+        self._as_stored = as_stored
+        self._stored_layouts: dict[str, Layout] = {}
+        self._years_found: dict[str, list[int]] = {}
         self._scans: dict[str, DataFrame] = {}
         self._checked: set[str] = set()
 
     def all_years(self, table: str) -> DataFrame:
-        """A table in its declared layout, ignoring ``years``."""
+        """A table's rows, ignoring ``years``."""
         if table not in self._scans:
             self._scans[table] = self.spark.read.schema(ddl(self._layout(table))).parquet(self._path(table))
         return self._scans[table]
@@ -43,13 +59,22 @@ class Extracts:
         return rows if self.years is None else rows.where(F.col("cyear").isin(self.years))
 
     def snapshot(self, table: str) -> DataFrame:
-        """The rows in force on their extract's census date; all rows of an undated table."""
+        """The rows in force on ``day`` of their extract's year; all rows of an undated table."""
         rows = self.table(table)
-        return rows.where(covers(census_date(), *VALIDITY_COLUMNS[table])) if table in VALIDITY_COLUMNS else rows
+        return rows.where(covers(year_day(*self.day), *VALIDITY_COLUMNS[table])) if table in VALIDITY_COLUMNS else rows
 
     def years_in(self, table: str) -> list[int]:
         """The extract years that a table has rows for, ascending."""
-        return sorted(row.cyear for row in self.table(table).select("cyear").distinct().collect())
+        if table not in self._years_found:
+            self._years_found[table] = [row.cyear for row in self.table(table).select("cyear").distinct().collect()]
+        return sorted(self._years_found[table])
+
+    def stored_layout(self, table: str) -> Layout:
+        """The columns that any of a table's files has, in lower case."""
+        if table not in self._stored_layouts:
+            merged = self.spark.read.parquet(self._path(table), mergeSchema=True)
+            self._stored_layouts[table] = {name.lower(): data_type for name, data_type in merged.dtypes}
+        return self._stored_layouts[table]
 
     def require(self, tables: Iterable[str] | None = None) -> None:
         """Raise ``LayoutError`` naming every missing table and needed column; by default of the tables read so far.
@@ -65,7 +90,7 @@ class Extracts:
     def _missing_from(self, table: str) -> list[str]:
         if not files.exists(self.spark, self._path(table)):
             return [table]
-        present = {*self._stored_columns(table), *OPTIONAL_COLUMNS}
+        present = {*self.stored_layout(table), *OPTIONAL_COLUMNS}
         return [f"{table}.{column}" for column in SOURCE_LAYOUTS[table] if column not in present]
 
     def _path(self, table: str) -> str:
@@ -73,12 +98,11 @@ class Extracts:
 
     def _layout(self, table: str) -> Layout:
         declared = SOURCE_LAYOUTS[table]
+        if self._as_stored:
+            return {name: declared.get(name, data_type) for name, data_type in self.stored_layout(table).items()}
         if table not in WIDENING_TABLES:
             return declared
-        return {**declared, **text(*filter(_NUMBERED_COLUMN.fullmatch, self._stored_columns(table)))}
-
-    def _stored_columns(self, table: str) -> list[str]:
-        return [name.lower() for name in self.spark.read.parquet(self._path(table), mergeSchema=True).columns]
+        return {**declared, **text(*filter(_NUMBERED_COLUMN.fullmatch, self.stored_layout(table)))}
 
 
 def base_salaries(pay: DataFrame) -> DataFrame:

@@ -1,23 +1,34 @@
 """Parquet tables with one partition per census year."""
 
+import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.session import side_by_side
 from musterbook.sources import files
 from musterbook.sources.layout import Layout, LayoutError, conform, ddl, mismatches, no_rows
 from musterbook.sources.scratch import work_path
 
+log = logging.getLogger(__name__)
+
+_NO_YEAR = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class YearlyTable:
-    """A stored table in a declared layout. Every write replaces, so repeating one never doubles rows."""
+    """A stored table in a declared layout. Every write replaces, so repeating one never doubles rows.
+
+    With ``gather_years`` rows are rebalanced by year before they are written. That is for narrow tables
+    computed by person, of which every task would otherwise write a small file for each year.
+    """
 
     spark: SparkSession
     path: str
     layout: Layout
+    gather_years: bool = field(default=False, kw_only=True)
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first write."""
@@ -27,8 +38,7 @@ class YearlyTable:
 
     def is_stored(self) -> bool:
         """Whether any year has a data file. A failed write leaves a folder without one."""
-        partitions = (name for name in files.child_names(self.spark, self.path) if name.startswith("cyear="))
-        return any(files.any_data_file(self.spark, f"{self.path}/{name}") for name in partitions)
+        return bool(self._stored_folders())
 
     def replace_all(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return it."""
@@ -44,6 +54,7 @@ class YearlyTable:
         self._write_partitions(rows, "dynamic")
         for year, old_file in old_files.items():
             if old_file and files.exists(self.spark, old_file):
+                log.warning("%s has no rows for %d any more", self.path, year)
                 self.replace_year(no_rows(self.spark, self.layout), year)
         return self.read()
 
@@ -57,21 +68,30 @@ class YearlyTable:
         return YearlyTable(self.spark, work_path(self.spark, "years"), self.layout).replace_all(rows)
 
     def check_stored_layout(self) -> None:
-        """Raise ``LayoutError`` if stored years have other columns or types than new rows would."""
-        if not self.is_stored():
-            return
-        stored = dict(self.spark.read.parquet(self.path).dtypes)
+        """Raise ``LayoutError`` if any stored year has other columns or types than new rows would."""
+        side_by_side(self.spark, self._check_folder, self._stored_folders())
+
+    def _check_folder(self, folder: str) -> None:
+        stored = {**dict(self.spark.read.parquet(folder, mergeSchema=True).dtypes), "cyear": self.layout["cyear"]}
         problems = mismatches(stored, self.layout)
         problems += [f"{name} is not in the layout" for name in stored if name.lower() not in self.layout]
         if problems:
-            raise LayoutError(f"In {self.path}: {'; '.join(problems)}")
+            raise LayoutError(f"In {folder}: {'; '.join(problems)}")
+
+    def _stored_folders(self) -> list[str]:
+        names = (name for name in files.child_names(self.spark, self.path) if name.startswith("cyear="))
+        return [folder for name in names if files.any_data_file(self.spark, folder := f"{self.path}/{name}")]
 
-    def _folder(self, year: int) -> str:
+    def _folder(self, year: int | str) -> str:
         return f"{self.path}/cyear={year}"
 
     def _write_partitions(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = conform(rows, self.layout).write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.path, mode="overwrite", partitionBy="cyear")
+        typed = conform(rows, self.layout)
+        writer = (typed.hint("rebalance", "cyear") if self.gather_years else typed).write
+        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, "overwrite", partitionBy="cyear")
+        if not self.is_stored():
+            # Without a single file, readers could not tell the table's columns.
+            no_rows(self.spark, self.layout).drop("cyear").write.parquet(self._folder(_NO_YEAR), "append")
 
 
 def write_report(rows: DataFrame, path: str) -> DataFrame:

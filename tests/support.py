@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from musterbook.sources.layout import Layout
@@ -31,7 +32,9 @@ _ARROW_TYPES = {
 
 
 def data_folder(name: str) -> str:
-    """One of the folders of sample extracts."""
+    """One of the folders of sample extracts. Without them, a test that needs one is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -74,6 +77,10 @@ class Warehouse:
             self.add(table, **own, **(dates if table == "primary_assignment" else {}))
         return self
 
+    def charge(self, pers_nbr: int, fund: str | None, **values) -> "Warehouse":
+        """Add a cost row, by default a booked one."""
+        return self.add("cost_distribution", pers_nbr=pers_nbr, fund=fund, **{"lbr_dstr_tbl_typ": "DIST", **values})
+
     def write(self, folder: Path) -> str:
         """Store all twelve tables, the empty ones too, and return the folder."""
         folder.mkdir(parents=True, exist_ok=True)

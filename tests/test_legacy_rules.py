@@ -19,7 +19,7 @@ def source(tmp_path_factory):
         .appoint(1, "lapsed", pos_nbr=99999999, prim_asgn_end_date=date(2017, 1, 1))
         .appoint(2, "recovered")
         .appoint(3, "two ranks", fac_rnk_cd="FR02")
-        .appoint(4, "extension", emp_cat_cd="FEF")
+        .appoint(4, "extension", emp_cat_cd="FEF", vstd_date=date(2900, 1, 1))
         .appoint(5, "type four", asgn_typ_cd="4")
         .appoint(6, "on call", emp_cat_cd="SP", emp_sgrp_cd="AC")
         .appoint(7, "off campus", emp_cat_cd="SZ")
@@ -59,6 +59,7 @@ def publications(spark, source, tmp_path_factory):
         ("person_position_job", "part leave", ["deterfac"], {None, "LTDTempexlusion"}, {None, "capc_util_lvl"}),
         ("academic_detail", "two ranks", ["rpname", "ethnic"], {("Asst Professor", None)}, {("Professor", "5")}),
         ("academic_detail", "extension", ["statc", "rankpc"], {("MT", "MU00")}, {("MT", "YZ00")}),
+        ("academic_detail", "extension", ["vdate"], {None}, {date(2900, 1, 1)}),
         ("academic_detail", "type four", ["total"], {1}, set()),
         ("cost_fund_distribution", "on call", ["gffte"], set(), {1}),
         ("nonacademic_fte_detail", "off campus", ["employee_group"], {"E"}, {"Z"}),

@@ -68,8 +68,35 @@ def test_unpivot_families_skips_empty_slots_and_two_digit_suffixes(spark):
 
 
 def test_role_flags(spark):
-    roles = {"owner": spark.range(2).union(spark.range(2)), "payer": spark.range(1, 3)}
-    assert set(values(reshape.role_flags(roles, ["id"]))) == {(0, "Y", "N"), (1, "Y", "Y"), (2, "N", "Y")}
+    entries = spark.createDataFrame([(0, "owner"), (0, "owner"), (1, "owner"), (1, "payer")], "id int, role string")
+    flagged = reshape.role_flags(entries, ["id"], ["owner", "payer"], size=F.count("*"))
+    assert values(flagged) == {(0, "Y", "N", 2): 1, (1, "Y", "Y", 2): 1}
+
+
+def test_rows_are_repeated_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(reshape, "COPIES_AT_ONCE", 4)
+    rows = spark.range(1, 40).withColumn("times", F.col("id"))
+    assert values(reshape.repeat_rows(rows, "times")) == {number: number for number in range(1, 40)}
+
+
+def test_overlap_join_finds_each_pair_once(spark, chance):
+    def ranges():
+        for number in range(330):
+            start = date(1969, 1, 1) + timedelta(chance.randrange(900))
+            end = start + timedelta(chance.choice([-1, 0, 1, 7, 8, 63, 64, 600]))
+            bounds = chance.choices([(start, end), (start, date.max), (date(1900, 1, 1), end)], [20, 1, 1])[0]
+            yield number % 6 if number < 30 else 0, number, *bounds
+
+    left, right = list(ranges()), list(ranges())
+    expected = Counter(
+        (key, ours, max(start, other_start), min(end, other_end), theirs)
+        for key, ours, start, end in left
+        for other_key, theirs, other_start, other_end in right
+        if key == other_key and max(start, other_start) <= min(end, other_end)
+    )
+    schema = "key int, {} int, start_date date, end_date date"
+    sides = (spark.createDataFrame(rows, schema.format(name)) for rows, name in ((left, "ours"), (right, "theirs")))
+    assert values(intervals.overlap_join(*sides, ["key"])) == expected
 
 
 def random_ranges(chance):

@@ -1,17 +1,23 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from musterbook.operators import joins
+from musterbook.history.timelines import promotion_pay_change
+from musterbook.operators import compare, joins
+from musterbook.operators.intervals import overlap_join
 from musterbook.operators.selection import Criterion, cascade_select
 from musterbook.plans import steps
 from musterbook.plans.census import Census
+from musterbook.plans.positions import joined_positions
 from musterbook.quality.sources import funding_percent_audit
+from musterbook.reports.org_tree import org_subtree_headcount
 from musterbook.sources.scratch import materialize
-from tests.support import values
+from musterbook.sql_definitions import sql_definition
+from tests.support import Warehouse, assert_same_rows, run_sql, values
 
 
 @pytest.fixture
@@ -22,6 +28,7 @@ def large_data(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.maxMetadataStringLength": "1000",
     }
     for name, value in settings.items():
@@ -62,6 +69,44 @@ def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, hot_rows, plan_of
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize(
+    ("job", "column", "expected"),
+    [(promotion_pay_change, "salary_before", {50000: 200}), (org_subtree_headcount, "subtree_positions", {200: 1})],
+)
+def test_hot_actions_are_combined_before_a_semi_join(spark, plan_of, tmp_path, job, column, expected):
+    warehouse = Warehouse().add("org_master", org_code="O1")
+    for pers_nbr in range(200):
+        warehouse.appoint(pers_nbr, "a")
+    promotion = {"actn_typ_cd": "ZP", "emp_status_cd": "3", "start_date": "2018-03-01"}
+    for pers_nbr in [*range(200), *[0] * 200]:
+        warehouse.add("personnel_action", pers_nbr=pers_nbr, **promotion)
+    result = job(spark, warehouse.write(tmp_path))
+    assert values(result, column) == expected
+    semi_join = re.split(r"pers_nbr.*LeftSemi", plan_of(result), maxsplit=1)[1]
+    below_first_shuffle = semi_join.split("personnel_action.parquet")[0].rsplit("Exchange", 1)[1]
+    assert "HashAggregate" in below_first_shuffle
+
+
+def test_a_person_who_is_hot_in_the_earlier_table_is_split(spark, hot_rows, plan_of):
+    paired = compare.pair_rows(spark.range(4).toDF("key"), hot_rows, ["key"], ["payload"])
+    assert Counter((row.key, row.missing) for row in paired.collect()) == {
+        (0, False): 20_000, (1, False): 1, (2, False): 1, (3, True): 1,
+    }
+    assert "skew=true" in plan_of(paired)
+
+
+def test_disjoint_versions_of_a_hot_key_meet_only_their_neighbours(spark, plan_of):
+    """Pairing all versions would take ten billion comparisons."""
+
+    def versions(offset):
+        start = F.date_from_unix_date((F.col("id") * 4 + offset).cast("int"))
+        return spark.range(100_000).select(F.lit(0), start, start + 3).toDF("key", "start_date", "end_date")
+
+    periods = overlap_join(materialize(versions(0), "left"), materialize(versions(2), "right"), ["key"])
+    assert re.search(r"Exchange hashpartitioning\(key#\d+, longer_side#\d+, level#\d+, bucket#", plan_of(periods))
+    assert periods.count() == 199_999
+
+
 def test_cascade_trims_groups_before_its_only_shuffle(hot_rows, plan_of):
     plan = plan_of(cascade_select(hot_rows, ["key"], [Criterion("payload", F.col("payload"))], "id"))
     _, below_shuffle = plan.split("Exchange")
@@ -88,19 +133,33 @@ def test_lookups_are_broadcast_only_if_their_size_is_known_and_small(spark, hot_
         (funding_percent_audit, 1),
     ],
 )
-def test_number_of_shuffles(spark, sample, plan_of, job, shuffles):
-    assert plan_of(job(spark, sample)).count("Exchange") == shuffles
+def test_number_of_shuffles(spark, scrambled, plan_of, job, shuffles):
+    assert plan_of(job(spark, scrambled)).count("Exchange") == shuffles
+
+
+def test_shuffles_of_positions_and_relations(spark, scrambled, plan_of):
+    census = Census(spark, scrambled)
+    joined = joined_positions(census.population(), census.extracts, census.hierarchy, census.additional_ranks)
+    plans = (joined, census.person_position_job(), census.employee_org_relation())
+    assert [plan_of(rows).count("Exchange hashpartitioning") for rows in plans] == [11, 9, 11]
+
+
+def test_positions_are_the_same_through_the_joins_for_large_tables(spark, scrambled, large_data, monkeypatch):
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
+    positions = Census(spark, scrambled).table("person_position_job")
+    assert_same_rows(positions, run_sql(sql_definition("person_position_job"), scrambled))
 
 
-def test_filters_and_columns_reach_the_scan(spark, sample, plan_of):
-    plan = plan_of(Census(spark, sample, years=[2018]).fund_shares())
+def test_filters_and_columns_reach_the_scan(spark, scrambled, plan_of):
+    plan = plan_of(Census(spark, scrambled, years=[2018]).fund_shares())
     (pay_scan,) = (line for line in plan.splitlines() if "base_pay.parquet" in line)
     assert "EqualTo(cyear,2018)" in pay_scan
     assert "EqualTo(src_stype,0)" in pay_scan
     assert "anl_sal" not in pay_scan
 
 
-def test_positions_store_and_compute_only_what_is_asked_for(spark, sample, plan_of):
-    positions = Census(spark, sample).person_position_job("pers_id", "anl_sal")
-    assert spark.read.parquet(*positions.inputFiles()).columns == ["pers_id", "anl_sal"]
+def test_positions_store_and_compute_only_what_is_asked_for(spark, scrambled, plan_of):
+    positions = Census(spark, scrambled).person_position_job("pers_id", "anl_sal")
+    assert sorted(spark.read.parquet(*positions.inputFiles()).columns) == ["anl_sal", "pers_id"]
     assert "Exchange" not in plan_of(positions)

@@ -7,12 +7,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from musterbook.history.merges import merge_assignment_history, org_history_merge
 from musterbook.publishing import tables
 from musterbook.publishing.backfill import Backfill, resume_backfill
 from musterbook.publishing.publication import CENSUS_TABLES, Publication
 from musterbook.publishing.runs import append_census_year, publish_all_years
 from musterbook.quality.quarantine import quarantine_cost_rows
-from musterbook.sources.layout import LayoutError
+from musterbook.reports.estimates import approx_positions_per_fund
+from musterbook.session import side_by_side
+from musterbook.sources.layout import LayoutError, no_rows
 from musterbook.sources.yearly_table import YearlyTable
 from tests.support import Warehouse, values
 
@@ -64,8 +67,11 @@ def test_nothing_is_written_if_a_table_or_column_is_missing(spark, tmp_path):
 
 def test_append_refuses_another_stored_layout_and_unknown_years(spark, tmp_path):
     source, target = funded_warehouse(2018).write(tmp_path / "source"), tmp_path / "target"
-    spark.sql("SELECT 1 AS pers_id").write.parquet(f"{target}/employee_org_relation/cyear=2017")
-    with pytest.raises(LayoutError, match="pers_id is int, not string"):
+    table = Publication(spark, str(target)).table("employee_org_relation")
+    for year in (2015, 2017):
+        table.replace_year(no_rows(spark, table.layout), year)
+    spark.sql("SELECT 1 AS pers_id").write.parquet(f"{table.path}/cyear=2016")
+    with pytest.raises(LayoutError, match="cyear=2016: pers_id is int, not string"):
         append_census_year(spark, source, str(target))
     with pytest.raises(ValueError, match="2019"):
         append_census_year(spark, source, str(target), year=2019)
@@ -79,7 +85,58 @@ def test_rerun_replaces_its_years_even_with_nothing(spark, tmp_path):
     stored = tables.cost_fund_distribution(spark, corrected.write(tmp_path / "corrected"), target)
     assert values(stored, "cyear") == {2016: 2, 2018: 3}
     repeats = spark.read.parquet(f"{target}/cost_fund_distribution_repeats")
-    assert values(repeats) == {(2018, 1, "O1", "MSG1", 2): 1}
+    assert values(repeats) == {(1, "O1", "MSG1", 2, 2018): 1}
+
+
+def test_one_year_of_facts_with_full_catalogs_leaves_the_other_years_alone(spark, tmp_path):
+    target, first = tmp_path / "target", funded_warehouse(2017, 2018)
+    for cyear in (2017, 2018):
+        first.add("crosswalk", cyear=cyear, pers_nbr=1, pers_id="a")
+    publish_all_years(spark, first.write(tmp_path / "first"), str(target))
+    untouched, replaced = files_of(target, 2017), files_of(target, 2018)
+    assert len({file.parents[1] for file in untouched}) == len(CENSUS_TABLES) + 2
+
+    delivery = funded_warehouse(2018)
+    delivery.rows |= {catalog: first.rows[catalog] for catalog in ("job_catalog", "fund_master", "org_level")}
+    source = delivery.write(tmp_path / "delivery")
+    side_by_side(spark, lambda name: getattr(tables, name)(spark, source, str(target)), CENSUS_TABLES)
+    tables.academic_detail(spark, source, str(target), years=[2017])
+    assert files_of(target, 2017) == untouched
+    assert not files_of(target, 2018) & replaced
+    for name in ("person_position_job", "cost_fund_distribution"):
+        assert values(spark.read.parquet(f"{target}/{name}_repeats"), "cyear", "row_count") == {(2017, 2): 1}
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [
+        (quarantine_cost_rows, "cost_distribution", "wt_pct"),
+        (approx_positions_per_fund, "cost_distribution", "fund"),
+        (merge_assignment_history, "primary_assignment", "org_cd"),
+        (org_history_merge, "org_level", "mau_code"),
+    ],
+)
+def test_a_renamed_column_stops_a_job_before_it_writes(spark, tmp_path, job, table, column):
+    path = Path(funded_warehouse(2018).write(tmp_path / "source"), f"{table}.parquet")
+    pq.write_table(pq.read_table(path).rename_columns({column: "renamed"}), path)
+    with pytest.raises(LayoutError, match=rf"{table}\.{column}$"):
+        job(spark, str(path.parent), str(tmp_path / "target"))
+    assert not (tmp_path / "target").exists()
+
+
+def test_a_rebuild_resets_backfill_progress_and_repeats_and_shows_in_the_view(spark, tmp_path):
+    target = str(tmp_path / "target")
+    both = funded_warehouse(2017, 2018).add("crosswalk", cyear=2017, pers_nbr=1, pers_id="a").write(tmp_path / "both")
+    publication = Publication(spark, target)
+    resume_backfill(spark, both, target)
+    assert values(publication.repeats("person_position_job").read(), "cyear") == {2017: 1}
+
+    publish_all_years(spark, funded_warehouse(2018).write(tmp_path / "newest"), target)
+    assert publication.repeats("person_position_job").read().isEmpty()
+    assert values(tables.register_position_org_view(publication, "roster"), "pers_id") == {"a": 1, "b": 1}
+
+    assert values(resume_backfill(spark, both, target), "cyear", "row_count") == {(2017, 3): 1, (2018, 2): 1}
+    assert values(spark.table("roster"), "pers_id") == {"a": 1, "b": 1}
 
 
 def test_backfill_resumes_after_a_half_written_year(spark, tmp_path):
@@ -122,8 +179,11 @@ def test_view_is_available_by_name(spark, published):
 def test_quarantine_is_cleared_once_the_rows_are_corrected(spark, tmp_path):
     target = str(tmp_path / "target")
     faulty = funded_warehouse(2018).add("cost_distribution", pers_nbr=9, fund="MSG1 ", wt_pct=101)
-    summary = quarantine_cost_rows(spark, faulty.write(tmp_path / "faulty"), target)
+    path = Path(faulty.write(tmp_path / "faulty"), "cost_distribution.parquet")
+    pq.write_table(pq.read_table(path).append_column("memo", [["", "", "undeclared"]]), path)
+    summary = quarantine_cost_rows(spark, str(path.parent), target)
     assert set(values(summary, "outcome", "row_count")) == {("accepted", 2), ("unknown_fund", 1)}
-    assert values(spark.read.parquet(f"{target}/quarantined_costs"), "fund", "wt_pct") == {("MSG1 ", 101): 1}
+    quarantined = spark.read.parquet(f"{target}/quarantined_costs")
+    assert values(quarantined, "fund", "wt_pct", "memo") == {("MSG1 ", 101, "undeclared"): 1}
     summary = quarantine_cost_rows(spark, funded_warehouse(2018).write(tmp_path / "corrected"), target)
     assert set(values(summary, "outcome", "row_count")) == {("accepted", 2)}
