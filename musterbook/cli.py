@@ -2,36 +2,54 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from musterbook.functions.dates import Day
 from musterbook.history import careers, changes, identity, merges, timelines
 from musterbook.models import attrition, funding_segments, pay_equity, projection, rank_from_name
 from musterbook.plans import steps
-from musterbook.publishing import backfill, intake, runs, tables
+from musterbook.publishing import backfill, exchange, intake, off_cycle, runs, tables
 from musterbook.quality import definitions, outputs, quarantine, reconcile, sources
-from musterbook.reports import academic, estimates, funding, headcount, org_tree
+from musterbook.reports import academic, bridges, estimates, funding, headcount, org_tree
 from musterbook.session import build_session
 from musterbook.sources.csv_files import write_csv
 from musterbook.streaming import actions, charges, hires
 
 _JOB_MODULES = (
-    runs, backfill, tables, intake, steps,
-    headcount, academic, funding, estimates, org_tree,
+    runs, off_cycle, backfill, tables, intake, exchange, steps,
+    headcount, academic, funding, bridges, estimates, org_tree,
     sources, quarantine, outputs, definitions, reconcile,
     merges, changes, timelines, careers, identity,
     actions, charges, hires,
     projection, pay_equity, attrition, rank_from_name, funding_segments,
 )
 
+
+def month_and_day(text: str) -> Day:
+    """Read a day such as ``11-01``."""
+    month, day = map(int, text.split("-"))
+    return month, day
+
+
+def json_file(path: str) -> dict:
+    """Read options from a file, which keeps passwords off the command line."""
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 # How each parameter that a job may have is given on the command line.
 _OPTIONS = {
     "target": {"help": "folder for the job's stored tables; by default a new one in spark.checkpoint.dir"},
-    "years": {"type": int, "nargs": "+", "help": "extract years to work on; by default all"},
+    "years": {"type": int, "nargs": "+", "help": "extract years to work on"},
     "year": {"type": int, "help": "extract year to add; by default the newest"},
-    "earlier": {"required": True, "help": "folder of the earlier publication"},
+    "day": {"type": month_and_day, "metavar": "MM-DD", "help": "day of each extract's year; by default 10-01"},
+    "detailed": {"action": "store_true", "help": "add the status name and the derived rank to the positions"},
+    "connection": {"type": json_file, "metavar": "FILE", "help": "JSON file of JDBC options, such as url and user"},
+    "earlier": {"help": "folder of the earlier publication"},
     "catalogs": {"help": "folder that holds the fund master; by default the source"},
     "files_per_batch": {"type": int, "help": "arriving files to take per batch"},
     "count": {"type": int, "help": "funds to list per org"},
@@ -63,9 +81,10 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("source", help="folder to read")
-        for option in inspect.signature(job).parameters:
+        for option, parameter in inspect.signature(job).parameters.items():
             if option in _OPTIONS:
-                command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[option])
+                flag, required = f"--{option.replace('_', '-')}", parameter.default is parameter.empty
+                command.add_argument(flag, required=required, default=argparse.SUPPRESS, **_OPTIONS[option])
         result = command.add_mutually_exclusive_group()
         result.add_argument("--parquet", metavar="FOLDER", help="save the job's result to a new folder")
         result.add_argument("--csv", metavar="FOLDER", help="save the job's result to a new folder, as CSV")

@@ -1,0 +1,45 @@
+"""Fetch extracts from the warehouse and load a publication into the reporting database.
+
+``connection`` holds Spark's JDBC options, such as ``url`` and ``user``. Both jobs are safe to repeat.
+"""
+
+from collections.abc import Collection, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from musterbook.operators.selection import union_all
+from musterbook.publishing.publication import CENSUS_TABLES, Publication
+from musterbook.sources.database import export_table, read_extracts
+from musterbook.sources.schemas import SOURCE_LAYOUTS
+from musterbook.sources.scratch import output_folder
+from musterbook.sources.yearly_table import YearlyTable
+
+
+def fetch_extracts(
+    spark: SparkSession, source: str, connection: Mapping[str, str], years: Collection[int], target: str | None = None
+) -> DataFrame:
+    """Copy some years of the twelve source tables from the warehouse into ``target``, replacing only those years.
+
+    ``source`` is the pattern of their names there, such as ``HR_{year}.{table}``. Returns the stored rows per
+    table and year.
+    """
+    folder, counts = output_folder(spark, target), []
+    for table, layout in SOURCE_LAYOUTS.items():
+        rows = read_extracts(spark, connection, {year: source.format(year=year, table=table) for year in years}, layout)
+        stored = YearlyTable(spark, f"{folder}/{table}.parquet", layout).replace_years(rows, years)
+        counts.append(stored.groupBy(F.lit(table).alias("table_name"), "cyear").agg(F.count("*").alias("row_count")))
+    return union_all(counts)
+
+
+def export_publication(spark: SparkSession, source: str, connection: Mapping[str, str]) -> DataFrame:
+    """Make the seven census tables in a database equal to those published in ``source``.
+
+    Each table is replaced, never appended to, so a second run doubles nothing. Returns the rows and people
+    that were exported per table and year.
+    """
+    publication = Publication(spark, source)
+    published = {name: publication.read(name) for name in CENSUS_TABLES}
+    for name, rows in published.items():
+        export_table(rows, connection, name, replace=True)
+    return publication.summary()

@@ -9,13 +9,24 @@ from tests.support import Warehouse, values
 
 
 @pytest.mark.parametrize("name", cli.jobs())
-def test_every_job_can_be_called_with_its_parsed_options(name):
-    required = ["--earlier", "old"] if name == "reconcile_publications" else []
+def test_every_job_can_be_called_with_its_parsed_options(name, tmp_path):
+    (tmp_path / "connection.json").write_text('{"url": "jdbc:example"}')
+    connection = ["--connection", f"{tmp_path}/connection.json"]
+    required = {
+        "reconcile_publications": ["--earlier", "old"],
+        "fetch_extracts": [*connection, "--years", "2018"],
+        "export_publication": connection,
+    }.get(name, [])
     options = vars(cli.build_parser().parse_args([name, "folder", *required]))
     job, _, _ = options.pop("job"), options.pop("parquet"), options.pop("csv")
     inspect.signature(job).bind(spark=None, **options)
 
 
+def test_a_day_is_given_as_month_and_day():
+    options = cli.build_parser().parse_args(["publish_as_of", "folder", "--day", "11-01", "--detailed"])
+    assert (options.day, options.detailed) == ((11, 1), True)
+
+
 def test_a_job_stores_its_table_and_saves_its_result(spark, tmp_path):
     source = Warehouse().appoint(1, "a", cyear=2017).appoint(1, "a", emp_cat_cd="SZ").write(tmp_path / "source")
     outputs = ["--target", f"{tmp_path}/target", "--csv", f"{tmp_path}/result"]
