@@ -10,7 +10,7 @@ from musterbook.sources.scratch import materialize
 
 
 class DisjointSets:
-    """Groups of the numbers below ``size``. However many links a task finds, it reports one ``roots`` entry per item."""
+    """Groups of the numbers below ``size``. However many links there are, ``roots`` has one entry per item."""
 
     def __init__(self, size: int):
         self.roots = np.arange(size)

@@ -121,7 +121,7 @@ def strength(weights: np.ndarray) -> Column:
 
 
 def strength_distribution(ranked: DataFrame) -> DataFrame:
-    """Per distinct ``strength``: how many ``documents`` have it, and have less, and how many are ``good`` and ``bad``."""
+    """Per distinct ``strength``: the ``documents``, ``good`` ones and ``bad`` ones that have it, and have less."""
     quality = F.col("quality") if "quality" in ranked.columns else F.lit(None)
     counts = {"documents": F.count("*"), "good": F.count_if(quality == 1), "bad": F.count_if(quality == 0)}
     distinct = ranked.groupBy("strength").agg(*(count.alias(name) for name, count in counts.items()))

@@ -23,7 +23,7 @@ def reshared_targets(sizes, weights):
 
 
 def test_sources_get_their_capped_targets_however_rows_are_partitioned(spark):
-    counts = {"B": 500, "a": 2, "tiny": 1, "wordless": 3, "é": 90, "𝒳": 160, "￿": 300}
+    counts = {"B": 500, "a": 2, "tiny": 1, "wordless": 3, "é": 90, "𝒳": 160, "\uffff": 300}
     rows = [(len(source) * 1000 + n, prose(n, 0 if source == "wordless" else 40 + n % 50), source)
             for source, count in counts.items() for n in range(count)]
     rows += [(*row, None) for row in odd_rows()]
@@ -56,7 +56,7 @@ def test_sources_get_their_capped_targets_however_rows_are_partitioned(spark):
 
 
 def test_training_order_follows_each_schedule(spark):
-    given = {"rising": [0.0, 2.0], "steady": [1.0], "late": [None, -1.0, 0.0, 3.0, 2.0], "never": [0.0, 0.0], "bare": []}
+    given = {"rising": [0.0, 2.0], "steady": [1.0], "late": [None, -1.0, 0.0, 3.0, 2.0], "never": [0.0], "bare": []}
     rows = [(1000 * place + n, "one two", source) for place, source in enumerate([*given, "other"]) for n in range(400)]
     schedules = spark.createDataFrame(list(given.items()), "source string, schedule array<double>")
     stream = training_order(mix_sources(documents(spark, rows), schedules)).collect()

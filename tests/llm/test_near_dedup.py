@@ -85,7 +85,7 @@ def test_simhash_groups_and_the_rows_that_stay(spark):
 
     docs = documents(spark, rows)
     found = Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in near_duplicates(docs).collect())
-    assert found == Counter((row[0], value, rows[first][0]) for row, value, first in zip(rows, fingerprints, firsts, strict=True))
+    assert found == Counter((rows[row][0], fingerprints[row], rows[first][0]) for row, first in enumerate(firsts))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert values(kept, "doc_id", "text") == Counter(rows[first] for first in set(firsts))
@@ -113,7 +113,8 @@ def test_vectors_that_share_a_cell_are_compared_in_full_across_blocks(spark):
 
     rows = embeddings(spark, zip(range(900), matrix.tolist(), labels.tolist(), strict=True))
     for block_size in (150, 1000):
-        assert values(embedding_duplicates(rows, 0.93, "label", probes=3, max_cells=3, block_size=block_size)) == expected
+        found = embedding_duplicates(rows, 0.93, "label", probes=3, max_cells=3, block_size=block_size)
+        assert values(found) == expected
 
 
 def test_recall_of_pairs_just_above_the_threshold(spark):
@@ -131,7 +132,7 @@ def test_odd_vectors(spark):
     lonely = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(number, vector, 1) for number, vector in enumerate(lonely * 2)]
     rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0], 2), (23, [1.0, 0.0, 0.0], 1)]
-    linked = [(30, [1.0, -0.0], 1), (31, [1.0, 0.0], 1), (31, [1.0, 0.0], 1), (32, [1e200, 1.0], 1), (None, [1e-200, 0], 1)]
+    linked = [(30, [1.0, -0.0], 1), *[(31, [1.0, 0.0], 1)] * 2, (32, [1e200, 1.0], 1), (None, [1e-200, 0], 1)]
     assert values(embedding_duplicates(embeddings(spark, rows + linked), 0.93, "label")) == Counter(
         [*((number, 0, number, True) for number, *_ in rows), *((number, 4, 30, number == 30) for number, *_ in linked)]
     )

@@ -72,13 +72,14 @@ def test_prefixes_of_a_long_unbroken_run(prefix_steps, unit):
 def test_stored_counts_answer_truncation_and_budget_questions(spark):
     counted = token_counts.prefix_token_counts(documents(spark, ROWS))
     found = counted.select("doc_id", token_counts.total_tokens(), token_counts.tokens_in_prefix(25))
-    assert values(found) == Counter((n, len(library_ids(text)), len(library_ids((text or "")[:25]))) for n, text in ROWS)
+    texts = [(number, text or "") for number, text in ROWS]
+    assert values(found) == Counter((n, len(library_ids(text)), len(library_ids(text[:25]))) for n, text in texts)
 
     def longest(text):
         return next(text[:end] for end in range(200, -1, -1) if len(library_ids(text[:end])) <= 6)
 
-    cut = [(number, longest(text or "")) for number, text in ROWS]
-    assert values(token_counts.truncate_to_budget(counted, 6)) == Counter((*row, len(library_ids(row[1]))) for row in cut)
+    expected = Counter((number, longest(text), len(library_ids(longest(text)))) for number, text in texts)
+    assert values(token_counts.truncate_to_budget(counted, 6)) == expected
 
 
 def test_other_tokenizers_are_packed_but_have_no_prefix_counts(spark):
@@ -114,7 +115,8 @@ def test_a_last_sequence_of_a_power_of_two_is_not_padded(spark):
 
 def test_packing_keeps_the_order_of_stored_files_whatever_their_sizes(spark, tmp_path):
     rows = [(number, prose(number, random.Random(number // 10).randrange(300))) for number in range(120)]
-    documents(spark, rows).repartitionByRange(12, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/t")
+    ordered = documents(spark, rows).repartitionByRange(12, "doc_id").sortWithinPartitions("doc_id")
+    ordered.write.parquet(f"{tmp_path}/t")
     stored = spark.read.parquet(f"{tmp_path}/t")
     pieces = pack_documents(stored, section=file_section(stored)).where(F.col("start") == 0)
     assert [piece.doc_id for piece in pieces.orderBy("sequence_id", "offset").collect()] == list(range(120))

@@ -52,7 +52,8 @@ def test_verdicts_are_right_even_when_most_hash_prefixes_collide(spark, pages):
 
 
 def test_without_rules_the_default_decides(spark, pages):
-    assert set(values(judge_urls(pages, rule_table(spark, []), default="block"), "rule", "verdict")) == {(None, "block")}
+    judged = judge_urls(pages, rule_table(spark, []), default="block")
+    assert set(values(judged, "rule", "verdict")) == {(None, "block")}
 
 
 def test_an_unknown_verdict_is_refused(spark, pages):
