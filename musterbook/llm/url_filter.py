@@ -43,13 +43,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
     host_labels, path_lengths, known_verdicts = shapes[0] or [1], shapes[1] or [0], shapes[2]
     if not all(known_verdicts) or default not in _VERDICTS:
         raise ValueError(f"A verdict is one of {_VERDICTS}.")
-    stem = {"host_end": F.substring_index("host", ".", -max(host_labels)), "path_start": _left(max(path_lengths))}
+    stem = {
+        "host_end": F.substring_index("host", ".", -max(host_labels)),
+        "path_start": F.substring("path", 1, max(path_lengths)),
+    }
     urls = urls.withColumns(stem)
+    host_suffixes = F.array(*(F.substring_index("host_end", ".", -labels) for labels in host_labels))
+    path_prefixes = F.transform(F.lit(path_lengths), lambda length: F.left("path_start", length))
     expressions = (
         urls.select(*stem)
         .distinct()
-        .withColumn("host", F.explode(_distinct(F.substring_index("host_end", ".", -count) for count in host_labels)))
-        .withColumn("path", F.explode(_distinct(_left(length, "path_start") for length in path_lengths)))
+        .withColumn("host", F.explode(F.array_distinct(host_suffixes)))
+        .withColumn("path", F.explode(F.array_distinct(path_prefixes)))
         .select(*stem, *_hashes(prefix_bytes))
     )
 
@@ -85,11 +90,3 @@ def _hashes(prefix_bytes: int) -> tuple[Column, Column]:
 
 def _ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
-def _left(length: int, column: str = "path") -> Column:
-    return F.substring(column, 1, length)
-
-
-def _distinct(values: Iterable[Column]) -> Column:
-    return F.array_distinct(F.array(*values))
