@@ -129,3 +129,9 @@ def token_files(spark: SparkSession, source: str, target: str | None = None) ->
     folder = target or work_path(spark, "tokens")
     write_token_files(read_table(spark, source, "documents"), folder)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+REPORTS = (
+    secret_spans, quality_scores, url_verdicts, exact_duplicate_groups, simhash_groups, embedding_groups, source_mix,
+    token_counts, packed_pieces, token_files,
+)

@@ -10,12 +10,13 @@ import pytest
 
 import corpus_pipeline
 from musterbook.llm import queries
+from musterbook.llm.__main__ import main
 from musterbook.llm.documents import read_table
 from musterbook.operators import joins
 from musterbook.sources.scratch import materialize
 from musterbook.sql_definitions import sql_definition
 from tests.llm.support import documents, library_ids, needs_tokenizer, odd_rows, unpacked, write_corpus
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, data_folder, values
 
 pytestmark = needs_tokenizer
 
@@ -59,7 +60,7 @@ def results(spark, corpus, empty_corpus):
 
 
 @pytest.mark.parametrize("size", [SIZE, 0])
-@pytest.mark.parametrize("query", COLUMNS)
+@pytest.mark.parametrize("query", queries.REPORTS)
 def test_query_covers_its_whole_table(results, query, size):
     result = results[query, size].result()
     assert result.schema.simpleString() == f"struct<{COLUMNS[query]}>"
@@ -85,6 +86,19 @@ def test_reports_derive_their_digests_from_the_operators(spark, results, corpus)
         assert (row.held_out, row.predicted) == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1, row.doc_id % 7 > 0)
 
 
+def test_held_out_accuracy_on_the_sample_corpus(spark):
+    sample = data_folder("sf0.01")
+    judged = queries.quality_scores(spark, sample).where("held_out").join(read_table(spark, sample, "labels"), "doc_id")
+    outcomes = values(judged, "quality", "predicted")
+    assert all(outcomes[label, label] > 20 * outcomes[label, 1 - label] for label in (0, 1))
+
+
+def test_command_line_keeps_the_files_and_saves_the_report(spark, corpus, tmp_path):
+    main(["token_files", corpus, "--target", f"{tmp_path}/tokens", "--parquet", f"{tmp_path}/report"])
+    assert spark.read.parquet(f"{tmp_path}/report").count() == SIZE
+    assert any(tmp_path.glob("tokens/*.planes"))
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, monkeypatch):
     monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)  # Take the joins that a large corpus would.
     regular = [tuple(row) for row in read_table(spark, corpus, "documents").collect()]
