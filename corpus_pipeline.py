@@ -5,6 +5,8 @@ before it kept. All but the last return the columns that they were given, whatev
 empty, a null id or source is a value like any other, and no rows in gives no rows out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.llm.documents import read_table
@@ -14,6 +16,7 @@ from musterbook.llm.packing import file_section, pack_documents
 from musterbook.llm.quality import drop_low_quality
 from musterbook.llm.queries import CURRICULUM, piece_report, training_labels
 from musterbook.llm.simhash import drop_near_duplicates
+from musterbook.session import build_session
 from musterbook.sources.scratch import materialize
 
 
@@ -57,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="corpus folder to read")
+    parser.add_argument("target", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.source).write.parquet(options.target)
