@@ -13,6 +13,8 @@ SMALL_TABLE_BYTES = 8 * 1024 * 1024
 SMALL_TABLE_ROWS = 250_000
 HOT_KEY_ROWS = 50_000
 
+_MOST_YEAR_TASKS = 32
+
 
 def splittable_join(
     left: DataFrame,
@@ -72,6 +74,15 @@ def with_year_summary(rows: DataFrame, **aggregates: Column) -> DataFrame:
     return rows.join(F.broadcast(summary), "cyear", "left")
 
 
+def spread_if_small(rows: DataFrame, origin: DataFrame) -> DataFrame:
+    """Deal rows over the cores by year, if the table that they stem from is so small that one task reads it.
+
+    Such a table's joins are all broadcasts, so nothing else would ever spread the work that follows.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionById(min(cores, _MOST_YEAR_TASKS), "cyear") if _is_small(origin) else rows
+
+
 def _is_small(rows: DataFrame) -> bool:
     stored = rows.inputFiles()
     return bool(stored) and files.fit_within(rows.sparkSession, stored, SMALL_TABLE_BYTES, SMALL_TABLE_ROWS)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import replace
-from functools import cached_property, wraps
+from functools import cached_property, partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from musterbook.plans.layouts import DETAILED_LAYOUTS, LAYOUTS
 from musterbook.plans.records import appointment_records, with_status_name
 from musterbook.plans.relations import RELATION_INPUTS, org_relations, org_relations_of_all_on_file
 from musterbook.rules import CURRENT, Rules
-from musterbook.session import side_by_side
+from musterbook.session import all_at_once
 from musterbook.sources.extracts import Extracts
 from musterbook.sources.layout import conform
 from musterbook.sources.scratch import materialize
@@ -124,10 +124,15 @@ class Census:
         """Each paid appointment's funding per fund."""
         return funding.appointment_fund_shares(self.extracts)
 
+    def store_fund_shares(self) -> None:
+        """Compute the fund shares now and keep them in the shared folder, unless that was done before."""
+        if "fund_shares" not in self.stored:
+            self.stored["fund_shares"] = materialize(self.fund_shares(), "fund_shares")
+
     @_reusable
     def cost_fund_distribution(self) -> DataFrame:
         """The funding lines of salaried census positions."""
-        return self._funded(self.person_position_job(*funding.FUNDING_INPUTS), self.rules)
+        return self._funded(self._beside_fund_shares(self.person_position_job, *funding.FUNDING_INPUTS), self.rules)
 
     def academic_detail(self) -> DataFrame:
         """Paid academic positions."""
@@ -135,7 +140,8 @@ class Census:
 
     def nonacademic_fte_detail(self, *position_columns: str) -> DataFrame:
         """Support staff FTE by account and source of funds, with any further columns of the position."""
-        staff = self.class_positions(codes.STAFF_CLASS, *funding.STAFF_DETAIL_INPUTS, *position_columns)
+        columns = (*funding.STAFF_DETAIL_INPUTS, *position_columns)
+        staff = self._beside_fund_shares(self.class_positions, codes.STAFF_CLASS, *columns)
         return funding.staff_detail(self._funded(staff, self.rules), self.rules)
 
     def academic_fte_by_fund_unit(self) -> DataFrame:
@@ -149,7 +155,7 @@ class Census:
     @_reusable
     def employee_org_relation(self) -> DataFrame:
         """The orgs that own, grant tenure to, supervise or pay each census appointment."""
-        held = self.person_position_job(*RELATION_INPUTS, *funding.FUNDING_INPUTS)
+        held = self._beside_fund_shares(self.person_position_job, *RELATION_INPUTS, *funding.FUNDING_INPUTS)
         if self.rules.relate_all_on_file:
             return org_relations_of_all_on_file(held, self.fund_shares(), self.extracts, self.hierarchy)
         funded = self.stored.get("cost_fund_distribution")
@@ -159,7 +165,7 @@ class Census:
 
     def all_employee_org_relation(self) -> DataFrame:
         """The same relations for everyone on file, with the fund group of each paying fund."""
-        held = self.all_employee_positions(*RELATION_INPUTS, *funding.FUNDING_INPUTS)
+        held = self._beside_fund_shares(self.all_employee_positions, *RELATION_INPUTS, *funding.FUNDING_INPUTS)
         funded = self._funded(held, replace(self.rules, fund_regular_only=False))
         return org_relations(held, funded, self.extracts, self.hierarchy, ["fund", "fund_grp_cd"])
 
@@ -173,8 +179,9 @@ class Census:
         def wanted(outputs: Collection[str]) -> bool:
             return any(column in outputs for column in columns)
 
-        parts = [records, lambda: self.hierarchy, lambda: self.additional_ranks]
-        appointments, hierarchy, ranks = side_by_side(self.extracts.spark, lambda build: build(), parts)
+        appointments, hierarchy, ranks = all_at_once(
+            self.extracts.spark, records, lambda: self.hierarchy, lambda: self.additional_ranks
+        )
         joined = positions.joined_positions(appointments, self.extracts, hierarchy, ranks)
         if wanted(DEMOGRAPHIC_COLUMNS):
             joined = joined.withColumns(demographics(self.rules))
@@ -191,5 +198,9 @@ class Census:
             rows = positions.with_working_time(rows, positions.class_totals(stored))
         return rows.selectExpr(*dict.fromkeys(columns))
 
+    def _beside_fund_shares(self, build_positions: Callable[..., DataFrame], *arguments: str) -> DataFrame:
+        """Build positions while the fund shares, which do not depend on them, are being stored."""
+        return all_at_once(self.extracts.spark, partial(build_positions, *arguments), self.store_fund_shares)[0]
+
     def _funded(self, held: DataFrame, rules: Rules) -> DataFrame:
         return funding.funded_positions(self.fund_shares(), held, self.hierarchy, rules)

@@ -11,7 +11,7 @@ from musterbook import codes
 from musterbook.functions.appointments import employee_class
 from musterbook.functions.dates import Day, census_date, covers, null_from_year, year_day
 from musterbook.functions.logic import first_match, holds, one_zero, recode, yes_no
-from musterbook.operators.joins import fan_out_join, lookup_join, splittable_join
+from musterbook.operators.joins import fan_out_join, lookup_join, splittable_join, spread_if_small
 from musterbook.plans import layouts
 from musterbook.rules import Rules
 from musterbook.sources.extracts import Extracts, base_salaries
@@ -93,7 +93,8 @@ def appointment_records(extracts: Extracts, rules: Rules) -> DataFrame:
     """Assignments in force that have a holder, a base salary and a job, with everything known by appointment."""
     pay = base_salaries(extracts.snapshot("base_pay")).select(*APPOINTMENT, *layouts.PAY_ATTRIBUTES)
     paid = splittable_join(assigned_jobs(extracts), pay, APPOINTMENT)
-    records = fan_out_join(paid, extracts.snapshot("crosswalk"), APPOINTMENT, "inner")
+    held = fan_out_join(paid, extracts.snapshot("crosswalk"), APPOINTMENT, "inner")
+    records = spread_if_small(held, extracts.table("primary_assignment"))
     return with_status(records, extracts, rules).withColumns(
         {
             "emp_cat_cd_1": employee_class(),

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from musterbook.operators.selection import union_all
 from musterbook.plans.census import Census
 from musterbook.plans.layouts import LAYOUTS
-from musterbook.session import side_by_side
+from musterbook.session import all_at_once, side_by_side
 from musterbook.sources import files
 from musterbook.sources.layout import Layout, LayoutError, no_rows, subset, typed
 from musterbook.sources.schemas import SOURCE_LAYOUTS
-from musterbook.sources.scratch import materialize, output_folder
+from musterbook.sources.scratch import output_folder
 from musterbook.sources.yearly_table import YearlyTable
 
 log = logging.getLogger(__name__)
@@ -85,17 +85,11 @@ class Publication:
         elif progress.is_stored():
             progress.replace_all(no_rows(self.spark, progress.layout))
 
-        def store_fund_shares() -> None:
-            census.stored["fund_shares"] = materialize(census.fund_shares(), "fund_shares")
-
         write = {name: partial(self._write, census, name, keep_other_years) for name in CENSUS_TABLES}
         audit = {name: partial(self._list_rebuilt_repeats, census, name, keep_other_years) for name in _INTENDED_KEYS}
-        for jobs in (
-            [write["person_position_job"], store_fund_shares],
-            [*map(write.get, _FROM_POSITIONS), audit["person_position_job"]],
-            [*map(write.get, _FROM_FUNDING), audit["cost_fund_distribution"]],
-        ):
-            side_by_side(self.spark, lambda job: job(), jobs)
+        all_at_once(self.spark, write["person_position_job"], census.store_fund_shares)
+        all_at_once(self.spark, *map(write.get, _FROM_POSITIONS), audit["person_position_job"])
+        all_at_once(self.spark, *map(write.get, _FROM_FUNDING), audit["cost_fund_distribution"])
 
     def list_repeats(self, name: str, years: Collection[int] | None = None) -> None:
         """Bring a table's ``repeats`` up to date for some years, leaving the others; by default for all."""

@@ -30,7 +30,7 @@ def published_fte_bridge(spark: SparkSession, source: str) -> DataFrame:
     """
     census = Census(spark, source)
     census.stored["person_position_job"] = census.person_position_job(*FUNDING_INPUTS)
-    census.stored["fund_shares"] = materialize(census.fund_shares(), "fund_shares")
+    census.store_fund_shares()
     census.stored["cost_fund_distribution"] = materialize(census.cost_fund_distribution(), "funding")
 
     has_shares = census.fund_shares().select(*APPOINTMENT, F.lit(True).alias("has_shares")).distinct()

@@ -73,3 +73,8 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [outcome.result() for outcome in running]
+
+
+def all_at_once(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run different jobs ``side_by_side``."""
+    return side_by_side(spark, lambda job: job(), jobs)
