@@ -1,8 +1,9 @@
 """Semantic near-duplicates: spherical k-means deals vectors into cells, and cosines are taken within each cell.
 
-After Abbas et al., "SemDeDup" (2023), with two additions. A vector joins its few nearest cells instead of one, so that
-pairs on a border are found too. And a crowded cell is cut into blocks, each pair of which is a task's bounded piece
-of work, so a cell is compared in full however large it is. Tasks report counts and one link per vector, never pairs.
+After Abbas et al., "SemDeDup" (2023), with two additions. A vector joins its few nearest cells instead of one, as many
+as a brute-force trial shows to be needed, so that pairs on a border are found too. And a crowded cell is cut into
+blocks, each pair of which is a task's bounded piece of work, so a cell is compared in full however large it is. Tasks
+report counts and one link per vector, never pairs.
 """
 
 import math
@@ -20,12 +21,14 @@ from musterbook.llm.tasks import Batches, map_batches
 from musterbook.operators.joins import lookup_join, splittable_join
 from musterbook.sources.scratch import materialize
 
-PROBES = 4
+RECALL = 0.98
+FEWEST_PROBES = 4
 MAX_CELLS = 4096
 BLOCK_SIZE = 4096
 SAMPLE_PER_CELL = 32
 SAMPLE_COMPONENTS = 1 << 24
 
+_TRIAL_SIZE = 2048
 _ROWS_AT_ONCE = 512
 _LEAST_GAIN = 1e-4
 
@@ -34,16 +37,17 @@ def embedding_duplicates(
     vectors: DataFrame,
     threshold: float,
     within: Column | str | None = None,
-    probes: int = PROBES,
+    recall: float = RECALL,
     max_cells: int = MAX_CELLS,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Group the rows whose ``embedding`` are connected by cosines of at least ``threshold``, in double precision.
 
     Returns per row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the least id in its group)
-    and ``kept`` (it has that id). Every link is verified; a pair is missed only if it shares none of its ``probes``
-    cells. There are as many cells as the square root of the number of vectors, up to ``max_cells``. Their centres
-    are fitted on ``SAMPLE_PER_CELL`` vectors each, at most ``SAMPLE_COMPONENTS`` numbers in all; every row is indexed.
+    and ``kept`` (it has that id). Every link is verified; a pair is missed only if it shares no cell. There are about
+    as many cells as the square root of the number of vectors, up to ``max_cells``. Their centres are fitted on
+    ``SAMPLE_PER_CELL`` vectors each, and 2,048 more measure how many cells a vector must join to reach ``recall``.
+    That sample holds at most ``SAMPLE_COMPONENTS`` numbers; every row is indexed.
 
     With ``within``, only rows with the same non-null value of it are compared. Vectors that are null, empty, zero, or
     have a null or non-finite component link with nothing, and neither do two of different lengths. Equal vectors
@@ -62,9 +66,10 @@ def embedding_duplicates(
     distinct = usable.groupBy("scope", "vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct_vectors")
 
-    centres = vectors.sparkSession.sparkContext.broadcast(_fit_centres(nodes, max_cells))
+    centres, probes = _fit_cells(nodes, threshold, recall, max_cells)
+    assign = partial(_assign, vectors.sparkSession.sparkContext.broadcast(centres), probes)
     schema = nodes.withColumn("cells", F.lit(None).cast("array<int>")).schema.simpleString()
-    assigned = materialize(map_batches(nodes, partial(_assign, centres, probes), schema), "assigned_vectors")
+    assigned = materialize(map_batches(nodes, assign, schema), "assigned_vectors")
     tiles = _tiles(assigned, block_size).groupBy("cell", "low_block", "high_block")
     compared = tiles.applyInArrow(lambda tile: _compare(threshold, tile), "node long, neighbour long, links long")
     found = materialize(compared, "vector_links")
@@ -99,16 +104,54 @@ def spherical_kmeans(directions: np.ndarray, count: int) -> np.ndarray:
             return centres
 
 
-def _fit_centres(nodes: DataFrame, max_cells: int) -> np.ndarray:
+def _fit_cells(nodes: DataFrame, threshold: float, recall: float, max_cells: int) -> tuple[np.ndarray, int]:
+    """The centres of the cells, and how many of the nearest ones each vector joins."""
     count, width = nodes.agg(F.count("*"), F.mode(F.size("vector"), deterministic=True)).first()
     if not count:
-        return np.ones((1, 1), np.float32)
+        return np.ones((1, 1), np.float32), 1
     cells = min(math.isqrt(count), max_cells)
-    size = max(1, min(cells * SAMPLE_PER_CELL, SAMPLE_COMPONENTS // width))
+    size = max(1, min(cells * SAMPLE_PER_CELL + _TRIAL_SIZE, SAMPLE_COMPONENTS // width))
     draw = F.pmod(F.xxhash64("scope", "vector"), F.lit(1 << 62))
-    likely = nodes.where(draw <= min(1.0, (2 * size + 64) / count) * (1 << 62))
-    sample = likely.orderBy(draw).limit(size).select(F.slice("vector", 1, width).alias("vector")).toArrow()
-    return spherical_kmeans(_directions(sample["vector"].combine_chunks(), width).astype(np.float32), cells)
+    likely = nodes.where(draw <= min(1.0, (1.25 * size + 64) / count) * (1 << 62))
+    drawn = likely.orderBy(draw).limit(size).select(F.slice("vector", 1, width).alias("vector")).toArrow()
+    pieces = (_directions(batch["vector"], width) for batch in drawn.to_batches(_ROWS_AT_ONCE))
+    sample = np.concatenate([piece.astype(np.float32) for piece in pieces])
+
+    training = sample[: max(len(sample) - _TRIAL_SIZE, math.ceil(len(sample) / 2))]
+    centres = _kept_apart(spherical_kmeans(training, cells), threshold)
+    return centres, max(FEWEST_PROBES, _probes_needed(sample[-_TRIAL_SIZE:], centres, threshold, recall))
+
+
+def _kept_apart(centres: np.ndarray, threshold: float) -> np.ndarray:
+    """Without centres that would link with an earlier one. They would deal a crowd of duplicates over many cells."""
+    is_kept = np.ones(len(centres), bool)
+    for place, centre in enumerate(centres):
+        if is_kept[place]:
+            is_kept[place + 1 :] &= centres[place + 1 :] @ centre < threshold
+    return centres[is_kept]
+
+
+def _probes_needed(trial: np.ndarray, centres: np.ndarray, threshold: float, recall: float) -> int:
+    """The fewest cells per vector that reach ``recall`` for two kinds of pair.
+
+    One is the links among the trial vectors, found by brute force. As a sample seldom holds both ends of a lone
+    link, the other is each vector with a copy of it, turned at random until it only just links.
+    """
+    chance = np.random.default_rng(0)
+    links = chance.permutation(np.argwhere(np.tril(trial @ trial.T >= threshold, -1)))[:_TRIAL_SIZE]
+    aside = chance.normal(size=trial.shape)
+    aside -= trial * (aside * trial).sum(axis=1, keepdims=True)
+    turned = threshold * trial + math.sqrt(1 - threshold**2) * _unit_rows(aside)
+
+    def ranks(directions: np.ndarray) -> np.ndarray:
+        return (-directions @ centres.T).argsort(axis=1).argsort(axis=1)
+
+    def needed(left: np.ndarray, right: np.ndarray) -> int:
+        pieces = _in_pieces(np.arange(len(left)))
+        first_shared = [np.maximum(ranks(left[rows]), ranks(right[rows])).min(axis=1) for rows in pieces]
+        return int(np.quantile(np.concatenate(first_shared), recall, method="higher")) + 1
+
+    return max(needed(*pairs) for pairs in ((trial, turned), trial[links.T]) if len(pairs[0]))
 
 
 def _directions(vectors: pa.ListArray, width: int) -> np.ndarray:
@@ -117,6 +160,11 @@ def _directions(vectors: pa.ListArray, width: int) -> np.ndarray:
     present = np.arange(width) < lengths[:, None]
     matrix = np.zeros((len(vectors), width))
     matrix[present] = vectors.values.to_numpy()[(starts[:, None] + np.arange(width))[present]]
+    return _unit_rows(matrix)
+
+
+def _unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """Scale the rows to length 1 in place; zero rows stay as they are."""
     for order in (np.inf, 2):  # Dividing by the largest component first keeps the squares in range.
         norms = np.linalg.norm(matrix, order, axis=1, keepdims=True)
         np.divide(matrix, norms, out=matrix, where=norms > 0)

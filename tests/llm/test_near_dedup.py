@@ -113,14 +113,28 @@ def test_vectors_that_share_a_cell_are_compared_in_full_across_blocks(spark):
 
     rows = embeddings(spark, zip(range(900), matrix.tolist(), labels.tolist(), strict=True))
     for block_size in (150, 1000):
-        found = embedding_duplicates(rows, 0.93, "label", probes=3, max_cells=3, block_size=block_size)
+        found = embedding_duplicates(rows, 0.93, "label", max_cells=3, block_size=block_size)
         assert values(found) == expected
 
 
-def test_recall_of_pairs_just_above_the_threshold(spark):
-    chance = np.random.default_rng(2)
+def barely_linked_pairs(chance):
     originals = chance.normal(size=(2000, 64))
-    matrix = np.concatenate([originals, originals + chance.normal(scale=0.37, size=originals.shape)])
+    return np.concatenate([originals, originals + chance.normal(scale=0.37, size=originals.shape)])
+
+
+def a_third_in_one_crowd(chance):
+    matrix = chance.normal(size=(4500, 64))
+    matrix[:1500] = matrix[0] + 0.1 * matrix[:1500]
+    return matrix
+
+
+def a_densely_filled_sphere(chance):
+    return chance.normal(size=(4000, 4))
+
+
+@pytest.mark.parametrize("draw", [barely_linked_pairs, a_third_in_one_crowd, a_densely_filled_sphere])
+def test_recall_against_brute_force(spark, draw):
+    matrix = draw(np.random.default_rng(2))
     pairs = cosine_pairs(matrix, np.zeros(len(matrix)), 0.93)
     found = embedding_duplicates(embeddings(spark, ((*row, 0) for row in enumerate(matrix.tolist()))), 0.93)
     links = np.array([row.n_links for row in found.orderBy("vec_id").collect()])
