@@ -16,7 +16,7 @@ from musterbook.llm.prefix_sums import sum_before, with_running_totals
 from musterbook.operators.joins import splittable_join
 from musterbook.sources.scratch import materialize
 
-_SLICES_PER_PARTITION = 16
+_SLICES_PER_PARTITION = 4
 
 
 def rotating_schedules(docs: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
@@ -29,7 +29,12 @@ def rotating_schedules(docs: DataFrame, schedules: Sequence[Sequence[float]]) ->
 
 
 def mix_sources(
-    docs: DataFrame, schedules: DataFrame, share: float = 1.0, max_repeats: int = 3, seed: int = 0
+    docs: DataFrame,
+    schedules: DataFrame,
+    share: float = 1.0,
+    max_repeats: int = 3,
+    seed: int = 0,
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Decide how often, and when, training sees each document. ``schedules`` has a ``source`` and its ``schedule``.
 
@@ -37,8 +42,9 @@ def mix_sources(
     the excess goes to the others by weight. Documents are taken whole, so a source's words miss its target by at
     most half of one document. The result depends on the rows and the ``seed``, not on how they are partitioned.
 
-    Returns per input row: the whole row as ``document``, its ``size`` (runs of anything but ASCII white space),
-    ``source_size``, ``target``, ``taken`` (words, repeats counted) and the ``positions`` of its copies.
+    Returns per input row: its ``columns`` as ``document``, its ``size`` (runs of anything but ASCII white space),
+    ``source_size``, ``target``, ``taken`` (words, repeats counted) and the ``positions`` of its copies. Texts are
+    shuffled only if they are among those columns.
 
     The null source is a source like any other. A document without words is never taken, nor is one whose source has
     no schedule or only null or negative weights. Of several schedules for one source, the greatest counts. Rows
@@ -49,7 +55,7 @@ def mix_sources(
     draw = F.xxhash64(F.lit(seed), doc_id(), whole_text())
     part = F.shiftright(draw, 64 - (partitions * _SLICES_PER_PARTITION).bit_length())
     sized = docs.select(
-        F.struct("*").alias("document"),
+        F.struct(*columns).alias("document"),
         F.struct(_source(), part.alias("part")).alias("slice"),
         draw.alias("draw"),
         F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
@@ -104,7 +110,7 @@ def _source_targets(slices: DataFrame, schedules: DataFrame, share: float, max_r
 
 
 def _words_per_weight(sources: DataFrame, share: float) -> float:
-    """Reshare what capped sources cannot take until no further source reaches its cap. Each round returns one row."""
+    """Reshare what capped sources cannot take until no further source reaches its cap. Each pass returns one row."""
     level, capped_before = 0.0, None
     while True:
         is_capped = F.col("cap") <= F.col("weight") * level
