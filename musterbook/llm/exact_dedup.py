@@ -1,8 +1,8 @@
 """Exact duplicates, found through a sharded cuckoo-filter index of the live texts' digests.
 
-Only 64-bit digests travel to the index. A text that the filter does not know is new for certain and never moves. A
-hit is only a suspicion: those texts are bucketed by digest and compared in full, so neither a false positive nor two
-texts with one digest can cost a document.
+Only 64-bit digests travel to the index. A text that the filter does not know is new for certain, and is neither stored
+nor compared. A hit is only a suspicion: those texts are bucketed by digest and compared in full, so neither a false
+positive nor two texts with one digest can cost a document.
 """
 
 from collections.abc import Callable
@@ -99,6 +99,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Returns per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` and its ``row_key``. Null and
     empty texts are one group. A null id loses to any other. Repeated rows all count, and share their result.
+    Long texts are compared whole. Other columns are ignored, and no rows give no rows.
     """
     identity = ("doc_id", F.sha2("text", 256).alias("text_sha256"), row_key())
     texts = docs.select(doc_id(), whole_text(), text_digest())

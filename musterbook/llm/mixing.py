@@ -48,7 +48,8 @@ def mix_sources(
 
     The null source is a source like any other. A document without words is never taken, nor is one whose source has
     no schedule or only null or negative weights. Of several schedules for one source, the greatest counts. Rows
-    with the same id and text follow one another in the random order.
+    with the same id and text follow one another in the random order. Since a row's own columns are nested, they
+    may have any names. No rows give no rows.
     """
     # A source is cut into slices of its random order, so that no window holds a whole source.
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

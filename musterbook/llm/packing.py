@@ -44,7 +44,8 @@ def pack_documents(
 
     Documents follow one another as they do in ``docs``. If given, ``section`` names long stretches of rows, such as
     ``file_section``, which are then taken in the order of their names. A null or empty text is just the end id, a
-    long one spans several sequences, and a repeated row is packed each time.
+    long one spans several sequences, and a repeated row is packed each time. A null id stays null. Other columns
+    are ignored, and no rows give no pieces.
     """
     if length < 1:
         raise ValueError("A sequence must hold at least one token.")

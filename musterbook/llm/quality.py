@@ -36,6 +36,7 @@ def classify_quality(
     documents' strengths; by default, that quantile which contradicts the fewest labels. Documents of equal strength
     are never parted: a tie across the quantile is kept. Null and empty texts are scored like any other. Labels that
     are null, contradictory or for no document are ignored, and unless both kinds remain, every document is kept.
+    Long texts are measured whole, repeated rows each count, other columns are ignored, and no rows give no rows.
     """
     described = describe_documents(docs)
     known = materialize(_agreed(labels).join(described.select("doc_id").distinct(), "doc_id"), "labels")

@@ -45,6 +45,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     Returns per row: ``doc_id``, ``fingerprint`` (a long), ``component_id`` (the least id in its group), ``kept``
     (true for the row with that id; the least text hash breaks a tie) and its ``row_key``. Texts without words have
     the fingerprint 0 and link like any other. A null id comes after all others. Repeated rows share their result.
+    Every shingle of a long text counts. Other columns are ignored, and no rows give no rows.
     """
     if shingle_words < 1:
         raise ValueError("A shingle has at least one word.")

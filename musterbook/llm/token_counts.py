@@ -31,7 +31,10 @@ def prefix_token_counts(docs: DataFrame, tokenizer: str | None = None) -> DataFr
     """Each document's ``doc_id``, ``text`` and ``prefix_tokens``, whose element i counts the first i characters.
 
     The counts are the ``tokenizers`` library's, without added special tokens; a special token's string inside a text
-    is one token. A null or empty text has the counts ``[0]``. The tokenizer must be plain byte-level BPE.
+    is one token. The tokenizer must be plain byte-level BPE.
+
+    A null or empty text has the counts ``[0]``, and a long one is never truncated. Each row gets its result, also
+    if it is repeated or has a null id. Other columns are ignored, and no rows give no rows.
     """
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer)
     _memo_for(definition.value)  # Refuse an unsuitable tokenizer before any task starts.

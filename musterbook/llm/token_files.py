@@ -74,7 +74,8 @@ def write_token_files(
 
     ``plane_bits`` is 8 for byte planes or 1 for bit planes. A task starts another file once one holds ``file_ids``
     ids; no document spans two. A null or empty text is just the end id. Null ids come first, and rows with the same
-    id are all written, in the order of their texts' hashes. The folder must be on a store that pyarrow can open.
+    id are all written, in the order of their texts' hashes. Other columns are ignored, and no rows give an empty
+    index. The folder must be on a store that pyarrow can open.
     """
     if plane_bits not in (1, 8) or block_ids < 1:
         raise ValueError("Planes have 1 or 8 bits, and a block holds at least one id.")

@@ -29,6 +29,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
 
     The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A-Z lower-cased; the path from there to a
     ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Repeated rows each get their result.
+    Other columns are ignored, and no pages give no rows.
 
     ``rules`` has a ``verdict``, allow or block, and a ``rule``, a host followed by a path. A rule fits its host and
     all subdomains if the URL's path starts with the rule's. The longest rule wins, then the one with the longer
