@@ -76,11 +76,12 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
-    """How many words the curriculum takes of each document, and the training position of its first copy."""
+    """How many words the curriculum takes of each document, sorted by the training position of its first copy."""
     docs = read_table(spark, source, "documents")
     mixed = mix_sources(docs, rotating_schedules(docs, CURRICULUM), columns=["doc_id"])
     first = F.get("positions", 0).alias("first_position")
-    return mixed.select("document.doc_id", "size", "source_size", "target", "taken", first)
+    report = mixed.select("document.doc_id", "size", "source_size", "target", "taken", first)
+    return report.orderBy(F.asc_nulls_last("first_position"), "doc_id")
 
 
 def exact_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
