@@ -41,8 +41,9 @@ def hamming_links(fingerprints: DataFrame, radius: int, shard_size: int = SHARD_
         raise ValueError("The radius is between 0 and 63 bits.")
     ship_package(fingerprints.sparkSession)
     count = fingerprints.count()
-    points, largest = _forest(fingerprints, count, radius, shard_size), count + 1
-    limit = min(shard_size, max(count // 4, _LEAF_SIZE))
+    points = materialize(_forest(fingerprints, count, radius, shard_size), "shards")
+    # A set that would fit in one task is still split once, to search it in parallel.
+    limit, largest = min(shard_size, max(count // 4, _LEAF_SIZE)), None
     while True:
         crowded = materialize(points.groupBy("shard").count().where(F.col("count") > limit), "crowded_shards")
         previous, largest = largest, crowded.agg(F.max("count")).first()[0]
