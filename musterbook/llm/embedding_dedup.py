@@ -1,9 +1,13 @@
 """Semantic near-duplicates: spherical k-means deals vectors into cells, and cosines are taken within each cell.
 
-After Abbas et al., "SemDeDup" (2023), with two additions. A vector joins its few nearest cells instead of one, as many
-as a brute-force trial shows to be needed, so that pairs on a border are found too. And a crowded cell is cut into
-blocks, each pair of which is a task's bounded piece of work, so a cell is compared in full however large it is. Tasks
-report counts and one link per vector, never pairs.
+After Abbas et al., "SemDeDup" (2023), with three additions:
+
+- A vector joins its few nearest cells instead of one, as many as a brute-force trial shows to be needed, so that
+  pairs on a border are found too.
+- Vectors within half the threshold's angle of a centre are its *core*. By the triangle inequality they all link with
+  one another, so a crowd of near copies is counted instead of being compared with itself.
+- A large cell is cut into blocks, each pair of which is a task's bounded piece of work, so a cell is compared in full
+  however large it is. Tasks report counts and one link per vector, never pairs.
 """
 
 import math
@@ -19,6 +23,7 @@ from pyspark.sql import functions as F
 from musterbook.llm.linking import DisjointSets, linked_groups
 from musterbook.llm.tasks import Batches, map_batches
 from musterbook.operators.joins import lookup_join, splittable_join
+from musterbook.sources.layout import ddl
 from musterbook.sources.scratch import materialize
 
 RECALL = 0.98
@@ -31,6 +36,7 @@ SAMPLE_COMPONENTS = 1 << 24
 _TRIAL_SIZE = 2048
 _ROWS_AT_ONCE = 512
 _LEAST_GAIN = 1e-4
+_ROUNDING_MARGIN = 1e-5
 
 
 def embedding_duplicates(
@@ -52,6 +58,7 @@ def embedding_duplicates(
     With ``within``, only rows with the same non-null value of it are compared. Vectors that are null, empty, zero, or
     have a null or non-finite component link with nothing, and neither do two of different lengths. Equal vectors
     always link, a repeated row included. A null id never names a group that has another.
+    Other columns are ignored, and no rows give no rows.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine lies between -1 and 1.")
@@ -67,12 +74,12 @@ def embedding_duplicates(
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct_vectors")
 
     centres, probes = _fit_cells(nodes, threshold, recall, max_cells)
-    assign = partial(_assign, vectors.sparkSession.sparkContext.broadcast(centres), probes)
-    schema = nodes.withColumn("cells", F.lit(None).cast("array<int>")).schema.simpleString()
+    assign = partial(_assign, vectors.sparkSession.sparkContext.broadcast(centres), probes, threshold)
+    schema = f"{ddl(dict(nodes.dtypes))}, cells array<int>, core int"
     assigned = materialize(map_batches(nodes, assign, schema), "assigned_vectors")
     tiles = _tiles(assigned, block_size).groupBy("cell", "low_block", "high_block")
     compared = tiles.applyInArrow(lambda tile: _compare(threshold, tile), "node long, neighbour long, links long")
-    found = materialize(compared, "vector_links")
+    found = materialize(compared.unionByName(_core_links(assigned)), "vector_links")
 
     counted = lookup_join(nodes, found.groupBy("node").agg(F.sum("links").alias("links")), ["node"])
     outcomes = lookup_join(counted, linked_groups(nodes, found), ["node"]).select(
@@ -90,9 +97,9 @@ def embedding_duplicates(
     )
 
 
-def spherical_kmeans(directions: np.ndarray, count: int) -> np.ndarray:
-    """Unit centres for unit rows in random order, improved until the mean cosine to the nearest stops rising."""
-    centres, fit = directions[:count].copy(), -math.inf
+def spherical_kmeans(directions: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Unit centres for unit rows, moved from ``seeds`` until the mean cosine to the nearest stops rising."""
+    centres, fit = seeds.copy(), -math.inf
     while True:
         nearest = _nearest_centres(directions, centres, 1)[:, 0]
         sums = np.zeros_like(centres)
@@ -118,7 +125,7 @@ def _fit_cells(nodes: DataFrame, threshold: float, recall: float, max_cells: int
     sample = np.concatenate([piece.astype(np.float32) for piece in pieces])
 
     training = sample[: max(len(sample) - _TRIAL_SIZE, math.ceil(len(sample) / 2))]
-    centres = _kept_apart(spherical_kmeans(training, cells), threshold)
+    centres = _kept_apart(spherical_kmeans(training, _kept_apart(training[:cells], threshold)), threshold)
     return centres, max(FEWEST_PROBES, _probes_needed(sample[-_TRIAL_SIZE:], centres, threshold, recall))
 
 
@@ -177,27 +184,53 @@ def _nearest_centres(directions: np.ndarray, centres: np.ndarray, count: int) ->
     return np.concatenate([np.argpartition(-piece, count - 1, axis=1)[:, :count].astype(np.int32) for piece in cosines])
 
 
-def _assign(centres: Broadcast, probes: int, batches: Batches) -> Batches:
+def _assign(broadcast: Broadcast, probes: int, threshold: float, batches: Batches) -> Batches:
+    """Add each vector's ``cells``, and the one whose ``core`` it is in, if any."""
+    centres, core_cosine = broadcast.value, math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
+    width = centres.shape[1]
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             rows = batch.slice(start, _ROWS_AT_ONCE)
-            cells = _nearest_centres(_directions(rows["vector"], centres.value.shape[1]), centres.value, probes)
-            lists = pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1])
-            yield rows.append_column("cells", lists.cast(pa.list_(pa.int32())))
+            directions = _directions(rows["vector"], width)
+            cells = _nearest_centres(directions, centres, probes)
+            cosines = np.einsum("vw,vcw->vc", directions, centres[cells])
+            is_outside = (cosines.max(axis=1) < core_cosine) | (rows["vector"].value_lengths().to_numpy() != width)
+            core = pa.array(cells[np.arange(len(rows)), cosines.argmax(axis=1)], mask=is_outside)
+            lists = pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1]).cast(pa.list_(pa.int32()))
+            yield rows.append_column("cells", lists).append_column("core", core)
+
+
+def _core_links(assigned: DataFrame) -> DataFrame:
+    """For the vectors in a core, what ``_compare`` would find among them."""
+    inside = assigned.where(F.isnotnull("core"))
+    cores = inside.groupBy("scope", "core").agg(F.min("node").alias("neighbour"), F.sum("copies").alias("rows"))
+    links = (F.col("rows") - F.col("copies")).alias("links")
+    return splittable_join(inside, cores, ["scope", "core"]).select("node", "neighbour", links)
 
 
 def _tiles(assigned: DataFrame, block_size: int) -> DataFrame:
-    """Each vector once per pair of blocks that it takes part in, in each cell that it does not have to itself."""
+    """Each vector once per cell and pair of blocks that it takes part in.
+
+    The members of a cell's largest core, its ``crowd``, fill the last blocks, which meet only the other ones.
+    """
     cell = F.struct("scope", F.size("vector").alias("width"), "centre").alias("cell")
-    members = assigned.withColumn("centre", F.explode("cells")).select(cell, "node", "copies", "vector", "cells")
-    sizes = materialize(members.groupBy("cell").count().where(F.col("count") > 1), "cell_sizes")
-    blocks = F.ceil(F.col("count") / block_size)
+    members = assigned.withColumn("centre", F.explode("cells")).select(cell, "*").drop("scope", "centre", "least_id")
+    largest = F.max(F.struct(F.when(F.isnotnull("core"), F.col("count")).otherwise(0).alias("size"), "core"))
+    per_cell = members.groupBy("cell", "core").count().groupBy("cell").agg(
+        largest["core"].alias("crowd"), largest["size"].alias("crowd_size"), F.sum("count").alias("size")
+    )
+    sizes = materialize(per_cell.where(F.col("size") > F.greatest("crowd_size", F.lit(1))), "cell_sizes")
+
+    crowd_blocks = F.ceil(F.col("crowd_size") / block_size)
+    other_blocks = F.ceil((F.col("size") - F.col("crowd_size")) / block_size)
+    in_crowd, lot = F.col("core") == F.col("crowd"), F.xxhash64("node")
+    block = F.when(in_crowd, other_blocks + F.pmod(lot, crowd_blocks)).otherwise(F.pmod(lot, other_blocks))
+    partners = F.when(in_crowd, other_blocks).otherwise(other_blocks + crowd_blocks)
     return (
         lookup_join(members, sizes, ["cell"], "inner")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select(*members.columns, block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .drop("count", "partner")
+        .drop("partner")
     )
 
 
@@ -207,6 +240,7 @@ def _compare(threshold: float, tile: pa.Table) -> pa.Table:
     directions = _directions(tile["vector"].combine_chunks(), cell["width"].as_py())
     nodes, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    core = tile["core"].fill_null(-1).to_numpy()
     low, high = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low_block", "high_block"))
     is_diagonal = tile["low_block"][0] == tile["high_block"][0]
 
@@ -215,8 +249,8 @@ def _compare(threshold: float, tile: pa.Table) -> pa.Table:
         for columns in _in_pieces(high[high >= rows[0]] if is_diagonal else high):
             row, column = np.nonzero(directions[rows] @ directions[columns].T >= threshold)
             left, right = rows[row], columns[column]
-            if is_diagonal:
-                left, right = left[left < right], right[left < right]
+            is_uncounted = ((core[left] < 0) | (core[left] != core[right])) & ((left < right) | (not is_diagonal))
+            left, right = left[is_uncounted], right[is_uncounted]
             # A pair that shares several cells counts in the first of them.
             shared = (cells[left, :, None] == cells[right, None, :]).any(axis=2)
             is_first = ~(shared & (cells[left] < cell["centre"].as_py())).any(axis=1)

@@ -142,6 +142,13 @@ def test_recall_against_brute_force(spark, draw):
     assert links.sum() / 2 >= 0.95 * len(pairs) > 1000
 
 
+def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark):
+    """Pairing these vectors would take minutes."""
+    matrix = np.ones(8) + np.random.default_rng(3).normal(scale=0.03, size=(60_000, 8))
+    found = embedding_duplicates(embeddings(spark, ((*row, 0) for row in enumerate(matrix.tolist()))), 0.93)
+    assert values(found.groupBy("n_links", "component_id").count()) == {(59_999, 0, 60_000): 1}
+
+
 def test_odd_vectors(spark):
     lonely = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(number, vector, 1) for number, vector in enumerate(lonely * 2)]
