@@ -23,6 +23,8 @@ SETTINGS = {
     _SPLIT_HOT_KEYS: "true",
     # Join by hashing instead of sorting wherever every partition of one side proves small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Years of narrow, well-compressed rows are few bytes but still enough work for several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The plans have hundreds of expressions: keep their compiled code, and do not trace or print each one.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,7 +1,7 @@
 """Parquet tables with one partition per census year."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +38,7 @@ class YearlyTable:
 
     def is_stored(self) -> bool:
         """Whether any year has a data file. A failed write leaves a folder without one."""
-        return bool(self._stored_folders())
+        return any(self._stored_folders())
 
     def replace_all(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return it."""
@@ -78,9 +78,10 @@ class YearlyTable:
         if problems:
             raise LayoutError(f"In {folder}: {'; '.join(problems)}")
 
-    def _stored_folders(self) -> list[str]:
-        names = (name for name in files.child_names(self.spark, self.path) if name.startswith("cyear="))
-        return [folder for name in names if files.any_data_file(self.spark, folder := f"{self.path}/{name}")]
+    def _stored_folders(self) -> Iterator[str]:
+        for name in files.child_names(self.spark, self.path):
+            if name.startswith("cyear=") and files.any_data_file(self.spark, f"{self.path}/{name}"):
+                yield f"{self.path}/{name}"
 
     def _folder(self, year: int | str) -> str:
         return f"{self.path}/cyear={year}"
