@@ -77,10 +77,12 @@ def with_year_summary(rows: DataFrame, **aggregates: Column) -> DataFrame:
 def spread_if_small(rows: DataFrame, origin: DataFrame) -> DataFrame:
     """Deal rows over the cores by year, if the table that they stem from is so small that one task reads it.
 
-    Such a table's joins are all broadcasts, so nothing else would ever spread the work that follows.
+    Where its joins are all broadcasts, nothing else would ever spread the work that follows.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartitionById(min(cores, _MOST_YEAR_TASKS), "cyear") if _is_small(origin) else rows
+    spark = rows.sparkSession
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-") or not _is_small(origin):
+        return rows
+    return rows.repartitionById(min(spark.sparkContext.defaultParallelism, _MOST_YEAR_TASKS), "cyear")
 
 
 def _is_small(rows: DataFrame) -> bool:

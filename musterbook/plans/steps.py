@@ -125,7 +125,6 @@ def assignment_orgs_long(spark: SparkSession, source: str, target: str | None =
     How often each column is filled goes to ``org_column_usage`` in ``target``.
     """
     extracts = Extracts(spark, source)
-    extracts.require(["fas_assignment"])
     usage = additional.org_entries(extracts.table("fas_assignment")).groupBy("org_column", "seq", "asgngrp").count()
     write_report(usage.withColumnRenamed("count", "entries"), f"{output_folder(spark, target)}/org_column_usage")
     return reporting_line_entries(extracts)
