@@ -19,6 +19,7 @@ Batches = Iterator[pa.RecordBatch]
 
 TEXT_BYTES_PER_BATCH = 4 * 1024 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _lock = threading.Lock()
 _supplied_applications: set[str] = set()
@@ -42,9 +43,22 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function of this package."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    """``mapInArrow`` for a function of this package, with little memory beside the executor's heap.
+
+    Batches are a few megabytes unless the session's owner chose a size. Workers outlive their tasks, so
+    Arrow is made to hand back what it has freed.
+    """
+
+    def frugal_work(batches: Batches) -> Batches:
+        for result in work(batches):
+            yield result
+            pa.default_memory_pool().release_unused()
+
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, TEXT_BYTES_PER_BATCH * 3 // 4)  # A batch ends after it passes this.
+    return rows.mapInArrow(frugal_work, schema)
 
 
 def spans_of_about(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

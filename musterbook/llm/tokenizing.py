@@ -21,7 +21,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from musterbook.llm.tasks import bounds_of, spans_of_about
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-MEMO_BYTES = 48 * 1024 * 1024
+MEMO_BYTES = 24 * 1024 * 1024
 
 _NEW_BYTES_PER_CALL = 32 * 1024
 _CHARACTERS_PER_RUN = 512
