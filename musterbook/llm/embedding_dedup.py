@@ -34,6 +34,7 @@ SAMPLE_PER_CELL = 32
 SAMPLE_COMPONENTS = 1 << 24
 
 _TRIAL_SIZE = 2048
+_SMALLEST_BLOCK = 256
 _ROWS_AT_ONCE = 512
 _LEAST_GAIN = 1e-4
 _ROUNDING_MARGIN = 1e-5
@@ -212,6 +213,7 @@ def _tiles(assigned: DataFrame, block_size: int) -> DataFrame:
     """Each vector once per cell and pair of blocks that it takes part in.
 
     The members of a cell's largest core, its ``crowd``, fill the last blocks, which meet only the other ones.
+    Blocks are no larger than a few average cells, so that a large cell does not hold up its task.
     """
     cell = F.struct("scope", F.size("vector").alias("width"), "centre").alias("cell")
     members = assigned.withColumn("centre", F.explode("cells")).select(cell, "*").drop("scope", "centre", "least_id")
@@ -221,6 +223,7 @@ def _tiles(assigned: DataFrame, block_size: int) -> DataFrame:
     )
     sizes = materialize(per_cell.where(F.col("size") > F.greatest("crowd_size", F.lit(1))), "cell_sizes")
 
+    block_size = min(block_size, max(_SMALLEST_BLOCK, 4 * (sizes.agg(F.avg("size")).first()[0] or 0)))
     crowd_blocks = F.ceil(F.col("crowd_size") / block_size)
     other_blocks = F.ceil((F.col("size") - F.col("crowd_size")) / block_size)
     in_crowd, lot = F.col("core") == F.col("crowd"), F.xxhash64("node")
