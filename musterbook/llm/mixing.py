@@ -3,7 +3,8 @@
 A source's *schedule* is its weight at evenly spaced moments from the start of training (0) to its end (1), and linear
 in between. The schedule's integral is the source's overall weight, which sets its target in words. The integral up to
 a moment is its cumulative demand. A source's documents are laid end to end in a seeded random order, as often as the
-target asks, and each copy's training position is the moment at which demand reaches it.
+target asks, and each copy's training position is the moment at which demand reaches it. The last pass stops before the
+document that would cross the target, and a few of those left over fill the gap.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,7 @@ from musterbook.operators.joins import splittable_join
 from musterbook.sources.scratch import materialize
 
 _SLICES_PER_PARTITION = 4
+_SIZE_CLASSES_PER_DOUBLING = 8
 
 
 def rotating_schedules(docs: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
@@ -40,7 +42,8 @@ def mix_sources(
 
     The sources divide ``share`` of all words by weight. No target exceeds ``max_repeats`` times its source's size;
     the excess goes to the others by weight. Documents are taken whole, so a source's words miss its target by at
-    most half of one document. The result depends on the rows and the ``seed``, not on how they are partitioned.
+    most half of one document, and by far less where documents of many sizes are left over. The result depends on the
+    rows and the ``seed``, not on how they are partitioned.
 
     Returns per input row: its ``columns`` as ``document``, its ``size`` (runs of anything but ASCII white space),
     ``source_size``, ``target``, ``taken`` (words, repeats counted) and the ``positions`` of its copies. Texts are
@@ -61,18 +64,18 @@ def mix_sources(
         draw.alias("draw"),
         F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
     )
-    totals = materialize(sized.groupBy("slice").agg(F.sum("size").alias("words")), "slices")
+    measured = materialize(sized.drop("document"), "sizes")
+    totals = materialize(measured.groupBy("slice").agg(F.sum("size").alias("words")), "slices")
     slices = totals.withColumn("source", F.col("slice.source")).withColumn(
         "slice_start", sum_before("words", Window.partitionBy("source").orderBy("slice.part"))
     )
     targets = _source_targets(slices, schedules, share, max_repeats)
     planned = materialize(splittable_join(slices, targets, ["source"], null_matches=["source"]), "planned_slices")
+    fillers = _gap_fillers(_end_to_end(measured, planned))
+    filled = materialize(splittable_join(planned, fillers, ["source"], "left", null_matches=["source"]), "fillers")
 
-    start = F.col("slice_start") + sum_before("size", Window.partitionBy("slice").orderBy("draw"))
-    placed = sized.join(planned, "slice").withColumn("middle", start + F.col("size") / 2)
-    middles = F.array(*(F.col("middle") + F.col("source_size") * repeat for repeat in range(max_repeats)))
-    demanded = F.filter(middles, lambda middle: (F.col("size") > 0) & (middle < F.col("target")))
-    timed = placed.withColumn("positions", F.transform(demanded, lambda middle: _moment_of(middle / F.col("target"))))
+    positions = F.transform(_middles_of_copies(max_repeats), lambda middle: _moment_of(middle / F.col("target")))
+    timed = _end_to_end(sized, filled).withColumn("positions", positions)
     taken = (F.col("size") * F.size("positions")).alias("taken")
     return timed.select("document", "size", "source_size", "target", taken, "positions", "draw")
 
@@ -87,8 +90,67 @@ def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
 
+def _end_to_end(sized: DataFrame, slices: DataFrame) -> DataFrame:
+    """Each row with the plan of its slice, and as ``start`` the words before it in its source's random order."""
+    within = sum_before("size", Window.partitionBy("slice").orderBy("draw", "size"))
+    return sized.join(slices, "slice").withColumn("start", F.col("slice_start") + within)
+
+
+def _fits_last_pass() -> Column:
+    return F.col("start") + F.col("size") <= F.col("last_pass")
+
+
+def _gap_fillers(placed: DataFrame) -> DataFrame:
+    """Per source, a map of ``fillers`` from the ``start`` of each to where it starts in the last pass instead.
+
+    Of the documents that the last pass does not reach, the first of each size class is on offer, which makes a few
+    hundred at most. They are picked like coins for change, largest first. One that is too large is taken only if
+    ending with it misses the target by less than going on.
+    """
+    spare = placed.where((F.col("size") > 0) & ~_fits_last_pass())
+    size_class = F.floor(F.log2("size") * _SIZE_CLASSES_PER_DOUBLING)
+    firsts = spare.groupBy("source", "last_pass", size_class).agg(
+        F.min_by("size", "start").alias("size"), F.min("start").alias("start")
+    )
+    offered = firsts.groupBy("source", "last_pass").agg(
+        F.sort_array(F.collect_list(F.struct("size", "start")), asc=False).alias("offers"),
+        F.min("start").alias("reached"),
+    )
+
+    def choice(end: Column, picks: Column) -> Column:
+        return F.struct(F.abs(F.col("last_pass") - end).alias("miss"), end.alias("end"), picks.alias("picks"))
+
+    def state(fitting: Column, best: Column) -> Column:
+        return F.struct(fitting.alias("fitting"), best.alias("best"))
+
+    def consider(so_far: Column, offer: Column) -> Column:
+        fitting = so_far["fitting"]
+        pick = F.struct(offer["start"].alias("start"), fitting["end"].alias("moved_to"))
+        longer = choice(fitting["end"] + offer["size"], F.array_append(fitting["picks"], pick))
+        fits = longer["end"] <= F.col("last_pass")
+        return state(F.when(fits, longer).otherwise(fitting), F.least(so_far["best"], longer))
+
+    nothing = choice(F.col("reached"), F.array().cast("array<struct<start: long, moved_to: long>>"))
+    best = F.aggregate("offers", state(nothing, nothing), consider)["best"]
+    return offered.select("source", F.map_from_entries(best["picks"]).alias("fillers"))
+
+
+def _middles_of_copies(max_repeats: int) -> Column:
+    """For each copy that is taken of a document, how many of its source's taken words come before its middle."""
+    start, passes = F.col("start"), F.col("whole_passes")
+    last_start = F.when(_fits_last_pass(), start).otherwise(F.try_element_at("fillers", start))
+    middles = (
+        F.when(passes > done, start).when(passes == done, last_start) + F.col("source_size") * done + F.col("size") / 2
+        for done in range(max_repeats)
+    )
+    return F.filter(F.array(*middles), lambda middle: (F.col("size") > 0) & middle.isNotNull())
+
+
 def _source_targets(slices: DataFrame, schedules: DataFrame, share: float, max_repeats: int) -> DataFrame:
-    """Per source: its size, target, schedule, and the ``areas`` under the schedule up to each of its moments."""
+    """Per source: its size, target, schedule, and the ``areas`` under the schedule up to each of its moments.
+
+    The target is also given as ``whole_passes`` over the source and the words of a ``last_pass``.
+    """
     given = schedules.groupBy(_source()).agg(F.max(F.col("schedule").cast("array<double>")).alias("schedule"))
     sizes = slices.groupBy("source").agg(F.sum("words").alias("source_size"))
     weights = F.transform("schedule", lambda weight: F.greatest(weight, F.lit(0.0)))
@@ -107,7 +169,9 @@ def _source_targets(slices: DataFrame, schedules: DataFrame, share: float, max_r
         "sources",
     )
     target = F.least(F.col("cap").cast("double"), F.col("weight") * _words_per_weight(sources, share))
-    return sources.select("source", "source_size", target.alias("target"), "schedule", "areas")
+    passes = F.floor(target / F.greatest("source_size", F.lit(1)))
+    plan = {"target": target, "whole_passes": passes, "last_pass": target - passes * F.col("source_size")}
+    return sources.select("source", "source_size", "schedule", "areas", *(plan[name].alias(name) for name in plan))
 
 
 def _words_per_weight(sources: DataFrame, share: float) -> float:

@@ -55,6 +55,21 @@ def test_sources_get_their_capped_targets_however_rows_are_partitioned(spark):
     assert not re.search("Python|Arrow|Pandas|SinglePartition", physical_plan(mixed))
 
 
+@pytest.mark.parametrize("share", [0.5, 1.5, 2.5])
+def test_shorter_documents_fill_in_for_one_that_would_cross_the_target(spark, share):
+    sizes = [2**power for power in range(10)] + [1023]
+    rows = [(100 * source + n, "word " * size, f"s{source}") for source in range(8) for n, size in enumerate(sizes)]
+    docs = documents(spark, rows)
+    found = mix_sources(docs, rotating_schedules(docs, [(1, 1)]), share).collect()
+
+    for source in {row.document.source for row in found}:
+        members = [row for row in found if row.document.source == source]
+        copies = sorted((position, row.size) for row in members for position in row.positions)
+        positions, lengths = np.array(copies).T
+        assert lengths.sum() == pytest.approx(share * sum(sizes), rel=0.05)
+        assert positions * share * sum(sizes) == pytest.approx(np.cumsum(lengths) - lengths / 2)
+
+
 def test_training_order_follows_each_schedule(spark):
     given = {"rising": [0.0, 2.0], "steady": [1.0], "late": [None, -1.0, 0.0, 3.0, 2.0], "never": [0.0], "bare": []}
     rows = [(1000 * place + n, "one two", source) for place, source in enumerate([*given, "other"]) for n in range(400)]
