@@ -6,38 +6,29 @@ After Abbas et al., "SemDeDup" (2023), with three additions:
   pairs on a border are found too.
 - Vectors within half the threshold's angle of a centre are its *core*. By the triangle inequality they all link with
   one another, so a crowd of near copies is counted instead of being compared with itself.
-- A large cell is cut into blocks, each pair of which is a task's bounded piece of work, so a cell is compared in full
-  however large it is. Tasks report counts and one link per vector, never pairs.
+- A large cell is dealt into cells again, and then cut into blocks. Each pair of blocks is a task's bounded piece of
+  work, so a cell is compared in full however large it stays. Tasks report counts and one link per vector, never pairs.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.llm.embedding_cells import CELL, CellIndex
 from musterbook.llm.linking import DisjointSets, linked_groups
-from musterbook.llm.tasks import Batches, map_batches
+from musterbook.llm.spherical_kmeans import directions_of, in_pieces
 from musterbook.operators.joins import lookup_join, splittable_join
-from musterbook.sources.layout import ddl
 from musterbook.sources.scratch import materialize
 
 RECALL = 0.98
-FEWEST_PROBES = 4
 MAX_CELLS = 4096
+CELL_SIZE = 1 << 15
 BLOCK_SIZE = 4096
-SAMPLE_PER_CELL = 32
-SAMPLE_COMPONENTS = 1 << 24
 
-_TRIAL_SIZE = 2048
 _SMALLEST_BLOCK = 256
-_ROWS_AT_ONCE = 512
-_LEAST_GAIN = 1e-4
-_ROUNDING_MARGIN = 1e-5
 
 
 def embedding_duplicates(
@@ -47,6 +38,7 @@ def embedding_duplicates(
     recall: float = RECALL,
     max_cells: int = MAX_CELLS,
     block_size: int = BLOCK_SIZE,
+    cell_size: int = CELL_SIZE,
 ) -> DataFrame:
     """Group the rows whose ``embedding`` are connected by cosines of at least ``threshold``, in double precision.
 
@@ -54,7 +46,9 @@ def embedding_duplicates(
     and ``kept`` (it has that id). Every link is verified; a pair is missed only if it shares no cell. There are about
     as many cells as the square root of the number of vectors, up to ``max_cells``. Their centres are fitted on
     ``SAMPLE_PER_CELL`` vectors each, and 2,048 more measure how many cells a vector must join to reach ``recall``.
-    That sample holds at most ``SAMPLE_COMPONENTS`` numbers; every row is indexed.
+    That sample holds at most ``SAMPLE_COMPONENTS`` numbers; every row is indexed. A cell of more than ``cell_size``
+    vectors is split in the same way. Each level aims to miss half as many pairs as the one above it, so that all
+    levels together miss less than twice the share that ``recall`` allows.
 
     With ``within``, only rows with the same non-null value of it are compared. Vectors that are null, empty, zero, or
     have a null or non-finite component link with nothing, and neither do two of different lengths. Equal vectors
@@ -74,11 +68,9 @@ def embedding_duplicates(
     distinct = usable.groupBy("scope", "vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct_vectors")
 
-    centres, probes = _fit_cells(nodes, threshold, recall, max_cells)
-    assign = partial(_assign, vectors.sparkSession.sparkContext.broadcast(centres), probes, threshold)
-    schema = f"{ddl(dict(nodes.dtypes))}, cells array<int>, core int"
-    assigned = materialize(map_batches(nodes, assign, schema), "assigned_vectors")
-    tiles = _tiles(assigned, block_size).groupBy("cell", "low_block", "high_block")
+    index = CellIndex(threshold, recall, max_cells, cell_size)
+    assigned = index.assign(nodes)
+    tiles = _tiles(*index.members(assigned), block_size).groupBy(*CELL, "low_block", "high_block")
     compared = tiles.applyInArrow(lambda tile: _compare(threshold, tile), "node long, neighbour long, links long")
     found = materialize(compared.unionByName(_core_links(assigned)), "vector_links")
 
@@ -98,109 +90,6 @@ def embedding_duplicates(
     )
 
 
-def spherical_kmeans(directions: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Unit centres for unit rows, moved from ``seeds`` until the mean cosine to the nearest stops rising."""
-    centres, fit = seeds.copy(), -math.inf
-    while True:
-        nearest = _nearest_centres(directions, centres, 1)[:, 0]
-        sums = np.zeros_like(centres)
-        np.add.at(sums, nearest, directions)
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        np.divide(sums, lengths, out=centres, where=lengths > 0)
-        previous, fit = fit, lengths.sum() / len(directions)
-        if fit - previous < _LEAST_GAIN:
-            return centres
-
-
-def _fit_cells(nodes: DataFrame, threshold: float, recall: float, max_cells: int) -> tuple[np.ndarray, int]:
-    """The centres of the cells, and how many of the nearest ones each vector joins."""
-    count, width = nodes.agg(F.count("*"), F.mode(F.size("vector"), deterministic=True)).first()
-    if not count:
-        return np.ones((1, 1), np.float32), 1
-    cells = min(math.isqrt(count), max_cells)
-    size = max(1, min(cells * SAMPLE_PER_CELL + _TRIAL_SIZE, SAMPLE_COMPONENTS // width))
-    draw = F.pmod(F.xxhash64("scope", "vector"), F.lit(1 << 62))
-    likely = nodes.where(draw <= min(1.0, (1.25 * size + 64) / count) * (1 << 62))
-    drawn = likely.orderBy(draw).limit(size).select(F.slice("vector", 1, width).alias("vector")).toArrow()
-    pieces = (_directions(batch["vector"], width) for batch in drawn.to_batches(_ROWS_AT_ONCE))
-    sample = np.concatenate([piece.astype(np.float32) for piece in pieces])
-
-    training = sample[: max(len(sample) - _TRIAL_SIZE, math.ceil(len(sample) / 2))]
-    centres = _kept_apart(spherical_kmeans(training, _kept_apart(training[:cells], threshold)), threshold)
-    return centres, max(FEWEST_PROBES, _probes_needed(sample[-_TRIAL_SIZE:], centres, threshold, recall))
-
-
-def _kept_apart(centres: np.ndarray, threshold: float) -> np.ndarray:
-    """Without centres that would link with an earlier one. They would deal a crowd of duplicates over many cells."""
-    is_kept = np.ones(len(centres), bool)
-    for place, centre in enumerate(centres):
-        if is_kept[place]:
-            is_kept[place + 1 :] &= centres[place + 1 :] @ centre < threshold
-    return centres[is_kept]
-
-
-def _probes_needed(trial: np.ndarray, centres: np.ndarray, threshold: float, recall: float) -> int:
-    """The fewest cells per vector that reach ``recall`` for two kinds of pair.
-
-    One is the links among the trial vectors, found by brute force. As a sample seldom holds both ends of a lone
-    link, the other is each vector with a copy of it, turned at random until it only just links.
-    """
-    chance = np.random.default_rng(0)
-    links = chance.permutation(np.argwhere(np.tril(trial @ trial.T >= threshold, -1)))[:_TRIAL_SIZE]
-    aside = chance.normal(size=trial.shape)
-    aside -= trial * (aside * trial).sum(axis=1, keepdims=True)
-    turned = threshold * trial + math.sqrt(1 - threshold**2) * _unit_rows(aside)
-
-    def ranks(directions: np.ndarray) -> np.ndarray:
-        return (-directions @ centres.T).argsort(axis=1).argsort(axis=1)
-
-    def needed(left: np.ndarray, right: np.ndarray) -> int:
-        pieces = _in_pieces(np.arange(len(left)))
-        first_shared = [np.maximum(ranks(left[rows]), ranks(right[rows])).min(axis=1) for rows in pieces]
-        return int(np.quantile(np.concatenate(first_shared), recall, method="higher")) + 1
-
-    return max(needed(*pairs) for pairs in ((trial, turned), trial[links.T]) if len(pairs[0]))
-
-
-def _directions(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """The vectors as unit rows of doubles, cut or zero-padded to ``width``."""
-    lengths, starts = vectors.value_lengths().to_numpy(), vectors.offsets.to_numpy()[:-1]
-    present = np.arange(width) < lengths[:, None]
-    matrix = np.zeros((len(vectors), width))
-    matrix[present] = vectors.values.to_numpy()[(starts[:, None] + np.arange(width))[present]]
-    return _unit_rows(matrix)
-
-
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """Scale the rows to length 1 in place; zero rows stay as they are."""
-    for order in (np.inf, 2):  # Dividing by the largest component first keeps the squares in range.
-        norms = np.linalg.norm(matrix, order, axis=1, keepdims=True)
-        np.divide(matrix, norms, out=matrix, where=norms > 0)
-    return matrix
-
-
-def _nearest_centres(directions: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    count = min(count, len(centres))
-    cosines = (directions[rows] @ centres.T for rows in _in_pieces(np.arange(len(directions))))
-    return np.concatenate([np.argpartition(-piece, count - 1, axis=1)[:, :count].astype(np.int32) for piece in cosines])
-
-
-def _assign(broadcast: Broadcast, probes: int, threshold: float, batches: Batches) -> Batches:
-    """Add each vector's ``cells``, and the one whose ``core`` it is in, if any."""
-    centres, core_cosine = broadcast.value, math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
-    width = centres.shape[1]
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            rows = batch.slice(start, _ROWS_AT_ONCE)
-            directions = _directions(rows["vector"], width)
-            cells = _nearest_centres(directions, centres, probes)
-            cosines = np.einsum("vw,vcw->vc", directions, centres[cells])
-            is_outside = (cosines.max(axis=1) < core_cosine) | (rows["vector"].value_lengths().to_numpy() != width)
-            core = pa.array(cells[np.arange(len(rows)), cosines.argmax(axis=1)], mask=is_outside)
-            lists = pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1]).cast(pa.list_(pa.int32()))
-            yield rows.append_column("cells", lists).append_column("core", core)
-
-
 def _core_links(assigned: DataFrame) -> DataFrame:
     """For the vectors in a core, what ``_compare`` would find among them."""
     inside = assigned.where(F.isnotnull("core"))
@@ -209,28 +98,21 @@ def _core_links(assigned: DataFrame) -> DataFrame:
     return splittable_join(inside, cores, ["scope", "core"]).select("node", "neighbour", links)
 
 
-def _tiles(assigned: DataFrame, block_size: int) -> DataFrame:
+def _tiles(members: DataFrame, sizes: DataFrame, block_size: int) -> DataFrame:
     """Each vector once per cell and pair of blocks that it takes part in.
 
     The members of a cell's largest core, its ``crowd``, fill the last blocks, which meet only the other ones.
     Blocks are no larger than a few average cells, so that a large cell does not hold up its task.
     """
-    cell = F.struct("scope", F.size("vector").alias("width"), "centre").alias("cell")
-    members = assigned.withColumn("centre", F.explode("cells")).select(cell, "*").drop("scope", "centre", "least_id")
-    largest = F.max(F.struct(F.when(F.isnotnull("core"), F.col("count")).otherwise(0).alias("size"), "core"))
-    per_cell = members.groupBy("cell", "core").count().groupBy("cell").agg(
-        largest["core"].alias("crowd"), largest["size"].alias("crowd_size"), F.sum("count").alias("size")
-    )
-    sizes = materialize(per_cell.where(F.col("size") > F.greatest("crowd_size", F.lit(1))), "cell_sizes")
-
-    block_size = min(block_size, max(_SMALLEST_BLOCK, 4 * (sizes.agg(F.avg("size")).first()[0] or 0)))
+    average = sizes.agg(F.avg(F.col("others") + F.col("crowd_size"))).first()[0] or 0
+    block_size = min(block_size, max(_SMALLEST_BLOCK, 4 * average))
     crowd_blocks = F.ceil(F.col("crowd_size") / block_size)
-    other_blocks = F.ceil((F.col("size") - F.col("crowd_size")) / block_size)
+    other_blocks = F.ceil(F.col("others") / block_size)
     in_crowd, lot = F.col("core") == F.col("crowd"), F.xxhash64("node")
     block = F.when(in_crowd, other_blocks + F.pmod(lot, crowd_blocks)).otherwise(F.pmod(lot, other_blocks))
     partners = F.when(in_crowd, other_blocks).otherwise(other_blocks + crowd_blocks)
     return (
-        lookup_join(members, sizes, ["cell"], "inner")
+        lookup_join(members, sizes, CELL, "inner")
         .select(*members.columns, block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
         .drop("partner")
@@ -239,24 +121,22 @@ def _tiles(assigned: DataFrame, block_size: int) -> DataFrame:
 
 def _compare(threshold: float, tile: pa.Table) -> pa.Table:
     """For the linked vectors of a pair of blocks: the rows they link with, and a neighbour that stands for all."""
-    cell = tile["cell"][0]
-    directions = _directions(tile["vector"].combine_chunks(), cell["width"].as_py())
+    directions = directions_of(tile["vector"].combine_chunks(), tile["width"][0].as_py())
     nodes, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    earlier = _bit_sets(tile["earlier"].combine_chunks())
     core = tile["core"].fill_null(-1).to_numpy()
     low, high = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low_block", "high_block"))
     is_diagonal = tile["low_block"][0] == tile["high_block"][0]
 
     links, groups = np.zeros(len(tile), np.int64), DisjointSets(len(tile))
-    for rows in _in_pieces(low):
-        for columns in _in_pieces(high[high >= rows[0]] if is_diagonal else high):
+    for rows in in_pieces(low):
+        for columns in in_pieces(high[high >= rows[0]] if is_diagonal else high):
             row, column = np.nonzero(directions[rows] @ directions[columns].T >= threshold)
             left, right = rows[row], columns[column]
             is_uncounted = ((core[left] < 0) | (core[left] != core[right])) & ((left < right) | (not is_diagonal))
             left, right = left[is_uncounted], right[is_uncounted]
             # A pair that shares several cells counts in the first of them.
-            shared = (cells[left, :, None] == cells[right, None, :]).any(axis=2)
-            is_first = ~(shared & (cells[left] < cell["centre"].as_py())).any(axis=1)
+            is_first = ~(earlier[left] & earlier[right]).any(axis=1)
             left, right = left[is_first], right[is_first]
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])
@@ -264,5 +144,9 @@ def _compare(threshold: float, tile: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "neighbour": nodes[groups.roots], "links": links}).filter(links > 0)
 
 
-def _in_pieces(positions: np.ndarray) -> Iterator[np.ndarray]:
-    return (positions[start : start + _ROWS_AT_ONCE] for start in range(0, len(positions), _ROWS_AT_ONCE))
+def _bit_sets(lists: pa.ListArray) -> np.ndarray:
+    """A row of 64-bit words per list, with a bit for each value that occurs in any of them."""
+    distinct, bits = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    sets = np.zeros((len(lists), len(distinct) // 64 + 1), np.int64)
+    np.bitwise_or.at(sets, (np.repeat(np.arange(len(lists)), lists.value_lengths()), bits // 64), 1 << bits % 64)
+    return sets

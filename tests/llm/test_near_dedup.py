@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+from musterbook.llm import embedding_cells, embedding_dedup
 from musterbook.llm.embedding_dedup import embedding_duplicates
 from musterbook.llm.linking import DisjointSets
 from musterbook.llm.simhash import drop_near_duplicates, near_duplicates
@@ -112,8 +113,9 @@ def test_vectors_that_share_a_cell_are_compared_in_full_across_blocks(spark):
     expected = Counter((number, links[number], first, number == first) for number, first in enumerate(firsts))
 
     rows = embeddings(spark, zip(range(900), matrix.tolist(), labels.tolist(), strict=True))
-    for block_size in (150, 1000):
-        found = embedding_duplicates(rows, 0.93, "label", max_cells=3, block_size=block_size)
+    # Splitting a cell in three saves nothing, so cells above the limit stay whole.
+    for block_size, cell_size in ((150, 1000), (1000, 50)):
+        found = embedding_duplicates(rows, 0.93, "label", max_cells=3, block_size=block_size, cell_size=cell_size)
         assert values(found) == expected
 
 
@@ -142,6 +144,28 @@ def test_recall_against_brute_force(spark, draw):
     assert links.sum() / 2 >= 0.95 * len(pairs) > 1000
 
 
+def test_large_cells_are_split_and_each_pair_still_counts_once(spark, monkeypatch):
+    chance, cells, tiles = np.random.default_rng(4), [], embedding_dedup._tiles
+    originals = chance.normal(size=(15_000, 12))
+    matrix = np.concatenate([originals, originals + chance.normal(scale=0.12, size=originals.shape)])
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    expected = np.concatenate([(rows @ unit.T >= 0.99).sum(axis=1) - 1 for rows in np.split(unit, 60)])
+
+    def recorded_tiles(members, sizes, block_size):
+        cells.extend(sizes.collect())
+        return tiles(members, sizes, block_size)
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", recorded_tiles)
+    monkeypatch.setattr(embedding_cells, "_MEMBERS_PER_PART", 1000)
+    rows = embeddings(spark, ((*row, 0) for row in enumerate(matrix.tolist())))
+    found = embedding_duplicates(rows, 0.99, max_cells=48, cell_size=2500)
+    links = found.toArrow().sort_by("vec_id")["n_links"].to_numpy()
+    assert {len(cell.path) for cell in cells} == {1, 2}
+    assert max(cell.others for cell in cells) <= 2500
+    assert (links <= expected).all()
+    assert links.sum() >= 0.96 * expected.sum() > 10_000
+
+
 def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark):
     """Pairing these vectors would take minutes."""
     matrix = np.ones(8) + np.random.default_rng(3).normal(scale=0.03, size=(60_000, 8))
