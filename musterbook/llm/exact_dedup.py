@@ -2,7 +2,8 @@
 
 Only 64-bit digests travel to the index. A text that the filter does not know is new for certain, and is neither stored
 nor compared. A hit is only a suspicion: those texts are bucketed by digest and compared in full, so neither a false
-positive nor two texts with one digest can cost a document.
+positive nor two texts with one digest can cost a document. Equal texts are combined before they leave their task, and
+the outcome finds its rows again by their SHA-256, so a text with very many copies is not shuffled once per copy.
 """
 
 from collections.abc import Callable
@@ -101,18 +102,19 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     empty texts are one group. A null id loses to any other. Repeated rows all count, and share their result.
     Long texts are compared whole. Other columns are ignored, and no rows give no rows.
     """
-    identity = ("doc_id", F.sha2("text", 256).alias("text_sha256"), row_key())
+    sha256 = F.sha2("text", 256).alias("text_sha256")
     texts = docs.select(doc_id(), whole_text(), text_digest())
-    digests = materialize(texts.select(*identity, "digest"), "digests")
+    digests = materialize(texts.select("doc_id", sha256, row_key(), "digest"), "digests")
     _, hits = DigestIndex.empty(docs.sparkSession).insert(digests)
 
-    suspects = materialize(lookup_join(texts, hits, ["digest"], "left_semi"), "suspects")
+    suspects = lookup_join(texts, hits, ["digest"], "left_semi")
     groups = suspects.groupBy("digest", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    verified = splittable_join(suspects, groups, ["digest", "text"]).select(*identity, "keep_id", "group_size")
-    alone = {"keep_id": F.col("doc_id"), "group_size": F.lit(1)}
-    unique = lookup_join(digests, hits, ["digest"], "left_anti").drop("digest").withColumns(alone)
+    copied = materialize(groups.where("group_size > 1").select("digest", sha256, "keep_id", "group_size"), "copied")
+    judged = lookup_join(digests, copied, ["digest", "text_sha256"]).withColumns(
+        {"keep_id": F.coalesce("keep_id", "doc_id"), "group_size": F.coalesce("group_size", F.lit(1))}
+    )
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
-    return verified.unionByName(unique).select("doc_id", "keep_id", "group_size", kept, "text_sha256", "row_key")
+    return judged.select("doc_id", "keep_id", "group_size", kept, "text_sha256", "row_key")
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
