@@ -2,12 +2,14 @@
 
 The first level's centres are broadcast, so their number is bounded. A cell that is still large is then given centres
 of its own, which are fitted in a task and never leave the cluster. So the number of cells keeps growing with the table.
+Such a split loses no link: two vectors that link and share a cell also share one of its parts.
 
 A *member* is a vector in one cell. The cell is named by its ``path``, a centre per level. ``earlier`` lists the centres
 with a lower number that the vector also joined along that path, so that a pair can be counted in just one of its cells.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
@@ -18,8 +20,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.llm.spherical_kmeans import ROWS_AT_ONCE, TRIAL_SIZE, directions_of, fit_centres, nearest_centres
-from musterbook.llm.tasks import Batches, map_batches
+from musterbook.llm.spherical_kmeans import (
+    ROWS_AT_ONCE,
+    TRIAL_SIZE,
+    directions_of,
+    distinct_centres,
+    fit_centres,
+    nearest_centres,
+)
+from musterbook.llm.tasks import Batches, bounds_of, map_batches
 from musterbook.operators.joins import lookup_join
 from musterbook.sources.layout import ddl
 from musterbook.sources.scratch import materialize
@@ -31,7 +40,7 @@ CELL = ["scope", "width", "path"]
 
 _MEMBERS_PER_PART = 1 << 14
 _ROUNDING_MARGIN = 1e-5
-_SPLIT = pa.schema({"split": pa.int64(), "probes": pa.int32(), "centres": pa.binary()})
+_SPLIT = pa.schema({"split": pa.int64(), "centres": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -84,12 +93,12 @@ class CellIndex:
         """All members, those of ``large`` cells a level deeper. Each part of a cell meets a copy of its centres."""
         large = materialize(large.withColumn("split", F.monotonically_increasing_id()), "large_cells")
         drawn = lookup_join(members, large, CELL, "inner").withColumn("draw", F.xxhash64("path", "vector"))
-        is_drawn = F.pmod("draw", "others") < self._sample_size(F.col("others"), F.col("width"))
         in_crowd = F.coalesce(F.col("core") == F.col("crowd"), F.lit(False))
-        samples = drawn.where(is_drawn & ~in_crowd).select("split", "others", "width", "draw", "vector")
-        fitted = samples.groupBy("split").applyInArrow(
-            lambda sample: self._fit_split(level, sample), "split long, probes int, centres binary"
+        peers = F.when(in_crowd, F.col("crowd_size")).otherwise(F.col("others"))
+        samples = drawn.where(F.pmod("draw", peers) < self._sample_size(peers, F.col("width"))).select(
+            "split", "others", "crowd_size", "width", "draw", "vector", in_crowd.alias("in_crowd")
         )
+        fitted = samples.groupBy("split").applyInArrow(lambda rows: self._fit_split(rows), "split long, centres binary")
         models = materialize(fitted, "cell_centres")
         parts = F.ceil((F.col("others") + F.col("crowd_size")) / _MEMBERS_PER_PART)
         splits = large.join(models, "split", "left_semi").select(*CELL, "split", parts.alias("parts"))
@@ -99,21 +108,30 @@ class CellIndex:
         copies = models.join(large.select("split", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")), "split")
         paired = moving.groupBy("split", "part").cogroup(copies.groupBy("split", "part"))
         routed = paired.applyInArrow(
-            lambda part, model: _route(level * self.max_cells, part, model),
+            lambda part, model: _route(level * self.max_cells, self.threshold, part, model),
             f"{ddl(dict(moving.dtypes))}, cells array<int>",
         )
         staying = marked.where(F.isnull("split"))
         return staying.select(members.columns).union(_enter_cells(routed).select(members.columns))
 
-    def _fit_split(self, level: int, drawn: pa.Table) -> pa.Table:
-        """The centres that split a cell; none if its parts would overlap so much as to keep half of its pairs."""
-        split, vectors, width = (drawn[name][0].as_py() for name in ("split", "others", "width"))
-        sample = _single_precision(drawn.sort_by("draw"), width)
-        recall = 1 - (1 - self.recall) / 2**level
-        centres, probes = fit_centres(sample, min(math.isqrt(vectors), self.max_cells), self.threshold, recall)
-        shares = np.bincount(nearest_centres(sample, centres, probes).ravel()) / len(sample)
-        model = {"split": split, "probes": probes, "centres": centres.tobytes()}
-        return pa.Table.from_pylist([model] if shares @ shares < 0.5 else [], _SPLIT)
+    def _fit_split(self, drawn: pa.Table) -> pa.Table:
+        """The centres that split a cell; none if its parts would overlap so much as to keep half of its pairs.
+
+        The crowd does not shape the centres, but its pairs with the others count, as it may lie in reach of them all.
+        """
+        split, others, crowd, width = (drawn[name][0].as_py() for name in ("split", "others", "crowd_size", "width"))
+        sample = drawn.filter(~drawn["in_crowd"].to_numpy()).sort_by("draw")
+        if not len(sample):
+            return _SPLIT.empty_table()
+        cells = min(math.isqrt(others), self.max_cells)
+        centres = distinct_centres(_single_precision(sample, width), cells, self.threshold)
+        shares, crowd_shares = (
+            sum(joins.sum(axis=0) / len(rows) for joins in _in_reach(rows, centres, self.threshold))
+            for rows in (sample, drawn.filter(drawn["in_crowd"]))
+        )
+        pairs_kept = shares @ (shares * others / 2 + crowd_shares * crowd) / (others / 2 + crowd)
+        model = {"split": split, "centres": centres.tobytes()}
+        return pa.Table.from_pylist([model] if pairs_kept < 0.5 else [], _SPLIT)
 
 
 def _single_precision(rows: pa.Table, width: int) -> np.ndarray:
@@ -139,14 +157,33 @@ def _assign(broadcast: Broadcast, probes: int, threshold: float, batches: Batche
             yield rows.append_column("cells", _as_lists(cells)).append_column("core", core)
 
 
-def _route(first_number: int, part: pa.Table, model: pa.Table) -> pa.Table:
+def _in_reach(rows: pa.Table, centres: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
+    """For a piece of the rows at a time, which centres each must join so that any two that link share one.
+
+    Both join the centre ``c`` that is nearest to their midpoint. Neither is further from that point than half the
+    longest chord of a link, so for either end ``x`` and any centre ``h``, ``x . (h - c) <= half_chord * |h - c|``.
+    A vector joins every ``c`` for which that holds with its own nearest centre as ``h``.
+    """
+    centres, half_chord = centres.astype(np.float64), math.sqrt((1 - threshold) / 2)
+    squares = (centres**2).sum(axis=1)
+    for batch in filter(len, rows.to_batches(ROWS_AT_ONCE)):
+        cosines = directions_of(batch["vector"], centres.shape[1]) @ centres.T
+        nearest = cosines.argmax(axis=1)
+        distances = np.sqrt(np.maximum(squares[nearest, None] + squares - 2 * centres[nearest] @ centres.T, 0))
+        yield cosines.max(axis=1, keepdims=True) - cosines <= half_chord * distances + _ROUNDING_MARGIN
+
+
+def _route(first_number: int, threshold: float, part: pa.Table, model: pa.Table) -> pa.Table:
     """Add each member's ``cells`` on the next level, numbered so that no two levels share a number."""
     if not len(part):
         return part.append_column("cells", pa.array([], pa.list_(pa.int32())))
     width = part["width"][0].as_py()
     centres = np.frombuffer(model["centres"][0].as_py(), np.float32).reshape(-1, width)
-    cells = nearest_centres(_single_precision(part, width), centres, model["probes"][0].as_py())
-    return part.append_column("cells", _as_lists(first_number + cells))
+    cells = [
+        pa.ListArray.from_arrays(bounds_of(joins.sum(axis=1)), pa.array(first_number + joins.nonzero()[1], pa.int32()))
+        for joins in _in_reach(part, centres, threshold)
+    ]
+    return part.append_column("cells", pa.chunked_array(cells))
 
 
 def _enter_cells(routed: DataFrame) -> DataFrame:

@@ -47,8 +47,8 @@ def embedding_duplicates(
     as many cells as the square root of the number of vectors, up to ``max_cells``. Their centres are fitted on
     ``SAMPLE_PER_CELL`` vectors each, and 2,048 more measure how many cells a vector must join to reach ``recall``.
     That sample holds at most ``SAMPLE_COMPONENTS`` numbers; every row is indexed. A cell of more than ``cell_size``
-    vectors is split in the same way. Each level aims to miss half as many pairs as the one above it, so that all
-    levels together miss less than twice the share that ``recall`` allows.
+    vectors is split where that saves work, into parts that overlap enough to keep every link. So ``cell_size`` and
+    ``block_size`` never change the result.
 
     With ``within``, only rows with the same non-null value of it are compared. Vectors that are null, empty, zero, or
     have a null or non-finite component link with nothing, and neither do two of different lengths. Equal vectors

@@ -16,10 +16,15 @@ _LEAST_GAIN = 1e-4
 def fit_centres(sample: np.ndarray, cells: int, threshold: float, recall: float) -> tuple[np.ndarray, int]:
     """At most ``cells`` centres for unit rows in random order, and how many of the nearest ones each vector joins."""
     training = sample[: max(len(sample) - TRIAL_SIZE, math.ceil(len(sample) / 2))]
-    centres = _kept_apart(spherical_kmeans(training, _kept_apart(training[:cells], threshold)), threshold)
+    centres = distinct_centres(training, cells, threshold)
     return centres, max(FEWEST_PROBES, _probes_needed(sample[-TRIAL_SIZE:], centres, threshold, recall))
 
 
+def distinct_centres(sample: np.ndarray, cells: int, threshold: float) -> np.ndarray:
+    """At most ``cells`` centres for unit rows in random order, of which no two would link."""
+    return _kept_apart(spherical_kmeans(sample, _kept_apart(sample[:cells], threshold)), threshold)
+
+
 def spherical_kmeans(directions: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """Unit centres for unit rows, moved from ``seeds`` until the mean cosine to the nearest stops rising."""
     centres, fit = seeds.copy(), -math.inf

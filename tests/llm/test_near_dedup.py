@@ -166,6 +166,25 @@ def test_large_cells_are_split_and_each_pair_still_counts_once(spark, monkeypatc
     assert links.sum() >= 0.96 * expected.sum() > 10_000
 
 
+def test_cell_size_does_not_change_the_result(spark, monkeypatch):
+    """Half of the cells are split, so that many pairs share both a split cell and a whole one."""
+    chance, runs, tiles = np.random.default_rng(5), [], embedding_dedup._tiles
+    matrix = chance.normal(size=(2000, 8)).repeat(10, axis=0) + chance.normal(scale=0.3, size=(20_000, 8))
+    matrix[:500] = matrix[0] + chance.normal(scale=0.05, size=(500, 8))
+
+    def recorded_tiles(members, sizes, block_size):
+        runs.append(sizes.collect())
+        return tiles(members, sizes, block_size)
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", recorded_tiles)
+    rows = embeddings(spark, ((*row, 0) for row in enumerate(matrix.tolist())))
+    whole = embedding_duplicates(rows, 0.93, max_cells=48, cell_size=len(matrix))
+    split = embedding_duplicates(rows, 0.93, max_cells=48, cell_size=int(np.median([cell.others for cell in runs[0]])))
+    assert [{len(cell.path) for cell in cells} for cells in runs] == [{1}, {1, 2}]
+    assert split.groupBy().sum("n_links").first() == whole.groupBy().sum("n_links").first()
+    assert values(split) == values(whole)
+
+
 def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark):
     """Pairing these vectors would take minutes."""
     matrix = np.ones(8) + np.random.default_rng(3).normal(scale=0.03, size=(60_000, 8))
