@@ -16,6 +16,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +54,10 @@ class CellIndex:
     cell_size: int
 
     def assign(self, nodes: DataFrame) -> DataFrame:
-        """The stored vectors with their first-level ``cells``, and the one whose ``core`` they are in, if any."""
+        """The stored vectors with their first-level ``cells``, and the one whose ``core`` they are in, if any.
+
+        The centres are for the most common length. Vectors of any other share one cell per scope and length.
+        """
         centres, probes = self._fit_first_level(nodes)
         assign = partial(_assign, nodes.sparkSession.sparkContext.broadcast(centres), probes, self.threshold)
         schema = f"{ddl(dict(nodes.dtypes))}, cells array<int>, core int"
@@ -79,13 +83,14 @@ class CellIndex:
         return F.greatest(F.least(wanted, F.floor(SAMPLE_COMPONENTS / width)), F.lit(1))
 
     def _fit_first_level(self, nodes: DataFrame) -> tuple[np.ndarray, int]:
-        shape = F.count("*"), F.mode(F.size("vector"), deterministic=True)
-        vectors, width, size = nodes.agg(*shape, self._sample_size(*shape)).first()
-        if not vectors:
+        lengths = nodes.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width")
+        commonest = lengths.select("count", "width", self._sample_size(F.col("count"), F.col("width"))).first()
+        if commonest is None:
             return np.ones((1, 1), np.float32), 1
+        vectors, width, size = commonest
         draw = F.pmod(F.xxhash64("scope", "vector"), F.lit(1 << 62))
         likely = nodes.where(draw <= min(1.0, (1.25 * size + 64) / vectors) * (1 << 62))
-        drawn = likely.orderBy(draw).limit(size).select(F.slice("vector", 1, width).alias("vector")).toArrow()
+        drawn = likely.where(F.size("vector") == width).orderBy(draw).limit(size).select("vector").toArrow()
         cells = min(math.isqrt(vectors), self.max_cells)
         return fit_centres(_single_precision(drawn, width), cells, self.threshold, self.recall)
 
@@ -152,9 +157,11 @@ def _assign(broadcast: Broadcast, probes: int, threshold: float, batches: Batche
             directions = directions_of(rows["vector"], width)
             cells = nearest_centres(directions, centres, probes)
             cosines = np.einsum("vw,vcw->vc", directions, centres[cells])
-            is_outside = (cosines.max(axis=1) < core_cosine) | (rows["vector"].value_lengths().to_numpy() != width)
+            has_other_length = rows["vector"].value_lengths().to_numpy() != width
+            is_outside = (cosines.max(axis=1) < core_cosine) | has_other_length
             core = pa.array(cells[np.arange(len(rows)), cosines.argmax(axis=1)], mask=is_outside)
-            yield rows.append_column("cells", _as_lists(cells)).append_column("core", core)
+            joined = pc.if_else(has_other_length, pa.scalar([0], pa.list_(pa.int32())), _as_lists(cells))
+            yield rows.append_column("cells", joined).append_column("core", core)
 
 
 def _in_reach(rows: pa.Table, centres: np.ndarray, threshold: float) -> Iterator[np.ndarray]:

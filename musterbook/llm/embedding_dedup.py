@@ -48,7 +48,8 @@ def embedding_duplicates(
     ``SAMPLE_PER_CELL`` vectors each, and 2,048 more measure how many cells a vector must join to reach ``recall``.
     That sample holds at most ``SAMPLE_COMPONENTS`` numbers; every row is indexed. A cell of more than ``cell_size``
     vectors is split where that saves work, into parts that overlap enough to keep every link. So ``cell_size`` and
-    ``block_size`` never change the result.
+    ``block_size`` never change the result. The centres serve the most common vector length; vectors of any other
+    start in one cell per length, so none of their links is missed.
 
     With ``within``, only rows with the same non-null value of it are compared. Vectors that are null, empty, zero, or
     have a null or non-finite component link with nothing, and neither do two of different lengths. Equal vectors

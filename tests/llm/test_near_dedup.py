@@ -192,6 +192,27 @@ def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark):
     assert values(found.groupBy("n_links", "component_id").count()) == {(59_999, 0, 60_000): 1}
 
 
+@pytest.mark.parametrize("cell_size", [embedding_dedup.CELL_SIZE, 250])
+def test_vectors_of_less_common_lengths_keep_all_their_links(spark, cell_size):
+    chance = np.random.default_rng(6)
+    usual, shorter = chance.normal(size=(2000, 8)), chance.normal(size=(600, 3))
+    # These pairs are alike only beyond the usual length.
+    longer = np.hstack([chance.normal(scale=0.1, size=(600, 8)), chance.normal(size=(300, 24)).repeat(2, axis=0)])
+    rows, expected = [], Counter()
+    for start, matrix in ((0, longer), (600, shorter)):
+        labels = np.arange(600) // 300
+        pairs = cosine_pairs(matrix, labels, 0.93)
+        links = np.bincount(pairs.ravel(), minlength=600)
+        for number, first in enumerate(least_reachable(600, pairs.tolist())):
+            rows.append((start + number, matrix[number].tolist(), int(labels[number])))
+            expected[start + number, links[number], start + first, number == first] += 1
+    rows += [(*row, 0) for row in enumerate(usual.tolist(), 1200)]
+
+    found = embedding_duplicates(embeddings(spark, rows), 0.93, "label", cell_size=cell_size)
+    assert found.where("vec_id < 600 AND NOT kept").count() == 300
+    assert values(found.where("vec_id < 1200")) == expected
+
+
 def test_odd_vectors(spark):
     lonely = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(number, vector, 1) for number, vector in enumerate(lonely * 2)]
