@@ -1,5 +1,7 @@
 """Reading documents' columns, and applying to whole rows the decisions that were made on narrow ones."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,12 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A-Z in lower case, and all other letters as they are."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def row_key() -> Column:
     """What finds a row again without its text. It works for null ids and for different texts under one id."""
     return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash")).alias("row_key")

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from musterbook.llm.documents import read_table
 from musterbook.llm.embedding_dedup import embedding_duplicates
 from musterbook.llm.exact_dedup import exact_duplicates
+from musterbook.llm.host_rules import judge_by_host
 from musterbook.llm.mixing import mix_sources, rotating_schedules
 from musterbook.llm.packing import file_section, pack_documents
+from musterbook.llm.periodic_runs import find_periodic_runs, most_repeated
 from musterbook.llm.quality import classify_quality
 from musterbook.llm.secret_scan import BASE_RULES, scan_secrets
 from musterbook.llm.simhash import near_duplicates
+from musterbook.llm.spelling_variants import group_spellings, word_occurrences
 from musterbook.llm.token_counts import longest_prefix_within, prefix_token_counts, total_tokens
 from musterbook.llm.token_files import read_token_files, write_token_files
 from musterbook.llm.url_filter import judge_urls, rule_table
@@ -51,6 +54,19 @@ def piece_report(pieces: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
+def run_report(searched: DataFrame) -> DataFrame:
+    """The result of ``find_periodic_runs`` as each document's most repeated run, with digests of the rest."""
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return searched.withColumn("best", most_repeated(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def secret_spans(spark: SparkSession, source: str) -> DataFrame:
     """Each document's secrets as kind:start:end, with counts and a digest of those of the three base kinds."""
 
@@ -132,7 +148,25 @@ def token_files(spark: SparkSession, source: str, target: str | None = None) ->
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def spelling_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Each word of the corpus's vocabulary, with the far more common spelling that it is one edit away from."""
+    return group_spellings(word_occurrences(read_table(spark, source, "documents")))
+
+
+def host_rule_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each document passes the quality rules, by its own text and by the record of its source."""
+    return judge_by_host(read_table(spark, source, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "failed_rules", "domain", "host_rate", "host_failed_rules",
+    )
+
+
+def periodic_runs(spark: SparkSession, source: str) -> DataFrame:
+    """How many loops of repeated words each document has, the most repeated one, and a digest of it collapsed."""
+    return run_report(find_periodic_runs(read_table(spark, source, "documents")))
+
+
 REPORTS = (
-    secret_spans, quality_scores, url_verdicts, exact_duplicate_groups, simhash_groups, embedding_groups, source_mix,
-    token_counts, packed_pieces, token_files,
+    secret_spans, quality_scores, host_rule_verdicts, url_verdicts, periodic_runs, spelling_variants,
+    exact_duplicate_groups, simhash_groups, embedding_groups, source_mix, token_counts, packed_pieces, token_files,
 )

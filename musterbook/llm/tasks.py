@@ -70,10 +70,10 @@ def spans_of_about(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def small_text_batches(batches: Iterable[pa.RecordBatch]) -> Batches:
-    """The same rows in batches of a few megabytes of ``text``, since work arrays are many times that size."""
+def small_text_batches(batches: Iterable[pa.RecordBatch], limit: int = TEXT_BYTES_PER_BATCH) -> Batches:
+    """The same rows in batches of at most ``limit`` bytes of ``text``, since work arrays are many times that size."""
     for batch in batches:
-        for start, stop in spans_of_about(pc.binary_length(batch["text"]).to_numpy(), TEXT_BYTES_PER_BATCH):
+        for start, stop in spans_of_about(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch.slice(start, stop - start)
 
 

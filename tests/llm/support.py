@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections.abc import Iterable
 from functools import cache
 from pathlib import Path
@@ -22,6 +23,7 @@ needs_tokenizer = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="
 CLASHING_NAMES = (
     "document", "row_key", "size", "slice", "draw", "target", "position", "score", "strength", "features", "quality",
     "digest", "kept", "place", "node", "block", "start", "ids", "section", "count", "host", "rule", "odd.name",
+    "domain", "n_words", "failures", "runs", "collapsed", "head", "middle", "width", "form", "root",
 )
 
 _SYLLABLES = ["ba", "re", "the", "on", "ing", "é", "schü", "lo", "ti", "ka", "mu", "ven", "a", "os"]
@@ -41,6 +43,11 @@ def junk(seed: int, words: int) -> str:
     return ["### ".join(parts), "!! ".join(parts).upper(), " ".join(sorted(parts[:3] * (words // 3)))][seed % 3]
 
 
+def plain_words(text: str | None) -> list[str]:
+    """The runs of anything but ASCII white space."""
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
 def odd_rows() -> list[tuple[int | None, str | None]]:
     """Nulls, empty and very long texts, equal texts, a repeated row, and two texts under one id."""
     return [

@@ -34,6 +34,15 @@ COLUMNS = {
     queries.token_counts: "doc_id:bigint,n_bytes:bigint,n_tokens:bigint,over_limit:boolean,chars_within_limit:bigint",
     queries.embedding_groups: "vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean",
     queries.token_files: "doc_id:bigint,start:bigint,n_tokens:bigint,ids_crc32:bigint",
+    queries.spelling_variants: "word:string,form:string,root:string,n:bigint,n_near:bigint,form_n:bigint",
+    queries.host_rule_verdicts: (
+        "doc_id:bigint,n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,n_repeat_words:bigint,"
+        "base_failed:boolean,kept:boolean,failed_rules:string,domain:string,host_rate:double,host_failed_rules:string"
+    ),
+    queries.periodic_runs: (
+        "doc_id:bigint,n_runs:bigint,start:bigint,length:bigint,period:bigint,exponent_milli:bigint,"
+        "runs_sha256:string,collapsed_sha256:string"
+    ),
 }
 
 
@@ -64,7 +73,10 @@ def results(spark, corpus, empty_corpus):
 def test_query_covers_its_whole_table(results, query, size):
     result = results[query, size].result()
     assert result.schema.simpleString() == f"struct<{COLUMNS[query]}>"
-    assert {row[0] for row in result.collect()} == set(range(size))
+    if query is queries.spelling_variants:
+        assert result.isEmpty() == (size == 0)
+    else:
+        assert {row[0] for row in result.collect()} == set(range(size))
 
 
 @pytest.mark.parametrize("query", [queries.exact_duplicate_groups, queries.url_verdicts])
