@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from musterbook import codes
-from musterbook.functions.dates import Day, year_day
+from musterbook.functions.dates import census_date
 from musterbook.functions.logic import first_match, holds, none_of
 from musterbook.rules import Rules
 
@@ -19,15 +19,15 @@ def is_continuing() -> Column:
     return F.col("prim_asgn_end_date") == F.lit(codes.CONTINUING_APPOINTMENT)
 
 
-def is_within_term(rules: Rules, day: Day = codes.CENSUS_DAY) -> Column:
-    """Whether the agreed end of the appointment, if it has one that binds, is yet to pass on ``day``."""
-    lapsed = (F.col("prim_asgn_end_date") < year_day(*day)) & ~is_continuing()
+def is_within_term(rules: Rules, day: Column | None = None) -> Column:
+    """Whether an agreed end that binds, if there is one, is yet to pass on ``day``, by default the census date."""
+    lapsed = (F.col("prim_asgn_end_date") < (census_date() if day is None else day)) & ~is_continuing()
     if rules.no_position_never_ends:
         lapsed &= none_of("pos_nbr", [codes.NO_POSITION])
     return ~holds(lapsed)
 
 
-def counts_in_census(rules: Rules, day: Day = codes.CENSUS_DAY) -> Column:
+def counts_in_census(rules: Rules, day: Column | None = None) -> Column:
     """Academic, staff and graduate appointments that are employed, within term and not no-pay."""
     return (
         employee_class().isin(*codes.CENSUS_CLASSES)

@@ -10,19 +10,23 @@ from musterbook.functions.dates import census_date, covers
 from musterbook.functions.logic import none_of, recode
 from musterbook.operators.compare import DIFFERS, EQUAL, ONLY_NEW, ONLY_OLD, compare_sets
 from musterbook.sources.extracts import Extracts
+from musterbook.sources.layout import quoted
 from musterbook.sources.schemas import APPOINTMENT
 
 
 def extract_change_feed(spark: SparkSession, source: str) -> DataFrame:
-    """The pay versions that each extract inserted, updated or deleted, with the salary before and after."""
-    extracts = Extracts(spark, source)
+    """The pay versions that each extract inserted, updated or deleted, with the salary before and after.
+
+    A change in any column of the files is an update, whether or not that column is declared.
+    """
+    extracts = Extracts(spark, source, as_stored=True)
     earlier, later = _consecutive_extracts(extracts, "base_pay")
     version = [*APPOINTMENT, "src_stype", "base_pay_start_date"]
     return _changes(
         later,
         earlier.withColumn("cyear", F.col("cyear") + 1),
         version,
-        content=[name for name in later.columns if name not in version],
+        content=[quoted(name) for name in later.columns if name not in version],
         names=("insert", "update", "delete"),
         old_anl_sal=F.max(F.when(F.col("in_old"), F.col("anl_sal"))),
         new_anl_sal=F.max(F.when(F.col("in_new"), F.col("anl_sal"))),

@@ -20,6 +20,7 @@ from musterbook.plans.records import appointment_records, with_status_name
 from musterbook.plans.relations import RELATION_INPUTS, org_relations, org_relations_of_all_on_file
 from musterbook.rules import CURRENT, Rules
 from musterbook.session import all_at_once
+from musterbook.sources.calendars import Calendar
 from musterbook.sources.extracts import Extracts
 from musterbook.sources.layout import conform
 from musterbook.sources.scratch import materialize
@@ -44,7 +45,8 @@ class Census:
     Tables entered in ``stored`` are read from there instead of being computed again.
 
     ``day`` decides which rows are in force and which terms have ended; hire windows, ages and horizons keep
-    their dates. ``detailed`` positions also have ``emp_status_nm`` and ``derived_rank``.
+    their dates. A ``calendar`` gives each year a day and an org extract of its own, in place of ``years`` and
+    ``day``. ``detailed`` positions also have ``emp_status_nm`` and ``derived_rank``.
     """
 
     def __init__(
@@ -55,8 +57,9 @@ class Census:
         rules: Rules = CURRENT,
         day: Day = codes.CENSUS_DAY,
         detailed: bool = False,
+        calendar: Calendar | None = None,
     ):
-        self.extracts = Extracts(spark, source, years, day)
+        self.extracts = Extracts(spark, source, years, day, calendar=calendar)
         self.rules = rules
         self.detailed = detailed
         self.layouts = DETAILED_LAYOUTS if detailed else LAYOUTS
@@ -76,8 +79,8 @@ class Census:
     @cached_property
     def hierarchy(self) -> DataFrame:
         """The org hierarchy, stored so that its size is known before it is broadcast."""
-        merged = merged_hierarchy(self.extracts.table("org_level"), self.extracts.table("org_master"))
-        return materialize(merged, "hierarchy")
+        sources = self.extracts.table("org_level"), self.extracts.table("org_master")
+        return materialize(merged_hierarchy(*sources, self.rules.distinct_placements), "hierarchy")
 
     @cached_property
     def additional_ranks(self) -> DataFrame:
@@ -90,12 +93,13 @@ class Census:
 
     def population(self) -> DataFrame:
         """The records of the appointments that count in the census."""
-        counted = appointment_records(self.extracts, self.rules).where(counts_in_census(self.rules, self.extracts.day))
+        counts = counts_in_census(self.rules, self.extracts.as_of())
+        counted = appointment_records(self.extracts, self.rules).where(counts)
         return with_status_name(counted, self.extracts) if self.detailed else counted
 
     def everyone(self) -> DataFrame:
         """The records of all appointments on file, with the census filters as flags."""
-        flags = positions.population_flags(self.rules, self.extracts.day)
+        flags = positions.population_flags(self.rules, self.extracts.as_of())
         return appointment_records(self.extracts, self.rules).withColumns(flags)
 
     @_reusable

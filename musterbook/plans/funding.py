@@ -11,6 +11,7 @@ from musterbook.functions.logic import recode
 from musterbook.functions.measures import FTE, MONEY, PERCENT, from_percent, ratio, total
 from musterbook.operators.joins import lookup_join, splittable_join
 from musterbook.operators.reshape import spread_measures
+from musterbook.operators.selection import union_all
 from musterbook.plans.hierarchy import with_placement
 from musterbook.rules import Rules
 from musterbook.sources.extracts import Extracts, base_salaries, booked_costs
@@ -48,6 +49,10 @@ def appointment_fund_shares(extracts: Extracts) -> DataFrame:
     and multiplied in rather than joined one by one, so repeats never inflate the shuffle. An
     appointment then has at most one row per fund master entry, which bounds the window.
     """
+    return union_all(map(_fund_shares, extracts.parts()))
+
+
+def _fund_shares(extracts: Extracts) -> DataFrame:
     measures = {"wt_pct": PERCENT, "pymt_wage_typ_amt": MONEY}
     lines = (
         booked_costs(extracts.snapshot("cost_distribution"))

@@ -35,9 +35,10 @@ def master_placements(org_master: DataFrame) -> DataFrame:
     return placed.select(*HIERARCHY_COLUMNS)
 
 
-def merged_hierarchy(org_level: DataFrame, org_master: DataFrame) -> DataFrame:
-    """The preferred source's rows, and the org master's for the orgs that it lacks."""
-    return prioritised_union([level_placements(org_level), master_placements(org_master)], ["cyear", "org_code"])
+def merged_hierarchy(org_level: DataFrame, org_master: DataFrame, distinct: bool = False) -> DataFrame:
+    """The preferred source's rows, and the org master's for the orgs that it lacks; equal ones once if ``distinct``."""
+    merged = prioritised_union([level_placements(org_level), master_placements(org_master)], ["cyear", "org_code"])
+    return merged.distinct() if distinct else merged
 
 
 def with_placement(

@@ -143,3 +143,8 @@ DETAILED_LAYOUTS: dict[str, Layout] = {
     **LAYOUTS,
     "person_position_job": {**LAYOUTS["person_position_job"], "emp_status_nm": "string", "derived_rank": "int"},
 }
+
+
+def person_column(table: str) -> str:
+    """What a published table calls the person id."""
+    return "person_id" if "person_id" in LAYOUTS[table] else "pers_id"

@@ -17,7 +17,6 @@ from musterbook.functions.appointments import (
     is_salaried,
     is_within_term,
 )
-from musterbook.functions.dates import Day
 from musterbook.functions.logic import holds, one_zero, recode, yes_no
 from musterbook.functions.measures import PERCENT
 from musterbook.functions.ranks import appointment_rank, rank_from_code, rank_from_job_title, reported_rank
@@ -74,7 +73,7 @@ def joined_positions(records: DataFrame, extracts: Extracts, hierarchy: DataFram
     return with_person(placed.withColumn("copies", copies).drop("ties", "placements"), extracts)
 
 
-def population_flags(rules: Rules, day: Day) -> dict[str, Column]:
+def population_flags(rules: Rules, day: Column) -> dict[str, Column]:
     """The census filters as columns, for the table that keeps everyone. ``active`` is 'Y' or null."""
     return {
         "active": F.when(F.isnotnull("emp_status_cd"), "Y"),

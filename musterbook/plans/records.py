@@ -4,29 +4,33 @@ No source has a unique key. Where a key has several rows in force, every combina
 ``quality.sources.duplicate_key_report`` lists those keys.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook import codes
 from musterbook.functions.appointments import employee_class
-from musterbook.functions.dates import Day, census_date, covers, null_from_year, year_day
+from musterbook.functions.dates import census_date, covers, null_from_year, year_day
 from musterbook.functions.logic import first_match, holds, one_zero, recode, yes_no
 from musterbook.operators.joins import fan_out_join, lookup_join, splittable_join, spread_if_small
+from musterbook.operators.selection import union_all
 from musterbook.plans import layouts
 from musterbook.rules import Rules
 from musterbook.sources.extracts import Extracts, base_salaries
 from musterbook.sources.schemas import APPOINTMENT, AUDIT_COLUMNS, PERSON
 
+# An appointment without actions is neither disabled nor a new hire.
+_WITHOUT_ACTIONS = {"ltd": "N", "new_hires_act": 0}
 
-def appointment_statuses(actions: DataFrame, rules: Rules, day: Day = codes.CENSUS_DAY) -> DataFrame:
+
+def appointment_statuses(actions: DataFrame, rules: Rules, day: Column | None = None) -> DataFrame:
     """Census status, summer-hire flag and long-term disability flag, from one pass over the actions.
 
     An appointment has a row for each employed status in force on ``day``, or one with a null status.
-    The two flags always refer to the regular census date.
+    The two flags always refer to the regular census date, which is also the default day.
     """
     action, status, start = F.col("actn_typ_cd"), F.col("emp_status_cd"), F.col("start_date")
     on_leave, active = status == codes.ON_LEAVE, status == codes.ACTIVE
-    in_force = covers(year_day(*day))
+    in_force = covers(census_date() if day is None else day)
     summer_hire = (action == codes.HIRE_ACTION) & (on_leave | active) & start.between(year_day(7, 1), year_day(9, 30))
     disability = (action == codes.LEAVE_ACTION) & on_leave & F.col("cust_status_cd").isin(*codes.DISABILITY_REASONS)
     last_disability = F.max(F.when(disability, start))
@@ -72,14 +76,12 @@ def tidy_assignments(assignments: DataFrame) -> DataFrame:
 
 def assigned_jobs(extracts: Extracts) -> DataFrame:
     """Assignments in force with their job; those to an unknown job drop out, before any shuffle."""
-    jobs = extracts.snapshot("job_catalog").select("cyear", "job_cd", *layouts.JOB_ATTRIBUTES)
-    return lookup_join(tidy_assignments(extracts.snapshot("primary_assignment")), jobs, ["cyear", "job_cd"], "inner")
+    return _with_job(tidy_assignments(extracts.snapshot("primary_assignment")), extracts)
 
 
 def with_status(records: DataFrame, extracts: Extracts, rules: Rules) -> DataFrame:
-    """Add ``appointment_statuses``. An appointment without actions is neither disabled nor a new hire."""
-    statuses = appointment_statuses(extracts.table("personnel_action"), rules, extracts.day)
-    return splittable_join(records, statuses, APPOINTMENT, "left").fillna({"ltd": "N", "new_hires_act": 0})
+    """Add ``appointment_statuses``."""
+    return splittable_join(records, _statuses(extracts, rules), APPOINTMENT, "left").fillna(_WITHOUT_ACTIONS)
 
 
 def with_status_name(records: DataFrame, extracts: Extracts) -> DataFrame:
@@ -91,11 +93,8 @@ def with_status_name(records: DataFrame, extracts: Extracts) -> DataFrame:
 
 def appointment_records(extracts: Extracts, rules: Rules) -> DataFrame:
     """Assignments in force that have a holder, a base salary and a job, with everything known by appointment."""
-    pay = base_salaries(extracts.snapshot("base_pay")).select(*APPOINTMENT, *layouts.PAY_ATTRIBUTES)
-    paid = splittable_join(assigned_jobs(extracts), pay, APPOINTMENT)
-    held = fan_out_join(paid, extracts.snapshot("crosswalk"), APPOINTMENT, "inner")
-    records = spread_if_small(held, extracts.table("primary_assignment"))
-    return with_status(records, extracts, rules).withColumns(
+    joined = ((_join_in_buckets if part.is_bucketed else _join_by_shuffle)(part, rules) for part in extracts.parts())
+    return union_all(joined).withColumns(
         {
             "emp_cat_cd_1": employee_class(),
             "temp_on_call": yes_no(F.col("emp_sgrp_cd").isin(*codes.TEMPORARY_SUBGROUPS)),
@@ -110,3 +109,34 @@ def with_person(records: DataFrame, extracts: Extracts) -> DataFrame:
     people = extracts.snapshot("person").select(*PERSON, *layouts.PERSON_ATTRIBUTES)
     with_details = fan_out_join(records, people, PERSON)
     return splittable_join(with_details, highest_certificates(extracts.table("education")), PERSON, "left")
+
+
+def _join_by_shuffle(extracts: Extracts, rules: Rules) -> DataFrame:
+    paid = splittable_join(assigned_jobs(extracts), _salaries(extracts), APPOINTMENT)
+    held = fan_out_join(paid, extracts.snapshot("crosswalk"), APPOINTMENT, "inner")
+    return with_status(spread_if_small(held, extracts.table("primary_assignment")), extracts, rules)
+
+
+def _join_in_buckets(extracts: Extracts, rules: Rules) -> DataFrame:
+    """The job comes last, because a catalog too large to broadcast would move the rows out of their buckets."""
+    key = list(APPOINTMENT)
+    records = (
+        tidy_assignments(extracts.snapshot("primary_assignment"))
+        .join(_salaries(extracts), key)
+        .join(extracts.snapshot("crosswalk"), key)
+        .join(_statuses(extracts, rules), key, "left")
+    )
+    return _with_job(records.fillna(_WITHOUT_ACTIONS), extracts)
+
+
+def _with_job(assignments: DataFrame, extracts: Extracts) -> DataFrame:
+    jobs = extracts.snapshot("job_catalog").select("cyear", "job_cd", *layouts.JOB_ATTRIBUTES)
+    return lookup_join(assignments, jobs, ["cyear", "job_cd"], "inner")
+
+
+def _salaries(extracts: Extracts) -> DataFrame:
+    return base_salaries(extracts.snapshot("base_pay")).select(*APPOINTMENT, *layouts.PAY_ATTRIBUTES)
+
+
+def _statuses(extracts: Extracts, rules: Rules) -> DataFrame:
+    return appointment_statuses(extracts.table("personnel_action"), rules, extracts.as_of())

@@ -69,10 +69,13 @@ def faculty_rank(spark: SparkSession, source: str) -> DataFrame:
     return ranked.select(*_TRACED_COLUMNS, "fac_rnk", "derived_rnk_bc", "derived_rank_rev", "rank_name")
 
 
-def org_hierarchy(spark: SparkSession, source: str) -> DataFrame:
-    """Each org's department and major unit per year, from the preferred source or else the org master."""
+def org_hierarchy(spark: SparkSession, source: str, distinct: bool = False) -> DataFrame:
+    """Each org's department and major unit per year, from the preferred source or else the org master.
+
+    A row that its source repeats stays repeated, unless ``distinct`` is set. Conflicting rows always stay.
+    """
     extracts = Extracts(spark, source)
-    return merged_hierarchy(extracts.table("org_level"), extracts.table("org_master"))
+    return merged_hierarchy(extracts.table("org_level"), extracts.table("org_master"), distinct)
 
 
 def classified_positions(spark: SparkSession, source: str) -> DataFrame:

@@ -1,15 +1,27 @@
-"""Turn delivered files into typed tables."""
+"""Turn delivered files into typed tables, and arrange extracts for repeated runs."""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from musterbook.operators.joins import HOT_KEY_ROWS, lookup_join
+from musterbook.operators.selection import union_all
 from musterbook.plans.layouts import ASSIGNMENT_ATTRIBUTES
 from musterbook.plans.records import tidy_assignments
+from musterbook.plans.steps import position_star
+from musterbook.session import side_by_side
+from musterbook.sources import files
+from musterbook.sources.buckets import Bucketing
 from musterbook.sources.csv_files import read_yearly_csv
+from musterbook.sources.extracts import Extracts
 from musterbook.sources.layout import subset
-from musterbook.sources.schemas import APPOINTMENT, SOURCE_LAYOUTS
-from musterbook.sources.scratch import output_folder
+from musterbook.sources.schemas import APPOINTMENT, APPOINTMENT_TABLES, SOURCE_LAYOUTS
+from musterbook.sources.scratch import materialize, output_folder
 from musterbook.sources.yearly_table import YearlyTable
 
+_BUCKET_BYTES = 256 * 1024 * 1024
+
 _ASSIGNMENT_LAYOUT = subset(
     SOURCE_LAYOUTS["primary_assignment"], [*APPOINTMENT, "start_date", "end_date", *ASSIGNMENT_ATTRIBUTES]
 )
@@ -23,3 +35,52 @@ def load_drifting_extracts(spark: SparkSession, source: str, target: str | None
     """
     table = YearlyTable(spark, f"{output_folder(spark, target)}/primary_assignment.parquet", _ASSIGNMENT_LAYOUT)
     return table.replace_years(tidy_assignments(read_yearly_csv(spark, source, _ASSIGNMENT_LAYOUT)))
+
+
+def bucket_extracts(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    buckets: int | None = None,
+    hot_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Copy the extracts to a new folder in which the rows of each appointment lie together.
+
+    Every job takes the copy as its source and returns the same rows. A census then joins assignment, pay, holder and
+    actions, and totals each appointment's funds, without a shuffle. That pays where one delivery is run several
+    times, for other days or rules. By default there is a bucket per 256 MB, and at least one per core. Appointments
+    with more than ``hot_rows`` rows stay outside the buckets. Returns the stored rows per table and year.
+    """
+    extracts, copy = Extracts(spark, source, as_stored=True), Extracts(spark, output_folder(spark, target))
+    extracts.require(SOURCE_LAYOUTS)
+    if files.child_names(spark, copy.folder):
+        raise FileExistsError(copy.folder)
+    if buckets is None:
+        size = sum(files.total_bytes(spark, extracts.path(table)) for table in APPOINTMENT_TABLES)
+        buckets = max(spark.sparkContext.defaultParallelism, math.ceil(size / _BUCKET_BYTES))
+    keys = union_all(extracts.table(table).select(*APPOINTMENT) for table in APPOINTMENT_TABLES)
+    hot = materialize(keys.groupBy(*APPOINTMENT).count().where(F.col("count") > hot_rows), "hot_appointments")
+    bucketing = Bucketing(buckets, hot.count())
+
+    def store(table: str) -> None:
+        rows, path = extracts.table(table), copy.path(table)
+        if table not in APPOINTMENT_TABLES:
+            rows.write.parquet(path)
+            return
+        bucketing.write(lookup_join(rows, hot, APPOINTMENT, "left_anti"), path, hot=False)
+        if bucketing.hot_appointments:
+            bucketing.write(lookup_join(rows, hot, APPOINTMENT, "left_semi"), path, hot=True)
+
+    side_by_side(spark, store, SOURCE_LAYOUTS)
+    bucketing.record(spark, copy.folder)
+    stored = union_all(copy.table(table).select(F.lit(table).alias("table_name"), "cyear") for table in SOURCE_LAYOUTS)
+    return stored.groupBy("table_name", "cyear").agg(F.count("*").alias("row_count"))
+
+
+def bucketed_position_star(
+    spark: SparkSession, source: str, target: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Store the extracts in buckets by appointment, and assemble the rows of ``position_star`` from them."""
+    folder = output_folder(spark, target)
+    bucket_extracts(spark, source, folder, buckets)
+    return position_star(spark, folder)

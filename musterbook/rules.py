@@ -36,6 +36,7 @@ class Rules:
         staff_group_by_unit_letter: the staff group is the category's second character.
         relate_all_on_file: org relations include unsalaried appointments' payers and the
             reporting lines of appointments outside the census, but no unidentified people.
+        distinct_placements: a hierarchy row that its source repeats does not repeat the org's positions.
     """
 
     no_position_never_ends: bool = True
@@ -55,6 +56,7 @@ class Rules:
     fund_regular_only: bool = True
     staff_group_by_unit_letter: bool = False
     relate_all_on_file: bool = False
+    distinct_placements: bool = False
 
 
 CURRENT = Rules()

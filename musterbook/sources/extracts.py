@@ -1,20 +1,32 @@
 """Typed access to a folder of source tables."""
 
-import re
 from collections.abc import Iterable
+from copy import copy
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook import codes
-from musterbook.functions.dates import Day, covers, year_day
+from musterbook.functions.dates import Day, year_day
+from musterbook.operators.selection import union_all
 from musterbook.session import allow_hot_key_splits, side_by_side
 from musterbook.sources import files
+from musterbook.sources.buckets import HOT_COLUMN, Bucketing
+from musterbook.sources.calendars import Calendar
 from musterbook.sources.layout import Layout, LayoutError, ddl, text
-from musterbook.sources.schemas import OPTIONAL_COLUMNS, SOURCE_LAYOUTS, VALIDITY_COLUMNS, WIDENING_TABLES
+from musterbook.sources.schemas import (
+    APPOINTMENT_TABLES,
+    ORG_TABLES,
+    SOURCE_LAYOUTS,
+    VALIDITY_COLUMNS,
+    WIDENING_TABLES,
+    is_slot_column,
+    needed_columns,
+)
+from musterbook.sources.year_index import YearIndex
 
-_NUMBERED_COLUMN = re.compile(r"\w+_\d+")
 _COMMON_YEAR = 2001
 
 
@@ -23,8 +35,9 @@ class Extracts:
 
     ``years`` restricts every table to some extracts. The filter reaches the scan, so tables
     partitioned by ``cyear`` are read only for those years. ``day`` is the month and day of each
-    extract's year on which snapshots are taken. Tables have their declared columns or, with
-    ``as_stored``, all those that any of their files has.
+    extract's year on which snapshots are taken. A ``calendar`` takes the place of both, and also says
+    which org extract each year gets. Tables have their declared columns or, with ``as_stored``, all
+    those that any of their files has.
     """
 
     def __init__(
@@ -34,34 +47,73 @@ class Extracts:
         years: Iterable[int] | None = None,
         day: Day = codes.CENSUS_DAY,
         as_stored: bool = False,
+        calendar: Calendar | None = None,
     ):
         date(_COMMON_YEAR, *day)  # Refuse a day that some years lack.
         allow_hot_key_splits(spark)
+        years = calendar.days if calendar else years
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.years = None if years is None else sorted(years)
-        self.day = day
+        self._day = day
+        self._calendar = calendar
         self._as_stored = as_stored
-        self._stored_layouts: dict[str, Layout] = {}
+        self._is_hot_part: bool | None = None
+        self._indexes = {table: YearIndex(spark, self.path(table)) for table in SOURCE_LAYOUTS}
         self._years_found: dict[str, list[int]] = {}
         self._scans: dict[str, DataFrame] = {}
         self._checked: set[str] = set()
 
+    def path(self, table: str) -> str:
+        """Where a table is stored."""
+        return f"{self.folder}/{table}.parquet"
+
+    def as_of(self) -> Column:
+        """The day on which the snapshot of a row's year is taken."""
+        return self._calendar.as_of() if self._calendar else year_day(*self._day)
+
     def all_years(self, table: str) -> DataFrame:
-        """A table's rows, ignoring ``years``."""
+        """A table's rows, ignoring ``years`` and ``calendar``."""
+        path = self.path(table)
         if table not in self._scans:
-            self._scans[table] = self.spark.read.schema(ddl(self._layout(table))).parquet(self._path(table))
-        return self._scans[table]
+            self._scans[table] = self.spark.read.schema(ddl(self._layout(table))).parquet(path).drop(HOT_COLUMN)
+        if self._is_hot_part is None or table not in APPOINTMENT_TABLES:
+            return self._scans[table]
+        return self._bucketing.read(self.spark, path, self._layout(table), self._is_hot_part)
 
     def table(self, table: str) -> DataFrame:
         """All rows of the chosen extracts, whatever their dates."""
         rows = self.all_years(table)
+        if self._calendar and table in ORG_TABLES:
+            return self._calendar.paired_orgs(rows)
         return rows if self.years is None else rows.where(F.col("cyear").isin(self.years))
 
     def snapshot(self, table: str) -> DataFrame:
-        """The rows in force on ``day`` of their extract's year; all rows of an undated table."""
-        rows = self.table(table)
-        return rows.where(covers(year_day(*self.day), *VALIDITY_COLUMNS[table])) if table in VALIDITY_COLUMNS else rows
+        """The rows in force on the day of their extract's year; all rows of an undated table.
+
+        Each year's day is a constant, which lets Parquet skip the row groups that hold no row in force. A test of
+        partition and dates together would not reach the files, so a table partitioned by year gets a scan per year.
+        """
+        rows, index = self.table(table), self._indexes[table]
+        if table not in VALIDITY_COLUMNS:
+            return rows
+        start, end = VALIDITY_COLUMNS[table]
+        days = {year: self._day_of(year) for year in (index.possible_years if self.years is None else self.years)}
+        tests = [f"cyear = {year} AND {start} <= {day} AND {end} >= {day}" for year, day in days.items()] or ["false"]
+        return union_all(map(rows.where, tests)) if index.partitions else rows.where(" OR ".join(tests))
+
+    def parts(self) -> list["Extracts"]:
+        """Views that share out the appointments: those in buckets and any hot ones, or just these extracts."""
+        if self._bucketing is None:
+            return [self]
+        bucketed, hot = copy(self), copy(self)
+        bucketed._is_hot_part, hot._is_hot_part = False, True
+        return [bucketed, hot] if self._bucketing.hot_appointments else [bucketed]
+
+    @property
+    def is_bucketed(self) -> bool:
+        """Whether this is the part whose appointment tables can be joined where they lie."""
+        return self._is_hot_part is False
 
     def years_in(self, table: str) -> list[int]:
         """The extract years that a table has rows for, ascending."""
@@ -71,14 +123,12 @@ class Extracts:
 
     def stored_layout(self, table: str) -> Layout:
         """The columns that any of a table's files has, in lower case."""
-        if table not in self._stored_layouts:
-            merged = self.spark.read.parquet(self._path(table), mergeSchema=True)
-            self._stored_layouts[table] = {name.lower(): data_type for name, data_type in merged.dtypes}
-        return self._stored_layouts[table]
+        return {name: kind for name, kind in self._indexes[table].merged_layout.items() if name != HOT_COLUMN}
 
     def require(self, tables: Iterable[str] | None = None) -> None:
         """Raise ``LayoutError`` naming every missing table and needed column; by default of the tables read so far.
 
+        Each chosen year is checked by its own files, and named if it lacks a column that other years have.
         A declared layout reads a missing column as null, so call this before overwriting anything.
         """
         unchecked = [table for table in list(tables or self._scans) if table not in self._checked]
@@ -88,13 +138,27 @@ class Extracts:
         self._checked.update(unchecked)
 
     def _missing_from(self, table: str) -> list[str]:
-        if not files.exists(self.spark, self._path(table)):
+        if not files.exists(self.spark, self.path(table)):
             return [table]
-        present = {*self.stored_layout(table), *OPTIONAL_COLUMNS}
-        return [f"{table}.{column}" for column in SOURCE_LAYOUTS[table] if column not in present]
-
-    def _path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        index, years, missing = self._indexes[table], self.years, []
+        if self._calendar and table in ORG_TABLES:
+            years = [entry.org_cyear for entry in self._calendar.entries]
+        layouts = {} if index.is_one_file else index.layouts(years)
+        for column in needed_columns(table):
+            lacking = [str(year) for year, layout in layouts.items() if column not in layout]
+            if (lacking or not layouts) and column not in index.merged_layout:
+                missing.append(f"{table}.{column}")
+            elif lacking:
+                missing.append(f"{table}.{column} in {' and '.join(lacking)}")
+        return missing
+
+    @cached_property
+    def _bucketing(self) -> Bucketing | None:
+        return Bucketing.of(self.spark, self.folder)
+
+    def _day_of(self, year: int) -> str:
+        month, day = self._day
+        return f"DATE '{self._calendar.days[year]}'" if self._calendar else f"make_date({year}, {month}, {day})"
 
     def _layout(self, table: str) -> Layout:
         declared = SOURCE_LAYOUTS[table]
@@ -102,7 +166,7 @@ class Extracts:
             return {name: declared.get(name, data_type) for name, data_type in self.stored_layout(table).items()}
         if table not in WIDENING_TABLES:
             return declared
-        return {**declared, **text(*filter(_NUMBERED_COLUMN.fullmatch, self.stored_layout(table)))}
+        return {**declared, **text(*(name for name in self.stored_layout(table) if is_slot_column(table, name)))}
 
 
 def base_salaries(pay: DataFrame) -> DataFrame:

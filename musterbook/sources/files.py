@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from contextlib import closing
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,42 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a file rather than a folder or nothing."""
+    store, location = locate(spark, path)
+    return store.isFile(location)
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    store, location = locate(spark, path)
+    return store.getContentSummary(location).getLength()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system."""
+    store, location = locate(spark, path)
+    return store.makeQualified(location).toString()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    store, location = locate(spark, path)
+    with closing(store.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, path: str, content: str) -> None:
+    """Make a small file appear whole or not at all. Raises ``FileExistsError`` rather than replace one."""
+    store, location = locate(spark, path)
+    _, draft = locate(spark, f"{location.getParent().toString()}/.draft-{uuid4().hex}")
+    with closing(store.create(draft)) as stream:
+        stream.write(content.encode())
+    if store.exists(location) or not store.rename(draft, location):
+        store.delete(draft, False)
+        raise FileExistsError(path)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     store, location = locate(spark, folder)
@@ -42,14 +79,26 @@ def fit_within(spark: SparkSession, file_uris: Iterable[str], max_bytes: int, ma
         max_bytes -= store.getFileStatus(location).getLen()
         if max_bytes < 0 or not uri.endswith(".parquet"):
             return False
-        reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        with closing(reader.open(store.getConf(), location)) as footer:
+        with _open_footer(spark, store, location) as footer:
             max_rows -= footer.getRecordCount()
         if max_rows < 0:
             return False
     return True
 
 
+def integer_span(spark: SparkSession, file: str, column: str) -> range | None:
+    """From the least to the greatest value of a Parquet file's integer column; None if its footer does not say."""
+    with _open_footer(spark, *locate(spark, file)) as footer:
+        extremes = []
+        for row_group in footer.getRowGroups():
+            chunks = (chunk for chunk in row_group.getColumns() if chunk.getPath().toDotString() == column)
+            statistics = next((chunk.getStatistics() for chunk in chunks), None)
+            if statistics is None or not statistics.hasNonNullValue():
+                return None
+            extremes += [statistics.genericGetMin(), statistics.genericGetMax()]
+    return range(min(extremes), max(extremes) + 1) if extremes and isinstance(extremes[0], int) else None
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a new folder that disappears when the application exits."""
     store, location = locate(spark, folder)
@@ -63,3 +112,7 @@ def locate(spark: SparkSession, path):
     """The Hadoop file system that holds a path, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _open_footer(spark: SparkSession, store, location) -> closing:
+    return closing(getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(store.getConf(), location))

@@ -1,8 +1,10 @@
 """Layouts: the ordered column names and SQL types of a table."""
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Layout = Mapping[str, str]
 
@@ -48,6 +50,12 @@ def no_rows(spark: SparkSession, layout: Layout) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).where("false")
 
 
+def listed_rows(spark: SparkSession, rows: Iterable[Sequence], layout: Layout) -> DataFrame:
+    """A few rows, such as a job's settings, as a table that needs no Python worker."""
+    records = json.dumps([dict(zip(layout, row, strict=True)) for row in rows], default=str)
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(records), f"array<struct<{ddl(layout)}>>")))
+
+
 def mismatches(found: Layout, expected: Layout) -> list[str]:
     """Describe each expected column that is absent or has another type."""
     found = {name.lower(): data_type for name, data_type in found.items()}

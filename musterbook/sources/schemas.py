@@ -1,5 +1,7 @@
 """Layouts of the twelve source tables. Each stacks the yearly extracts, told apart by ``cyear``."""
 
+import re
+
 from musterbook.sources.layout import Layout, text, typed
 
 APPOINTMENT = ("cyear", "pers_nbr")
@@ -108,10 +110,25 @@ VALIDITY_COLUMNS: dict[str, tuple[str, ...]] = {
     if bounds.keys() <= layout.keys()
 }
 
-# Columns that no published table depends on, so that an extract may lack them.
+# The tables whose rows each belong to one appointment, and those that are copied from the org system.
+APPOINTMENT_TABLES = tuple(table for table, layout in SOURCE_LAYOUTS.items() if "pers_nbr" in layout)
+ORG_TABLES = ("org_level", "org_master")
+
+# Columns that an extract may lack. Titles stand in for the rank code, and no published table depends on the others.
 OPTIONAL_COLUMNS = (
-    *AUDIT_COLUMNS, "emp_status_nm", "entered_at", "remark", "cert_date", "acct_pub_nm", "parent_org_code",
+    "fac_rnk_cd", *AUDIT_COLUMNS, "emp_status_nm", "entered_at", "remark", "cert_date", "acct_pub_nm",
+    "parent_org_code",
 )
 
 # Tables to which the warehouse adds numbered columns from time to time.
 WIDENING_TABLES = ("fas_assignment",)
+
+
+def is_slot_column(table: str, column: str) -> bool:
+    """Whether a column is one of a widening table's numbered ones, of which each extract has its own set."""
+    return table in WIDENING_TABLES and re.fullmatch(r"\w+_\d+", column) is not None
+
+
+def needed_columns(table: str) -> list[str]:
+    """The columns that every extract of a table must have."""
+    return [name for name in SOURCE_LAYOUTS[table] if name not in OPTIONAL_COLUMNS and not is_slot_column(table, name)]

@@ -38,3 +38,30 @@ def published(spark, scrambled, tmp_path_factory) -> str:
     publish_all_years(spark, scrambled, folder)
     all_employee_positions(spark, scrambled, folder)
     return folder
+
+
+@pytest.fixture
+def large_data(spark):
+    """Make Spark treat the test tables as too large to broadcast, and a few kilobytes as a large partition."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.maxMetadataStringLength": "1000",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def plan_of(capsys, large_data):
+    def explain(rows):
+        rows.explain()
+        return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+    return explain

@@ -6,6 +6,8 @@ import pytest
 
 from musterbook.plans import steps
 from musterbook.plans.census import Census
+from musterbook.plans.steps import org_hierarchy
+from musterbook.rules import Rules
 from tests.support import YEAR, Warehouse, values
 
 # For each criterion, what makes the second of two otherwise equal appointments lose.
@@ -119,3 +121,14 @@ def test_new_numbered_columns_are_picked_up(spark, tmp_path):
     assert set(values(orgs, "asgngrp", "seq", "org_cd")) == {("asgn_org_cd", 6, "O1"), (None, None, "O2")}
     usage = spark.read.parquet(f"{tmp_path}/out/org_column_usage")
     assert set(values(usage, "org_column", "entries")) == {("asgn_org_cd_6", 1), ("prim_asgn_also_rpt_to_12", 1)}
+
+
+def test_repeated_placements_are_listed_once_only_on_request(spark, tmp_path):
+    warehouse = Warehouse().appoint(1, "a")
+    for mau_code in ("10", "10", "20"):
+        warehouse.add("org_level", org_code="O1", structure_type="HR", mau_code=mau_code)
+    source = warehouse.write(tmp_path)
+    assert values(org_hierarchy(spark, source), "mau_code") == {"10": 2, "20": 1}
+    assert values(org_hierarchy(spark, source, distinct=True), "mau_code") == {"10": 1, "20": 1}
+    census = Census(spark, source, rules=Rules(distinct_placements=True))
+    assert values(census.person_position_job("mau_code")) == {"10": 1, "20": 1}

@@ -17,19 +17,7 @@ from musterbook.reports.estimates import approx_positions_per_fund
 from musterbook.session import side_by_side
 from musterbook.sources.layout import LayoutError, no_rows
 from musterbook.sources.yearly_table import YearlyTable
-from tests.support import Warehouse, values
-
-
-def funded_warehouse(*years: int) -> Warehouse:
-    """One faculty member and one clerk per year, so that each of the seven tables has rows."""
-    warehouse = Warehouse()
-    for cyear in years:
-        warehouse.appoint(1, "a", cyear=cyear).appoint(2, "b", cyear=cyear, emp_cat_cd="SC")
-        warehouse.add("org_level", cyear=cyear, org_code="O1", structure_type="HR", mau_code="10", dept_code="100")
-        warehouse.add("fund_master", cyear=cyear, fund="MSG1", org_cd="O1", fund_grp_cd="GF")
-        line = {"cyear": cyear, "fund": "MSG1", "lbr_dstr_tbl_typ": "DIST", "wt_pct": 100}
-        warehouse.add("cost_distribution", pers_nbr=1, **line).add("cost_distribution", pers_nbr=2, **line)
-    return warehouse
+from tests.support import funded_warehouse, values
 
 
 def files_of(target: Path, year: int) -> set[Path]:
