@@ -1,6 +1,7 @@
 """The command line: ``python -m musterbook JOB SOURCE [options]``."""
 
 import argparse
+import csv
 import inspect
 import json
 import logging
@@ -10,10 +11,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from musterbook.functions.dates import Day
-from musterbook.history import careers, changes, identity, merges, timelines
+from musterbook.history import adjustments, careers, changes, identity, merges, timelines
 from musterbook.models import attrition, funding_segments, pay_equity, projection, rank_from_name
 from musterbook.plans import steps
-from musterbook.publishing import backfill, exchange, intake, off_cycle, runs, tables
+from musterbook.publishing import backfill, editions, export, fetch, intake, off_cycle, release, runs, tables
 from musterbook.quality import definitions, outputs, quarantine, reconcile, sources
 from musterbook.reports import academic, bridges, estimates, funding, headcount, org_tree
 from musterbook.session import build_session
@@ -21,10 +22,10 @@ from musterbook.sources.csv_files import write_csv
 from musterbook.streaming import actions, charges, hires
 
 _JOB_MODULES = (
-    runs, off_cycle, backfill, tables, intake, exchange, steps,
+    runs, editions, off_cycle, backfill, tables, fetch, intake, export, release, steps,
     headcount, academic, funding, bridges, estimates, org_tree,
     sources, quarantine, outputs, definitions, reconcile,
-    merges, changes, timelines, careers, identity,
+    merges, changes, adjustments, timelines, careers, identity,
     actions, charges, hires,
     projection, pay_equity, attrition, rank_from_name, funding_segments,
 )
@@ -41,6 +42,17 @@ def json_file(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
+def secret_file(path: str) -> bytes:
+    """Read a secret from a file, without the line break at its end."""
+    return Path(path).read_bytes().rstrip(b"\r\n")
+
+
+def calendar_file(path: str) -> list[tuple]:
+    """Read a CSV file with the columns ``cyear``, ``as_of`` and ``org_cyear``."""
+    entries = csv.DictReader(Path(path).read_text(encoding="utf-8-sig").splitlines())
+    return [(entry["cyear"], entry["as_of"], entry["org_cyear"]) for entry in entries]
+
+
 # How each parameter that a job may have is given on the command line.
 _OPTIONS = {
     "target": {"help": "folder for the job's stored tables; by default a new one in spark.checkpoint.dir"},
@@ -48,7 +60,15 @@ _OPTIONS = {
     "year": {"type": int, "help": "extract year to add; by default the newest"},
     "day": {"type": month_and_day, "metavar": "MM-DD", "help": "day of each extract's year; by default 10-01"},
     "detailed": {"action": "store_true", "help": "add the status name and the derived rank to the positions"},
-    "connection": {"type": json_file, "metavar": "FILE", "help": "JSON file of JDBC options, such as url and user"},
+    "connection": {"type": json_file, "metavar": "FILE", "help": "JSON file of JDBC options, such as user and driver"},
+    "areas": {"type": json_file, "metavar": "FILE", "help": "JSON file of each year's personnel area and org area"},
+    "calendar": {"type": calendar_file, "metavar": "FILE", "help": "CSV file of cyear, as_of and org_cyear"},
+    "destination": {"help": "JDBC URL of the reporting database, or a folder"},
+    "set_aside": {"action": "store_true", "help": "load the rows that fit, instead of stopping at those that do not"},
+    "secret": {"type": secret_file, "metavar": "FILE", "help": "file with the secret behind the pseudonyms"},
+    "k": {"type": int, "help": "fewest rows that may share a combination of traits; by default 5"},
+    "buckets": {"type": int, "help": "buckets per table; by default one per 256 MB"},
+    "distinct": {"action": "store_true", "help": "list equal rows once"},
     "earlier": {"help": "folder of the earlier publication"},
     "catalogs": {"help": "folder that holds the fund master; by default the source"},
     "files_per_batch": {"type": int, "help": "arriving files to take per batch"},
@@ -94,13 +114,13 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
-    job, parquet, csv = options.pop("job"), options.pop("parquet"), options.pop("csv")
+    job, parquet, csv_folder = options.pop("job"), options.pop("parquet"), options.pop("csv")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("musterbook").setLevel(logging.INFO)
     result = job(build_session(), **options)
     if parquet:
         result.write.parquet(parquet)
-    elif csv:
-        write_csv(result, csv)
+    elif csv_folder:
+        write_csv(result, csv_folder)
     else:
         result.show(truncate=False)

@@ -4,8 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from musterbook import codes
+from musterbook.functions.dates import days_spanned
 from musterbook.functions.logic import first_match, recode, recode_prefix
-from musterbook.functions.measures import FTE, from_percent
+from musterbook.functions.measures import FTE, MONEY, from_percent
 
 SOURCE_COLUMNS = ("fte_gf", "fte_erf", "fte_des", "fte_aux", "fte_oth")
 
@@ -51,3 +52,14 @@ def _on_shared_fund() -> Column:
 def _shared_general_fte() -> Column:
     part = recode("org_cd", codes.SHARED_FUND_GENERAL_PART_BY_ORG, codes.SHARED_FUND_GENERAL_PART)
     return F.col("fte_funding_derived") * part
+
+
+def amount_days(month_start: Column) -> Column:
+    """A cost row's monthly amount times its days in force in a month; null if it has none."""
+    days = days_spanned(F.greatest("start_date", month_start), F.least("end_date", F.last_day(month_start)))
+    return F.when(days > 0, F.col("pymt_wage_typ_amt") * days.cast("decimal(2,0)"))
+
+
+def monthly_charge(summed_amount_days: Column, month_start: Column) -> Column:
+    """What a sum of ``amount_days`` costs, rounded once to cents; 0 for null."""
+    return (F.coalesce(summed_amount_days, F.lit(0)) / F.day(F.last_day(month_start))).cast(MONEY)

@@ -1,4 +1,6 @@
-"""A census taken on another day than 1 October."""
+"""A census taken on other days than 1 October: one for all years, or each year's own from a calendar."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +11,9 @@ from musterbook.functions.measures import FTE, total
 from musterbook.operators.joins import splittable_join
 from musterbook.operators.selection import union_all
 from musterbook.plans.census import Census
-from musterbook.publishing.publication import Publication
+from musterbook.publishing.editions import publish_census
 from musterbook.quality.sources import unmatched_assignment_orgs
+from musterbook.sources.calendars import Calendar
 from musterbook.sources.layout import LayoutError
 from musterbook.sources.schemas import APPOINTMENT
 from musterbook.sources.yearly_table import write_report
@@ -35,10 +38,10 @@ def publish_as_of(
     major unit on that day go to ``unmatched_assignment_orgs``. Returns each stored position with its appointment's
     funded FTE and number of related orgs.
     """
-    publication, census = Publication(spark, target), Census(spark, source, day=day, detailed=detailed)
+    census = Census(spark, source, day=day, detailed=detailed)
     if detailed and "emp_status_nm" not in census.extracts.stored_layout("personnel_action"):
         raise LayoutError(f"Missing in {source}: personnel_action.emp_status_nm")
-    publication.store_census(census, keep_other_years=False)
+    publication = publish_census(census, target)
     write_report(unmatched_assignment_orgs(spark, source, day), f"{publication.folder}/unmatched_assignment_orgs")
 
     funding = census.stored["cost_fund_distribution"].select(*APPOINTMENT, "fte_funding_derived")
@@ -57,3 +60,31 @@ def publish_as_of(
 def census_on_chosen_day(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The follow-up census of 1 November, with detailed positions. ``publish_as_of`` takes any other day."""
     return publish_as_of(spark, source, target, AFTER_EXTRACT_DAY, detailed=True)
+
+
+def publish_from_calendar(
+    spark: SparkSession, source: str, calendar: Iterable[tuple], target: str | None = None
+) -> DataFrame:
+    """Rebuild all seven tables for the years of a calendar, each as of its own day and with its own org extract.
+
+    An entry of ``calendar`` is a year, its day and the year of its org extract. A year that is listed twice stops the
+    run before it writes. Returns, per year and major unit, the positions, reported people, paid FTE and org ties.
+    """
+    schedule = Calendar(calendar)
+    publication = publish_census(Census(spark, source, calendar=schedule), target)
+    positions = publication.read("person_position_job").groupBy("cyear", "mau_code").agg(
+        F.count("*").alias("positions"),
+        F.count_distinct(F.when(F.col("ipeds_flag") == "Y", F.col("pers_id"))).alias("reported_people"),
+    )
+    funding = publication.read("cost_fund_distribution").select(
+        "cyear", F.col("mau_code_pay").alias("mau_code"), F.col("fte_funding_derived").alias("paid_fte")
+    )
+    ties = publication.read("employee_org_relation").select("cyear", "mau_code", F.lit(1).alias("org_ties"))
+    measures = {"positions": "bigint", "reported_people": "bigint", "paid_fte": FTE, "org_ties": "bigint"}
+    return (
+        union_all([positions, funding, ties])
+        .groupBy("cyear", "mau_code")
+        .agg(*(total(name, data_type).alias(name) for name, data_type in measures.items()))
+        .join(schedule.table(spark), "cyear")
+        .select("cyear", "mau_code", "as_of", "org_cyear", *measures)
+    )

@@ -1,6 +1,7 @@
 """A folder of published tables."""
 
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Mapping
 from functools import partial
 
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.selection import union_all
 from musterbook.plans.census import Census
-from musterbook.plans.layouts import LAYOUTS
+from musterbook.plans.layouts import LAYOUTS, person_column
+from musterbook.publishing.manifests import EditionError, Manifest, Manifests
 from musterbook.session import all_at_once, side_by_side
 from musterbook.sources import files
 from musterbook.sources.layout import Layout, LayoutError, no_rows, subset, typed
 from musterbook.sources.schemas import SOURCE_LAYOUTS
 from musterbook.sources.scratch import output_folder
+from musterbook.sources.year_index import YearIndex
 from musterbook.sources.yearly_table import YearlyTable
 
 log = logging.getLogger(__name__)
@@ -37,12 +40,80 @@ def backfill_progress(table: YearlyTable) -> YearlyTable:
     return YearlyTable(table.spark, f"{table.path}_progress", typed("int", "cyear", "completed_in_run"))
 
 
-class Publication:
-    """The published tables in ``target``, or in a new folder in the shared folder if none is given."""
+class PublishedTables(ABC):
+    """What a reader gets from the publication in ``folder``."""
 
-    def __init__(self, spark: SparkSession, target: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = output_folder(spark, target)
+        self.folder = folder
+
+    @abstractmethod
+    def names(self) -> list[str]:
+        """The tables that are published."""
+
+    @abstractmethod
+    def years(self) -> list[int]:
+        """The years for which the census tables are published, ascending."""
+
+    @abstractmethod
+    def read(self, name: str) -> DataFrame:
+        """The rows of a table that must have been published."""
+
+    def summary(self, names: Iterable[str] = CENSUS_TABLES) -> DataFrame:
+        """Stored rows and distinct people per table and year."""
+        people = (self.read(name).select(F.lit(name), "cyear", person_column(name)) for name in names)
+        return (
+            union_all(rows.toDF("output_name", "cyear", "pers_id") for rows in people)
+            .groupBy("output_name", "cyear")
+            .agg(F.count("*").alias("row_count"), F.count_distinct("pers_id").alias("people"))
+        )
+
+
+class Edition(PublishedTables):
+    """The seven census tables of one edition. They stay the same whatever is published or taken back later."""
+
+    def __init__(self, spark: SparkSession, folder: str, manifest: Manifest):
+        super().__init__(spark, folder)
+        self.manifest = manifest
+
+    def names(self) -> list[str]:
+        return list(CENSUS_TABLES)
+
+    def years(self) -> list[int]:
+        return sorted(year for years in self.manifest.generations.values() for year in years)
+
+    def read(self, name: str) -> DataFrame:
+        parts = []
+        for generation, years in self.manifest.generations.items():
+            table = self._table(generation, name, LAYOUTS)
+            if name not in CENSUS_TABLES or not files.exists(self.spark, table.path):
+                raise LayoutError(f"Missing in edition {self.manifest.edition} of {self.folder}: {generation}/{name}")
+            parts.append(table.read().where(F.col("cyear").isin(list(years))))
+        return union_all(parts)
+
+    def check_stored_layouts(self, layouts: Mapping[str, Layout]) -> None:
+        """Raise ``LayoutError`` if any table has other columns or types than new rows would."""
+        tables = (self._table(part, name, layouts) for part in self.manifest.generations for name in CENSUS_TABLES)
+        side_by_side(self.spark, YearlyTable.check_stored_layout, tables)
+
+    def _table(self, generation: str, name: str, layouts: Mapping[str, Layout]) -> YearlyTable:
+        return YearlyTable(self.spark, f"{self.folder}/{generation}/{name}", layouts[name])
+
+
+class Publication(PublishedTables):
+    """Plain tables that are replaced in place: in ``target``, or in a new folder in the shared folder."""
+
+    def __init__(self, spark: SparkSession, target: str | None = None):
+        super().__init__(spark, output_folder(spark, target))
+        if target and Manifests(spark, self.folder).editions():
+            raise EditionError(f"{self.folder} has editions. Publish all seven tables, or use open_publication.")
+
+    def names(self) -> list[str]:
+        return [name for name in files.child_names(self.spark, self.folder) if name in LAYOUTS]
+
+    def years(self) -> list[int]:
+        indexes = (YearIndex(self.spark, self.table(name).path) for name in CENSUS_TABLES)
+        return sorted({year for index in indexes for year in index.partitions})
 
     def table(self, name: str, layouts: Mapping[str, Layout] = LAYOUTS) -> YearlyTable:
         """A published table by name."""
@@ -54,7 +125,6 @@ class Publication:
         return YearlyTable(self.spark, f"{self.folder}/{name}_repeats", layout, gather_years=True)
 
     def read(self, name: str) -> DataFrame:
-        """The rows of a table that must have been published."""
         table = self.table(name)
         if not files.exists(self.spark, table.path):
             raise LayoutError(f"Missing in {self.folder}: {name}")
@@ -101,16 +171,6 @@ class Publication:
             report.replace_years(repeated.where(F.col("cyear").isin(list(years))), years)
         log.info("Listed the keys with several rows in %s", report.path)
 
-    def summary(self, names: Iterable[str] = CENSUS_TABLES) -> DataFrame:
-        """Stored rows and distinct people per table and year."""
-        stored = (self.table(name).read().withColumn("output_name", F.lit(name)) for name in names)
-        people = (rows.withColumnRenamed("person_id", "pers_id") for rows in stored)
-        return (
-            union_all(rows.select("output_name", "cyear", "pers_id") for rows in people)
-            .groupBy("output_name", "cyear")
-            .agg(F.count("*").alias("row_count"), F.count_distinct("pers_id").alias("people"))
-        )
-
     def _write(self, census: Census, name: str, keep_other_years: bool, rows: DataFrame | None = None) -> None:
         table, years = self.table(name, census.layouts), census.extracts.years
         rows = census.table(name) if rows is None else rows
@@ -125,11 +185,18 @@ class Publication:
         self.list_repeats(name, census.years(name) if keep_other_years and self.repeats(name).is_stored() else None)
 
 
+def open_publication(spark: SparkSession, folder: str, edition: int | None = None) -> PublishedTables:
+    """A publication to read: the given edition, else its current one, else its plain tables."""
+    manifests = Manifests(spark, folder)
+    manifest = manifests.current() if edition is None else manifests.read(edition)
+    return Edition(spark, folder, manifest) if manifest else Publication(spark, folder)
+
+
 def open_census(spark: SparkSession, source: str) -> Census:
     """The census to report on. ``source`` is a folder of extracts or, much cheaper, a publication."""
     census = Census(spark, source)
     names = files.child_names(spark, census.extracts.folder)
     if not any(f"{table}.parquet" in names for table in SOURCE_LAYOUTS):
-        publication = Publication(spark, source)
-        census.stored.update({name: publication.read(name) for name in names if name in LAYOUTS})
+        publication = open_publication(spark, source)
+        census.stored.update({name: publication.read(name) for name in publication.names()})
     return census

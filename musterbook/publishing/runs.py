@@ -4,16 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.plans.census import Census
-from musterbook.publishing.publication import Publication
+from musterbook.publishing.editions import publish_census
 from musterbook.rules import CURRENT, LEGACY, Rules
 from musterbook.sources.extracts import Extracts
 
 
 def publish_all_years(spark: SparkSession, source: str, target: str | None = None, rules: Rules = CURRENT) -> DataFrame:
     """Rebuild all seven tables for all years, replacing whatever ``target`` held of them."""
-    publication = Publication(spark, target)
-    publication.store_census(Census(spark, source, rules=rules), keep_other_years=False)
-    return publication.summary()
+    return publish_census(Census(spark, source, rules=rules), target).summary()
 
 
 def legacy_rules_rebuild(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -29,6 +27,5 @@ def append_census_year(
     if year is not None and year not in available:
         raise ValueError(f"{source} has no assignments for {year}.")
     years = available[-1:] if year is None else [year]
-    publication = Publication(spark, target)
-    publication.store_census(Census(spark, source, years), keep_other_years=True)
+    publication = publish_census(Census(spark, source, years), target, keep_other_years=True)
     return publication.summary().withColumn("appended", F.col("cyear").isin(years))

@@ -7,11 +7,10 @@ from musterbook.functions.logic import any_of
 from musterbook.operators.reshape import unpivot_groups
 from musterbook.operators.selection import top_per_group
 from musterbook.publishing.publication import open_census
-from musterbook.sources.database import TEXT_WIDTH
+from musterbook.sources.database import TEXT_WIDTH, misfit_tests
 from musterbook.sources.scratch import materialize, output_folder
 from musterbook.sources.yearly_table import write_report
 
-_INT_RANGE = (-(2**31), 2**31 - 1)
 _CODED_COLUMNS = (
     "employee_category", "rank_name", "emp_status_cd", "ltd", "temp_on_call", "deterfac", "ipeds_flag",
     "gender", "ethnic", "citizen", "degree",
@@ -23,14 +22,13 @@ def check_widths(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns the largest value and the number of misfits per year and column, and the rows with a misfit.
     """
-    checks = {}
-    for name, data_type in rows.dtypes:
-        if data_type == "string":
+    layout, checks = dict(rows.dtypes), {}
+    for name, misfit in misfit_tests(layout).items():
+        if layout[name] == "string":
             size, target_type = F.length(name).cast("bigint"), f"varchar({TEXT_WIDTH})"
-            checks[name] = {"target_type": F.lit(target_type), "size": size, "misfit": size > TEXT_WIDTH}
-        elif data_type == "bigint":
-            size = F.col(name)
-            checks[name] = {"target_type": F.lit("int"), "size": size, "misfit": ~size.between(*_INT_RANGE)}
+        else:
+            size, target_type = F.col(name), "int"
+        checks[name] = {"target_type": F.lit(target_type), "size": size, "misfit": misfit}
     summary = (
         unpivot_groups(rows, ["cyear"], "column_name", checks)
         .groupBy("cyear", "column_name", "target_type")

@@ -11,7 +11,7 @@ from musterbook.operators import compare
 from musterbook.operators.reshape import repeat_rows, unpivot_groups
 from musterbook.operators.selection import union_all
 from musterbook.plans.layouts import ACADEMIC_FTE_MEASURES, STAFF_FTE_MEASURES
-from musterbook.publishing.publication import Publication
+from musterbook.publishing.publication import open_publication
 from musterbook.sources.csv_files import write_csv
 from musterbook.sources.schemas import PERSON
 from musterbook.sources.scratch import output_folder
@@ -103,7 +103,7 @@ def reconcile_publications(spark: SparkSession, source: str, earlier: str, targe
     tables by fund and unit.
     """
     folder = output_folder(spark, target)
-    publications = Publication(spark, source), Publication(spark, earlier)
+    publications = open_publication(spark, source), open_publication(spark, earlier)
 
     def both(name: str) -> list[DataFrame]:
         return [publication.read(name) for publication in publications]

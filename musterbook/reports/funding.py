@@ -1,10 +1,10 @@
 """Who pays for the workforce."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from musterbook.functions.dates import days_spanned, year_day
-from musterbook.functions.funds import fte_by_source
+from musterbook.functions.dates import year_day
+from musterbook.functions.funds import amount_days, fte_by_source, monthly_charge
 from musterbook.functions.logic import first_match
 from musterbook.functions.measures import FTE, MONEY, ratio, total
 from musterbook.operators.reshape import unpivot_groups
@@ -98,15 +98,9 @@ def fiscal_year_fund_cost(spark: SparkSession, source: str) -> DataFrame:
         .withColumn("opening", year_day(7, 1, years_later=-1))
         .where((F.col("end_date") >= opening) & (F.col("start_date") < year_day(7, 1)))
     )
-
-    def amount_days(month: int) -> Column:
-        first = F.add_months(opening, month)
-        days = days_spanned(F.greatest("start_date", first), F.least("end_date", F.last_day(first)))
-        return F.when(days > 0, F.col("pymt_wage_typ_amt") * days.cast("decimal(2,0)"))
-
     per_fund = (
         lines.groupBy("cyear", "opening", "fund", "pers_nbr")
-        .agg(*(F.sum(amount_days(month)).alias(f"charge_{month}") for month in months))
+        .agg(*(F.sum(amount_days(F.add_months(opening, month))).alias(f"charge_{month}") for month in months))
         .groupBy("cyear", "opening", "fund")
         .agg(
             *(F.sum(f"charge_{month}").alias(f"charge_{month}") for month in months),
@@ -115,7 +109,7 @@ def fiscal_year_fund_cost(spark: SparkSession, source: str) -> DataFrame:
     )
     by_month = {month: {"charge": f"charge_{month}", "positions": f"positions_{month}"} for month in months}
     month_start = F.add_months(opening, F.col("month"))
-    cost = (F.col("charge") / F.day(F.last_day(month_start))).cast(MONEY)
+    cost = monthly_charge(F.col("charge"), month_start)
     return (
         unpivot_groups(per_fund, ["cyear", "opening", "fund"], "month", by_month)
         .where(F.col("positions") > 0)

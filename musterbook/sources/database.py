@@ -1,67 +1,127 @@
-"""Fetching extracts from the warehouse, and exporting published tables, over JDBC.
+"""A database behind JDBC, and the column types that published tables get in one."""
 
-``connection`` holds Spark's JDBC options, such as ``url`` and ``user``.
-"""
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
+from dataclasses import dataclass
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.operators.selection import union_all
-from musterbook.sources.layout import Layout, conform, ddl, no_rows
+from musterbook.sources.layout import Layout, LayoutError
 
 TEXT_WIDTH = 255
+INT_RANGE = (-(2**31), 2**31 - 1)
 
 _SPLIT_COLUMNS = ("pers_nbr", "start_date", "cert_date")
 
 
-def read_extracts(
-    spark: SparkSession, connection: Mapping[str, str], tables: Mapping[int, str], layout: Layout, connections: int = 16
-) -> DataFrame:
-    """Stack one source's yearly copies in ``layout``; ``tables`` names each year's table or view.
+@dataclass(frozen=True)
+class Dialect:
+    """A database's types for text of ``TEXT_WIDTH`` code points, for 32-bit integers and for doubles."""
 
-    Each copy is read over ``connections`` parallel ranges of its appointment number or start date.
-    Columns that a year lacks are null.
-    """
-    nothing = no_rows(spark, dict.fromkeys(layout, "void"))
-    copies = (
-        union_all([_read_in_ranges(spark, connection, table, connections), nothing]).withColumn("cyear", F.lit(year))
-        for year, table in tables.items()
-    )
-    return union_all(conform(rows, layout) for rows in copies)
+    text: str = f"VARCHAR({TEXT_WIDTH})"
+    integer: str = "INTEGER"
+    double: str = "DOUBLE PRECISION"
+
+    def column_types(self, layout: Layout) -> dict[str, str]:
+        """The type to declare for each column. Decimals and dates keep theirs."""
+        types = {"string": self.text, "int": self.integer, "bigint": self.integer, "double": self.double}
+        types |= {kind: kind.upper() for kind in layout.values() if kind == "date" or kind.startswith("decimal")}
+        if unknown := [f"{name} ({kind})" for name, kind in layout.items() if kind not in types]:
+            raise LayoutError(f"No database type is known for {', '.join(unknown)}.")
+        return {name: types[kind] for name, kind in layout.items()}
+
+
+# The databases whose types are not the standard ones, by their name in a JDBC URL.
+_DIALECTS = {
+    "oracle": Dialect(f"VARCHAR2({TEXT_WIDTH} CHAR)", "NUMBER(10)", "BINARY_DOUBLE"),
+    "sqlserver": Dialect(f"NVARCHAR({2 * TEXT_WIDTH})", "INT", "FLOAT"),  # A code point may take two of its units.
+}
 
 
-def export_table(
-    rows: DataFrame, connection: Mapping[str, str], table: str, replace: bool = False, connections: int = 16
-) -> None:
-    """Append rows to a database table, or replace its rows. A new table gets text columns of ``TEXT_WIDTH``.
+def is_jdbc_url(location: str) -> bool:
+    """Whether a location names a database rather than a folder."""
+    return str(location).startswith("jdbc:")
 
-    Databases commit each partition separately, so export to a staging table if readers must never
-    see part of a load.
+
+def misfit_tests(layout: Layout) -> dict[str, Column]:
+    """For each column that a database holds less of than Spark does, whether a row's value is too large."""
+    tests = {"string": lambda value: F.length(value) > TEXT_WIDTH, "bigint": lambda value: ~value.between(*INT_RANGE)}
+    return {name: tests[kind](F.col(name)) for name, kind in layout.items() if kind in tests}
+
+
+class Database:
+    """The database at a JDBC ``url``. ``options`` are Spark's JDBC options, such as ``user`` and ``driver``.
+
+    Rows travel between it and the executors, over at most ``connections`` per table.
     """
-    options = {**connection, "dbtable": table, "numPartitions": connections, "batchsize": 10_000, "truncate": True}
-    if column_types := text_column_types(rows):
-        options["createTableColumnTypes"] = column_types
-    rows.write.save(format="jdbc", mode="overwrite" if replace else "append", **options)
-
-
-def text_column_types(rows: DataFrame) -> str:
-    """Declarations that keep a database from creating text columns as large objects."""
-    return ddl({name: f"VARCHAR({TEXT_WIDTH})" for name, data_type in rows.dtypes if data_type == "string"})
-
-
-def _read_in_ranges(spark: SparkSession, connection: Mapping[str, str], table: str, connections: int) -> DataFrame:
-    whole = spark.read.load(format="jdbc", dbtable=table, **connection)
-    present = {name.lower() for name in whole.columns}
-    column = next((name for name in _SPLIT_COLUMNS if name in present), None)
-    if column is None:
-        return whole
-    extremes = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
-    lowest, highest = spark.read.load(format="jdbc", query=extremes, **connection).first()
-    if lowest is None:
-        return whole
-    if column == "pers_nbr":
-        lowest, highest = int(lowest), int(highest)
-    ranges = {"partitionColumn": column, "lowerBound": str(lowest), "upperBound": str(highest)}
-    return spark.read.load(format="jdbc", dbtable=table, numPartitions=connections, **ranges, **connection)
+
+    def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, connections: int = 16):
+        self.spark = spark
+        self.url = url
+        self.options = dict(options or {})
+        self.connections = connections
+        self.dialect = _DIALECTS.get(url.split(":")[1], Dialect())
+
+    def query(self, statement: str) -> DataFrame:
+        """The result of a query that the database computes."""
+        return self._load(query=statement)
+
+    def read(self, table: str) -> DataFrame:
+        """A table or view over one connection. Its columns are known without fetching a row."""
+        return self._load(dbtable=table)
+
+    def read_in_ranges(self, table: str) -> DataFrame:
+        """A source table, in parallel ranges of its appointment number or of a date if it has either."""
+        whole = self.read(table)
+        column = next((name for name in _SPLIT_COLUMNS if name in map(str.lower, whole.columns)), None)
+        if column is None:
+            return whole
+        lowest, highest = self.query(f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}").first()
+        if lowest is None:
+            return whole
+        if column == "pers_nbr":
+            lowest, highest = int(lowest), int(highest)
+        ranges = {"partitionColumn": column, "lowerBound": str(lowest), "upperBound": str(highest)}
+        return self._load(dbtable=table, numPartitions=self.connections, **ranges)
+
+    def append(self, rows: DataFrame, table: str) -> None:
+        """Add rows to a table. Each task commits on its own, so one that is repeated may add its rows twice."""
+        options = {"numPartitions": self.connections, "batchsize": 10_000, **self.options}
+        rows.write.save(format="jdbc", mode="append", url=self.url, dbtable=table, **options)
+
+    def has_table(self, table: str) -> bool:
+        """Whether a table or view can be read."""
+        with self._connect() as connection, closing(connection.createStatement()) as statement:
+            try:
+                statement.execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
+            except Py4JJavaError:
+                return False
+        return True
+
+    def transact(self, *statements: str) -> None:
+        """Run statements as one transaction: all take effect, or none."""
+        with self._connect() as connection, closing(connection.createStatement()) as runner:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    runner.execute(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    def _load(self, **options) -> DataFrame:
+        return self.spark.read.load(format="jdbc", url=self.url, **{"fetchsize": 10_000, **self.options, **options})
+
+    @contextmanager
+    def _connect(self) -> Iterator:
+        jvm = self.spark._jvm
+        if "driver" in self.options:
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self.options["driver"])
+        properties = jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, str(value))
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            yield connection

@@ -10,12 +10,18 @@ from tests.support import Warehouse, values
 
 @pytest.mark.parametrize("name", cli.jobs())
 def test_every_job_can_be_called_with_its_parsed_options(name, tmp_path):
-    (tmp_path / "connection.json").write_text('{"url": "jdbc:example"}')
-    connection = ["--connection", f"{tmp_path}/connection.json"]
+    def file(option, content):
+        (tmp_path / option).write_text(content)
+        return [f"--{option}", str(tmp_path / option)]
+
+    # The user and the secret are made up for the test.
+    connection = file("connection", '{"user": "reader"}')
     required = {
         "reconcile_publications": ["--earlier", "old"],
-        "fetch_extracts": [*connection, "--years", "2018"],
-        "export_publication": connection,
+        "fetch_dated_extracts": [*connection, *file("areas", '{"2018": ["HR_20181025", "ORG_201810"]}')],
+        "export_census_year": [*connection, "--destination", "jdbc:example", "--years", "2018", "--set-aside"],
+        "publish_from_calendar": file("calendar", "cyear,as_of,org_cyear\n2018,2018-10-15,2017\n"),
+        "research_release": [*file("secret", "a secret\n"), "--k", "10"],
     }.get(name, [])
     options = vars(cli.build_parser().parse_args([name, "folder", *required]))
     job, _, _ = options.pop("job"), options.pop("parquet"), options.pop("csv")
