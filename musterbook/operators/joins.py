@@ -1,6 +1,7 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ SMALL_TABLE_ROWS = 250_000
 HOT_KEY_ROWS = 50_000
 
 _MOST_YEAR_TASKS = 32
+_FILTER_WORDS = 1 << 20  # A Bloom filter of 8 MB.
+_FILTER_PROBES = 3
 
 
 def splittable_join(
@@ -65,6 +68,25 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str
     return splittable_join(left, right, on, how)
 
 
+def screened_anti_join(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The wide ``rows`` whose key is not in the stored table ``unwanted``, shuffling as few of them as it can.
+
+    Keys that are too many to broadcast go into a Bloom filter of bounded size, and only the rows that it suspects
+    are joined. That takes a second scan, so it is left out beyond 16 million keys, which would fill the filter.
+    """
+    if _is_small(unwanted) or (keys := unwanted.count()) > 16 * _FILTER_WORDS:
+        return lookup_join(rows, unwanted, on, "left_anti")
+    words, digest = min(_FILTER_WORDS, keys // 2 + 1), F.xxhash64(*on)
+    word = F.pmod(digest, F.lit(words))
+    bits = (F.expr(f"shiftleft(1L, hash({probe}, {', '.join(map(quoted, on))}))") for probe in range(_FILTER_PROBES))
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    entries = rows.sparkSession.range(words).withColumn("bits", F.lit(0)).union(unwanted.select(word, mask))
+    in_order = F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]
+    bloom = materialize(entries.groupBy("id").agg(F.bit_or("bits").alias("bits")).agg(in_order.alias("words")), "bloom")
+    is_suspect = F.get(bloom.scalar(), word.cast("int")).bitwiseAND(mask) == mask
+    return rows.where(~is_suspect).union(splittable_join(rows.where(is_suspect), unwanted, on, "left_anti"))
+
+
 def with_year_summary(rows: DataFrame, **aggregates: Column) -> DataFrame:
     """Give each row aggregates over its whole extract year.
 

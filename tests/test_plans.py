@@ -136,3 +136,13 @@ def test_positions_store_and_compute_only_what_is_asked_for(spark, scrambled, pl
     positions = Census(spark, scrambled).person_position_job("pers_id", "anl_sal")
     assert sorted(spark.read.parquet(*positions.inputFiles()).columns) == ["anl_sal", "pers_id"]
     assert "Exchange" not in plan_of(positions)
+
+
+def test_an_anti_join_with_many_keys_shuffles_only_the_suspects(spark, hot_rows, large_data, monkeypatch):
+    unwanted, shuffled, join = materialize(spark.range(1, 60_000, 10).toDF("key"), "keys"), [], joins.splittable_join
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "splittable_join", lambda left, *rest: shuffled.append(left.count()) or join(left, *rest))
+    rows = hot_rows.unionByName(spark.range(5), allowMissingColumns=True)
+    kept = joins.screened_anti_join(rows, unwanted, ["key"])
+    assert values(kept) == values(rows.join(unwanted, "key", "left_anti"), *rows.columns)
+    assert 4000 <= shuffled[0] < 4200
