@@ -1,15 +1,17 @@
 """Exact links between 64-bit fingerprints that are within a Hamming radius, by vantage-point trees.
 
-A node of the tree has a *vantage* and a *cut*. By the triangle inequality, the distances of two close fingerprints to
-the vantage differ by at most the radius. So if the inner branch takes those up to ``cut + radius`` away and the outer
-branch those beyond ``cut``, every close pair is together in a branch, and the branches never need to be compared.
-Spark applies the top levels, until the overlapping shards fit in a task; the task descends the rest of the way.
+A *split* has a vantage and a cut. By the triangle inequality, the distances of two close fingerprints to the vantage
+differ by at most the radius. So if the inner branch takes those up to ``cut + radius`` away and the outer branch those
+beyond ``cut``, every close pair is together in a branch, and the branches never need to be compared.
 
-The overlap makes one tree's work grow about as n^1.6. So a large set is first dealt into a forest of trees of
-bounded size: of ``radius + 1`` separate runs of bits, a close pair agrees on at least one.
+Where distances hardly spread beyond the radius, that overlap would copy more than the split saves. The node then
+*forks* into two trees that each measure distance on half of its bits: a pair within 3 bits is within 1 on one of the
+halves. Every node chooses by the pairs that would be left, so the rule is the same for any number of fingerprints.
+Spark applies the top levels, until the overlapping shards fit in a task; the task descends the rest of the way.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,117 +25,174 @@ from musterbook.sources.scratch import materialize
 
 SHARD_SIZE = 1 << 17
 
-_LEAF_SIZE = 256
-_SAMPLE_SIZE = 2048
-_LEVELS_PER_PASS = 4
+_ALL_BITS = -1
+_LEAF_SIZE = 512
+_FEWEST_SHARDS = 8
+_SAMPLE_SIZE = 4096
+_LEVELS_PER_PASS = 6
 _VANTAGE_TRIALS = 8
-_FEWEST_FOREST_BITS = 4  # With fewer, the forest's copies cost more than the overlap that they save.
 _COMPARISONS_AT_ONCE = 1 << 18
 
+# The share of a node's pairs that may be left by a split, and by the splits that a fork makes possible.
+_MOST_PAIRS_AFTER_SPLIT = 0.75
+_MOST_PAIRS_AFTER_FORK = 0.5
+
+
+class _Reach(NamedTuple):
+    """The pairs that a branch answers for: those that differ in at most ``radius`` of its ``bits``."""
+
+    bits: int
+    radius: int
+
+
+class _Node(NamedTuple):
+    """Points up to ``inner_limit`` from the vantage, on ``bits``, go inwards and those beyond ``cut`` outwards."""
+
+    vantage: int
+    bits: int
+    inner_limit: int
+    cut: int
+    reaches: tuple[_Reach, _Reach]
+
+    def sides(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distances = _bit_count((points ^ self.vantage) & self.bits)
+        return distances <= self.inner_limit, distances > self.cut
+
 
 def hamming_links(fingerprints: DataFrame, radius: int, shard_size: int = SHARD_SIZE) -> DataFrame:
     """Links from ``node`` to ``neighbour`` that connect just what all pairs within ``radius`` bits would.
 
-    ``fingerprints`` is a stored table of distinct values in ``node``. The top levels are fitted on about 2,048
-    fingerprints per shard; that and ``shard_size`` affect the balance of the work, never what is connected.
+    ``fingerprints`` is a stored table of distinct values in ``node``.
+    """
+    shards = overlapping_shards(fingerprints, radius, shard_size).groupBy("shard")
+    return shards.applyInArrow(lambda shard: _link_shard(radius, shard), "node long, neighbour long")
+
+
+def overlapping_shards(fingerprints: DataFrame, radius: int, shard_size: int = SHARD_SIZE) -> DataFrame:
+    """Each ``node`` once per ``shard`` that it belongs to. Any two within ``radius`` bits share a shard.
+
+    The top levels are fitted on about 4,096 fingerprints per shard; that and ``shard_size`` affect the balance of the
+    work, never what is connected. A shard that no node would help is cut into tiles, so that every task is bounded.
     """
     if not 0 <= radius < 64:
         raise ValueError("The radius is between 0 and 63 bits.")
     ship_package(fingerprints.sparkSession)
-    count = fingerprints.count()
-    points = materialize(_forest(fingerprints, count, radius, shard_size), "shards")
-    # A set that would fit in one task is still split once, to search it in parallel.
-    limit, largest = min(shard_size, max(count // 4, _LEAF_SIZE)), None
+    limit = min(shard_size, max(fingerprints.count() // _FEWEST_SHARDS, _LEAF_SIZE))
+    root = fingerprints.selectExpr("0L AS shard", "node", f"array({_ALL_BITS}L, {radius}L) AS reach")
+    points = materialize(root, "shards")  # A constant key would turn the joins on it into nested loops.
     while True:
-        crowded = materialize(points.groupBy("shard").count().where(F.col("count") > limit), "crowded_shards")
-        previous, largest = largest, crowded.agg(F.max("count")).first()[0]
-        if largest in (None, previous):
-            break
-        points = materialize(_descend(points, crowded, radius), "shards")
-    return points.groupBy("shard").applyInArrow(lambda shard: _link_shard(radius, shard), "node long, neighbour long")
-
-
-def _forest(fingerprints: DataFrame, count: int, radius: int, shard_size: int) -> DataFrame:
-    """Each fingerprint with the ``shard`` of every tree that it belongs to."""
-    run_bits = 64 // (radius + 1)
-    key_bits = min((2 * count // shard_size).bit_length(), run_bits, 63)
-    if key_bits < _FEWEST_FOREST_BITS:
-        return fingerprints.select(F.lit(0).cast("long").alias("shard"), "node")
-    keys = (F.shiftright("node", run * run_bits).bitwiseAND((1 << key_bits) - 1) for run in range(radius + 1))
-    trees = F.array(*(F.xxhash64(F.lit(run), key) for run, key in enumerate(keys)))
-    return fingerprints.select(F.explode(trees).alias("shard"), "node")
-
-
-def _descend(points: DataFrame, crowded: DataFrame, radius: int) -> DataFrame:
+        crowded = materialize(points.groupBy("shard", "reach").count().where(F.col("count") > limit), "crowded_shards")
+        if crowded.dropna(subset="reach").isEmpty():
+            return _tiled(points, crowded.drop("reach"), limit)
+        points = materialize(_descend(points, crowded.dropna(subset="reach").drop("reach"), radius, limit), "shards")
+
+
+def _descend(points: DataFrame, crowded: DataFrame, radius: int, limit: int) -> DataFrame:
     """Send the fingerprints of crowded shards a few levels down. Branch b has the children 2b and 2b + 1."""
     counted = lookup_join(points, crowded, ["shard"], "inner")
     sample = counted.where(F.pmod(F.xxhash64("shard", "node"), F.col("count")) < _SAMPLE_SIZE)
-    schema = "shard long, vantages array<long>, cuts array<int>"
-    trees = sample.groupBy("shard").applyInArrow(lambda rows: _fit_levels(radius, rows), schema)
+    schema = "shard long, tree array<array<long>>, reaches array<array<long>>"
+    trees = sample.groupBy("shard").applyInArrow(lambda rows: _fit_levels(radius, limit, rows), schema)
     routed = lookup_join(points, materialize(trees, "vantages"), ["shard"]).withColumn("branch", F.lit(1))
     branch = F.col("branch")
-    beyond = F.bit_count(F.col("node").bitwiseXOR(F.get("vantages", branch))) - F.get("cuts", branch)
-    first, last = (2 * branch + F.when(beyond > margin, 1).otherwise(0) for margin in (radius, 0))
+    vantage, bits, inner_limit, cut = (F.get("tree", branch)[field] for field in range(4))
+    distance = F.bit_count(F.col("node").bitwiseXOR(vantage).bitwiseAND(bits))
+    first, last = (2 * branch + F.when(distance > bound, 1).otherwise(0) for bound in (inner_limit, cut))
     for _ in range(_LEVELS_PER_PASS):
         routed = routed.withColumn("branch", F.explode(F.sequence(first, last)))
-    return routed.select(F.xxhash64("shard", "branch").alias("shard"), "node")
-
-
-def _fit_levels(radius: int, sample: pa.Table) -> pa.Table:
-    """The vantage and cut of each branch, or nulls where no split helps and all go to the inner side."""
-    chance = np.random.default_rng(abs(sample["shard"][0].as_py()))
-    members = {1: np.sort(sample["node"].to_numpy()).view(np.uint64)}
-    vantages, cuts = [None] * 2**_LEVELS_PER_PASS, [None] * 2**_LEVELS_PER_PASS
-    for branch in range(1, 2**_LEVELS_PER_PASS):
-        if branch in members and (split := _choose_split(members[branch], radius, chance, largest_share=0.8)):
-            vantage, cut, inner, outer = split
-            vantages[branch], cuts[branch] = int(vantage.view(np.int64)), cut
-            members[2 * branch], members[2 * branch + 1] = members[branch][inner], members[branch][outer]
-    return pa.table({
-        "shard": sample["shard"][:1],
-        "vantages": pa.array([vantages], pa.list_(pa.int64())),
-        "cuts": pa.array([cuts], pa.list_(pa.int32())),
-    })
-
-
-def _choose_split(
-    points: np.ndarray, radius: int, chance: np.random.Generator, largest_share: float
-) -> tuple[np.uint64, int, np.ndarray, np.ndarray] | None:
-    """A vantage and cut that leave at most ``largest_share`` on either side, and the masks of the two sides.
-
-    A member as vantage sets its cluster apart from the rest; a random one spreads out the inside of a cluster.
+    reach = F.when(F.isnull("tree"), F.col("reach")).otherwise(F.get("reaches", branch))
+    return routed.select(F.xxhash64("shard", "branch").alias("shard"), "node", reach.alias("reach"))
+
+
+def _fit_levels(radius: int, limit: int, sample: pa.Table) -> pa.Table:
+    """The node and the reach of each branch. One without a node passes all its fingerprints inwards.
+
+    A shard that no node helps, judging by its whole sample, loses its reach and is not tried again.
     """
+    shard, count, reach = (sample[name][0].as_py() for name in ("shard", "count", "reach"))
+    chance, members = np.random.default_rng(abs(shard)), {1: np.sort(sample["node"].to_numpy())}
+    tree, reaches = [None] * 2**_LEVELS_PER_PASS, [_Reach(*reach)] * 2 ** (_LEVELS_PER_PASS + 1)
+    for branch in filter(members.__contains__, range(1, len(tree))):
+        points, inner, outer = members[branch], 2 * branch, 2 * branch + 1
+        is_crowded = reaches[branch] and len(points) * count > limit * len(sample)
+        if is_crowded and (node := _choose_node(points, reaches[branch], radius, chance)):
+            *tree[branch], (reaches[inner], reaches[outer]) = node
+            members[inner], members[outer] = (points[side] for side in node.sides(points))
+        else:
+            members[inner], reaches[inner] = points, reaches[branch] if branch > 1 else None
+    lists = pa.list_(pa.list_(pa.int64()))
+    return pa.table({"shard": [shard], "tree": pa.array([tree], lists), "reaches": pa.array([reaches], lists)})
+
+
+def _tiled(points: DataFrame, crowded: DataFrame, limit: int) -> DataFrame:
+    """Deal each crowded shard into blocks, and make a shard of every two of them."""
+    blocks = F.ceil(2 * F.col("count") / limit)
+    block, partner = F.pmod(F.xxhash64("node"), blocks), F.col("partner")
+    partnered = lookup_join(points, crowded, ["shard"]).withColumn(
+        "partner", F.explode_outer(F.array_remove(F.sequence(F.lit(0), blocks - 1), block))
+    )
+    tile = F.xxhash64("shard", F.least(block, partner), F.greatest(block, partner))
+    return partnered.select(tile.alias("shard"), "node", "reach")
+
+
+def _choose_node(points: np.ndarray, reach: _Reach, radius: int, chance: np.random.Generator) -> _Node | None:
+    """A split; else a fork; else, for points that are alike on the branch's bits, a fork of all bits afresh."""
+    return _split(points, reach, chance) or _fork(points, reach) or _fork(points, _Reach(_ALL_BITS, radius))
+
+
+def _split(points: np.ndarray, reach: _Reach, chance: np.random.Generator) -> _Node | None:
+    """A member as vantage sets its cluster apart from the rest; a random one spreads out the inside of a cluster."""
     for trial in range(_VANTAGE_TRIALS):
-        vantage = chance.integers(1 << 64, dtype=np.uint64) if trial % 2 else points[chance.integers(len(points))]
-        distances = np.bitwise_count(points ^ vantage)
-        within = np.bincount(distances, minlength=65 + radius).cumsum()
-        larger_side = np.maximum(within[radius:], len(points) - within[:65])
-        cut = int(larger_side.argmin())
-        if larger_side[cut] <= largest_share * len(points):
-            return vantage, cut, distances <= cut + radius, distances > cut
+        vantage = int(chance.integers(-(1 << 63), 1 << 63) if trial % 2 else points[chance.integers(len(points))])
+        distances = _bit_count((points ^ vantage) & reach.bits)
+        within = np.bincount(distances, minlength=65 + reach.radius).cumsum() / len(points)
+        pairs_left = within[reach.radius :] ** 2 + (1 - within[:65]) ** 2
+        cut = int(pairs_left.argmin())
+        if pairs_left[cut] <= _MOST_PAIRS_AFTER_SPLIT:
+            return _Node(vantage, reach.bits, cut + reach.radius, cut, (reach, reach))
     return None
 
 
-def _leaves(points: np.ndarray, radius: int) -> Iterator[np.ndarray]:
+def _fork(points: np.ndarray, reach: _Reach) -> _Node | None:
+    """Deal the bits, the most varied first, into one hand more than the radius, and give each side half of the hands.
+
+    A pair that differs in as many bits as a side has hands, on both sides, is beyond the radius.
+    """
+    if reach.radius == 0:
+        return None
+    bits = np.int64(1) << np.flatnonzero(reach.bits >> np.arange(64) & 1)
+    evenness = [abs(2 * np.count_nonzero(points & bit) - len(points)) for bit in bits]
+    varied = bits[np.argsort(evenness, kind="stable")]
+    hands = [np.bitwise_or.reduce(varied[first :: reach.radius + 1]) for first in range(reach.radius + 1)]
+    alike = (np.unique(points & hand, return_counts=True)[1] / len(points) for hand in hands)
+    if sum(shares @ shares for shares in alike) > _MOST_PAIRS_AFTER_FORK:
+        return None
+    inner, outer = (_Reach(int(np.bitwise_or.reduce(side)), len(side) - 1) for side in (hands[::2], hands[1::2]))
+    return _Node(vantage=0, bits=0, inner_limit=0, cut=-1, reaches=(inner, outer))
+
+
+def _bit_count(values: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(values.view(np.uint64))
+
+
+def _leaves(points: np.ndarray, reach: _Reach, radius: int) -> Iterator[np.ndarray]:
     """The positions of the points in each leaf of their tree."""
-    chance, pending = np.random.default_rng(0), [np.arange(len(points))]
+    chance, pending = np.random.default_rng(0), [(np.arange(len(points)), reach)]
     while pending:
-        members = pending.pop()
-        # Two sides of more than 0.7 each would hold more pairs than their parent.
-        if len(members) > _LEAF_SIZE and (split := _choose_split(points[members], radius, chance, largest_share=0.7)):
-            pending += (members[side] for side in split[2:])
+        members, reach = pending.pop()
+        if len(members) > _LEAF_SIZE and (node := _choose_node(points[members], reach, radius, chance)):
+            pending += zip((members[side] for side in node.sides(points[members])), node.reaches, strict=True)
         else:
             yield members
 
 
 def _link_shard(radius: int, shard: pa.Table) -> pa.Table:
-    nodes = shard["node"].to_numpy()
-    points, groups = nodes.view(np.uint64), DisjointSets(len(nodes))
-    for members in _leaves(points, radius):
+    points, groups = shard["node"].to_numpy(), DisjointSets(len(shard))
+    for members in _leaves(points, _Reach(*shard["reach"][0].as_py() or (_ALL_BITS, radius)), radius):
         leaf, rows = points[members], max(1, _COMPARISONS_AT_ONCE // len(members))
         for start in range(0, len(leaf), rows):
-            close = np.bitwise_count(leaf[start : start + rows, None] ^ leaf[start:]) <= radius
+            close = _bit_count(leaf[start : start + rows, None] ^ leaf[start:]) <= radius
             if np.count_nonzero(close) > len(close):
                 groups.join(*(members[start + side] for side in close.nonzero()))
-    neighbours = nodes[groups.roots]
-    return pa.table({"node": nodes, "neighbour": neighbours}).filter(nodes != neighbours)
+    neighbours = points[groups.roots]
+    return pa.table({"node": points, "neighbour": neighbours}).filter(points != neighbours)
