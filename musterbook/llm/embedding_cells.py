@@ -1,8 +1,9 @@
 """Dealing vectors into overlapping cells, level by level, until the cells are small enough to compare within.
 
-The first level's centres are broadcast, so their number is bounded. A cell that is still large is then given centres
-of its own, which are fitted in a task and never leave the cluster. So the number of cells keeps growing with the table.
-Such a split loses no link: two vectors that link and share a cell also share one of its parts.
+The first level has cells in proportion to the table. Only the codebooks that their centres are combined from are
+broadcast, and those are bounded. A cell that comes out large all the same is given centres of its own where that saves
+work, which is mostly in few dimensions. Such a split loses no link: two vectors that link and share a cell also share
+one of its parts.
 
 A *member* is a vector in one cell. The cell is named by its ``path``, a centre per level. ``earlier`` lists the centres
 with a lower number that the vector also joined along that path, so that a pair can be counted in just one of its cells.
@@ -24,10 +25,11 @@ from pyspark.sql import functions as F
 from musterbook.llm.spherical_kmeans import (
     ROWS_AT_ONCE,
     TRIAL_SIZE,
+    Centres,
+    codebook_sizes,
     directions_of,
     distinct_centres,
     fit_centres,
-    nearest_centres,
 )
 from musterbook.llm.tasks import Batches, bounds_of, map_batches
 from musterbook.operators.joins import lookup_join
@@ -46,12 +48,14 @@ _SPLIT = pa.schema({"split": pa.int64(), "centres": pa.binary()})
 
 @dataclass(frozen=True)
 class CellIndex:
-    """How cells are made: at most ``max_cells`` at a time, and again within any of more than ``cell_size`` members."""
+    """How cells are made; ``embedding_duplicates`` explains the settings."""
 
     threshold: float
     recall: float
     max_cells: int
     cell_size: int
+    max_centres: int
+    vectors_per_cell: int
 
     def assign(self, nodes: DataFrame) -> DataFrame:
         """The stored vectors with their first-level ``cells``, and the one whose ``core`` they are in, if any.
@@ -60,7 +64,7 @@ class CellIndex:
         """
         centres, probes = self._fit_first_level(nodes)
         assign = partial(_assign, nodes.sparkSession.sparkContext.broadcast(centres), probes, self.threshold)
-        schema = f"{ddl(dict(nodes.dtypes))}, cells array<int>, core int"
+        schema = f"{ddl(dict(nodes.dtypes))}, cells array<long>, core long"
         return materialize(map_batches(nodes, assign, schema), "assigned_vectors")
 
     def members(self, assigned: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -68,7 +72,7 @@ class CellIndex:
 
         A cell's largest core, its ``crowd``, is never paired with itself, so it is no reason to split the cell.
         """
-        no_centres = F.array().cast("array<int>")
+        no_centres = F.array().cast("array<long>")
         unplaced = assigned.withColumns({"width": F.size("vector"), "path": no_centres, "earlier": no_centres})
         members = _enter_cells(unplaced.drop("least_id"))
         for level in count(1):
@@ -79,20 +83,22 @@ class CellIndex:
             members = materialize(self._split(members, large, level), "cell_members")
 
     def _sample_size(self, vectors: Column, width: Column) -> Column:
-        wanted = F.least(F.floor(F.sqrt(vectors)), F.lit(self.max_cells)) * SAMPLE_PER_CELL + TRIAL_SIZE
+        wanted = F.least(F.floor(F.sqrt(vectors)), F.lit(self.max_centres)) * SAMPLE_PER_CELL + TRIAL_SIZE
         return F.greatest(F.least(wanted, F.floor(SAMPLE_COMPONENTS / width)), F.lit(1))
 
-    def _fit_first_level(self, nodes: DataFrame) -> tuple[np.ndarray, int]:
+    def _fit_first_level(self, nodes: DataFrame) -> tuple[Centres, int]:
         lengths = nodes.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width")
-        commonest = lengths.select("count", "width", self._sample_size(F.col("count"), F.col("width"))).first()
+        commonest = lengths.first()
         if commonest is None:
-            return np.ones((1, 1), np.float32), 1
-        vectors, width, size = commonest
+            return Centres([np.ones((1, 1), np.float32)]), 1
+        width, vectors = commonest
+        cells = min(max(math.isqrt(vectors), vectors // self.vectors_per_cell), self.max_cells)
+        codebooks = codebook_sizes(cells, self.max_centres, width)
+        size = max(1, min(codebooks[0] * SAMPLE_PER_CELL + TRIAL_SIZE, SAMPLE_COMPONENTS // width))
         draw = F.pmod(F.xxhash64("scope", "vector"), F.lit(1 << 62))
         likely = nodes.where(draw <= min(1.0, (1.25 * size + 64) / vectors) * (1 << 62))
         drawn = likely.where(F.size("vector") == width).orderBy(draw).limit(size).select("vector").toArrow()
-        cells = min(math.isqrt(vectors), self.max_cells)
-        return fit_centres(_single_precision(drawn, width), cells, self.threshold, self.recall)
+        return fit_centres(_single_precision(drawn, width), codebooks, self.threshold, self.recall)
 
     def _split(self, members: DataFrame, large: DataFrame, level: int) -> DataFrame:
         """All members, those of ``large`` cells a level deeper. Each part of a cell meets a copy of its centres."""
@@ -113,8 +119,8 @@ class CellIndex:
         copies = models.join(large.select("split", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")), "split")
         paired = moving.groupBy("split", "part").cogroup(copies.groupBy("split", "part"))
         routed = paired.applyInArrow(
-            lambda part, model: _route(level * self.max_cells, self.threshold, part, model),
-            f"{ddl(dict(moving.dtypes))}, cells array<int>",
+            lambda part, model: _route(-level * self.max_centres, self.threshold, part, model),
+            f"{ddl(dict(moving.dtypes))}, cells array<long>",
         )
         staying = marked.where(F.isnull("split"))
         return staying.select(members.columns).union(_enter_cells(routed).select(members.columns))
@@ -128,7 +134,7 @@ class CellIndex:
         sample = drawn.filter(~drawn["in_crowd"].to_numpy()).sort_by("draw")
         if not len(sample):
             return _SPLIT.empty_table()
-        cells = min(math.isqrt(others), self.max_cells)
+        cells = min(math.isqrt(others), self.max_centres)
         centres = distinct_centres(_single_precision(sample, width), cells, self.threshold)
         shares, crowd_shares = (
             sum(joins.sum(axis=0) / len(rows) for joins in _in_reach(rows, centres, self.threshold))
@@ -145,22 +151,19 @@ def _single_precision(rows: pa.Table, width: int) -> np.ndarray:
 
 
 def _as_lists(cells: np.ndarray) -> pa.Array:
-    return pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1]).cast(pa.list_(pa.int32()))
+    return pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1]).cast(pa.list_(pa.int64()))
 
 
 def _assign(broadcast: Broadcast, probes: int, threshold: float, batches: Batches) -> Batches:
     centres, core_cosine = broadcast.value, math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
-    width = centres.shape[1]
+    width = centres.width
     for batch in batches:
         for start in range(0, len(batch), ROWS_AT_ONCE):
             rows = batch.slice(start, ROWS_AT_ONCE)
-            directions = directions_of(rows["vector"], width)
-            cells = nearest_centres(directions, centres, probes)
-            cosines = np.einsum("vw,vcw->vc", directions, centres[cells])
+            cells, cosines = centres.nearest(directions_of(rows["vector"], width), probes)
             has_other_length = rows["vector"].value_lengths().to_numpy() != width
-            is_outside = (cosines.max(axis=1) < core_cosine) | has_other_length
-            core = pa.array(cells[np.arange(len(rows)), cosines.argmax(axis=1)], mask=is_outside)
-            joined = pc.if_else(has_other_length, pa.scalar([0], pa.list_(pa.int32())), _as_lists(cells))
+            core = pa.array(cells[:, 0], mask=(cosines[:, 0] < core_cosine) | has_other_length)
+            joined = pc.if_else(has_other_length, pa.scalar([0], pa.list_(pa.int64())), _as_lists(cells))
             yield rows.append_column("cells", joined).append_column("core", core)
 
 
@@ -183,11 +186,11 @@ def _in_reach(rows: pa.Table, centres: np.ndarray, threshold: float) -> Iterator
 def _route(first_number: int, threshold: float, part: pa.Table, model: pa.Table) -> pa.Table:
     """Add each member's ``cells`` on the next level, numbered so that no two levels share a number."""
     if not len(part):
-        return part.append_column("cells", pa.array([], pa.list_(pa.int32())))
+        return part.append_column("cells", pa.array([], pa.list_(pa.int64())))
     width = part["width"][0].as_py()
     centres = np.frombuffer(model["centres"][0].as_py(), np.float32).reshape(-1, width)
     cells = [
-        pa.ListArray.from_arrays(bounds_of(joins.sum(axis=1)), pa.array(first_number + joins.nonzero()[1], pa.int32()))
+        pa.ListArray.from_arrays(bounds_of(joins.sum(axis=1)), pa.array(first_number + joins.nonzero()[1], pa.int64()))
         for joins in _in_reach(part, centres, threshold)
     ]
     return part.append_column("cells", pa.chunked_array(cells))

@@ -11,6 +11,7 @@ After Abbas et al., "SemDeDup" (2023), with three additions:
 """
 
 import math
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,8 @@ from musterbook.operators.joins import lookup_join, splittable_join
 from musterbook.sources.scratch import materialize
 
 RECALL = 0.98
-MAX_CELLS = 4096
+MAX_CENTRES = 4096
+VECTORS_PER_CELL = 128
 CELL_SIZE = 1 << 15
 BLOCK_SIZE = 4096
 
@@ -36,16 +38,21 @@ def embedding_duplicates(
     threshold: float,
     within: Column | str | None = None,
     recall: float = RECALL,
-    max_cells: int = MAX_CELLS,
+    max_cells: int | None = None,
     block_size: int = BLOCK_SIZE,
     cell_size: int = CELL_SIZE,
+    max_centres: int = MAX_CENTRES,
+    vectors_per_cell: int = VECTORS_PER_CELL,
 ) -> DataFrame:
     """Group the rows whose ``embedding`` are connected by cosines of at least ``threshold``, in double precision.
 
     Returns per row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the least id in its group)
-    and ``kept`` (it has that id). Every link is verified; a pair is missed only if it shares no cell. There are about
-    as many cells as the square root of the number of vectors, up to ``max_cells``. Their centres are fitted on
-    ``SAMPLE_PER_CELL`` vectors each, and 2,048 more measure how many cells a vector must join to reach ``recall``.
+    and ``kept`` (it has that id). Every link is verified; a pair is missed only if it shares no cell. So
+    ``max_cells=1`` is the exact way: it compares all pairs, in bounded tiles and at quadratic cost.
+
+    By default there is a cell per ``vectors_per_cell`` vectors, and at least the square root of their number. The
+    centres are combined from as many codebooks of ``max_centres`` rows as that takes. Each row is fitted on
+    ``SAMPLE_PER_CELL`` vectors, and 2,048 more measure how many cells a vector must join to reach ``recall``.
     That sample holds at most ``SAMPLE_COMPONENTS`` numbers; every row is indexed. A cell of more than ``cell_size``
     vectors is split where that saves work, into parts that overlap enough to keep every link. So ``cell_size`` and
     ``block_size`` never change the result. The centres serve the most common vector length; vectors of any other
@@ -56,8 +63,8 @@ def embedding_duplicates(
     always link, a repeated row included. A null id never names a group that has another.
     Other columns are ignored, and no rows give no rows.
     """
-    if not -1 <= threshold <= 1:
-        raise ValueError("A cosine lies between -1 and 1.")
+    if not -1 <= threshold <= 1 or not 0 <= recall <= 1:
+        raise ValueError("A cosine lies between -1 and 1, and a recall between 0 and 1.")
     scope = F.lit(0) if within is None else F.col(within) if isinstance(within, str) else within
     element = "float" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "double"
     vector = F.col("embedding").cast(f"array<{element}>")
@@ -65,25 +72,30 @@ def embedding_duplicates(
 
     # Equal vectors are compared once, however many rows have them.
     is_finite = F.forall("vector", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
-    usable = rows.where(F.isnotnull("scope") & is_finite & F.exists("vector", lambda value: value != 0))
+    is_usable = F.isnotnull("scope") & is_finite & F.exists("vector", lambda value: value != 0)
+    usable = rows.where(is_usable)
     distinct = usable.groupBy("scope", "vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct_vectors")
 
-    index = CellIndex(threshold, recall, max_cells, cell_size)
+    max_cells = max_cells or sys.maxsize
+    index = CellIndex(threshold, recall, max_cells, cell_size, min(max_centres, max_cells), vectors_per_cell)
     assigned = index.assign(nodes)
     tiles = _tiles(*index.members(assigned), block_size).groupBy(*CELL, "low_block", "high_block")
     compared = tiles.applyInArrow(lambda tile: _compare(threshold, tile), "node long, neighbour long, links long")
     found = materialize(compared.unionByName(_core_links(assigned)), "vector_links")
 
-    counted = lookup_join(nodes, found.groupBy("node").agg(F.sum("links").alias("links")), ["node"])
+    # Outcomes find their rows by a digest of 128 bits, so that the vectors are not shuffled again.
+    digest = F.struct(*(F.xxhash64(F.lit(seed), "scope", "vector") for seed in range(2)))
+    digested = nodes.select("node", "copies", "least_id", digest.alias("digest"))
+    counted = lookup_join(digested, found.groupBy("node").agg(F.sum("links").alias("links")), ["node"])
     outcomes = lookup_join(counted, linked_groups(nodes, found), ["node"]).select(
-        "scope",
-        "vector",
+        "digest",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component_id", "least_id").alias("component_id"),
     )
     component = F.coalesce("component_id", "vec_id")
-    return splittable_join(rows, outcomes, ["scope", "vector"], "left").select(
+    named = rows.select("vec_id", F.when(is_usable, digest).alias("digest"))
+    return splittable_join(named, outcomes, ["digest"], "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -124,7 +136,7 @@ def _compare(threshold: float, tile: pa.Table) -> pa.Table:
     """For the linked vectors of a pair of blocks: the rows they link with, and a neighbour that stands for all."""
     directions = directions_of(tile["vector"].combine_chunks(), tile["width"][0].as_py())
     nodes, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    earlier = _bit_sets(tile["earlier"].combine_chunks())
+    earlier = tile["earlier"].combine_chunks()
     core = tile["core"].fill_null(-1).to_numpy()
     low, high = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low_block", "high_block"))
     is_diagonal = tile["low_block"][0] == tile["high_block"][0]
@@ -136,8 +148,10 @@ def _compare(threshold: float, tile: pa.Table) -> pa.Table:
             left, right = rows[row], columns[column]
             is_uncounted = ((core[left] < 0) | (core[left] != core[right])) & ((left < right) | (not is_diagonal))
             left, right = left[is_uncounted], right[is_uncounted]
+            if not len(left):
+                continue
             # A pair that shares several cells counts in the first of them.
-            is_first = ~(earlier[left] & earlier[right]).any(axis=1)
+            is_first = ~_share_a_value(earlier, left, right)
             left, right = left[is_first], right[is_first]
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])
@@ -145,9 +159,16 @@ def _compare(threshold: float, tile: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "neighbour": nodes[groups.roots], "links": links}).filter(links > 0)
 
 
-def _bit_sets(lists: pa.ListArray) -> np.ndarray:
-    """A row of 64-bit words per list, with a bit for each value that occurs in any of them."""
-    distinct, bits = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    sets = np.zeros((len(lists), len(distinct) // 64 + 1), np.int64)
-    np.bitwise_or.at(sets, (np.repeat(np.arange(len(lists)), lists.value_lengths()), bits // 64), 1 << bits % 64)
-    return sets
+def _share_a_value(lists: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each two positions, whether their lists have a value in common. It takes one product for all the pairs."""
+    (our_rows, ours), (their_rows, theirs) = (np.unique(side, return_inverse=True) for side in (left, right))
+    our_lists, their_lists = lists.take(our_rows), lists.take(their_rows)
+    common = np.intersect1d(our_lists.flatten(), their_lists.flatten())
+
+    def indicators(chosen: pa.ListArray) -> np.ndarray:
+        values, owners = chosen.flatten().to_numpy(), chosen.value_parent_indices().to_numpy()
+        is_common, matrix = np.isin(values, common), np.zeros((len(chosen), len(common)), np.float32)
+        matrix[owners[is_common], np.searchsorted(common, values[is_common])] = 1
+        return matrix
+
+    return (indicators(our_lists) @ indicators(their_lists).T)[ours, theirs] > 0

@@ -1,7 +1,8 @@
 """Fitting the centres of cells on a bounded sample, and measuring how many of them a vector must join."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,46 @@ ROWS_AT_ONCE = 512
 _LEAST_GAIN = 1e-4
 
 
-def fit_centres(sample: np.ndarray, cells: int, threshold: float, recall: float) -> tuple[np.ndarray, int]:
-    """At most ``cells`` centres for unit rows in random order, and how many of the nearest ones each vector joins."""
+@dataclass(frozen=True)
+class Centres:
+    """The centres of cells. Each is one row of every ``codebook``, laid end to end and scaled to length 1.
+
+    A codebook covers its own stretch of the components, so two of 4,096 rows describe 16 million centres, and the
+    nearest of them are still found exactly (Babenko and Lempitsky, "The Inverted Multi-Index", 2012).
+    """
+
+    codebooks: Sequence[np.ndarray]
+
+    @property
+    def width(self) -> int:
+        """The length of the vectors that the centres are for."""
+        return sum(codebook.shape[1] for codebook in self.codebooks)
+
+    def nearest(self, directions: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each unit row, the numbers of its ``count`` nearest centres, nearest first, and its cosines with them."""
+        cells, sums, start = np.zeros((len(directions), 1), np.int64), np.zeros((len(directions), 1)), 0
+        for codebook in self.codebooks:
+            rows, products = _greatest(directions[:, start : start + codebook.shape[1]] @ codebook.T, count)
+            # The i-th best so far with the j-th best row is outdone by i * j - 1 other combinations.
+            ours, theirs = np.nonzero(np.outer(np.arange(cells.shape[1]) + 1, np.arange(rows.shape[1]) + 1) <= count)
+            chosen, sums = _greatest(sums[:, ours] + products[:, theirs], count)
+            cells = np.take_along_axis(cells[:, ours] * len(codebook) + rows[:, theirs], chosen, axis=1)
+            start += codebook.shape[1]
+        return cells, sums / math.sqrt(len(self.codebooks))
+
+
+def codebook_sizes(cells: int, max_centres: int, width: int) -> list[int]:
+    """The fewest equal codebooks of at most ``max_centres`` rows that make so many cells, if the width allows."""
+    count = next((count for count in range(1, width // 2) if max_centres**count >= cells), max(1, width // 2))
+    return [min(max_centres, math.ceil(cells ** (1 / count)))] * count
+
+
+def fit_centres(sample: np.ndarray, sizes: Sequence[int], threshold: float, recall: float) -> tuple[Centres, int]:
+    """Codebooks of at most these sizes for unit rows in random order, and how many cells each vector joins."""
     training = sample[: max(len(sample) - TRIAL_SIZE, math.ceil(len(sample) / 2))]
-    centres = distinct_centres(training, cells, threshold)
-    return centres, max(FEWEST_PROBES, _probes_needed(sample[-TRIAL_SIZE:], centres, threshold, recall))
+    stretches = zip(np.array_split(training, len(sizes), axis=1), sizes, strict=True)
+    centres = Centres([distinct_centres(_unit_rows(stretch.copy()), size, threshold) for stretch, size in stretches])
+    return centres, _probes_needed(sample[-TRIAL_SIZE:], centres, threshold, recall)
 
 
 def distinct_centres(sample: np.ndarray, cells: int, threshold: float) -> np.ndarray:
@@ -29,7 +65,8 @@ def spherical_kmeans(directions: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """Unit centres for unit rows, moved from ``seeds`` until the mean cosine to the nearest stops rising."""
     centres, fit = seeds.copy(), -math.inf
     while True:
-        nearest = nearest_centres(directions, centres, 1)[:, 0]
+        pieces = in_pieces(np.arange(len(directions)))
+        nearest = np.concatenate([(directions[rows] @ centres.T).argmax(axis=1) for rows in pieces])
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, directions)
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
@@ -48,7 +85,7 @@ def _kept_apart(centres: np.ndarray, threshold: float) -> np.ndarray:
     return centres[is_kept]
 
 
-def _probes_needed(trial: np.ndarray, centres: np.ndarray, threshold: float, recall: float) -> int:
+def _probes_needed(trial: np.ndarray, centres: Centres, threshold: float, recall: float) -> int:
     """The fewest cells per vector that reach ``recall`` for two kinds of pair.
 
     One is the links among the trial vectors, found by brute force. As a sample seldom holds both ends of a lone
@@ -60,15 +97,18 @@ def _probes_needed(trial: np.ndarray, centres: np.ndarray, threshold: float, rec
     aside -= trial * (aside * trial).sum(axis=1, keepdims=True)
     turned = threshold * trial + math.sqrt(1 - threshold**2) * _unit_rows(aside)
 
-    def ranks(directions: np.ndarray) -> np.ndarray:
-        return (-directions @ centres.T).argsort(axis=1).argsort(axis=1)
-
-    def needed(left: np.ndarray, right: np.ndarray) -> int:
-        pieces = in_pieces(np.arange(len(left)))
-        first_shared = [np.maximum(ranks(left[rows]), ranks(right[rows])).min(axis=1) for rows in pieces]
-        return int(np.quantile(np.concatenate(first_shared), recall, method="higher")) + 1
+    def share_found(ends: Sequence[np.ndarray], probes: int) -> float:
+        found = 0
+        for rows in in_pieces(np.arange(len(ends[0]))):
+            joined = np.sort(np.hstack([centres.nearest(end[rows], probes)[0] for end in ends]))
+            found += (joined[:, 1:] == joined[:, :-1]).any(axis=1).sum()
+        return found / len(ends[0])
 
-    return max(needed(*pairs) for pairs in ((trial, turned), trial[links.T]) if len(pairs[0]))
+    probes = FEWEST_PROBES
+    for ends in ((trial, turned), trial[links.T]):
+        while len(ends[0]) and share_found(ends, probes) < recall:
+            probes += 1 + probes // 16
+    return probes
 
 
 def directions_of(vectors: pa.ListArray, width: int) -> np.ndarray:
@@ -88,10 +128,11 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix
 
 
-def nearest_centres(directions: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    count = min(count, len(centres))
-    cosines = (directions[rows] @ centres.T for rows in in_pieces(np.arange(len(directions))))
-    return np.concatenate([np.argpartition(-piece, count - 1, axis=1)[:, :count].astype(np.int32) for piece in cosines])
+def _greatest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of each row's ``count`` greatest values, and those values, in descending order."""
+    columns = np.argpartition(-values, min(count, values.shape[1]) - 1, axis=1)[:, :count]
+    columns = np.take_along_axis(columns, np.argsort(-np.take_along_axis(values, columns, axis=1)), axis=1)
+    return columns, np.take_along_axis(values, columns, axis=1)
 
 
 def in_pieces(positions: np.ndarray) -> Iterator[np.ndarray]:

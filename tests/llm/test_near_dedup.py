@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,8 @@ from musterbook.llm import embedding_cells, embedding_dedup
 from musterbook.llm.embedding_dedup import embedding_duplicates
 from musterbook.llm.linking import DisjointSets
 from musterbook.llm.simhash import drop_near_duplicates, near_duplicates
-from musterbook.llm.vantage_trees import hamming_links
+from musterbook.llm.spherical_kmeans import Centres
+from musterbook.llm.vantage_trees import hamming_links, overlapping_shards
 from musterbook.sources.scratch import materialize
 from tests.llm.support import documents, odd_rows, prose, with_clashes
 from tests.support import values
@@ -54,7 +56,7 @@ def test_disjoint_sets_join_long_chains():
     assert groups.roots.tolist() == [0] * 500 + [500]
 
 
-@pytest.mark.parametrize(("radius", "shard_size"), [(3, 100_000), (3, 400), (5, 1500)], ids=["tree", "forest", "wide"])
+@pytest.mark.parametrize(("radius", "shard_size"), [(3, 100_000), (3, 400), (5, 1500), (2, 40), (15, 600)])
 def test_vantage_trees_lose_no_link(spark, radius, shard_size):
     chance = random.Random(radius)
 
@@ -72,7 +74,38 @@ def test_vantage_trees_lose_no_link(spark, radius, shard_size):
     links = [(place[node], place[neighbour]) for node, neighbour in hamming_links(stored, radius, shard_size).collect()]
     pairs = list(close_pairs(fingerprints, radius))
     assert least_reachable(len(nodes), links) == least_reachable(len(nodes), pairs)
-    assert len(links) < len(pairs)
+    if shard_size > 100:  # Tiny shards overlap so much that they repeat many links.
+        assert len(links) < len(pairs)
+
+
+def fingerprints_of_one_template(pages, own_shingles):
+    chance = np.random.default_rng(own_shingles)
+    votes = chance.binomial(200, 0.5, 64) + chance.binomial(own_shingles, 0.5, (pages, 64))
+    return np.unique(np.packbits(2 * votes > 200 + own_shingles, axis=1).view(np.int64))
+
+
+def components_by_all_pairs(nodes):
+    points, groups = nodes.view(np.uint64), DisjointSets(len(nodes))
+    for start in range(0, len(points), 200):
+        left, right = np.nonzero(np.bitwise_count(points[start : start + 200, None] ^ points[start:]) <= 3)
+        groups.join(start + left, start + right)
+    return groups.roots.tolist()
+
+
+@pytest.mark.parametrize(("pages", "own_shingles"), [(40_000, 8), (20_000, 20), (300_000, 12)])
+def test_a_crowd_of_near_copies_is_sharded_into_fewer_pairs(spark, pages, own_shingles):
+    nodes = fingerprints_of_one_template(pages, own_shingles)
+    stored = materialize(spark.createDataFrame(pa.table({"node": nodes})), "nodes")
+    sizes = overlapping_shards(stored, 3).groupBy("shard").count().toArrow()["count"].to_numpy()
+    assert sizes.max() <= len(nodes) / 8 and sizes.sum() <= 8 * len(nodes) and sizes @ sizes < 0.6 * len(nodes) ** 2
+    if pages < 100_000:
+        links = np.searchsorted(nodes, np.column_stack(hamming_links(stored, 3).toArrow().columns))
+        assert least_reachable(len(nodes), links.tolist()) == components_by_all_pairs(nodes)
+
+
+def test_a_shard_that_no_vantage_helps_is_cut_into_tiles(spark):
+    stored = materialize(spark.range(3000).selectExpr("xxhash64(id) AS node"), "nodes")
+    assert max(values(overlapping_shards(stored, 25, shard_size=400), "shard").values()) < 500
 
 
 def test_simhash_groups_and_the_rows_that_stay(spark):
@@ -144,6 +177,36 @@ def test_recall_against_brute_force(spark, draw):
     assert links.sum() / 2 >= 0.95 * len(pairs) > 1000
 
 
+def test_the_nearest_of_the_combined_centres_are_found_exactly():
+    chance = np.random.default_rng(7)
+    codebooks, directions = [chance.normal(size=(5, width)) for width in (3, 2, 4)], chance.normal(size=(50, 9))
+    cosines = directions @ np.array([np.concatenate(rows) for rows in product(*codebooks)]).T / math.sqrt(3)
+    cells, found = Centres(codebooks).nearest(directions, 12)
+    assert (cells == np.argsort(-cosines)[:, :12]).all()
+    assert found == pytest.approx(-np.sort(-cosines)[:, :12])
+
+
+@pytest.mark.parametrize("width", [64, 768])
+def test_cells_grow_with_the_table_beyond_the_centres_that_are_broadcast(spark, monkeypatch, width):
+    shuffled, tiles = [], embedding_dedup._tiles
+
+    def counted_tiles(members, sizes, block_size):
+        rows = tiles(members, sizes, block_size)
+        shuffled.append((rows.count() / members.select("node").distinct().count(), sizes.count()))
+        return rows
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counted_tiles)
+    for count in (1000, 4000):
+        chance = np.random.default_rng(count)
+        originals = chance.normal(size=(count // 2, width))
+        matrix = np.concatenate([originals, originals + chance.normal(scale=0.37, size=originals.shape)])
+        rows = embeddings(spark, ((*row, 0) for row in enumerate(matrix.tolist())))
+        found = embedding_duplicates(rows, 0.93, block_size=256, max_centres=15, vectors_per_cell=20)
+        assert found.groupBy().sum("n_links").first()[0] / 2 >= 0.95 * len(cosine_pairs(matrix, np.zeros(count), 0.93))
+    (small_copies, small_cells), (large_copies, large_cells) = shuffled
+    assert large_cells > 3 * small_cells > 45 and large_copies <= 1.6 * small_copies
+
+
 def test_large_cells_are_split_and_each_pair_still_counts_once(spark, monkeypatch):
     chance, cells, tiles = np.random.default_rng(4), [], embedding_dedup._tiles
     originals = chance.normal(size=(15_000, 12))
