@@ -67,13 +67,16 @@ def pack_documents(
 def file_section(docs: DataFrame) -> Column | None:
     """Each row's file and place in it, or None if ``docs`` is not read from files.
 
-    Spark hands out file splits by size, so a stored order is only kept by packing in the order of these.
+    Spark hands out file splits by size, so a stored order is only kept by packing in the order of these. Within a
+    folder, files go by their part number as a number, and then by name.
     """
     try:
         stored = docs.metadataColumn("_metadata")
     except AnalysisException:
         return None
-    return F.concat(stored["file_path"], F.lpad(stored["file_block_start"].cast("string"), 20, " "))
+    path, name = stored["file_path"], stored["file_name"]
+    folder, part = F.left(path, F.length(path) - F.length(name)), F.regexp_extract(name, r"^part-(\d+)", 1)
+    return F.concat(folder, F.lpad(part, 20, "0"), name, F.lpad(stored["file_block_start"].cast("string"), 20, " "))
 
 
 def assemble_sequences(pieces: DataFrame, length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:

@@ -30,6 +30,12 @@ from musterbook.llm.tokenizing import broadcast_tokenizer, encoder_for, id_strin
 from musterbook.sources import files
 from musterbook.sources.scratch import materialize
 
+# Hadoop's names of the stores that pyarrow can open, with pyarrow's.
+_ARROW_SCHEMES = {
+    "file": "file", "hdfs": "hdfs", "viewfs": "viewfs", "s3": "s3", "s3a": "s3", "s3n": "s3", "gs": "gs",
+    "abfs": "abfs", "abfss": "abfss",
+}
+
 _DOCUMENTS_PER_FILE = 1 << 16
 _IDS_PER_READ = 1 << 21
 _FILE_RECORD = pa.schema({
@@ -75,7 +81,7 @@ def write_token_files(
     ``plane_bits`` is 8 for byte planes or 1 for bit planes. A task starts another file once one holds ``file_ids``
     ids; no document spans two. A null or empty text is just the end id. Null ids come first, and rows with the same
     id are all written, in the order of their texts' hashes. Other columns are ignored, and no rows give an empty
-    index. The folder must be on a store that pyarrow can open.
+    index. A folder on a store that pyarrow cannot open is refused before any task starts.
     """
     if plane_bits not in (1, 8) or block_ids < 1:
         raise ValueError("Planes have 1 or 8 bits, and a block holds at least one id.")
@@ -107,9 +113,18 @@ def read_token_files(spark: SparkSession, folder: str, start: int = 0, stop: int
     return map_batches(a_file_per_task, read, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def arrow_uri(uri: str) -> str:
+    """A Hadoop URI under the scheme that pyarrow has for the same store. Raises ``ValueError`` if it has none."""
+    scheme, _, rest = uri.partition(":")
+    if scheme not in _ARROW_SCHEMES:
+        raise ValueError(f"Token files cannot be kept at {uri}. The stores are {', '.join(_ARROW_SCHEMES)}.")
+    return f"{_ARROW_SCHEMES[scheme]}:{rest}"
+
+
 def _uri(spark: SparkSession, folder: str) -> str:
+    """The folder as pyarrow names it."""
     store, location = files.locate(spark, folder)
-    return store.makeQualified(location).toUri().toASCIIString()
+    return arrow_uri(store.makeQualified(location).toUri().toASCIIString())
 
 
 class _PlaneWriter:

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import accumulate
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from musterbook.llm import token_counts, tokenizing
 from musterbook.llm.packing import assemble_sequences, file_section, pack_documents
-from musterbook.llm.token_files import read_token_files, write_token_files
+from musterbook.llm.token_files import arrow_uri, read_token_files, write_token_files
 from tests.llm.support import documents, library_ids, needs_tokenizer, odd_rows, prose, tokenizer_file, unpacked
 from tests.support import values
 
@@ -123,6 +124,21 @@ def test_packing_keeps_the_order_of_stored_files_whatever_their_sizes(spark, tmp
     assert file_section(documents(spark, rows)) is None
 
 
+def test_part_numbers_are_ordered_as_numbers(spark, tmp_path):
+    parts = [9_999, 10_001, 99_999, 100_000, 100_001]
+    for part in parts:
+        pq.write_table(pa.table({"doc_id": [part], "text": ["one"]}), tmp_path / f"part-{part:05d}-c000.parquet")
+    stored = spark.read.parquet(str(tmp_path))
+    pieces = pack_documents(stored, section=file_section(stored))
+    assert [piece.doc_id for piece in pieces.orderBy("offset").collect()] == parts
+
+
+def test_stores_get_the_name_that_pyarrow_knows_or_are_refused():
+    assert arrow_uri("s3a://example/tokens") == "s3://example/tokens"
+    with pytest.raises(ValueError, match="cannot be kept"):
+        arrow_uri("ftp://example/tokens")
+
+
 @pytest.mark.parametrize("plane_bits", [8, 1])
 def test_token_files_round_trip(spark, tmp_path, plane_bits):
     folder = f"{tmp_path}/token files"
