@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all that the stage
 before it kept. All but the last return the columns that they were given, whatever these are. Null texts count as
-empty, a null id or source is a value like any other, and no rows in gives no rows out.
+empty, very long ones are processed whole, a null id or source is a value like any other, and no rows in gives no
+rows out.
 """
 
 import argparse
@@ -21,22 +22,32 @@ from musterbook.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. It learns from the folder's labels; without any, all rows stay."""
+    """Drop what the quality classifier rejects. It learns from the folder's labels; without any, all rows stay.
+
+    Rows with the same text, repeated ones included, stay or go together. A tie across the threshold stays.
+    """
     return drop_low_quality(docs, training_labels(spark, sf_dir))
 
 
 def deduplicate_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, that with the largest id."""
+    """Keep one row of each text, that with the largest id. A repeated row stays once, and a null id comes last."""
     return drop_exact_duplicates(docs)
 
 
 def deduplicate_nearly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group linked by three-word SimHashes within three bits."""
+    """Keep one row, that with the least id, of each group linked by three-word SimHashes within three bits.
+
+    The hash of the text breaks a tie of ids, and a repeated row stays once. All texts without words are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row as often as the curriculum takes it, from never to three times, in training order."""
+    """Give each row as often as the curriculum takes it, from never to three times, in training order.
+
+    A text without words is never taken. A repeated row is a document of its own, and a hash of id and text orders
+    copies that tie for a position.
+    """
     return training_order(mix_sources(docs, rotating_schedules(docs, CURRICULUM))).select("document.*")
 
 

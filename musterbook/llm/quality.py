@@ -3,6 +3,9 @@
 A document's *strength* is a weighted sum of its text's features, and the chance that one document is preferred to
 another is the logistic function of the difference in strength. The weights minimise that logistic loss over pairs.
 Differences leave the zero of the scale open, so the line between kept and rejected is a quantile of all strengths.
+
+The features describe a text's surface, not which words it uses. So the classifier carries over between languages, but
+it cannot tell prose from made-up words that are laid out like prose.
 """
 
 import numpy as np

@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from musterbook.llm.quality import classify_quality, drop_low_quality, minimise_pairwise_loss
+from musterbook.llm.quality import classify_quality, drop_low_quality, minimise_pairwise_loss, pairs_from_labels
+from musterbook.llm.text_features import text_features
 from tests.llm.support import documents, junk, odd_rows, prose
 from tests.support import values
 
@@ -43,6 +44,34 @@ def test_a_chosen_share_is_rejected_exactly(spark, half_labelled):
     assert [row.predicted for row in sorted(scored, key=lambda row: row.strength)] == [0] * 120 + [1] * 280
 
 
+def test_scores_equal_a_plain_fit_cut_at_the_best_of_all_thresholds(spark):
+    marks = {number: int((number % 5 > 0) != (number % 23 == 0)) for number in range(200)}
+    noisy = labels(spark, list(marks.items()))
+    features = np.array([text_features(text.encode()) for _, text in ROWS], np.float64)
+    winners, losers = np.array(sorted(set(pairs_from_labels(noisy, 500).collect()))).T
+    differences, weights, ahead = features[winners] - features[losers], *np.zeros((2, features.shape[1]))
+    for _ in range(20_000):  # Gradient descent with momentum.
+        gradient = 1e-4 * ahead - differences.T @ (1 / (1 + np.exp(differences @ ahead))) / len(differences)
+        weights, ahead = ahead - gradient, ahead - gradient + 0.98 * (ahead - gradient - weights)
+    strengths = features @ weights
+
+    def mistakes(threshold):
+        return sum((strengths[number] >= threshold) != mark for number, mark in marks.items())
+
+    scored = classify_quality(documents(spark, ROWS), noisy, max_pairs=500).toArrow().sort_by("doc_id")
+    is_kept = scored["predicted"].to_numpy() == 1
+    threshold = (strengths[~is_kept].max() + strengths[is_kept].min()) / 2
+    assert 0 < mistakes(threshold) == min(map(mistakes, [*strengths, np.inf]))
+    assert scored["score"].to_numpy() == pytest.approx(1 / (1 + np.exp(threshold - strengths)), abs=1e-5)
+
+
+def test_a_tie_across_the_quantile_is_kept(spark, half_labelled):
+    rows = [*ROWS[:200], *((1000 + number, ROWS[1][1]) for number in range(400))]
+    scored = classify_quality(documents(spark, rows), half_labelled, reject_share=0.5).collect()
+    (tied,) = {row.strength for row in scored if row.doc_id >= 1000}
+    assert all(row.predicted == (row.strength >= tied) for row in scored)
+
+
 def test_rejected_rows_go_and_the_others_stay_whole(spark, half_labelled):
     extra = [(None, prose(1, 90)), (None, junk(1, 90)), (1001, prose(2, 90)), (1001, prose(2, 90)), (1001, junk(2, 90))]
     docs = documents(spark, ROWS[:200] + extra)

@@ -12,15 +12,16 @@ import corpus_pipeline
 from musterbook.llm import queries
 from musterbook.llm.__main__ import main
 from musterbook.llm.documents import read_table
+from musterbook.llm.quality import classify_quality
 from musterbook.operators import joins
 from musterbook.sources.scratch import materialize
 from musterbook.sql_definitions import sql_definition
 from tests.llm.support import documents, library_ids, needs_tokenizer, odd_rows, unpacked, write_corpus
+from tests.llm.test_near_dedup import plain_simhash
 from tests.support import assert_same_rows, data_folder, values
 
-pytestmark = needs_tokenizer
-
 SIZE = 210
+TOKENIZING = (queries.packed_pieces, queries.token_counts, queries.token_files)
 COLUMNS = {
     queries.secret_spans: "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string",
     queries.quality_scores: "doc_id:bigint,held_out:boolean,score:double,predicted:int",
@@ -69,7 +70,9 @@ def results(spark, corpus, empty_corpus):
 
 
 @pytest.mark.parametrize("size", [SIZE, 0])
-@pytest.mark.parametrize("query", queries.REPORTS)
+@pytest.mark.parametrize(
+    "query", [pytest.param(query, marks=[needs_tokenizer] * (query in TOKENIZING)) for query in queries.REPORTS]
+)
 def test_query_covers_its_whole_table(results, query, size):
     result = results[query, size].result()
     assert result.schema.simpleString() == f"struct<{COLUMNS[query]}>"
@@ -88,12 +91,22 @@ def test_query_matches_its_sql(results, corpus, query):
     assert_same_rows(results[query, SIZE].result(), expected)
 
 
+@needs_tokenizer
 def test_reports_derive_their_digests_from_the_operators(spark, results, corpus):
     ids = {row.doc_id: library_ids(row.text) for row in read_table(spark, corpus, "documents").collect()}
     for row in results[queries.token_files, SIZE].result().collect():
         assert row.ids_crc32 == zlib.crc32(np.array([*ids[row.doc_id], 0], "<u4"))
     for row in results[queries.token_counts, SIZE].result().collect():
         assert (row.n_tokens, row.over_limit) == (len(ids[row.doc_id]), len(ids[row.doc_id]) > 512)
+    for row in results[queries.packed_pieces, SIZE].result().collect():
+        piece = [*ids[row.doc_id], 0][row.start : row.start + row.length]
+        assert (row.ids_crc32, row.doc_tokens) == (zlib.crc32(np.array(piece, "<u4")), len(ids[row.doc_id]) + 1)
+
+
+def test_reports_spell_out_fingerprints_and_held_out_verdicts(spark, results, corpus):
+    texts = dict(read_table(spark, corpus, "documents").select("doc_id", "text").collect())
+    for row in results[queries.simhash_groups, SIZE].result().collect():
+        assert row.fingerprint == f"{plain_simhash(texts[row.doc_id]):016x}"
     for row in results[queries.quality_scores, SIZE].result().collect():
         assert (row.held_out, row.predicted) == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1, row.doc_id % 7 > 0)
 
@@ -105,12 +118,14 @@ def test_held_out_accuracy_on_the_sample_corpus(spark):
     assert all(outcomes[label, label] > 20 * outcomes[label, 1 - label] for label in (0, 1))
 
 
+@needs_tokenizer
 def test_command_line_keeps_the_files_and_saves_the_report(spark, corpus, tmp_path):
     main(["token_files", corpus, "--target", f"{tmp_path}/tokens", "--parquet", f"{tmp_path}/report"])
     assert spark.read.parquet(f"{tmp_path}/report").count() == SIZE
     assert any(tmp_path.glob("tokens/*.planes"))
 
 
+@needs_tokenizer
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, monkeypatch):
     monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)  # Take the joins that a large corpus would.
     regular = [tuple(row) for row in read_table(spark, corpus, "documents").collect()]
@@ -136,5 +151,26 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, monkeypatch)
     assert [token for piece in pieces for token in unpacked(piece.ids)] == stream
 
 
+def test_each_filter_on_odd_rows(spark, corpus):
+    odd, stages = Counter(odd_rows()), dict(corpus_pipeline.STAGES)
+
+    def kept_by(name, docs):
+        kept = stages[name](spark, docs, corpus).select("doc_id", "text").collect()
+        return Counter(tuple(row) for row in kept if row.doc_id not in range(SIZE))
+
+    docs = documents(spark, [*map(tuple, read_table(spark, corpus, "documents").collect()), *odd.elements()])
+    accepted = values(classify_quality(docs, queries.training_labels(spark, corpus)).where("predicted = 1"), "doc_id")
+    clean = kept_by("quality", docs)
+    assert all(odd[row] == copies for row, copies in clean.items())
+    assert Counter(doc_id for doc_id, _ in clean.elements()) == accepted - Counter(range(SIZE))
+
+    # The null text yields to the empty one, and the text of 9007 to that of 9008.
+    docs = documents(spark, odd_rows())
+    assert kept_by("exact_dedup", docs) == Counter(row for row in odd if row[0] not in (9001, 9007))
+    assert kept_by("near_dedup", docs) == Counter(row for row in odd if row[0] not in (9002, 9003, 9008))
+    assert kept_by("mix", docs) == Counter(row for row in odd.elements() if row[0] not in (9001, 9002, 9003))
+
+
+@needs_tokenizer
 def test_pipeline_on_an_empty_corpus(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()

@@ -7,6 +7,7 @@ from itertools import product
 import pyarrow as pa
 import pytest
 
+from musterbook.llm.queries import url_verdicts
 from musterbook.llm.url_filter import judge_urls, rule_table
 from tests.llm.support import physical_plan, with_clashes
 from tests.support import values
@@ -26,11 +27,11 @@ ENDINGS = ["", "/", "/en/1", "/en/14?x=/es/", "/EN/1", "/dé/#a", "?/en/1", "#/"
 URLS = [None, "", "example.org/en/1", "://", *(f"https://{host}{ending}" for host, ending in product(HOSTS, ENDINGS))]
 
 
-def brute_force(url):
+def brute_force(url, rules=RULES):
     rest = re.split("[?#]", (url or "").partition("://")[2])[0]
     host, slash, path = rest.partition("/")
     host, path, fitting = host.encode().lower().decode(), slash + path, []
-    for verdict, rule in RULES:
+    for verdict, rule in rules:
         rule_host, slash, rule_path = rule.partition("/")
         if f".{host}".endswith(f".{rule_host.lower()}") and path.startswith(slash + rule_path):
             fitting.append((len(rule), len(rule_host), verdict, rule))
@@ -59,3 +60,16 @@ def test_without_rules_the_default_decides(spark, pages):
 def test_an_unknown_verdict_is_refused(spark, pages):
     with pytest.raises(ValueError, match="verdict"):
         judge_urls(pages, rule_table(spark, [("deny", "org/")]))
+
+
+def test_the_report_applies_its_five_rules(spark, tmp_path):
+    rules = [
+        ("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
+        ("block", "com/de/"),
+    ]
+    paths = ["/es/", "/es", "/fr/1", "/de/x"]
+    urls = [*URLS, *(f"http://{host}{path}" for host, path in product(["www.example.org", "a.com", "a.net"], paths))]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    judged = url_verdicts(spark, str(tmp_path))
+    assert values(judged) == Counter((number, *brute_force(url, rules)) for number, url in enumerate(urls))
+    assert len(values(judged, "rule")) == len(rules) + 1
