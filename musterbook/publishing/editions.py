@@ -94,8 +94,9 @@ def publish_edition(census: Census, folder: str, keep_other_years: bool = False)
     if current and keep_other_years:
         Edition(spark, folder, current).check_stored_layouts(census.layouts)
     generation = f"{_GENERATIONS}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
-    Publication(spark, f"{folder}/{generation}").store_census(census, keep_other_years=False)
-    years = census.years("person_position_job")
+    written = Publication(spark, f"{folder}/{generation}")
+    written.store_census(census, keep_other_years=False)
+    years = sorted({*census.years("person_position_job"), *written.years()})
 
     if current is None and set(CENSUS_TABLES) <= set((plain := Publication(spark, folder)).names()):
         current = manifests.commit(None, "adopt", {".": plain.years()}, None)

@@ -89,8 +89,8 @@ def fit_within(spark: SparkSession, file_uris: Iterable[str], max_bytes: int, ma
 def integer_span(spark: SparkSession, file: str, column: str) -> range | None:
     """From the least to the greatest value of a Parquet file's integer column; None if its footer does not say."""
     with _open_footer(spark, *locate(spark, file)) as footer:
-        extremes = []
-        for row_group in footer.getRowGroups():
+        row_groups, extremes = footer.getRowGroups(), []
+        for row_group in map(row_groups.get, range(row_groups.size())):
             chunks = (chunk for chunk in row_group.getColumns() if chunk.getPath().toDotString() == column)
             statistics = next((chunk.getStatistics() for chunk in chunks), None)
             if statistics is None or not statistics.hasNonNullValue():

@@ -20,7 +20,8 @@ def test_each_year_has_its_own_day_and_org_extract(spark, tmp_path):
         warehouse.add("fund_master", cyear=cyear, fund="MSG1", org_cd="O1", fund_grp_cd="GF")
         warehouse.appoint(1, "stays", cyear=cyear).charge(1, "MSG1", cyear=cyear, wt_pct=50)
         warehouse.appoint(2, "leaves", cyear=cyear, prim_asgn_end_date=f"{cyear}-10-14")
-        warehouse.appoint(3, "joins", cyear=cyear, start_date=f"{cyear}-10-15").charge(3, "MSG1", cyear=cyear, wt_pct=25)
+        warehouse.appoint(3, "joins", cyear=cyear, start_date=f"{cyear}-10-15")
+        warehouse.charge(3, "MSG1", cyear=cyear, wt_pct=25)
     calendar = [(2018, "2019-01-10", 2017), (2017, date(2017, 10, 1), 2017), ("2016", "2016-10-15", "2010")]
     assert set(values(publish_from_calendar(spark, warehouse.write(tmp_path), calendar))) == {
         (2016, None, date(2016, 10, 15), 2010, 2, 2, 0.75, 0),

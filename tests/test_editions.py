@@ -74,7 +74,8 @@ def test_editions_follow_plain_tables_and_are_taken_back_in_turn(spark, tmp_path
 
     assert values(roll_back_publication(spark, target)) == values(opened.summary())
     assert set(values(publication_history(spark, target), "edition", "action", "state")) == {
-        (1, "adopt", "restorable"), (2, "rebuild", "withdrawn"), (3, "append", "withdrawn"), (4, "roll_back", "current"),
+        (1, "adopt", "restorable"), (2, "rebuild", "withdrawn"), (3, "append", "withdrawn"),
+        (4, "roll_back", "current"),
     }
     assert years_shown(roll_back_publication(spark, target)) == all_seven_of(2015)
     assert open_publication(spark, target, edition=3).read("academic_detail").count() == 3

@@ -59,8 +59,8 @@ def test_a_year_is_added_and_replaced_without_touching_the_others(spark, publica
     assert values(accounted) == values(publication.summary().drop("people"))
     assert set(tmp_path.glob("database/*/cyear=2017/*.parquet")) == untouched
 
-    aside = spark.read.parquet(f"{reports}/misfits/person_position_job")
-    assert values(aside, *positions.layout) + values(positions.read()) == values(publication.read("person_position_job"))
+    aside = values(spark.read.parquet(f"{reports}/misfits/person_position_job"), *positions.layout)
+    assert aside + values(positions.read()) == values(publication.read("person_position_job"))
     assert dict(spark.read.parquet(positions.path).dtypes)["pers_nbr"] == "int"
     assert set(values(spark.read.parquet(f"{reports}/fte_totals"), "difference")) == {0}
     declared = values(spark.read.parquet(f"{reports}/column_types").dropna(), "output_name")
@@ -69,7 +69,8 @@ def test_a_year_is_added_and_replaced_without_touching_the_others(spark, publica
 
 def staff(spark, *names):
     rows = spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(names))).alias("name"))
-    return rows.selectExpr("2018 AS cyear", "name", "7L AS number", "0.5 AS fte", "1D AS age", "DATE '2018-10-01' AS day")
+    constants = "7L AS number", "0.5 AS fte", "1D AS age", "DATE '2018-10-01' AS day"
+    return rows.selectExpr("2018 AS cyear", "name", *constants)
 
 
 def test_a_failed_load_leaves_the_earlier_rows(spark, tmp_path):

@@ -110,5 +110,6 @@ def test_hot_appointments_stay_outside_the_buckets_and_in_the_result(spark, scra
     assert max(bucketed.values()) <= 12 and not bucketed.keys() & hot.keys()
     assert_same_rows(position_star(spark, str(tmp_path)), run_sql(sql_definition("position_star"), scrambled))
     assert_same_rows(extracts.table("base_pay"), run_sql("FROM base_pay", scrambled))
-    statements = (f"SELECT '{table}' AS table_name, cyear, count(*) AS row_count FROM {table}" for table in SOURCE_LAYOUTS)
-    assert_same_rows(counts, run_sql(" UNION ALL ".join(f"{each} GROUP BY ALL" for each in statements), scrambled))
+    stacked = " UNION ALL ".join(f"SELECT '{table}' AS table_name, cyear FROM {table}" for table in SOURCE_LAYOUTS)
+    assert_same_rows(counts, run_sql(f"SELECT *, count(*) AS row_count FROM ({stacked}) GROUP BY ALL", scrambled))
+    extracts.require(SOURCE_LAYOUTS)

@@ -140,8 +140,13 @@ def test_positions_store_and_compute_only_what_is_asked_for(spark, scrambled, pl
 
 def test_an_anti_join_with_many_keys_shuffles_only_the_suspects(spark, hot_rows, large_data, monkeypatch):
     unwanted, shuffled, join = materialize(spark.range(1, 60_000, 10).toDF("key"), "keys"), [], joins.splittable_join
+
+    def counted_join(left, *rest):
+        shuffled.append(left.count())
+        return join(left, *rest)
+
     monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(joins, "splittable_join", lambda left, *rest: shuffled.append(left.count()) or join(left, *rest))
+    monkeypatch.setattr(joins, "splittable_join", counted_join)
     rows = hot_rows.unionByName(spark.range(5), allowMissingColumns=True)
     kept = joins.screened_anti_join(rows, unwanted, ["key"])
     assert values(kept) == values(rows.join(unwanted, "key", "left_anti"), *rows.columns)
