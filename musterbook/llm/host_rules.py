@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.logic import any_of, as_column, holds
 from musterbook.llm.documents import doc_id
-from musterbook.llm.text_measures import MEASURES, measure_texts
+from musterbook.llm.text_measures import measure_texts
 from musterbook.operators.compare import names_that_hold
 from musterbook.operators.joins import lookup_join
 from musterbook.sources.scratch import materialize
@@ -22,7 +22,7 @@ from musterbook.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Rule:
-    """A document fails a rule if ``fails``, an SQL condition on its ``MEASURES``, holds.
+    """A document fails a rule if ``fails``, an SQL condition on what ``measure_texts`` counts, holds.
 
     Failing a ``base`` rule rejects the document. Failing any rule counts against its domain.
     """
@@ -82,7 +82,7 @@ def judge_by_host(
 ) -> DataFrame:
     """Apply ``rules`` to every document, and give each the verdict on its domain; see ``host_verdicts``.
 
-    ``origin`` holds a URL or a host name. Returns per row: ``doc_id``, ``domain``, the ``MEASURES``, its
+    ``origin`` holds a URL or a host name. Returns per row: ``doc_id``, ``domain``, its measures, its
     ``failed_rules`` (names; null if none), ``base_failed``, the domain's ``host_rate`` and ``host_failed_rules``,
     and ``kept`` (neither the document nor its domain is rejected).
 
