@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.operators.joins import lookup_join
+from musterbook.operators.joins import lookup_join, screened_anti_join
 from musterbook.operators.selection import top_per_group
 from musterbook.session import allow_hot_key_splits
 from musterbook.sources.scratch import materialize
@@ -41,7 +41,7 @@ def row_key() -> Column:
 def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose ``row_key`` is not among ``keys``."""
     unwanted = materialize(keys.select("row_key").distinct(), "unwanted")
-    return lookup_join(_keyed(docs), unwanted, ["row_key"], "left_anti").select("document.*")
+    return screened_anti_join(_keyed(docs), unwanted, ["row_key"]).select("document.*")
 
 
 def only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
