@@ -48,7 +48,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A text without words is never taken. A repeated row is a document of its own, and a hash of id and text orders
     copies that tie for a position.
     """
-    return training_order(mix_sources(docs, rotating_schedules(docs, CURRICULUM))).select("document.*")
+    return training_order(docs, mix_sources(docs, rotating_schedules(docs, CURRICULUM))).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

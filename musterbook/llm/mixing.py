@@ -5,6 +5,8 @@ in between. The schedule's integral is the source's overall weight, which sets i
 a moment is its cumulative demand. A source's documents are laid end to end in a seeded random order, as often as the
 target asks, and each copy's training position is the moment at which demand reaches it. The last pass stops before the
 document that would cross the target, and a few of those left over fill the gap.
+
+Words are counted once. All decisions, and the bounds of the final range sort, are made on stored rows without texts.
 """
 
 from collections.abc import Sequence
@@ -12,13 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterbook.llm.documents import doc_id, whole_text
+from musterbook.llm.documents import doc_id, row_key, whole_text
 from musterbook.llm.prefix_sums import sum_before, with_running_totals
-from musterbook.operators.joins import splittable_join
+from musterbook.operators.joins import lookup_join, splittable_join
 from musterbook.sources.scratch import materialize
 
 _SLICES_PER_PARTITION = 4
 _SIZE_CLASSES_PER_DOUBLING = 8
+_LEAST_WORDS_PER_RANGE = 2_000_000
 
 
 def rotating_schedules(docs: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
@@ -36,7 +39,7 @@ def mix_sources(
     share: float = 1.0,
     max_repeats: int = 3,
     seed: int = 0,
-    columns: Sequence[str] = ("*",),
+    columns: Sequence[str] = ("doc_id", "source"),
 ) -> DataFrame:
     """Decide how often, and when, training sees each document. ``schedules`` has a ``source`` and its ``schedule``.
 
@@ -47,7 +50,7 @@ def mix_sources(
 
     Returns per input row: its ``columns`` as ``document``, its ``size`` (runs of anything but ASCII white space),
     ``source_size``, ``target``, ``taken`` (words, repeats counted) and the ``positions`` of its copies. Texts are
-    shuffled only if they are among those columns.
+    stored and shuffled only if they are among those columns; ``training_order`` finds them again by ``origin``.
 
     The null source is a source like any other. A document without words is never taken, nor is one whose source has
     no schedule or only null or negative weights. Of several schedules for one source, the greatest counts. Rows
@@ -55,16 +58,16 @@ def mix_sources(
     may have any names. No rows give no rows.
     """
     # A source is cut into slices of its random order, so that no window holds a whole source.
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     draw = F.xxhash64(F.lit(seed), doc_id(), whole_text())
-    part = F.shiftright(draw, 64 - (partitions * _SLICES_PER_PARTITION).bit_length())
+    part = F.shiftright(draw, 64 - (_shuffle_partitions(docs) * _SLICES_PER_PARTITION).bit_length())
     sized = docs.select(
         F.struct(*columns).alias("document"),
         F.struct(_source(), part.alias("part")).alias("slice"),
         draw.alias("draw"),
+        _origin(),
         F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
     )
-    measured = materialize(sized.drop("document"), "sizes")
+    measured = materialize(sized, "sizes")
     totals = materialize(measured.groupBy("slice").agg(F.sum("size").alias("words")), "slices")
     slices = totals.withColumn("source", F.col("slice.source")).withColumn(
         "slice_start", sum_before("words", Window.partitionBy("source").orderBy("slice.part"))
@@ -75,21 +78,57 @@ def mix_sources(
     filled = materialize(splittable_join(planned, fillers, ["source"], "left", null_matches=["source"]), "fillers")
 
     positions = F.transform(_middles_of_copies(max_repeats), lambda middle: _moment_of(middle / F.col("target")))
-    timed = _end_to_end(sized, filled).withColumn("positions", positions)
+    timed = _end_to_end(measured, filled).withColumn("positions", positions)
     taken = (F.col("size") * F.size("positions")).alias("taken")
-    return timed.select("document", "size", "source_size", "target", taken, "positions", "draw")
+    return timed.select("document", "size", "source_size", "target", taken, "positions", "draw", "origin")
+
+
+def training_order(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Each copy that ``mix_sources`` takes of ``docs``, with its ``position`` and whole ``document``, range-sorted.
 
+    The ranges are drawn on the positions alone, so no text is read to sample them and none that is left out is sorted.
+    Rows with the same source, id and text share out their positions in the order of their other columns.
+    """
+    plan = materialize(mixed.select("origin", "draw", "taken", "positions"), "plan")
+    repeated = materialize(plan.groupBy("origin").count().where("count > 1"), "repeated")
+    copies = _copies_in_ranges(_with_turns(plan, repeated, F.col("positions")))
+    ranges = (copies.agg(F.max("range")).first()[0] or 0) + 1
 
-def training_order(mixed: DataFrame) -> DataFrame:
-    """Each copy that ``mix_sources`` takes, with its ``position`` and ``document``, range-sorted by position."""
-    copies = mixed.select(F.explode("positions").alias("position"), "draw", "document")
-    return copies.orderBy("position", "draw").drop("draw")
+    rows = _with_turns(docs.select(F.struct("*").alias("document"), _origin()), repeated, F.to_json("document"))
+    placed = lookup_join(rows, copies, ["origin", "turn"], "inner").select("range", "position", "draw", "document")
+    return placed.repartitionById(ranges, "range").sortWithinPartitions("position", "draw").drop("range", "draw")
 
 
 def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
 
+def _origin() -> Column:
+    return F.struct(_source(), row_key()).alias("origin")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _with_turns(rows: DataFrame, repeated: DataFrame, order: Column) -> DataFrame:
+    """Number the rows of each ``origin`` as ``turn``. Only those of a ``repeated`` origin go through a window."""
+    if repeated.isEmpty():
+        return rows.withColumn("turn", F.lit(1))
+    single, several = (lookup_join(rows, repeated, ["origin"], how) for how in ("left_anti", "left_semi"))
+    turn = F.row_number().over(Window.partitionBy("origin").orderBy(order))
+    return single.withColumn("turn", F.lit(1)).union(several.withColumn("turn", turn))
+
+
+def _copies_in_ranges(plan: DataFrame) -> DataFrame:
+    """A stored row per copy, with the ``range`` of its position. A small mix takes fewer ranges than a shuffle has."""
+    filled = (plan.agg(F.sum("taken")).first()[0] or 0) // _LEAST_WORDS_PER_RANGE
+    ranges = min(max(filled, plan.sparkSession.sparkContext.defaultParallelism), _shuffle_partitions(plan))
+    copies = plan.select("origin", "turn", "draw", F.explode("positions").alias("position"))
+    ranged = copies.repartitionByRange(ranges, "position", "draw").withColumn("range", F.spark_partition_id())
+    return materialize(ranged, "copies")
+
+
 def _end_to_end(sized: DataFrame, slices: DataFrame) -> DataFrame:
     """Each row with the plan of its slice, and as ``start`` the words before it in its source's random order."""
     within = sum_before("size", Window.partitionBy("slice").orderBy("draw", "size"))

@@ -29,7 +29,7 @@ def test_sources_get_their_capped_targets_however_rows_are_partitioned(spark):
     rows += [(*row, None) for row in odd_rows()]
     docs = documents(spark, rows)
     schedules = rotating_schedules(docs, [(1, 1), (1, 3), (1, 5)])
-    mixed = mix_sources(docs, schedules)
+    mixed = mix_sources(docs, schedules, columns=["*"])
     found = mixed.collect()
 
     def words(text):
@@ -74,7 +74,8 @@ def test_training_order_follows_each_schedule(spark):
     given = {"rising": [0.0, 2.0], "steady": [1.0], "late": [None, -1.0, 0.0, 3.0, 2.0], "never": [0.0], "bare": []}
     rows = [(1000 * place + n, "one two", source) for place, source in enumerate([*given, "other"]) for n in range(400)]
     schedules = spark.createDataFrame(list(given.items()), "source string, schedule array<double>")
-    stream = training_order(mix_sources(documents(spark, rows), schedules)).collect()
+    docs = documents(spark, rows)
+    stream = training_order(docs, mix_sources(docs, schedules)).collect()
     assert [row.position for row in stream] == sorted(row.position for row in stream)
     assert Counter(row.document.source for row in stream) == {"rising": 800, "steady": 800, "late": 800}
 
@@ -83,3 +84,19 @@ def test_training_order_follows_each_schedule(spark):
         demand = np.cumsum(np.interp(moments, np.linspace(0, 1, len(weights)), weights))
         seen = np.searchsorted([row.position for row in stream if row.document.source == source], moments)
         assert np.abs(seen - 800 * demand / demand[-1]).max() < 1
+
+
+def test_the_stream_gives_each_row_its_own_copies_without_counting_words_again(spark):
+    rows = [(n, prose(n, 20 + n % 30), "ab"[n % 2], "once") for n in range(60)]
+    rows += [(key, prose(7, 25), source, f"note {n}") for key, source in ((7, "a"), (None, None)) for n in range(9)]
+    rows += [(7, prose(7, 25), "b", "other source"), (8, None, "a", "no text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, origin string")
+    mixed = mix_sources(docs, rotating_schedules(docs, [(1, 1), (1, 3)]), share=1.5, columns=["*"])
+    stream = training_order(docs, mixed)
+
+    plan, found = mixed.collect(), stream.collect()
+    expected = sorted((position, row.draw, row.document[:3]) for row in plan for position in row.positions)
+    assert [(row.position, row.document[:3]) for row in found] == [(position, row) for position, _, row in expected]
+    copies = Counter(row.document for row in found)
+    assert Counter(copies.values()) == Counter(len(row.positions) for row in plan if row.positions)
+    assert not re.search("regexp|rangepartitioning|Python|Arrow|Pandas", physical_plan(stream))
