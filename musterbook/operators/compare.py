@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.logic import any_of, first_match, holds
 from musterbook.operators.joins import splittable_join
+from musterbook.sources.layout import quoted
 
 ONLY_NEW, ONLY_OLD, DIFFERS, EQUAL = "only_new", "only_old", "differs", "equal"
 
@@ -87,6 +88,21 @@ def compare_sets(
     return sizes.withColumn("outcome", outcome)
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """The SHA-256 ``digest`` of a row's named values. It tells null from empty, and which column a value is in."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*map(quoted, columns))), 256)).alias("digest")
+
+
+def compare_bags(new: DataFrame, old: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Per distinct row of two tables of one layout: its ``digest`` and ``labels``, ``new_rows`` and ``old_rows``.
+
+    Only digests and labels are shuffled, however wide the rows are, and repeats are combined before that.
+    """
+    digested = (rows.select(*labels, row_digest(new.columns)) for rows in (new, old))
+    counts = F.count_if("is_new").alias("new_rows"), F.count_if(~F.col("is_new")).alias("old_rows")
+    return _stack(*digested, [*labels, "digest"]).groupBy(*labels, "digest").agg(*counts)
+
+
 def _stack(new: DataFrame, old: DataFrame, columns: Sequence[str]) -> DataFrame:
     return new.select(*columns, F.lit(True).alias("is_new")).unionByName(
         old.select(*columns, F.lit(False).alias("is_new"))

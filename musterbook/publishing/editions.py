@@ -10,7 +10,10 @@ from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from musterbook.operators.compare import compare_totals
+from musterbook.operators.selection import union_all
 from musterbook.plans.census import Census
 from musterbook.publishing.manifests import EditionError, Manifests
 from musterbook.publishing.publication import CENSUS_TABLES, Edition, Publication, PublishedTables
@@ -24,13 +27,16 @@ _GENERATIONS = "generations"
 _HISTORY = {"edition": "int", **text("state", "action", "committed_at", "generation"), "years": "array<int>"}
 
 
-def republish_as_one_unit(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def republish_as_one_unit(
+    spark: SparkSession, source: str, target: str | None = None, max_loss: float | None = None
+) -> DataFrame:
     """Rebuild all seven tables as a new edition of ``target``, which readers see all at once or not at all.
 
     Plain tables that ``target`` holds become the edition before it. From then on, every job that publishes the seven
-    tables there adds an edition. Returns the rows and people per table and year.
+    tables there adds an edition. With ``max_loss``, the edition is held back if any table's year would lose more than
+    that share of its rows, as after a truncated delivery. Returns the rows and people per table and year.
     """
-    return publish_edition(Census(spark, source), output_folder(spark, target)).summary()
+    return publish_edition(Census(spark, source), output_folder(spark, target), max_loss=max_loss).summary()
 
 
 def roll_back_publication(spark: SparkSession, source: str) -> DataFrame:
@@ -52,8 +58,8 @@ def roll_back_publication(spark: SparkSession, source: str) -> DataFrame:
 def publication_history(spark: SparkSession, source: str) -> DataFrame:
     """The editions of the publication in ``source``, with a row for each generation that one takes years from.
 
-    ``state`` is current, restorable or withdrawn. A generation without an edition is unfinished: its run stopped or
-    is still going. Only the folders of current and restorable rows need to be kept.
+    ``state`` is current, restorable or withdrawn. A generation without an edition is unfinished: its run stopped, was
+    held back or is still going. Only the folders of current and restorable rows need to be kept.
     """
     manifests = Manifests(spark, source)
     editions = {number: manifests.read(number) for number in manifests.editions()}
@@ -83,11 +89,16 @@ def publish_census(census: Census, target: str | None, keep_other_years: bool =
     return publication
 
 
-def publish_edition(census: Census, folder: str, keep_other_years: bool = False) -> Edition:
+def publish_edition(
+    census: Census, folder: str, keep_other_years: bool = False, max_loss: float | None = None
+) -> Edition:
     """Store the seven tables as a new edition. Years that it keeps are not copied: they stay in their generations.
 
-    Raises ``EditionError``, and changes nothing for readers, if another run commits an edition meanwhile.
+    Raises ``EditionError``, and changes nothing for readers, if another run commits an edition meanwhile, or if a
+    table's year would lose more than the share ``max_loss`` of its rows.
     """
+    if max_loss is not None and not 0 <= max_loss <= 1:
+        raise ValueError("A share lies between 0 and 1.")
     spark = census.extracts.spark
     manifests = Manifests(spark, folder)
     current = manifests.current()
@@ -102,7 +113,23 @@ def publish_edition(census: Census, folder: str, keep_other_years: bool = False)
         current = manifests.commit(None, "adopt", {".": plain.years()}, None)
     earlier = current.generations if current and keep_other_years else {}
     kept = {name: rest for name, held in earlier.items() if (rest := sorted({*held} - {*years}))}
+    if current and max_loss is not None:
+        _check_losses(Edition(spark, folder, current), written, set().union(*kept.values()), max_loss)
     action = "append" if keep_other_years else "rebuild"
     manifest = manifests.commit(current, action, {**kept, generation: years}, current and current.edition)
     log.info("Published edition %d of %s", manifest.edition, folder)
     return Edition(spark, folder, manifest)
+
+
+def _check_losses(current: Edition, written: Publication, kept_years: set[int], max_loss: float) -> None:
+    """Count rows per table and year, which reads no column. At most one finding for each is collected."""
+
+    def rows_of(tables: PublishedTables) -> DataFrame:
+        parts = (tables.read(name).select(F.lit(name), "cyear", F.lit(1)) for name in CENSUS_TABLES)
+        return union_all(part.toDF("name", "cyear", "rows") for part in parts).where(~F.col("cyear").isin(kept_years))
+
+    counts = compare_totals(rows_of(written), rows_of(current), ["name", "cyear"], ["rows"]).fillna({"rows_new": 0})
+    shrunk = counts.where(F.expr("(rows_old - rows_new) / rows_old") > max_loss)
+    if findings := sorted(shrunk.select("name", "cyear", "rows_old", "rows_new").collect()):
+        listed = "; ".join(f"{name} in {year} from {before} to {after}" for name, year, before, after in findings)
+        raise EditionError(f"{written.folder} is held back, because rows would fall: {listed}")

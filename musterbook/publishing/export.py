@@ -15,6 +15,7 @@ from musterbook.operators.compare import names_that_hold
 from musterbook.operators.selection import union_all
 from musterbook.plans.layouts import ACADEMIC_FTE_MEASURES, LAYOUTS, STAFF_FTE_MEASURES, person_column
 from musterbook.publishing.publication import CENSUS_TABLES, PublishedTables, open_publication
+from musterbook.publishing.revisions import store_changes
 from musterbook.quality.reconcile import yearly_fte_differences
 from musterbook.session import side_by_side
 from musterbook.sources.database import misfit_tests
@@ -70,8 +71,7 @@ def export_census_year(
         log.warning("Setting rows aside: %s", listed)
 
     if years:
-        fitting = {name: rows.where("misfit_columns IS NULL").drop("misfit_columns") for name, rows in marked.items()}
-        receiver.replace_years(fitting, years)
+        receiver.replace_years({name: _fitting(rows) for name, rows in marked.items()}, years)
 
     def store_misfits(name: str) -> DataFrame:
         table = YearlyTable(spark, f"{folder}/misfits/{name}", dict(misfits[name].dtypes))
@@ -85,6 +85,34 @@ def export_census_year(
     )
 
 
+def audit_delivery(
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    years: Collection[int] | None = None,
+    target: str | None = None,
+    connection: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Read years back from the reporting database, by default the newest, and list the rows that are not as published.
+
+    This finds what totals cannot: values edited by hand, and losses that additions make up for. Misfits are not
+    expected there. The rows go to ``discrepancies`` in ``target``. Returns, for each table and year that differs, the
+    rows that the destination has added and removed and the people affected; no rows mean a faithful copy.
+    """
+    publication = open_publication(spark, source)
+    receiver = open_destination(spark, destination, LAYOUTS, connection)
+    years = publication.years()[-1:] if years is None else sorted({*years})
+
+    def delivered(name: str) -> DataFrame:
+        """Fetched once, because the comparison reads twice and a database may change in between."""
+        return materialize(receiver.read(name, years), "delivered") if years else expected(name)
+
+    def expected(name: str) -> DataFrame:
+        return _fitting(_marked(publication.read(name).where(F.col("cyear").isin(years))))
+
+    return store_changes(spark, delivered, expected, f"{output_folder(spark, target)}/discrepancies")
+
+
 def _years_to_load(publication: PublishedTables, years: Collection[int] | None) -> list[int]:
     """A year that was never published is refused, because loading it would empty the destination's."""
     published = publication.years()
@@ -98,6 +126,10 @@ def _marked(rows: DataFrame) -> DataFrame:
     return rows.withColumn("misfit_columns", names_that_hold(tests))
 
 
+def _fitting(marked: DataFrame) -> DataFrame:
+    return marked.where("misfit_columns IS NULL").drop("misfit_columns")
+
+
 def _named(name: str) -> Column:
     return F.lit(name).alias("output_name")
 

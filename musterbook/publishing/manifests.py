@@ -38,6 +38,11 @@ class Manifest:
     generations: Mapping[str, Sequence[int]]
     earlier: int | None
 
+    def years_shared_with(self, other: "Manifest") -> list[int]:
+        """The years that both editions take from the same generation, and that are therefore equal in them."""
+        shared = ({*years} & {*other.generations.get(name, ())} for name, years in self.generations.items())
+        return sorted(set().union(*shared))
+
 
 class Manifests:
     """The manifests of the publication in ``folder``. They are only ever added to."""

@@ -1,6 +1,7 @@
 """Compare rebuilt tables with an earlier publication of the same tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,14 @@ from musterbook.functions.measures import FTE
 from musterbook.operators import compare
 from musterbook.operators.reshape import repeat_rows, unpivot_groups
 from musterbook.operators.selection import union_all
-from musterbook.plans.layouts import ACADEMIC_FTE_MEASURES, STAFF_FTE_MEASURES
+from musterbook.plans.layouts import ACADEMIC_FTE_MEASURES, LAYOUTS, STAFF_FTE_MEASURES, person_column
 from musterbook.publishing.publication import open_publication
 from musterbook.sources.csv_files import write_csv
+from musterbook.sources.database import is_jdbc_url
+from musterbook.sources.destinations import Destination, open_destination
+from musterbook.sources.layout import conform, subset
 from musterbook.sources.schemas import PERSON
-from musterbook.sources.scratch import output_folder
+from musterbook.sources.scratch import materialize, output_folder
 from musterbook.sources.yearly_table import write_report
 
 SALARY_TOLERANCE = 1.0
@@ -26,6 +30,10 @@ _RANKED_FACULTY_FIELDS = ("rankpc", "rpname")
 _STAFF_ACCOUNT = (*PERSON, "cuc", "account")
 _STAFF_FIELDS = ("fund", "ethnic_code")
 _FUND_UNIT_MEASURES = (*ACADEMIC_FTE_MEASURES, *STAFF_FTE_MEASURES)
+_DETAIL_COLUMNS = {
+    "academic_detail": (*PERSON, *_ACADEMIC_FIELDS),
+    "nonacademic_fte_detail": (*_STAFF_ACCOUNT, *_STAFF_FIELDS, "fte_total", *SOURCE_COLUMNS),
+}
 
 
 def academic_differences(new: DataFrame, old: DataFrame, folder: str) -> DataFrame:
@@ -96,17 +104,26 @@ def yearly_fte_differences(
     )
 
 
-def reconcile_publications(spark: SparkSession, source: str, earlier: str, target: str | None = None) -> DataFrame:
-    """Compare the publication in ``source`` with the one in ``earlier``.
+def reconcile_publications(
+    spark: SparkSession,
+    source: str,
+    earlier: str,
+    target: str | None = None,
+    connection: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Compare the publication in ``source`` with ``earlier``: another one, or the reporting database at a JDBC URL.
 
     Stores the differences of the two detail tables in ``target``, and returns the yearly totals of the
     tables by fund and unit.
     """
-    folder = output_folder(spark, target)
-    publications = open_publication(spark, source), open_publication(spark, earlier)
+    folder, rebuilt = output_folder(spark, target), open_publication(spark, source)
+    if is_jdbc_url(earlier):
+        read_earlier = partial(_read_back, open_destination(spark, earlier, LAYOUTS, connection))
+    else:
+        read_earlier = open_publication(spark, earlier).read
 
-    def both(name: str) -> list[DataFrame]:
-        return [publication.read(name) for publication in publications]
+    def both(name: str) -> tuple[DataFrame, DataFrame]:
+        return rebuilt.read(name), read_earlier(name)
 
     academic_differences(*both("academic_detail"), folder)
     new_staff, old_staff = both("nonacademic_fte_detail")
@@ -116,3 +133,13 @@ def reconcile_publications(spark: SparkSession, source: str, earlier: str, targe
     write_report(by_source, f"{folder}/staff_source_totals")
     new, old = zip(both("academic_fte_by_fund_unit"), both("nonacademic_fte_by_fund_unit"), strict=True)
     return yearly_fte_differences(new, old)
+
+
+def _read_back(destination: Destination, name: str) -> DataFrame:
+    """Fetch, once, only what is compared: some columns of a detail table, and yearly totals of the others."""
+    rows = destination.read(name)
+    if name in _DETAIL_COLUMNS:
+        return materialize(rows.select(*_DETAIL_COLUMNS[name]), "earlier")
+    measures = [column for column in rows.columns if column in _FUND_UNIT_MEASURES]
+    totals = destination.yearly_totals(name, person_column(name), measures)
+    return materialize(conform(totals, subset(LAYOUTS[name], ["cyear", *measures])), "earlier")

@@ -9,9 +9,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.operators.selection import union_all
 from musterbook.session import side_by_side
 from musterbook.sources.database import Database, Dialect, is_jdbc_url
-from musterbook.sources.layout import Layout, LayoutError, no_rows, subset, typed
+from musterbook.sources.layout import Layout, LayoutError, conform, no_rows, subset, typed
 from musterbook.sources.yearly_table import YearlyTable
 
 _ROW_NUMBER = "load_row"
@@ -32,6 +33,9 @@ class Destination(Protocol):
     def yearly_totals(self, name: str, person: str, measures: Sequence[str]) -> DataFrame:
         """Per ``cyear`` of a table: its ``loaded_rows``, its distinct ``people`` and the sum of each measure."""
 
+    def read(self, name: str, years: Collection[int] | None = None) -> DataFrame:
+        """A table's rows of some years, by default all, in its declared layout. It must have been delivered."""
+
 
 @dataclass(frozen=True)
 class FileDestination:
@@ -59,6 +63,12 @@ class FileDestination:
         counts = F.count("*").alias("loaded_rows"), F.count_distinct(person).alias("people")
         return self.table(name).read().groupBy("cyear").agg(*counts, *(F.sum(each).alias(each) for each in measures))
 
+    def read(self, name: str, years: Collection[int] | None = None) -> DataFrame:
+        if not self.table(name).is_stored():
+            raise LayoutError(f"Missing in {self.folder}: {name}")
+        rows = conform(self.table(name).read(), self.layouts[name])
+        return rows if years is None else rows.where(F.col("cyear").isin(list(years)))
+
 
 @dataclass(frozen=True)
 class DatabaseDestination:
@@ -96,6 +106,18 @@ class DatabaseDestination:
         listed = ", ".join(f'{total} AS "{alias}"' for total, alias in zip(totals, layout, strict=True))
         return self.database.query(f"SELECT {listed} FROM {name} GROUP BY {column['cyear']}")
 
+    def read(self, name: str, years: Collection[int] | None = None) -> DataFrame:
+        """Each year is a query of its own, so years arrive side by side and the database does the filtering."""
+        if not self.database.has_table(name):
+            raise LayoutError(f"Missing in the database: {name}")
+        self.check_layout(name)
+        if years is None:
+            held = self.database.query(f"SELECT DISTINCT {self._identifiers(name)['cyear']} FROM {name}")
+            years = [int(year) for (year,) in held.dropna().collect()]
+        whole = self.database.read(name)
+        per_year = [whole.where(F.col("cyear") == year) for year in sorted({*years})] or [whole.where("false")]
+        return conform(union_all(per_year).coalesce(self.database.connections), self.layouts[name])
+
     def _identifiers(self, name: str) -> dict[str, str]:
         """A table's columns as SQL must spell them. Those of a table that others created may be in upper case."""
         columns = self.database.read(name).columns if self.database.has_table(name) else self.layouts[name]
