@@ -99,6 +99,12 @@ def integer_span(spark: SparkSession, file: str, column: str) -> range | None:
     return range(min(extremes), max(extremes) + 1) if extremes and isinstance(extremes[0], int) else None
 
 
+def column_names(spark: SparkSession, file_uri: str) -> set[str]:
+    """The columns of one Parquet file, in lower case."""
+    with _open_footer(spark, *locate(spark, spark._jvm.java.net.URI(file_uri))) as footer:
+        return {field.getName().lower() for field in footer.getFileMetaData().getSchema().getFields()}
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a new folder that disappears when the application exits."""
     store, location = locate(spark, folder)

@@ -13,6 +13,7 @@ from musterbook.plans.records import appointment_records
 from musterbook.plans.steps import position_star
 from musterbook.publishing.intake import bucket_extracts
 from musterbook.publishing.runs import publish_all_years
+from musterbook.quality.file_gaps import extract_file_gaps
 from musterbook.rules import CURRENT
 from musterbook.sources.buckets import Bucketing
 from musterbook.sources.extracts import Extracts
@@ -79,6 +80,23 @@ def test_a_needed_column_that_one_year_lacks_stops_the_job_and_names_the_year(sp
     Extracts(spark, source, years=[2016, 2018]).require(["job_catalog"])
 
 
+@pytest.mark.parametrize("form", FILE_OF_YEAR)
+def test_a_file_that_lacks_a_column_is_told_from_one_that_leaves_it_empty(spark, tmp_path, form):
+    source = store_by_year(funded_warehouse(2017, 2018), tmp_path, "base_pay", form)
+    assert extract_file_gaps(spark, source).isEmpty()
+    first = tmp_path / "base_pay.parquet" / FILE_OF_YEAR[form].format(2018)
+    rows = pq.ParquetFile(first).read()
+    pq.write_table(rows.slice(1).drop_columns(["anl_sal", "hrly_rate"]), first.with_name("late batch.parquet"))
+    no_grades = pc.if_else(False, rows["pay_scale_lvl_cd"], None)
+    ungraded = rows.drop_columns("pay_scale_lvl_cd").append_column("pay_scale_lvl_cd", no_grades)
+    pq.write_table(ungraded, first.with_name("ungraded.parquet"))
+
+    gaps = extract_file_gaps(spark, source, str(tmp_path / "reports"))
+    assert values(gaps) == {("base_pay", 2018, "anl_sal", True, 5, 1): 1}
+    (file,) = values(spark.read.parquet(f"{tmp_path}/reports/file_gaps"), "file")
+    assert file.endswith("/late%20batch.parquet")
+
+
 def test_a_change_in_an_undeclared_pay_column_is_an_update(spark, tmp_path):
     def alter(year, rows):
         return rows.append_column("shift.bonus", [[None, 5]]) if year == 2018 else rows
