@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from musterbook.llm.mixing import mix_sources, rotating_schedules, training_order
+from musterbook.operators import joins
 from tests.llm.support import documents, odd_rows, physical_plan, prose
 
 
@@ -86,7 +87,9 @@ def test_training_order_follows_each_schedule(spark):
         assert np.abs(seen - 800 * demand / demand[-1]).max() < 1
 
 
-def test_the_stream_gives_each_row_its_own_copies_without_counting_words_again(spark):
+@pytest.mark.parametrize("broadcast_rows", [joins.SMALL_TABLE_ROWS, 0])
+def test_each_row_gets_its_own_copies_without_a_second_word_count(spark, large_data, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "SMALL_TABLE_ROWS", broadcast_rows)
     rows = [(n, prose(n, 20 + n % 30), "ab"[n % 2], "once") for n in range(60)]
     rows += [(key, prose(7, 25), source, f"note {n}") for key, source in ((7, "a"), (None, None)) for n in range(9)]
     rows += [(7, prose(7, 25), "b", "other source"), (8, None, "a", "no text")]
@@ -100,3 +103,4 @@ def test_the_stream_gives_each_row_its_own_copies_without_counting_words_again(s
     copies = Counter(row.document for row in found)
     assert Counter(copies.values()) == Counter(len(row.positions) for row in plan if row.positions)
     assert not re.search("regexp|rangepartitioning|Python|Arrow|Pandas", physical_plan(stream))
+    assert ("Broadcast" in physical_plan(stream)) == bool(broadcast_rows)
