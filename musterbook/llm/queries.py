@@ -129,9 +129,9 @@ def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, source: str) -> DataFrame:
     """Each document's bytes and tokens, whether it is over 512 tokens, and how many of its characters fit in 512."""
-    return prefix_token_counts(read_table(spark, source, "documents")).select(
+    return prefix_token_counts(read_table(spark, source, "documents"), keep_text=False).select(
         "doc_id",
-        F.octet_length("text").cast("long").alias("n_bytes"),
+        "n_bytes",
         total_tokens().alias("n_tokens"),
         (total_tokens() > TOKEN_LIMIT).alias("over_limit"),
         longest_prefix_within(TOKEN_LIMIT).cast("long").alias("chars_within_limit"),

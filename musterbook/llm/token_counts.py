@@ -15,6 +15,7 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,19 +28,21 @@ from musterbook.llm.tokenizing import WordMemo, broadcast_tokenizer, encodes_wor
 _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 
 
-def prefix_token_counts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def prefix_token_counts(docs: DataFrame, tokenizer: str | None = None, keep_text: bool = True) -> DataFrame:
     """Each document's ``doc_id``, ``text`` and ``prefix_tokens``, whose element i counts the first i characters.
 
     The counts are the ``tokenizers`` library's, without added special tokens; a special token's string inside a text
-    is one token. The tokenizer must be plain byte-level BPE.
+    is one token. The tokenizer must be plain byte-level BPE. Without ``keep_text``, the text's length in UTF-8,
+    ``n_bytes``, takes its place, so that no text travels back from the Python workers.
 
     A null or empty text has the counts ``[0]``, and a long one is never truncated. Each row gets its result, also
     if it is repeated or has a null id. Other columns are ignored, and no rows give no rows.
     """
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer)
     _memo_for(definition.value)  # Refuse an unsuitable tokenizer before any task starts.
-    schema = "doc_id long, text string, prefix_tokens array<int>"
-    return map_batches(docs.select(doc_id(), whole_text()), partial(_count, definition), schema)
+    carried = "text string" if keep_text else "n_bytes long"
+    schema = f"doc_id long, {carried}, prefix_tokens array<int>"
+    return map_batches(docs.select(doc_id(), whole_text()), partial(_count, definition, keep_text), schema)
 
 
 def total_tokens() -> Column:
@@ -153,11 +156,12 @@ def _memo_for(definition: str) -> WordMemo:
     return WordMemo(PrefixCounter(definition).steps)
 
 
-def _count(definition: Broadcast, batches: Batches) -> Batches:
+def _count(definition: Broadcast, keep_text: bool, batches: Batches) -> Batches:
     for batch in small_text_batches(batches):
         steps = _memo_for(definition.value).apply(batch["text"])
         starts, entries = steps.offsets.to_numpy()[:-1], steps.value_lengths().to_numpy() + 1
         counts = np.cumsum(np.insert(steps.values.to_numpy(), starts, 0), dtype=np.int32)
         bounds = bounds_of(entries).astype(np.int32)
         counts -= np.repeat(counts[bounds[:-1]], entries)
-        yield batch.append_column("prefix_tokens", pa.ListArray.from_arrays(bounds, counts))
+        carried = batch if keep_text else batch.set_column(1, "n_bytes", pc.binary_length(batch["text"]).cast("int64"))
+        yield carried.append_column("prefix_tokens", pa.ListArray.from_arrays(bounds, counts))

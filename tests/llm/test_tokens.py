@@ -83,6 +83,14 @@ def test_stored_counts_answer_truncation_and_budget_questions(spark):
     assert values(token_counts.truncate_to_budget(counted, 6)) == expected
 
 
+def test_byte_counts_can_take_the_place_of_the_texts(spark):
+    rows = [*ROWS, (77, "é 漢 😀")]
+    counted = token_counts.prefix_token_counts(documents(spark, rows), keep_text=False)
+    assert counted.columns == ["doc_id", "n_bytes", "prefix_tokens"]
+    expected = Counter((number, len((text or "").encode()), len(library_ids(text))) for number, text in rows)
+    assert values(counted.select("doc_id", "n_bytes", token_counts.total_tokens())) == expected
+
+
 def test_other_tokenizers_are_packed_but_have_no_prefix_counts(spark):
     docs, name = documents(spark, [(1, "Some  Words. More"), (2, None)], 1), "word_bpe_49k.json"
     pieces = pack_documents(docs, tokenizer_file(name), end_id=70_000).collect()
