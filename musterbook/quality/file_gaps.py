@@ -1,7 +1,7 @@
 """Columns that only some files of an extract have.
 
-A year that arrives in several batches can lose a column in one of them. The year as a whole still has the column, so
-no job stops, and that batch's rows silently read as null.
+A year that arrives in several batches can lose a column in one of them. That batch's rows then read as null. Jobs that
+store tables stop if the column is a needed one; this report covers all columns, and lists every file.
 """
 
 from pyspark.sql import DataFrame, SparkSession

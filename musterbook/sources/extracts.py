@@ -1,9 +1,10 @@
 """Typed access to a folder of source tables."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from copy import copy
 from datetime import date
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from musterbook.functions.dates import Day, year_day
 from musterbook.operators.selection import union_all
 from musterbook.session import allow_hot_key_splits, side_by_side
 from musterbook.sources import files
+from musterbook.sources.absent_columns import absent_columns
 from musterbook.sources.buckets import HOT_COLUMN, Bucketing
 from musterbook.sources.calendars import Calendar
-from musterbook.sources.layout import Layout, LayoutError, ddl, text
+from musterbook.sources.layout import Layout, LayoutError, ddl, subset, text
 from musterbook.sources.schemas import (
     APPOINTMENT_TABLES,
     ORG_TABLES,
@@ -128,8 +130,8 @@ class Extracts:
     def require(self, tables: Iterable[str] | None = None) -> None:
         """Raise ``LayoutError`` naming every missing table and needed column; by default of the tables read so far.
 
-        Each chosen year is checked by its own files, and named if it lacks a column that other years have.
-        A declared layout reads a missing column as null, so call this before overwriting anything.
+        Each chosen year is checked by its own files, and named if it lacks a column that other years have, or if
+        some of its files do. A declared layout reads a missing column as null, so call this before any write.
         """
         unchecked = [table for table in list(tables or self._scans) if table not in self._checked]
         missing = [name for names in side_by_side(self.spark, self._missing_from, unchecked) for name in names]
@@ -150,7 +152,17 @@ class Extracts:
                 missing.append(f"{table}.{column}")
             elif lacking:
                 missing.append(f"{table}.{column} in {' and '.join(lacking)}")
-        return missing
+        return missing if missing or not layouts else self._missing_from_files(table, layouts.keys())
+
+    def _missing_from_files(self, table: str, years: Collection[int]) -> list[str]:
+        """At most one finding per column and year, however many files it is about."""
+        needed = subset(SOURCE_LAYOUTS[table], (name for name in needed_columns(table) if name != "cyear"))
+        absent = absent_columns(self.spark, self.path(table), needed).where(F.col("cyear").isin(*years))
+        findings = absent.groupBy("column_name", "cyear").agg(F.count("*"), F.min("file")).collect()
+        return [
+            f"{table}.{column} in {count} of the files of {year} ({unquote(file)})"
+            for column, year, count, file in sorted(findings)
+        ]
 
     @cached_property
     def _bucketing(self) -> Bucketing | None:

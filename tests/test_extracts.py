@@ -15,14 +15,16 @@ from musterbook.publishing.intake import bucket_extracts
 from musterbook.publishing.runs import publish_all_years
 from musterbook.quality.file_gaps import extract_file_gaps
 from musterbook.rules import CURRENT
+from musterbook.sources.absent_columns import absent_columns
 from musterbook.sources.buckets import Bucketing
 from musterbook.sources.extracts import Extracts
-from musterbook.sources.layout import LayoutError
-from musterbook.sources.schemas import SOURCE_LAYOUTS
+from musterbook.sources.layout import LayoutError, subset
+from musterbook.sources.schemas import SOURCE_LAYOUTS, needed_columns
 from musterbook.sql_definitions import sql_definition
-from tests.support import Warehouse, assert_same_rows, funded_warehouse, run_sql, values
+from tests.support import Warehouse, arrow_table, assert_same_rows, funded_warehouse, run_sql, values
 
 FILE_OF_YEAR = {"partitioned": "cyear={}/rows.parquet", "flat": "year {}.parquet"}
+NEEDED_PAY = subset(SOURCE_LAYOUTS["base_pay"], (name for name in needed_columns("base_pay") if name != "cyear"))
 
 
 def store_by_year(warehouse, folder, table, form, alter=lambda year, rows: rows, **options) -> str:
@@ -97,6 +99,36 @@ def test_a_file_that_lacks_a_column_is_told_from_one_that_leaves_it_empty(spark,
     assert file.endswith("/late%20batch.parquet")
 
 
+@pytest.mark.parametrize("form", FILE_OF_YEAR)
+def test_one_file_without_a_needed_column_stops_the_job_and_is_named(spark, tmp_path, form):
+    source = store_by_year(funded_warehouse(2017, 2018), tmp_path, "base_pay", form)
+    first = tmp_path / "base_pay.parquet" / FILE_OF_YEAR[form].format(2018)
+    pq.write_table(pq.ParquetFile(first).read().drop_columns("anl_sal"), first.with_name("late batch.parquet"))
+    with pytest.raises(LayoutError, match=r": base_pay\.anl_sal in 1 of the files of 2018 \(.*/late batch.parquet\)$"):
+        publish_all_years(spark, source, str(tmp_path / "target"))
+    assert not (tmp_path / "target").exists()
+    Extracts(spark, source, years=[2017]).require(["base_pay"])
+
+
+def test_absent_columns_of_every_type_are_told_from_empty_and_outlandish_ones(spark, tmp_path):
+    outlandish = [
+        {"src_stype": f"\U0010ffff{n}", "base_pay_end_date": f"1600-01-0{n}", "capc_util_lvl": n - 1000} for n in (1, 2)
+    ]
+    rows = arrow_table(({"cyear": 2018, **row} for row in outlandish), SOURCE_LAYOUTS["base_pay"])
+    pq.write_table(rows.rename_columns([name.upper() for name in rows.column_names]), tmp_path / "whole.parquet")
+    for name in NEEDED_PAY:
+        pq.write_table(rows.drop_columns(name), tmp_path / f"{name}.parquet")
+    found = absent_columns(spark, str(tmp_path), NEEDED_PAY).collect()
+    assert sorted((Path(file).stem, name) for _, file, name in found) == sorted((name, name) for name in NEEDED_PAY)
+
+
+def test_only_the_footer_of_a_complete_file_is_read(spark, tmp_path):
+    file = Path(funded_warehouse(2018).write(tmp_path)) / "base_pay.parquet"
+    content, footer = file.read_bytes(), pq.read_metadata(file).serialized_size + 8
+    file.write_bytes(bytes(len(content) - footer) + content[-footer:])  # Its values are wiped for the test.
+    assert absent_columns(spark, str(file), NEEDED_PAY).collect() == []
+
+
 def test_a_change_in_an_undeclared_pay_column_is_an_update(spark, tmp_path):
     def alter(year, rows):
         return rows.append_column("shift.bonus", [[None, 5]]) if year == 2018 else rows
