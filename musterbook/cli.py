@@ -14,7 +14,19 @@ from musterbook.functions.dates import Day
 from musterbook.history import adjustments, careers, changes, identity, merges, timelines
 from musterbook.models import attrition, funding_segments, pay_equity, projection, rank_from_name
 from musterbook.plans import steps
-from musterbook.publishing import backfill, editions, export, fetch, intake, off_cycle, release, revisions, runs, tables
+from musterbook.publishing import (
+    backfill,
+    editions,
+    export,
+    fetch,
+    intake,
+    off_cycle,
+    release,
+    revisions,
+    runs,
+    seals,
+    tables,
+)
 from musterbook.quality import definitions, file_gaps, outputs, quarantine, reconcile, sources
 from musterbook.reports import academic, bridges, estimates, funding, headcount, org_tree
 from musterbook.session import build_session
@@ -22,7 +34,7 @@ from musterbook.sources.csv_files import write_csv
 from musterbook.streaming import actions, charges, hires
 
 _JOB_MODULES = (
-    runs, editions, revisions, off_cycle, backfill, tables, fetch, intake, export, release, steps,
+    runs, editions, seals, revisions, off_cycle, backfill, tables, fetch, intake, export, release, steps,
     headcount, academic, funding, bridges, estimates, org_tree,
     sources, file_gaps, quarantine, outputs, definitions, reconcile,
     merges, changes, adjustments, timelines, careers, identity,
@@ -71,6 +83,7 @@ _OPTIONS = {
     "distinct": {"action": "store_true", "help": "list equal rows once"},
     "earlier": {"help": "folder of the earlier publication, or JDBC URL of the reporting database"},
     "since": {"type": int, "help": "edition to compare with; by default the one before the current"},
+    "edition": {"type": int, "help": "number of the edition to check or to restore"},
     "max_loss": {"type": float, "metavar": "SHARE", "help": "hold the edition back if a table's year loses more rows"},
     "catalogs": {"help": "folder that holds the fund master; by default the source"},
     "files_per_batch": {"type": int, "help": "arriving files to take per batch"},

@@ -6,20 +6,26 @@ so a reader can also finish with the edition that it opened.
 """
 
 import logging
+from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook import codes
+from musterbook.functions.dates import Day
 from musterbook.operators.compare import compare_totals
 from musterbook.operators.selection import union_all
 from musterbook.plans.census import Census
-from musterbook.publishing.manifests import EditionError, Manifests
+from musterbook.publishing.manifests import EditionError, Manifest, Manifests, Seal
 from musterbook.publishing.publication import CENSUS_TABLES, Edition, Publication, PublishedTables
+from musterbook.publishing.seals import damaged_years, open_edition, seal_states, seals_of
+from musterbook.rules import CURRENT, Rules
 from musterbook.sources import files
 from musterbook.sources.layout import listed_rows, text
-from musterbook.sources.scratch import output_folder
+from musterbook.sources.scratch import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +33,16 @@ _GENERATIONS = "generations"
 _HISTORY = {"edition": "int", **text("state", "action", "committed_at", "generation"), "years": "array<int>"}
 
 
+@dataclass(frozen=True)
+class _Generation:
+    """The seven tables as one run stored them, under ``name`` within the publication's folder."""
+
+    name: str
+    tables: Publication
+    years: list[int]
+    seals: list[Seal]
+
+
 def republish_as_one_unit(
     spark: SparkSession, source: str, target: str | None = None, max_loss: float | None = None
 ) -> DataFrame:
@@ -39,22 +55,56 @@ def republish_as_one_unit(
     return publish_edition(Census(spark, source), output_folder(spark, target), max_loss=max_loss).summary()
 
 
-def roll_back_publication(spark: SparkSession, source: str) -> DataFrame:
+def roll_back_publication(spark: SparkSession, source: str, edition: int | None = None) -> DataFrame:
     """Take back the current edition of the publication in ``source``, and restore the one that it replaced.
 
-    Neither the extracts nor the tables are touched. Doing it again goes back further. Returns the rows and people
-    per table and year that readers now get.
+    No extract is needed and no table is written. The years that would come back are checked against their seals, and
+    damage stops the job. Doing it again goes back further, and naming an ``edition`` restores that one directly.
+    Returns the rows and people per table and year that readers now get.
     """
     manifests = Manifests(spark, source)
     current = manifests.current()
-    if current is None or current.earlier is None:
+    if current is None or (edition is None and current.earlier is None):
         raise EditionError(f"{source} has no earlier edition to restore.")
-    restored = manifests.read(current.earlier)
-    manifest = manifests.commit(current, "roll_back", restored.generations, restored.earlier)
+    restored = manifests.read(current.earlier if edition is None else edition)
+    tables = Edition(spark, source, restored)
+    if damaged := damaged_years(seal_states(tables, {*tables.years()} - {*restored.years_shared_with(current)})):
+        raise EditionError(f"Edition {restored.edition} of {source} is damaged in {_listed(damaged)}.")
+    manifest = manifests.commit(current, "roll_back", restored.generations, restored.earlier, restored.seals)
     log.info("Edition %d of %s restores edition %d", manifest.edition, source, restored.edition)
     return Edition(spark, source, manifest).summary()
 
 
+def repair_publication(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    rules: Rules = CURRENT,
+    day: Day = codes.CENSUS_DAY,
+    detailed: bool = False,
+) -> DataFrame:
+    """Rebuild from the extracts those years of the publication in ``target`` that no longer match their seals.
+
+    They become a new edition only if they are exactly what was published, so give the ``rules``, ``day`` and
+    ``detailed`` of that run. A repair takes the place of the damaged edition: a rollback passes over both. Returns per
+    table and year the ``row_count`` that readers now get, the state that was ``found``, and whether it was ``rebuilt``.
+    """
+    edition = open_edition(spark, output_folder(spark, target))
+    current, states = edition.manifest, materialize(seal_states(edition), "seal_states")
+    if years := damaged_years(states):
+        census = Census(spark, source, years, rules, day, detailed)
+        generation = _store_generation(census, edition.folder)
+        published = {seal for seal in current.seals if seal.year in years}
+        if unequal := {f"{seal.table} in {seal.year}" for seal in published.symmetric_difference(generation.seals)}:
+            raise EditionError(f"{source} does not give what was published of {_listed(unequal)}.")
+        _commit(Manifests(spark, edition.folder), current, "repair", generation, current.earlier, keep_other_years=True)
+    rebuilt = F.col("cyear").isin(years)
+    row_count = F.when(rebuilt, F.col("sealed_rows")).otherwise(F.col("stored_rows"))
+    return states.select(
+        "output_name", "cyear", row_count.alias("row_count"), F.col("state").alias("found"), rebuilt.alias("rebuilt")
+    )
+
+
 def publication_history(spark: SparkSession, source: str) -> DataFrame:
     """The editions of the publication in ``source``, with a row for each generation that one takes years from.
 
@@ -104,21 +154,46 @@ def publish_edition(
     current = manifests.current()
     if current and keep_other_years:
         Edition(spark, folder, current).check_stored_layouts(census.layouts)
-    generation = f"{_GENERATIONS}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
-    written = Publication(spark, f"{folder}/{generation}")
-    written.store_census(census, keep_other_years=False)
-    years = sorted({*census.years("person_position_job"), *written.years()})
+    generation = _store_generation(census, folder)
 
     if current is None and set(CENSUS_TABLES) <= set((plain := Publication(spark, folder)).names()):
         current = manifests.commit(None, "adopt", {".": plain.years()}, None)
-    earlier = current.generations if current and keep_other_years else {}
-    kept = {name: rest for name, held in earlier.items() if (rest := sorted({*held} - {*years}))}
     if current and max_loss is not None:
-        _check_losses(Edition(spark, folder, current), written, set().union(*kept.values()), max_loss)
+        replaced = Edition(spark, folder, current)
+        kept_years = {*replaced.years()} - {*generation.years} if keep_other_years else set()
+        _check_losses(replaced, generation.tables, kept_years, max_loss)
     action = "append" if keep_other_years else "rebuild"
-    manifest = manifests.commit(current, action, {**kept, generation: years}, current and current.edition)
-    log.info("Published edition %d of %s", manifest.edition, folder)
-    return Edition(spark, folder, manifest)
+    return _commit(manifests, current, action, generation, current and current.edition, keep_other_years)
+
+
+def _store_generation(census: Census, folder: str) -> _Generation:
+    name = f"{_GENERATIONS}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
+    tables = Publication(census.extracts.spark, f"{folder}/{name}")
+    tables.store_census(census, keep_other_years=False)
+    return _Generation(name, tables, sorted({*census.years("person_position_job"), *tables.years()}), seals_of(tables))
+
+
+def _commit(
+    manifests: Manifests,
+    current: Manifest | None,
+    action: str,
+    generation: _Generation,
+    earlier: int | None,
+    keep_other_years: bool,
+) -> Edition:
+    """Make a generation visible. The years that are kept beside it keep their generations and seals."""
+    kept, seals, years = {}, [], {*generation.years}
+    if current and keep_other_years:
+        kept = {name: rest for name, held in current.generations.items() if (rest := sorted({*held} - years))}
+        seals = [seal for seal in current.seals if seal.year not in years]
+    generations = {**kept, generation.name: generation.years}
+    manifest = manifests.commit(current, action, generations, earlier, sorted(seals + generation.seals))
+    log.info("Published edition %d of %s", manifest.edition, manifests.folder)
+    return Edition(manifests.spark, manifests.folder, manifest)
+
+
+def _listed(findings: Collection) -> str:
+    return ", ".join(map(str, sorted(findings)))
 
 
 def _check_losses(current: Edition, written: Publication, kept_years: set[int], max_loss: float) -> None:

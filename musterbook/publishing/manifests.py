@@ -9,6 +9,7 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -21,15 +22,25 @@ class EditionError(RuntimeError):
     """A publication's editions do not allow what was asked."""
 
 
+class Seal(NamedTuple):
+    """What one year of one table held when it was published."""
+
+    table: str
+    year: int
+    rows: int
+    checksum: int
+
+
 @dataclass(frozen=True)
 class Manifest:
     """One edition.
 
     Attributes:
         edition: its number, from 1.
-        action: what made it: adopt, rebuild, append or roll_back.
+        action: what made it: adopt, rebuild, append, repair or roll_back.
         generations: the years taken from each generation, by its folder within the publication's.
         earlier: the edition that taking this one back restores, if there is one.
+        seals: one for each table and year with rows.
     """
 
     edition: int
@@ -37,6 +48,7 @@ class Manifest:
     committed_at: str
     generations: Mapping[str, Sequence[int]]
     earlier: int | None
+    seals: Sequence[Seal]
 
     def years_shared_with(self, other: "Manifest") -> list[int]:
         """The years that both editions take from the same generation, and that are therefore equal in them."""
@@ -60,7 +72,9 @@ class Manifests:
         """The manifest of an edition."""
         if not files.exists(self.spark, self._path(edition)):
             raise EditionError(f"{self.folder} has no edition {edition}.")
-        return Manifest(**json.loads(files.read_text(self.spark, self._path(edition))))
+        fields = json.loads(files.read_text(self.spark, self._path(edition)))
+        seals = tuple(map(Seal._make, fields.pop("seals", ())))
+        return Manifest(**fields, seals=seals)
 
     def current(self) -> Manifest | None:
         """The manifest of the newest edition, if there is any."""
@@ -68,11 +82,16 @@ class Manifests:
         return self.read(editions[-1]) if editions else None
 
     def commit(
-        self, after: Manifest | None, action: str, generations: Mapping[str, Sequence[int]], earlier: int | None
+        self,
+        after: Manifest | None,
+        action: str,
+        generations: Mapping[str, Sequence[int]],
+        earlier: int | None,
+        seals: Sequence[Seal] = (),
     ) -> Manifest:
         """Make a new edition current, provided that ``after`` still is."""
         now = datetime.now(UTC).isoformat(timespec="seconds")
-        manifest = Manifest(after.edition + 1 if after else 1, action, now, generations, earlier)
+        manifest = Manifest(after.edition + 1 if after else 1, action, now, generations, earlier, tuple(seals))
         try:
             files.create_text(self.spark, self._path(manifest.edition), json.dumps(asdict(manifest)))
         except FileExistsError as taken:

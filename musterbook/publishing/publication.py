@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.selection import union_all
 from musterbook.plans.census import Census
-from musterbook.plans.layouts import LAYOUTS, person_column
+from musterbook.plans.layouts import DETAILED_LAYOUTS, LAYOUTS, person_column
 from musterbook.publishing.manifests import EditionError, Manifest, Manifests
 from musterbook.session import all_at_once, side_by_side
 from musterbook.sources import files
@@ -91,6 +91,13 @@ class Edition(PublishedTables):
             parts.append(table.read().where(F.col("cyear").isin(list(years))))
         return union_all(parts)
 
+    def readable_rows(self, name: str) -> DataFrame:
+        """What is left of a table that may have lost files or folders, with the columns of a detailed census."""
+        return union_all(
+            self._table(part, name, DETAILED_LAYOUTS).read(ignoreCorruptFiles=True).where(F.col("cyear").isin(*years))
+            for part, years in self.manifest.generations.items()
+        )
+
     def check_stored_layouts(self, layouts: Mapping[str, Layout]) -> None:
         """Raise ``LayoutError`` if any table has other columns or types than new rows would."""
         tables = (self._table(part, name, layouts) for part in self.manifest.generations for name in CENSUS_TABLES)

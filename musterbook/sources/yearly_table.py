@@ -30,11 +30,11 @@ class YearlyTable:
     layout: Layout
     gather_years: bool = field(default=False, kw_only=True)
 
-    def read(self) -> DataFrame:
-        """The stored rows; none before the first write."""
+    def read(self, **options: object) -> DataFrame:
+        """The stored rows, read with any ``options`` for Parquet; none before the first write."""
         if not self.is_stored():
             return no_rows(self.spark, self.layout)
-        return conform(self.spark.read.schema(ddl(self.layout)).parquet(self.path), self.layout)
+        return conform(self.spark.read.schema(ddl(self.layout)).options(**options).parquet(self.path), self.layout)
 
     def is_stored(self) -> bool:
         """Whether any year has a data file. A failed write leaves a folder without one."""

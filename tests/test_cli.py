@@ -20,6 +20,7 @@ def test_every_job_can_be_called_with_its_parsed_options(name, tmp_path):
         "reconcile_publications": ["--earlier", "old"],
         "fetch_dated_extracts": [*connection, *file("areas", '{"2018": ["HR_20181025", "ORG_201810"]}')],
         "export_census_year": [*connection, "--destination", "jdbc:example", "--years", "2018", "--set-aside"],
+        "repair_publication": ["--target", "census"],
         "audit_delivery": ["--destination", "folder"],
         "publish_from_calendar": file("calendar", "cyear,as_of,org_cyear\n2018,2018-10-15,2017\n"),
         "research_release": [*file("secret", "a secret\n"), "--k", "10"],
