@@ -60,9 +60,9 @@ def secret_file(path: str) -> bytes:
 
 
 def calendar_file(path: str) -> list[tuple]:
-    """Read a CSV file with the columns ``cyear``, ``as_of`` and ``org_cyear``."""
+    """Read a CSV file with the columns ``cyear``, ``as_of``, ``org_cyear`` and, optionally, ``personnel_cyear``."""
     entries = csv.DictReader(Path(path).read_text(encoding="utf-8-sig").splitlines())
-    return [(entry["cyear"], entry["as_of"], entry["org_cyear"]) for entry in entries]
+    return [(entry["cyear"], entry["as_of"], entry["org_cyear"], entry.get("personnel_cyear")) for entry in entries]
 
 
 # How each parameter that a job may have is given on the command line.
@@ -74,7 +74,7 @@ _OPTIONS = {
     "detailed": {"action": "store_true", "help": "add the status name and the derived rank to the positions"},
     "connection": {"type": json_file, "metavar": "FILE", "help": "JSON file of JDBC options, such as user and driver"},
     "areas": {"type": json_file, "metavar": "FILE", "help": "JSON file of each year's personnel area and org area"},
-    "calendar": {"type": calendar_file, "metavar": "FILE", "help": "CSV file of cyear, as_of and org_cyear"},
+    "calendar": {"type": calendar_file, "metavar": "FILE", "help": "CSV file of each year's day and extracts"},
     "destination": {"help": "JDBC URL of the reporting database, or a folder"},
     "set_aside": {"action": "store_true", "help": "load the rows that fit, instead of stopping at those that do not"},
     "secret": {"type": secret_file, "metavar": "FILE", "help": "file with the secret behind the pseudonyms"},

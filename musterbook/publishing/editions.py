@@ -6,7 +6,7 @@ so a reader can also finish with the edition that it opened.
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from uuid import uuid4
@@ -24,6 +24,7 @@ from musterbook.publishing.publication import CENSUS_TABLES, Edition, Publicatio
 from musterbook.publishing.seals import damaged_years, open_edition, seal_states, seals_of
 from musterbook.rules import CURRENT, Rules
 from musterbook.sources import files
+from musterbook.sources.calendars import Calendar
 from musterbook.sources.layout import listed_rows, text
 from musterbook.sources.scratch import materialize, output_folder
 
@@ -82,18 +83,19 @@ def repair_publication(
     rules: Rules = CURRENT,
     day: Day = codes.CENSUS_DAY,
     detailed: bool = False,
+    calendar: Iterable[tuple] | None = None,
 ) -> DataFrame:
     """Rebuild from the extracts those years of the publication in ``target`` that no longer match their seals.
 
-    They become a new edition only if they are exactly what was published, so give the ``rules``, ``day`` and
-    ``detailed`` of that run. A repair takes the place of the damaged edition: a rollback passes over both. Returns per
-    table and year the ``row_count`` that readers now get, the state that was ``found``, and whether it was ``rebuilt``.
+    They become a new edition only if they are exactly what was published, so give the same options as in that run. A
+    repair takes the place of the damaged edition: a rollback passes over both. Returns per table and year the
+    ``row_count`` that readers now get, the state that was ``found``, and whether it was ``rebuilt``.
     """
     edition = open_edition(spark, output_folder(spark, target))
     current, states = edition.manifest, materialize(seal_states(edition), "seal_states")
     if years := damaged_years(states):
-        census = Census(spark, source, years, rules, day, detailed)
-        generation = _store_generation(census, edition.folder)
+        schedule = None if calendar is None else Calendar(calendar).only(years)
+        generation = _store_generation(Census(spark, source, years, rules, day, detailed, schedule), edition.folder)
         published = {seal for seal in current.seals if seal.year in years}
         if unequal := {f"{seal.table} in {seal.year}" for seal in published.symmetric_difference(generation.seals)}:
             raise EditionError(f"{source} does not give what was published of {_listed(unequal)}.")

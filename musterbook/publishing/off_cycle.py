@@ -1,18 +1,21 @@
-"""A census taken on other days than 1 October: one for all years, or each year's own from a calendar."""
+"""A census taken on other days than 1 October, or from other extracts than each year's own."""
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook import codes
 from musterbook.functions.dates import Day, year_day
-from musterbook.functions.measures import FTE, total
+from musterbook.functions.measures import FTE, from_percent, total
+from musterbook.operators.compare import compare_totals
 from musterbook.operators.joins import splittable_join
 from musterbook.operators.selection import union_all
 from musterbook.plans.census import Census
 from musterbook.publishing.editions import publish_census
 from musterbook.quality.sources import unmatched_assignment_orgs
+from musterbook.session import all_at_once
 from musterbook.sources.calendars import Calendar
 from musterbook.sources.layout import LayoutError
 from musterbook.sources.schemas import APPOINTMENT
@@ -67,11 +70,16 @@ def publish_from_calendar(
 ) -> DataFrame:
     """Rebuild all seven tables for the years of a calendar, each as of its own day and with its own org extract.
 
-    An entry of ``calendar`` is a year, its day and the year of its org extract. A year that is listed twice stops the
+    An entry of ``calendar`` is a year, its day, the year of its org extract and, if it is not its own, that of its
+    personnel extract. A year that is listed twice, or that borrows a personnel extract which is not there, stops the
     run before it writes. Returns, per year and major unit, the positions, reported people, paid FTE and org ties.
     """
     schedule = Calendar(calendar)
-    publication = publish_census(Census(spark, source, calendar=schedule), target)
+    census = Census(spark, source, calendar=schedule)
+    for year, extract in schedule.extracts_of("primary_assignment").items():
+        if extract != year and year not in census.years("person_position_job"):
+            raise ValueError(f"{source} has no assignments for {extract}, which the calendar gives to {year}.")
+    publication = publish_census(census, target)
     positions = publication.read("person_position_job").groupBy("cyear", "mau_code").agg(
         F.count("*").alias("positions"),
         F.count_distinct(F.when(F.col("ipeds_flag") == "Y", F.col("pers_id"))).alias("reported_people"),
@@ -88,3 +96,37 @@ def publish_from_calendar(
         .join(schedule.table(spark), "cyear")
         .select("cyear", "mau_code", "as_of", "org_cyear", *measures)
     )
+
+
+def publish_restated_census(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Rebuild all seven tables with hindsight: each census date as the following year's personnel extract shows it.
+
+    An extract is copied weeks after its census, and lacks whatever was entered or corrected later. Units stay those of
+    the year's own org extract, and a year that no extract follows stays as it is. Returns, per year and employee
+    category, the ``positions``, the ``reported`` ones and the appointed ``fte``: as ``_first`` counted and as
+    ``_restated``, with the ``personnel_cyear`` that was read.
+    """
+    first = Census(spark, source)
+    years = first.years("person_position_job")
+    schedule = Calendar(
+        (year, date(year, *codes.CENSUS_DAY), year, year + 1 if year + 1 in years else year) for year in years
+    )
+    key = ["cyear", "employee_category"]
+    versions = all_at_once(
+        spark,
+        lambda: publish_census(Census(spark, source, calendar=schedule), target).read("person_position_job"),
+        lambda: first.person_position_job(*key, "ipeds_flag", "capc_util_lvl"),
+    )
+    measures = {
+        "positions": (F.lit(1), "bigint"),
+        "reported": ((F.col("ipeds_flag") == "Y").cast("int"), "bigint"),
+        "fte": (from_percent("capc_util_lvl"), FTE),
+    }
+    measured = (rows.withColumns({name: value for name, (value, _) in measures.items()}) for rows in versions)
+    sums = (
+        F.coalesce(f"{name}_{side}", F.lit(0)).cast(data_type).alias(f"{name}_{version}")
+        for name, (_, data_type) in measures.items()
+        for side, version in (("old", "first"), ("new", "restated"))
+    )
+    compared = compare_totals(*measured, key, list(measures)).join(schedule.table(spark), "cyear")
+    return compared.select(*key, "personnel_cyear", *sums)

@@ -1,7 +1,7 @@
-"""Census calendars: for each year, the day to count on and the org extract to place people with."""
+"""Census calendars: for each year, the day to count on and the personnel and org extracts to read."""
 
-from collections import Counter
-from collections.abc import Iterable
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterable
 from datetime import date
 from typing import NamedTuple
 
@@ -10,30 +10,39 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.logic import first_match
 from musterbook.sources.layout import listed_rows
+from musterbook.sources.schemas import ORG_TABLES
 
-_LAYOUT = {"cyear": "int", "as_of": "date", "org_cyear": "int"}
+_LAYOUT = {"cyear": "int", "as_of": "date", "org_cyear": "int", "personnel_cyear": "int"}
 
 
 class CensusYear(NamedTuple):
-    """The personnel extract of ``cyear`` is read as of ``as_of``, with the org extract of ``org_cyear``."""
+    """The census of ``cyear`` reads the extracts of ``personnel_cyear`` and ``org_cyear`` as of ``as_of``."""
 
     cyear: int
     as_of: date
     org_cyear: int
+    personnel_cyear: int
+
+    @classmethod
+    def of(cls, year, day, org_year, personnel_year=None) -> "CensusYear":
+        """An entry from values or text. Without a personnel extract, the year has its own."""
+        return cls(int(year), date.fromisoformat(str(day)), int(org_year), int(personnel_year or year))
 
 
 class Calendar:
     """The years of a run, each at most once. Entries may be given as text, with the day as ``YYYY-MM-DD``."""
 
     def __init__(self, entries: Iterable[tuple]):
-        self.entries = sorted(
-            CensusYear(int(year), date.fromisoformat(str(day)), int(org_year)) for year, day, org_year in entries
-        )
+        self.entries = sorted(CensusYear.of(*entry) for entry in entries)
         listings = Counter(entry.cyear for entry in self.entries)
         if repeated := [str(year) for year, times in listings.items() if times > 1]:
             raise ValueError(f"The calendar lists {', '.join(repeated)} more than once.")
         self.days = {entry.cyear: entry.as_of for entry in self.entries}
 
+    def only(self, years: Collection[int]) -> "Calendar":
+        """The calendar of some of the years."""
+        return Calendar(entry for entry in self.entries if entry.cyear in years)
+
     def as_of(self) -> Column:
         """The day of a row's ``cyear``; null for a year that is not listed."""
         return first_match((F.col("cyear") == year, day) for year, day in self.days.items()).cast("date")
@@ -42,8 +51,27 @@ class Calendar:
         """The entries as rows. There is one per year, so they are broadcast."""
         return F.broadcast(listed_rows(spark, self.entries, _LAYOUT))
 
-    def paired_orgs(self, orgs: DataFrame) -> DataFrame:
-        """The rows of an org table under each ``cyear`` that is paired with their extract."""
-        needed = orgs.where(F.col("cyear").isin([entry.org_cyear for entry in self.entries]))
-        paired = needed.withColumnRenamed("cyear", "org_cyear").join(self.table(orgs.sparkSession), "org_cyear")
-        return paired.drop("as_of", "org_cyear")
+    def extracts_of(self, table: str) -> dict[int, int]:
+        """For each year, the extract from which it takes a source table."""
+        is_org = table in ORG_TABLES
+        return {entry.cyear: entry.org_cyear if is_org else entry.personnel_cyear for entry in self.entries}
+
+    def borrows(self, table: str) -> bool:
+        """Whether any year takes a source table from another year's extract."""
+        return any(year != extract for year, extract in self.extracts_of(table).items())
+
+    def spans_of(self, table: str) -> dict[int, tuple[date, date]]:
+        """For each extract that is read, the first and the last day as of which a source table is taken from it."""
+        days = defaultdict(list)
+        for year, extract in self.extracts_of(table).items():
+            days[extract].append(self.days[year])
+        return {extract: (min(asked), max(asked)) for extract, asked in days.items()}
+
+    def paired(self, table: str, rows: DataFrame) -> DataFrame:
+        """The rows of a source table under each ``cyear`` that takes their extract. They are not shuffled."""
+        extracts = self.extracts_of(table)
+        needed = rows.where(F.col("cyear").isin(list(extracts.values())))
+        if not self.borrows(table):
+            return needed
+        pairs = listed_rows(rows.sparkSession, extracts.items(), {"cyear": "int", "_extract": "int"})
+        return needed.withColumnRenamed("cyear", "_extract").join(F.broadcast(pairs), "_extract").drop("_extract")

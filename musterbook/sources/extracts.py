@@ -20,7 +20,6 @@ from musterbook.sources.calendars import Calendar
 from musterbook.sources.layout import Layout, LayoutError, ddl, subset, text
 from musterbook.sources.schemas import (
     APPOINTMENT_TABLES,
-    ORG_TABLES,
     SOURCE_LAYOUTS,
     VALIDITY_COLUMNS,
     WIDENING_TABLES,
@@ -38,7 +37,7 @@ class Extracts:
     ``years`` restricts every table to some extracts. The filter reaches the scan, so tables
     partitioned by ``cyear`` are read only for those years. ``day`` is the month and day of each
     extract's year on which snapshots are taken. A ``calendar`` takes the place of both, and also says
-    which org extract each year gets. Tables have their declared columns or, with ``as_stored``, all
+    which extracts each year reads. Tables have their declared columns or, with ``as_stored``, all
     those that any of their files has.
     """
 
@@ -86,8 +85,8 @@ class Extracts:
     def table(self, table: str) -> DataFrame:
         """All rows of the chosen extracts, whatever their dates."""
         rows = self.all_years(table)
-        if self._calendar and table in ORG_TABLES:
-            return self._calendar.paired_orgs(rows)
+        if self._calendar:
+            return self._calendar.paired(table, rows)
         return rows if self.years is None else rows.where(F.col("cyear").isin(self.years))
 
     def snapshot(self, table: str) -> DataFrame:
@@ -95,14 +94,19 @@ class Extracts:
 
         Each year's day is a constant, which lets Parquet skip the row groups that hold no row in force. A test of
         partition and dates together would not reach the files, so a table partitioned by year gets a scan per year.
+        An extract that serves several years of a calendar is still scanned only once.
         """
-        rows, index = self.table(table), self._indexes[table]
         if table not in VALIDITY_COLUMNS:
-            return rows
-        start, end = VALIDITY_COLUMNS[table]
-        days = {year: self._day_of(year) for year in (index.possible_years if self.years is None else self.years)}
-        tests = [f"cyear = {year} AND {start} <= {day} AND {end} >= {day}" for year, day in days.items()] or ["false"]
-        return union_all(map(rows.where, tests)) if index.partitions else rows.where(" OR ".join(tests))
+            return self.table(table)
+        rows, index, (start, end) = self.all_years(table), self._indexes[table], VALIDITY_COLUMNS[table]
+        tests = [
+            f"cyear = {extract} AND {start} <= {last} AND {end} >= {first}"
+            for extract, (first, last) in self._days_asked_of(table).items()
+        ] or ["false"]
+        scanned = union_all(map(rows.where, tests)) if index.partitions else rows.where(" OR ".join(tests))
+        if self._calendar and self._calendar.borrows(table):
+            return self._calendar.paired(table, scanned).where(self.as_of().between(F.col(start), F.col(end)))
+        return scanned
 
     def parts(self) -> list["Extracts"]:
         """Views that share out the appointments: those in buckets and any hot ones, or just these extracts."""
@@ -143,8 +147,8 @@ class Extracts:
         if not files.exists(self.spark, self.path(table)):
             return [table]
         index, years, missing = self._indexes[table], self.years, []
-        if self._calendar and table in ORG_TABLES:
-            years = [entry.org_cyear for entry in self._calendar.entries]
+        if self._calendar:
+            years = self._calendar.extracts_of(table).values()
         layouts = {} if index.is_one_file else index.layouts(years)
         for column in needed_columns(table):
             lacking = [str(year) for year, layout in layouts.items() if column not in layout]
@@ -168,9 +172,14 @@ class Extracts:
     def _bucketing(self) -> Bucketing | None:
         return Bucketing.of(self.spark, self.folder)
 
-    def _day_of(self, year: int) -> str:
+    def _days_asked_of(self, table: str) -> dict[int, tuple[str, ...]]:
+        """For each extract of a table, the first and the last day of its snapshots as SQL constants."""
+        if self._calendar:
+            spans = self._calendar.spans_of(table)
+            return {extract: tuple(f"DATE '{day}'" for day in span) for extract, span in spans.items()}
         month, day = self._day
-        return f"DATE '{self._calendar.days[year]}'" if self._calendar else f"make_date({year}, {month}, {day})"
+        years = self._indexes[table].possible_years if self.years is None else self.years
+        return {year: (f"make_date({year}, {month}, {day})",) * 2 for year in years}
 
     def _layout(self, table: str) -> Layout:
         declared = SOURCE_LAYOUTS[table]

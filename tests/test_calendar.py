@@ -1,16 +1,19 @@
-"""Runs in which each year has its own day and org extract."""
+"""Runs in which each year has its own day and extracts."""
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
-from musterbook.publishing.off_cycle import publish_from_calendar
+from musterbook.publishing.off_cycle import publish_from_calendar, publish_restated_census
 from musterbook.publishing.publication import CENSUS_TABLES, open_publication
 from musterbook.sources.calendars import Calendar
 from musterbook.sources.extracts import Extracts
+from musterbook.sources.schemas import ORG_TABLES, SOURCE_LAYOUTS
 from musterbook.sql_definitions import sql_definition
 from tests.scrambled import YEARS
 from tests.support import Warehouse, assert_same_rows, run_sql, values
+from tests.test_extracts import FILE_OF_YEAR, store_by_year
 
 
 def test_each_year_has_its_own_day_and_org_extract(spark, tmp_path):
@@ -54,3 +57,44 @@ def test_the_tables_match_the_sql_with_days_and_org_extracts_moved(spark, scramb
     for name in CENSUS_TABLES:
         expected = run_sql(moved(sql_definition(name)), scrambled)
         assert_same_rows(open_publication(spark, str(tmp_path)).read(name), expected)
+
+
+@pytest.mark.parametrize("form", ["one file", *FILE_OF_YEAR])
+def test_one_scan_of_a_personnel_extract_serves_several_years(spark, tmp_path, plan_of, form):
+    warehouse = Warehouse().add("person", cyear=2017, pers_id="withdrawn").add("person", pers_id="stays")
+    warehouse.add("person", pers_id="leaves", end_date="2017-10-01")
+    warehouse.add("person", pers_id="visits", start_date="2017-10-02", end_date="2018-10-14")
+    warehouse.add("person", pers_id="joins", start_date="2018-10-15")
+    calendar = Calendar([(2017, "2017-10-01", 2017, "2018"), (2018, "2018-10-15", 2018, "")])
+    people = Extracts(spark, store_by_year(warehouse, tmp_path, "person", form), calendar=calendar).snapshot("person")
+    expected = [(2017, "stays"), (2017, "leaves"), (2018, "stays"), (2018, "joins")]
+    assert values(people, "cyear", "pers_id") == dict.fromkeys(expected, 1)
+    plan = plan_of(people)
+    assert plan.count("FileScan") == 1 and "hashpartitioning" not in plan
+    assert "LessThanOrEqual(start_date,2018-10-15)" in plan and "GreaterThanOrEqual(end_date,2017-10-01)" in plan
+
+
+def test_borrowing_an_extract_that_is_not_there_stops_the_run(spark, scrambled, tmp_path):
+    with pytest.raises(ValueError, match="no assignments for 2014, which the calendar gives to 2013"):
+        publish_from_calendar(spark, scrambled, [(2013, "2013-10-01", 2013, 2014)], str(tmp_path / "target"))
+    assert not (tmp_path / "target").exists()
+
+
+def test_a_restated_census_matches_the_sql_over_extracts_moved_back_a_year(spark, scrambled, tmp_path):
+    pairs = ", ".join(f"({year}, {year + (year + 1 in YEARS)})" for year in YEARS)
+    calendar = f"(VALUES {pairs}) calendar(year, personnel_cyear)"
+    for table in SOURCE_LAYOUTS:
+        moved = f"SELECT {table}.* REPLACE (year AS cyear) FROM {table} JOIN {calendar} ON cyear = personnel_cyear"
+        rows = run_sql(f"FROM {table}" if table in ORG_TABLES else moved, scrambled)
+        pq.write_table(rows, tmp_path / f"{table}.parquet")
+
+    counts = publish_restated_census(spark, scrambled, str(tmp_path / "target"))
+    for name in CENSUS_TABLES:
+        stored = open_publication(spark, str(tmp_path / "target")).read(name)
+        assert_same_rows(stored, run_sql(sql_definition(name), str(tmp_path)))
+    for version, source in (("first", scrambled), ("restated", str(tmp_path))):
+        measures = (f"{name}_{version} AS {name}" for name in ("positions", "reported", "fte"))
+        side = counts.selectExpr("cyear", "employee_category", *measures).where("positions > 0")
+        assert_same_rows(side, run_sql(sql_definition("category_totals"), source))
+    assert not counts.where("positions_first != positions_restated").isEmpty()
+    assert counts.where("personnel_cyear = cyear AND fte_first != fte_restated").isEmpty()
