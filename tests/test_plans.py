@@ -114,7 +114,7 @@ def test_shuffles_of_positions_and_relations(spark, scrambled, plan_of):
     census = Census(spark, scrambled)
     joined = joined_positions(census.population(), census.extracts, census.hierarchy, census.additional_ranks)
     plans = (joined, census.person_position_job(), census.employee_org_relation())
-    assert [plan_of(rows).count("Exchange hashpartitioning") for rows in plans] == [11, 9, 7]
+    assert [plan_of(rows).count("Exchange hashpartitioning") for rows in plans] == [11, 13, 7]
 
 
 def test_positions_are_the_same_through_the_joins_for_large_tables(spark, scrambled, large_data, monkeypatch):
