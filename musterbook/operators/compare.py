@@ -88,19 +88,23 @@ def compare_sets(
     return sizes.withColumn("outcome", outcome)
 
 
-def row_digest(columns: Sequence[str]) -> Column:
-    """The SHA-256 ``digest`` of a row's named values. It tells null from empty, and which column a value is in."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*map(quoted, columns))), 256)).alias("digest")
+def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
+    """A 64-bit hash of a row's plain values. It tells null from empty, and which column a value is in."""
+    values = (f"{name} IS NULL, {name}" for name in map(quoted, columns))
+    return F.expr(f"xxhash64({seed}, {', '.join(values)})")
 
 
 def compare_bags(new: DataFrame, old: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Per distinct row of two tables of one layout: its ``digest`` and ``labels``, ``new_rows`` and ``old_rows``.
+    """Per distinct row of two tables of one layout: its ``row_hash`` and ``labels``, ``new_rows`` and ``old_rows``.
 
-    Only digests and labels are shuffled, however wide the rows are, and repeats are combined before that.
+    Rows are told apart by two hashes of 128 bits together, which guards against accidents but not against forgery.
+    Only hashes and labels are shuffled, however wide the rows are, and repeats are combined before that.
     """
-    digested = (rows.select(*labels, row_digest(new.columns)) for rows in (new, old))
+    hashes = row_hash(new.columns).alias("row_hash"), row_hash(new.columns[::-1], seed=1).alias("second_hash")
+    hashed = (rows.select(*labels, *hashes) for rows in (new, old))
     counts = F.count_if("is_new").alias("new_rows"), F.count_if(~F.col("is_new")).alias("old_rows")
-    return _stack(*digested, [*labels, "digest"]).groupBy(*labels, "digest").agg(*counts)
+    key = [*labels, "row_hash", "second_hash"]
+    return _stack(*hashed, key).groupBy(*key).agg(*counts).drop("second_hash")
 
 
 def _stack(new: DataFrame, old: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -10,13 +10,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.operators.compare import compare_bags, row_digest
-from musterbook.operators.joins import lookup_join
+from musterbook.operators.compare import compare_bags, row_hash
+from musterbook.operators.joins import likely_matches
 from musterbook.operators.selection import union_all
 from musterbook.plans.layouts import person_column
 from musterbook.publishing.manifests import EditionError, Manifests
 from musterbook.publishing.publication import CENSUS_TABLES, Edition
 from musterbook.session import side_by_side
+from musterbook.sources.layout import quoted
 from musterbook.sources.scratch import materialize, output_folder
 from musterbook.sources.yearly_table import write_report
 
@@ -72,12 +73,19 @@ def store_changes(spark: SparkSession, new: TableReader, old: TableReader, folde
 def changed_rows(new: DataFrame, old: DataFrame) -> DataFrame:
     """Each distinct row that two versions of a yearly table hold unequally often, with the difference.
 
-    ``row_change`` is the copies to add to the old version, or if negative to remove, to get the new one. Digests
-    decide which rows differ. Only the years that have any are then read again, for those rows' values.
+    ``row_change`` is the copies to add to the old version, or if negative to remove, to get the new one. Hashes
+    point out the rows that differ. Only the years that have any are read again, and those rows counted by value.
     """
-    counted = compare_bags(new, old, ["cyear"]).selectExpr("cyear", "digest", "new_rows - old_rows AS row_change")
-    changes = materialize(counted.where("row_change != 0"), "changes")
+    differing = compare_bags(new, old, ["cyear"]).where("new_rows != old_rows")
+    changes = materialize(differing.select("cyear", "row_hash"), "changes")
     years = [year for (year,) in changes.select("cyear").distinct().collect()]
     in_changed_year = F.col("cyear").isin(years) | (F.isnull("cyear") & F.lit(None in years))
-    rows = new.unionByName(old).where(in_changed_year).select("*", row_digest(new.columns))
-    return lookup_join(rows, changes.drop("cyear"), ["digest"], "inner").drop("digest").distinct()
+    signed = new.selectExpr("*", "1L AS row_change").unionByName(old.selectExpr("*", "-1L AS row_change"))
+    # Generated, because a projected hash would be computed anew wherever a filter mentions it.
+    hashed = signed.where(in_changed_year).withColumn("row_hash", F.explode(F.array(row_hash(new.columns))))
+    return (
+        likely_matches(hashed, changes.drop("cyear"), ["row_hash"])
+        .groupBy(*map(quoted, new.columns))
+        .agg(F.sum("row_change").alias("row_change"))
+        .where("row_change != 0")
+    )

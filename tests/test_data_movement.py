@@ -1,6 +1,12 @@
 """What the jobs shuffle, copy and hold in memory. All rows here are made up for the tests."""
 
+import re
+from collections import Counter
+
+from musterbook.operators import joins
 from musterbook.plans.census import Census
+from musterbook.publishing import revisions
+from musterbook.sources.scratch import materialize
 from tests.support import funded_warehouse, values
 
 
@@ -10,3 +16,15 @@ def test_personal_details_and_unit_names_are_joined_after_the_stored_step(spark,
     stored = spark.read.parquet(*(file for file in positions.inputFiles() if "/positions-" in file))
     assert not {"lst_nm", "name", "org_full_name"} & {*stored.columns}
     assert values(positions, "lst_nm", "cul", "pos_num") == {("One", 200, 2): 1, ("Two", 200, 2): 1, (None, 100, 1): 1}
+
+
+def test_many_changed_rows_are_found_without_joining_the_unchanged(spark, plan_of, monkeypatch):
+    def version(first, last):
+        return materialize(spark.range(first, last).selectExpr("2018 AS cyear", "id"), "version")
+
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+    changed = revisions.changed_rows(version(100, 5000).union(version(4900, 5000)), version(0, 5000))
+    assert values(changed, "id", "row_change") == Counter(
+        [*((number, -1) for number in range(100)), *((number, 1) for number in range(4900, 5000))]
+    )
+    assert not re.search("Join|sha2", plan_of(changed))
