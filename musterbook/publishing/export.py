@@ -19,7 +19,7 @@ from musterbook.publishing.revisions import store_changes
 from musterbook.quality.reconcile import yearly_fte_differences
 from musterbook.session import side_by_side
 from musterbook.sources.database import misfit_tests
-from musterbook.sources.destinations import Destination, open_destination
+from musterbook.sources.destinations import Destination, FileDestination, open_destination
 from musterbook.sources.layout import listed_rows, text
 from musterbook.sources.scratch import materialize, output_folder
 from musterbook.sources.yearly_table import YearlyTable, write_report
@@ -104,8 +104,11 @@ def audit_delivery(
     years = publication.years()[-1:] if years is None else sorted({*years})
 
     def delivered(name: str) -> DataFrame:
-        """Fetched once, because the comparison reads twice and a database may change in between."""
-        return materialize(receiver.read(name, years), "delivered") if years else expected(name)
+        """The comparison reads twice. Files are listed once, but a database may change in between and is copied."""
+        if not years:
+            return expected(name)
+        rows = receiver.read(name, years)
+        return rows if isinstance(receiver, FileDestination) else materialize(rows, "delivered")
 
     def expected(name: str) -> DataFrame:
         return _fitting(_marked(publication.read(name).where(F.col("cyear").isin(years))))

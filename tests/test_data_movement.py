@@ -5,7 +5,8 @@ from collections import Counter
 
 from musterbook.operators import joins
 from musterbook.plans.census import Census
-from musterbook.publishing import revisions
+from musterbook.publishing import export, revisions
+from musterbook.publishing.publication import Publication
 from musterbook.sources.scratch import materialize
 from tests.support import funded_warehouse, values
 
@@ -28,3 +29,12 @@ def test_many_changed_rows_are_found_without_joining_the_unchanged(spark, plan_o
         [*((number, -1) for number in range(100)), *((number, 1) for number in range(4900, 5000))]
     )
     assert not re.search("Join|sha2", plan_of(changed))
+
+
+def test_an_audit_reads_delivered_files_where_they_lie(spark, published, tmp_path, monkeypatch):
+    name = "academic_detail"
+    destination = export.open_destination(spark, str(tmp_path), export.LAYOUTS)
+    destination.table(name).replace_all(Publication(spark, published).read(name))
+    monkeypatch.setattr(export, "store_changes", lambda spark, delivered, expected, folder: delivered(name))
+    compared = export.audit_delivery(spark, published, str(tmp_path)).inputFiles()
+    assert compared and all(str(tmp_path) in file for file in compared)
