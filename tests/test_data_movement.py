@@ -38,3 +38,9 @@ def test_an_audit_reads_delivered_files_where_they_lie(spark, published, tmp_pat
     monkeypatch.setattr(export, "store_changes", lambda spark, delivered, expected, folder: delivered(name))
     compared = export.audit_delivery(spark, published, str(tmp_path)).inputFiles()
     assert compared and all(str(tmp_path) in file for file in compared)
+
+
+def test_status_names_are_joined_where_the_records_already_are(spark, scrambled, plan_of):
+    plain, named = (plan_of(Census(spark, scrambled, detailed=detailed).population()) for detailed in (False, True))
+    # Only the names move: once to drop repeats, and once to meet the records.
+    assert named.count("Exchange hashpartitioning") == plain.count("Exchange hashpartitioning") + 2
