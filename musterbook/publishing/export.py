@@ -18,7 +18,7 @@ from musterbook.publishing.publication import CENSUS_TABLES, PublishedTables, op
 from musterbook.publishing.revisions import store_changes
 from musterbook.quality.reconcile import yearly_fte_differences
 from musterbook.session import side_by_side
-from musterbook.sources.database import misfit_tests
+from musterbook.sources.database import is_misfit, misfit_tests
 from musterbook.sources.destinations import Destination, FileDestination, open_destination
 from musterbook.sources.layout import listed_rows, text
 from musterbook.sources.scratch import materialize, output_folder
@@ -60,10 +60,10 @@ def export_census_year(
     publication, folder = open_publication(spark, source), output_folder(spark, target)
     receiver = open_destination(spark, destination, LAYOUTS, connection)
     years = _years_to_load(publication, years)
-    marked = {name: _marked(publication.read(name).where(F.col("cyear").isin(years))) for name in CENSUS_TABLES}
-    misfits = {name: rows.dropna(subset="misfit_columns") for name, rows in marked.items()}
+    published = {name: publication.read(name).where(F.col("cyear").isin(years)) for name in CENSUS_TABLES}
 
     side_by_side(spark, receiver.check_layout, CENSUS_TABLES)
+    misfits = dict(zip(CENSUS_TABLES, side_by_side(spark, _stored_misfits, published.values()), strict=True))
     if findings := sorted(_count_misfits(misfits).collect()):
         listed = "; ".join(f"{count} of {name} in {year} ({columns})" for name, year, count, columns in findings)
         if not set_aside:
@@ -71,7 +71,7 @@ def export_census_year(
         log.warning("Setting rows aside: %s", listed)
 
     if years:
-        receiver.replace_years({name: _fitting(rows) for name, rows in marked.items()}, years)
+        receiver.replace_years({name: _fitting(rows) for name, rows in published.items()}, years)
 
     def store_misfits(name: str) -> DataFrame:
         table = YearlyTable(spark, f"{folder}/misfits/{name}", dict(misfits[name].dtypes))
@@ -111,7 +111,7 @@ def audit_delivery(
         return rows if isinstance(receiver, FileDestination) else materialize(rows, "delivered")
 
     def expected(name: str) -> DataFrame:
-        return _fitting(_marked(publication.read(name).where(F.col("cyear").isin(years))))
+        return _fitting(publication.read(name).where(F.col("cyear").isin(years)))
 
     return store_changes(spark, delivered, expected, f"{output_folder(spark, target)}/discrepancies")
 
@@ -124,13 +124,15 @@ def _years_to_load(publication: PublishedTables, years: Collection[int] | None)
     return published[-1:] if years is None else sorted({*years})
 
 
-def _marked(rows: DataFrame) -> DataFrame:
-    tests = misfit_tests(dict(sorted(rows.dtypes)))
-    return rows.withColumn("misfit_columns", names_that_hold(tests))
+def _stored_misfits(rows: DataFrame) -> DataFrame:
+    """Found in one scan, for counting them and for setting them aside. Only they get the columns at fault named."""
+    layout = dict(sorted(rows.dtypes))
+    found = rows.where(is_misfit(layout)).withColumn("misfit_columns", names_that_hold(misfit_tests(layout)))
+    return materialize(found, "misfits")
 
 
-def _fitting(marked: DataFrame) -> DataFrame:
-    return marked.where("misfit_columns IS NULL").drop("misfit_columns")
+def _fitting(rows: DataFrame) -> DataFrame:
+    return rows.where(~is_misfit(dict(rows.dtypes)))
 
 
 def _named(name: str) -> Column:

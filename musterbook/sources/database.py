@@ -8,7 +8,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.sources.layout import Layout, LayoutError
+from musterbook.functions.logic import any_of, holds
+from musterbook.sources.layout import Layout, LayoutError, quoted
 
 TEXT_WIDTH = 255
 INT_RANGE = (-(2**31), 2**31 - 1)
@@ -51,6 +52,15 @@ def misfit_tests(layout: Layout) -> dict[str, Column]:
     return {name: tests[kind](F.col(name)) for name, kind in layout.items() if kind in tests}
 
 
+def is_misfit(layout: Layout) -> Column:
+    """Whether any of the ``misfit_tests`` holds. Code points are counted only in rows with a text of enough bytes."""
+    sizes = (f"octet_length({quoted(name)})" for name, kind in layout.items() if kind == "string")
+    has_long_text = F.expr(f"greatest({', '.join(['0', '0', *sizes])})") > TEXT_WIDTH
+    tests = misfit_tests(layout)
+    texts = [tests.pop(name) for name, kind in layout.items() if kind == "string"]
+    return holds(any_of([has_long_text & any_of([F.lit(False), *texts]), *tests.values()]))
+
+
 class Database:
     """The database at a JDBC ``url``. ``options`` are Spark's JDBC options, such as ``user`` and ``driver``.
 

@@ -7,6 +7,7 @@ from musterbook.operators import joins
 from musterbook.plans.census import Census
 from musterbook.publishing import export, revisions
 from musterbook.publishing.publication import Publication
+from musterbook.sources.database import is_misfit
 from musterbook.sources.scratch import materialize
 from tests.support import funded_warehouse, values
 
@@ -44,3 +45,11 @@ def test_status_names_are_joined_where_the_records_already_are(spark, scrambled,
     plain, named = (plan_of(Census(spark, scrambled, detailed=detailed).population()) for detailed in (False, True))
     # Only the names move: once to drop repeats, and once to meet the records.
     assert named.count("Exchange hashpartitioning") == plain.count("Exchange hashpartitioning") + 2
+
+
+def test_misfits_are_found_once_and_by_code_points(spark):
+    cells = [("é" * 255, 1), ("é" * 256, None), (None, 2**31), (None, None)]
+    rows = spark.createDataFrame(cells, "title string, number bigint")
+    assert values(rows.where(~is_misfit(dict(rows.dtypes)))) == {("é" * 255, 1): 1, (None, None): 1}
+    misfits = export._stored_misfits(rows)
+    assert values(spark.read.parquet(*misfits.inputFiles()), "misfit_columns") == {"title": 1, "number": 1}
