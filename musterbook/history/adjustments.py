@@ -7,6 +7,7 @@ from musterbook.functions.dates import year_day
 from musterbook.functions.funds import amount_days, monthly_charge
 from musterbook.functions.logic import first_match
 from musterbook.functions.measures import MONEY
+from musterbook.operators.grouping import aggregate_in_parts
 from musterbook.operators.joins import splittable_join
 from musterbook.operators.reshape import unpivot_groups
 from musterbook.sources.extracts import Extracts, booked_costs
@@ -50,13 +51,11 @@ def _restated_months(costs: DataFrame, years: list[int]) -> DataFrame:
     sides = {"booked": ~F.col("restates"), "restated": F.col("restates")}
 
     def charge(side: str, month: int) -> Column:
-        return monthly_charge(F.sum(F.when(sides[side], F.col(f"month_{month}"))), year_day(month, 1))
+        month_start = year_day(month, 1)
+        return monthly_charge(F.sum(F.when(sides[side], amount_days(month_start))), month_start)
 
-    per_fund = (
-        lines.withColumns({f"month_{month}": amount_days(year_day(month, 1)) for month in BOOKED_MONTHS})
-        .groupBy(*APPOINTMENT, "fund")
-        .agg(*(charge(side, month).alias(f"{side}_{month}") for month in BOOKED_MONTHS for side in sides))
-    )
+    charges = (charge(side, month).alias(f"{side}_{month}") for month in BOOKED_MONTHS for side in sides)
+    per_fund = aggregate_in_parts(lines, [*APPOINTMENT, "fund"], *charges)
     by_month = {month: {side: f"{side}_{month}" for side in sides} for month in BOOKED_MONTHS}
     return (
         unpivot_groups(per_fund, [*APPOINTMENT, "fund"], "month", by_month)

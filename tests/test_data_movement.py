@@ -3,13 +3,17 @@
 import re
 from collections import Counter
 
-from musterbook.operators import joins
+from pyspark.sql import functions as F
+
+from musterbook.history import adjustments
+from musterbook.operators import grouping, joins
 from musterbook.plans.census import Census
 from musterbook.publishing import export, revisions
 from musterbook.publishing.publication import Publication
 from musterbook.sources.database import is_misfit
+from musterbook.sources.extracts import Extracts
 from musterbook.sources.scratch import materialize
-from tests.support import funded_warehouse, values
+from tests.support import Warehouse, funded_warehouse, values
 
 
 def test_personal_details_and_unit_names_are_joined_after_the_stored_step(spark, tmp_path):
@@ -53,3 +57,20 @@ def test_misfits_are_found_once_and_by_code_points(spark):
     assert values(rows.where(~is_misfit(dict(rows.dtypes)))) == {("é" * 255, 1): 1, (None, None): 1}
     misfits = export._stored_misfits(rows)
     assert values(spark.read.parquet(*misfits.inputFiles()), "misfit_columns") == {"title": 1, "number": 1}
+
+
+def test_totals_in_parts_equal_plain_totals_with_hot_and_null_keys(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 100)
+    rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 0, nullif(id % 500, 7)) AS key")
+    totals = grouping.aggregate_in_parts(rows, ["key"], F.sum("id"))
+    assert values(totals) == values(rows.groupBy("key").agg(F.sum("id")))
+    assert "Union" in plan_of(totals)
+
+
+def test_adjustments_get_more_tasks_for_more_rows(spark, plan_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 4)
+    warehouse = Warehouse()
+    for pers_nbr in range(1200):
+        warehouse.charge(pers_nbr, "MSG1", pymt_wage_typ_amt=100)
+    costs = Extracts(spark, warehouse.write(tmp_path)).table("cost_distribution")
+    assert ", 301), REPARTITION_BY_NUM" in plan_of(adjustments._restated_months(costs, [2018]))
