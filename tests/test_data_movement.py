@@ -13,6 +13,7 @@ from musterbook.publishing.publication import Publication
 from musterbook.sources.database import is_misfit
 from musterbook.sources.extracts import Extracts
 from musterbook.sources.scratch import materialize
+from musterbook.sources.yearly_table import YearlyTable
 from tests.support import Warehouse, funded_warehouse, values
 
 
@@ -74,3 +75,12 @@ def test_adjustments_get_more_tasks_for_more_rows(spark, plan_of, tmp_path, monk
         warehouse.charge(pers_nbr, "MSG1", pymt_wage_typ_amt=100)
     costs = Extracts(spark, warehouse.write(tmp_path)).table("cost_distribution")
     assert ", 301), REPARTITION_BY_NUM" in plan_of(adjustments._restated_months(costs, [2018]))
+
+
+def test_only_small_tables_are_shuffled_into_fewer_files(spark, scrambled, tmp_path, monkeypatch):
+    gathered = []
+    monkeypatch.setattr(YearlyTable, "_write_partitions", lambda table, *_: gathered.append(table.gather_years))
+    for limit in (joins.SMALL_TABLE_BYTES, 0):
+        monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", limit)
+        Publication(spark, str(tmp_path)).store(Census(spark, scrambled), "employee_category_decode")
+    assert gathered == [True, False]
