@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from musterbook.functions.logic import any_of
 from musterbook.operators.reshape import unpivot_groups
 from musterbook.operators.selection import top_per_group
 from musterbook.publishing.publication import open_census
-from musterbook.sources.database import TEXT_WIDTH, misfit_tests
+from musterbook.sources.database import TEXT_WIDTH, is_misfit, misfit_tests
 from musterbook.sources.scratch import materialize, output_folder
 from musterbook.sources.yearly_table import write_report
 
@@ -22,19 +21,16 @@ def check_widths(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns the largest value and the number of misfits per year and column, and the rows with a misfit.
     """
-    layout, checks = dict(rows.dtypes), {}
-    for name, misfit in misfit_tests(layout).items():
+    layout, checks, aggregates = dict(rows.dtypes), {}, []
+    for place, (name, misfit) in enumerate(misfit_tests(layout).items()):
         if layout[name] == "string":
             size, target_type = F.length(name).cast("bigint"), f"varchar({TEXT_WIDTH})"
         else:
             size, target_type = F.col(name), "int"
-        checks[name] = {"target_type": F.lit(target_type), "size": size, "misfit": misfit}
-    summary = (
-        unpivot_groups(rows, ["cyear"], "column_name", checks)
-        .groupBy("cyear", "column_name", "target_type")
-        .agg(F.max("size").alias("largest"), F.count_if("misfit").alias("misfits"))
-    )
-    return summary, rows.where(any_of(check["misfit"] for check in checks.values()))
+        aggregates += [F.max(size).alias(f"largest_{place}"), F.count_if(misfit).alias(f"misfits_{place}")]
+        checks[name] = {"target_type": F.lit(target_type), "largest": f"largest_{place}", "misfits": f"misfits_{place}"}
+    summary = unpivot_groups(rows.groupBy("cyear").agg(*aggregates), ["cyear"], "column_name", checks)
+    return summary, rows.where(is_misfit(layout))
 
 
 def publish_width_check(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -42,7 +38,11 @@ def publish_width_check(spark: SparkSession, source: str, target: str | None = N
 
     The rows concerned go to ``width_misfits`` in ``target``, unshortened.
     """
-    summary, misfits = check_widths(open_census(spark, source).person_position_job())
+    census = open_census(spark, source)
+    positions = census.person_position_job()
+    if "person_position_job" not in census.stored:
+        positions = materialize(positions, "checked_positions")
+    summary, misfits = check_widths(positions)
     write_report(misfits, f"{output_folder(spark, target)}/width_misfits")
     return summary
 

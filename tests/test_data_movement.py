@@ -10,6 +10,7 @@ from musterbook.operators import grouping, joins
 from musterbook.plans.census import Census
 from musterbook.publishing import export, revisions
 from musterbook.publishing.publication import Publication
+from musterbook.quality.outputs import check_widths
 from musterbook.sources.database import is_misfit
 from musterbook.sources.extracts import Extracts
 from musterbook.sources.scratch import materialize
@@ -84,3 +85,10 @@ def test_only_small_tables_are_shuffled_into_fewer_files(spark, scrambled, tmp_p
         monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", limit)
         Publication(spark, str(tmp_path)).store(Census(spark, scrambled), "employee_category_decode")
     assert gathered == [True, False]
+
+
+def test_widths_are_totalled_before_columns_become_rows(spark, plan_of):
+    rows = spark.createDataFrame([(2018, "x" * 256, None), (2018, "é", None)], "cyear int, title string, number bigint")
+    summary, _ = check_widths(rows)
+    assert values(summary) == {(2018, "title", "varchar(255)", 256, 1): 1, (2018, "number", "int", None, 0): 1}
+    assert "Generate" not in plan_of(summary).split("Exchange")[1]
