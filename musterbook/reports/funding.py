@@ -7,6 +7,7 @@ from musterbook.functions.dates import year_day
 from musterbook.functions.funds import amount_days, fte_by_source, monthly_charge
 from musterbook.functions.logic import first_match
 from musterbook.functions.measures import FTE, MONEY, ratio, total
+from musterbook.operators.grouping import aggregate_in_parts
 from musterbook.operators.reshape import unpivot_groups
 from musterbook.operators.selection import top_per_group
 from musterbook.plans.census import Census
@@ -98,9 +99,9 @@ def fiscal_year_fund_cost(spark: SparkSession, source: str) -> DataFrame:
         .withColumn("opening", year_day(7, 1, years_later=-1))
         .where((F.col("end_date") >= opening) & (F.col("start_date") < year_day(7, 1)))
     )
+    charges = (F.sum(amount_days(F.add_months(opening, month))).alias(f"charge_{month}") for month in months)
     per_fund = (
-        lines.groupBy("cyear", "opening", "fund", "pers_nbr")
-        .agg(*(F.sum(amount_days(F.add_months(opening, month))).alias(f"charge_{month}") for month in months))
+        aggregate_in_parts(lines, ["cyear", "opening", "fund", "pers_nbr"], *charges)
         .groupBy("cyear", "opening", "fund")
         .agg(
             *(F.sum(f"charge_{month}").alias(f"charge_{month}") for month in months),

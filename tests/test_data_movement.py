@@ -11,6 +11,7 @@ from musterbook.plans.census import Census
 from musterbook.publishing import export, revisions
 from musterbook.publishing.publication import Publication
 from musterbook.quality.outputs import check_widths
+from musterbook.reports.funding import fiscal_year_fund_cost
 from musterbook.sources.database import is_misfit
 from musterbook.sources.extracts import Extracts
 from musterbook.sources.scratch import materialize
@@ -92,3 +93,11 @@ def test_widths_are_totalled_before_columns_become_rows(spark, plan_of):
     summary, _ = check_widths(rows)
     assert values(summary) == {(2018, "title", "varchar(255)", 256, 1): 1, (2018, "number", "int", None, 0): 1}
     assert "Generate" not in plan_of(summary).split("Exchange")[1]
+
+
+def test_fiscal_year_costs_get_more_tasks_for_more_rows(spark, plan_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 4)
+    warehouse = Warehouse()
+    for pers_nbr in range(1200):
+        warehouse.charge(pers_nbr, "MSG1", pymt_wage_typ_amt=100)
+    assert ", 301), REPARTITION_BY_NUM" in plan_of(fiscal_year_fund_cost(spark, warehouse.write(tmp_path)))
