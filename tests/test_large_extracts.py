@@ -5,7 +5,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from musterbook.sources.extracts import Extracts
+from musterbook.sources.year_index import YearIndex
 from musterbook.sources.yearly_table import YearlyTable
+from tests.support import funded_warehouse
 
 
 def test_codes_are_stored_with_a_dictionary_and_ids_without(spark, tmp_path):
@@ -15,3 +18,10 @@ def test_codes_are_stored_with_a_dictionary_and_ids_without(spark, tmp_path):
     (file,) = Path(table.path).glob("*/*.parquet")
     chunks = pq.read_metadata(file).row_group(0)
     assert [chunks.column(place).has_dictionary_page for place in (0, 1)] == [False, True]
+
+
+def test_complete_files_are_accepted_without_a_job_per_year(spark, tmp_path, monkeypatch):
+    given = Extracts(spark, funded_warehouse(2017, 2018).write(tmp_path / "given"))
+    given.table("base_pay").repartition(2).write.parquet(str(tmp_path / "base_pay.parquet"))
+    monkeypatch.setattr(YearIndex, "layouts", lambda *_: pytest.fail("The files were read year by year."))
+    Extracts(spark, str(tmp_path), [2018]).require(["base_pay"])
