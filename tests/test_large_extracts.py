@@ -5,10 +5,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from musterbook.operators import joins
+from musterbook.plans.census import Census
 from musterbook.sources.extracts import Extracts
 from musterbook.sources.year_index import YearIndex
 from musterbook.sources.yearly_table import YearlyTable
-from tests.support import funded_warehouse
+from tests.support import funded_warehouse, values
 
 
 def test_codes_are_stored_with_a_dictionary_and_ids_without(spark, tmp_path):
@@ -25,3 +27,14 @@ def test_complete_files_are_accepted_without_a_job_per_year(spark, tmp_path, mon
     given.table("base_pay").repartition(2).write.parquet(str(tmp_path / "base_pay.parquet"))
     monkeypatch.setattr(YearIndex, "layouts", lambda *_: pytest.fail("The files were read year by year."))
     Extracts(spark, str(tmp_path), [2018]).require(["base_pay"])
+
+
+def test_cost_lines_are_shuffled_once_unless_an_appointment_is_hot(spark, scrambled, plan_of, monkeypatch):
+    expected = values(Census(spark, scrambled).fund_shares())
+    monkeypatch.setattr(joins, "is_small", lambda rows: "fund_master" in rows.inputFiles()[0])
+    # Funds and pay rows take one shuffle each.
+    for hot_key_rows, shuffles in ((joins.HOT_KEY_ROWS, 3), (1, 4)):
+        monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_key_rows)
+        shares = Census(spark, scrambled).fund_shares()
+        assert plan_of(shares).count("Exchange hashpartitioning") == shuffles
+        assert values(shares) == expected
