@@ -7,7 +7,11 @@ import pytest
 
 from musterbook.operators import joins
 from musterbook.plans.census import Census
+from musterbook.plans.funding import FUNDING_INPUTS
+from musterbook.plans.relations import RELATION_INPUTS
+from musterbook.rules import LEGACY
 from musterbook.sources.extracts import Extracts
+from musterbook.sources.scratch import materialize
 from musterbook.sources.year_index import YearIndex
 from musterbook.sources.yearly_table import YearlyTable
 from tests.support import funded_warehouse, values
@@ -38,3 +42,19 @@ def test_cost_lines_are_shuffled_once_unless_an_appointment_is_hot(spark, scramb
         shares = Census(spark, scrambled).fund_shares()
         assert plan_of(shares).count("Exchange hashpartitioning") == shuffles
         assert values(shares) == expected
+
+
+@pytest.mark.parametrize("rules", [LEGACY])
+def test_relations_take_one_shuffle_unless_an_appointment_is_hot(spark, scrambled, plan_of, monkeypatch, rules):
+    census = Census(spark, scrambled, rules=rules)
+    census.stored["person_position_job"] = materialize(
+        census.person_position_job(*RELATION_INPUTS, *FUNDING_INPUTS), "positions"
+    )
+    census.stored["cost_fund_distribution"] = materialize(census.cost_fund_distribution(), "funding")
+    expected = values(census.table("employee_org_relation"))
+    monkeypatch.setattr(joins, "is_small", lambda rows: "/hierarchy-" in rows.inputFiles()[0])
+    relations = census.table("employee_org_relation")
+    assert plan_of(relations).count("Exchange hashpartitioning") == 1
+    assert values(relations) == expected
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
+    assert "Window" not in plan_of(census.employee_org_relation())
