@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.operators.joins import is_small
 from musterbook.plans.census import Census
 from musterbook.publishing.publication import Publication, backfill_progress
 from musterbook.sources.extracts import Extracts
@@ -19,8 +20,9 @@ class Backfill:
     A year enters the progress table next to it only after its rows are stored. Years that are not
     listed there are written afresh, which also replaces anything a stopped run left of them.
 
-    ``years_per_pass`` years share one computation. Fewer lose less work to a stop; more scan
-    sources that are not partitioned by year less often.
+    ``years_per_pass`` years share the joins by appointment. Fewer lose less work to a stop; more scan
+    sources that are not partitioned by year less often. Unless they are few, a year's rows get their
+    full width only when its turn comes, and are written once.
     """
 
     def __init__(self, source: str, table: YearlyTable, years_per_pass: int = 5):
@@ -42,10 +44,10 @@ class Backfill:
             census = Census(self.spark, self.source, batch)
             rows = census.person_position_job()
             census.extracts.require()
-            if len(batch) > 1:
+            if len(batch) > 1 and is_small(rows):
                 rows = self.table.stage(rows)
             for year in batch:
-                self.table.replace_year(rows, year)
+                self.table.replace_year(rows.where(F.col("cyear") == year), year)
                 self._record(year, run_number)
 
     def summary(self) -> DataFrame:

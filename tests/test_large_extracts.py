@@ -9,6 +9,8 @@ from musterbook.operators import joins
 from musterbook.plans.census import Census
 from musterbook.plans.funding import FUNDING_INPUTS
 from musterbook.plans.relations import RELATION_INPUTS
+from musterbook.publishing.backfill import Backfill
+from musterbook.publishing.publication import Publication
 from musterbook.rules import LEGACY
 from musterbook.sources.extracts import Extracts
 from musterbook.sources.scratch import materialize
@@ -58,3 +60,13 @@ def test_relations_take_one_shuffle_unless_an_appointment_is_hot(spark, scramble
     assert values(relations) == expected
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
     assert "Window" not in plan_of(census.employee_org_relation())
+
+
+def test_a_large_backfill_writes_full_rows_only_to_their_table(spark, tmp_path, monkeypatch):
+    source = funded_warehouse(2017, 2018).add("person", pers_id="a", lst_nm="One").write(tmp_path / "source")
+    table = Publication(spark, str(tmp_path / "target")).table("person_position_job")
+    expected = values(Census(spark, source).table("person_position_job"))
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(YearlyTable, "stage", lambda *_: pytest.fail("Full rows were written twice."))
+    Backfill(source, table).run()
+    assert values(table.read()) == expected
