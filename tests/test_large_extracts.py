@@ -70,3 +70,12 @@ def test_a_large_backfill_writes_full_rows_only_to_their_table(spark, tmp_path,
     monkeypatch.setattr(YearlyTable, "stage", lambda *_: pytest.fail("Full rows were written twice."))
     Backfill(source, table).run()
     assert values(table.read()) == expected
+
+
+def test_published_years_are_compressed_however_they_are_written(spark, tmp_path):
+    rows = spark.range(4).selectExpr("CAST(2017 + id % 2 AS int) AS cyear", "id")
+    table = YearlyTable(spark, str(tmp_path / "table"), dict(rows.dtypes))
+    table.replace_all(rows)
+    table.replace_year(rows, 2018)
+    assert values(table.read()) == values(rows)
+    assert all(file.endswith(".zstd.parquet") for file in table.read().inputFiles())
