@@ -79,3 +79,11 @@ def test_published_years_are_compressed_however_they_are_written(spark, tmp_path
     table.replace_year(rows, 2018)
     assert values(table.read()) == values(rows)
     assert all(file.endswith(".zstd.parquet") for file in table.read().inputFiles())
+
+
+def test_fund_shares_meet_positions_without_their_derived_columns(spark, tmp_path, plan_of):
+    warehouse = funded_warehouse(2018).charge(1, "MSG1", pymt_wage_typ_amt=300)
+    funding = Census(spark, warehouse.write(tmp_path)).cost_fund_distribution()
+    (scan,) = (line for line in plan_of(funding).splitlines() if "/fund_shares-" in line)
+    assert "weight_percent" not in scan and "fund_typ" not in scan
+    assert values(funding, "pers_nbr", "weight_percent") == {(1, 100.0): 1, (2, None): 1}
