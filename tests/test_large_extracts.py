@@ -11,7 +11,7 @@ from musterbook.plans.funding import FUNDING_INPUTS
 from musterbook.plans.relations import RELATION_INPUTS
 from musterbook.publishing.backfill import Backfill
 from musterbook.publishing.publication import Publication
-from musterbook.rules import LEGACY
+from musterbook.rules import CURRENT, LEGACY
 from musterbook.sources.extracts import Extracts
 from musterbook.sources.scratch import materialize
 from musterbook.sources.year_index import YearIndex
@@ -46,7 +46,7 @@ def test_cost_lines_are_shuffled_once_unless_an_appointment_is_hot(spark, scramb
         assert values(shares) == expected
 
 
-@pytest.mark.parametrize("rules", [LEGACY])
+@pytest.mark.parametrize("rules", [LEGACY, CURRENT])
 def test_relations_take_one_shuffle_unless_an_appointment_is_hot(spark, scrambled, plan_of, monkeypatch, rules):
     census = Census(spark, scrambled, rules=rules)
     census.stored["person_position_job"] = materialize(
