@@ -87,3 +87,9 @@ def test_fund_shares_meet_positions_without_their_derived_columns(spark, tmp_pat
     (scan,) = (line for line in plan_of(funding).splitlines() if "/fund_shares-" in line)
     assert "weight_percent" not in scan and "fund_typ" not in scan
     assert values(funding, "pers_nbr", "weight_percent") == {(1, 100.0): 1, (2, None): 1}
+
+
+def test_joined_appointments_are_kept_compressed(spark, tmp_path):
+    positions = Census(spark, funded_warehouse(2018).write(tmp_path)).all_employee_positions("pers_id")
+    assert values(positions) == {"a": 1, "b": 1}
+    assert all(file.endswith(".zstd.parquet") for file in positions.inputFiles())
