@@ -1,5 +1,6 @@
 """How extracts that are too large to broadcast are published. All rows here are made up for the tests."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -93,3 +94,28 @@ def test_joined_appointments_are_kept_compressed(spark, tmp_path):
     positions = Census(spark, funded_warehouse(2018).write(tmp_path)).all_employee_positions("pers_id")
     assert values(positions) == {"a": 1, "b": 1}
     assert all(file.endswith(".zstd.parquet") for file in positions.inputFiles())
+
+
+@pytest.fixture
+def longest_method(spark, capsys, large_data):
+    def measure(rows):
+        rows.explain("codegen")
+        return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield measure
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+@pytest.mark.parametrize("name", ["person_position_job", "all_employee_positions"])
+def test_positions_are_built_by_compiled_code(spark, scrambled, longest_method, name):
+    """The JVM only interprets a method of over 8,000 bytes."""
+    assert longest_method(Census(spark, scrambled).table(name)) <= 8000
+
+
+def test_keys_are_not_counted_one_by_one_where_none_can_be_hot(spark, monkeypatch):
+    monkeypatch.setattr(joins, "materialize", lambda *_: pytest.fail("Every key was shuffled to be counted."))
+    right = spark.range(60_000).selectExpr("id AS key", "-id AS value")
+    assert values(joins.fan_out_join(spark.range(-1, 2).toDF("key"), right, ["key"])) == {
+        (-1, None): 1, (0, 0): 1, (1, -1): 1,
+    }
